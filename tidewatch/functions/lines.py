@@ -1,92 +1,109 @@
 """The two text formats: comma-separated shopper behavior and space-separated web server logs.
 
-Each format has a function that splits a line and one that turns the pieces into named, typed
-columns. The column ``reason`` is null for a well-formed line and otherwise names its first defect.
+A line is read in three steps, each of which builds on the columns of the step before:
+``line_text`` is split into ``pieces``, these become typed columns, and the line's defect is named.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from typing import Protocol
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidewatch.functions.times import TimeUnit, from_epoch, is_valid_epoch
+from tidewatch.functions.times import TimeUnit, from_epoch, from_utc_clock, is_valid_epoch
 
+NOT_TEXT = "not_text"
 EMPTY = "empty"
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_NUMBER = "bad_number"
 BAD_TIME = "bad_time"
-NOT_TEXT = "not_text"
 
-_BEHAVIOR_FIELDS = 5
-_ACCESS_TOKENS = 7
-
-# Spark's casts forgive padding, so the shapes of numbers and times are checked beforehand.
+# Spark's casts forgive padding, so the shapes of numbers and times are checked as well.
 _INTEGER = "[+-]?[0-9]++"
 _BEHAVIOR_SHAPE = rf"\A{_INTEGER},{_INTEGER},{_INTEGER},[^,]*+,{_INTEGER}(?:,|\z)"
-_LOG_TIME_SHAPE = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
+_LOG_TIME_SHAPE = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-def decode_utf8(payload: Column) -> Column:
-    """Bytes as text; null unless they are valid UTF-8 throughout."""
-    return F.try_validate_utf8(payload.cast("string"))
+class LineFormat(Protocol):
+    def split(self, line: Column) -> Column:
+        """The line's pieces; any beyond those that the format uses stay together."""
+
+    def typed(self, pieces: Column) -> dict[str, Column]:
+        """The line's columns by name."""
+
+    def defect(self, line: Column, pieces: Column) -> Column:
+        """The first thing that is wrong with the line, given its typed columns; null if nothing is."""
 
 
-def split_behavior(line: Column) -> Column:
-    """The fields of a behavior line. Quotes mean nothing, and surplus fields stay in one piece."""
-    return F.split(line, ",", _BEHAVIOR_FIELDS + 1)
+class BehaviorFormat:
+    """``user,item,category,behavior,epoch seconds``, without quoting."""
 
+    _FIELDS = 5
 
-def behavior_columns(line: Column, fields: Column) -> dict[str, Column]:
-    """Typed columns of ``user,item,category,behavior,epoch seconds``."""
-    user, item, seconds = (F.get(fields, index).try_cast("bigint") for index in (0, 1, 4))
-    category = F.get(fields, 2).try_cast("int")
-    overflows = user.isNull() | item.isNull() | category.isNull() | seconds.isNull()
-    reason = (
-        _shape_defect(line, fields, _BEHAVIOR_FIELDS)
-        .when(~line.rlike(_BEHAVIOR_SHAPE) | overflows, BAD_NUMBER)
-        .when(~is_valid_epoch(seconds, TimeUnit.SECONDS), BAD_TIME)
-    )
-    return {
-        "user_id": user,
-        "item_id": item,
-        "category_id": category,
-        "behavior": F.get(fields, 3),
-        "ts": from_epoch(seconds, TimeUnit.SECONDS),
-        "reason": reason,
-    }
+    def split(self, line: Column) -> Column:
+        return F.split(line, ",", self._FIELDS + 1)
 
+    def typed(self, pieces: Column) -> dict[str, Column]:
+        return {
+            "user_id": F.get(pieces, 0).try_cast("bigint"),
+            "item_id": F.get(pieces, 1).try_cast("bigint"),
+            "category_id": F.get(pieces, 2).try_cast("int"),
+            "behavior": F.get(pieces, 3),
+            "ts": from_epoch(self._seconds(pieces), TimeUnit.SECONDS),
+        }
 
-def split_access(line: Column) -> Column:
-    """The tokens of a log line. Every single space splits, and surplus tokens stay in one piece."""
-    return F.split(F.rtrim(line), " ", _ACCESS_TOKENS + 1)
+    def defect(self, line: Column, pieces: Column) -> Column:
+        id_overflows = F.isnull("user_id") | F.isnull("item_id") | F.isnull("category_id")
+        return (
+            _shape_defect(line, pieces, self._FIELDS)
+            .when(id_overflows | ~line.rlike(_BEHAVIOR_SHAPE), BAD_NUMBER)
+            .when(F.isnull("ts"), F.when(self._seconds(pieces).isNull(), BAD_NUMBER).otherwise(BAD_TIME))
+        )
 
+    @staticmethod
+    def _seconds(pieces: Column) -> Column:
+        return F.get(pieces, 4).try_cast("bigint")
 
-def access_columns(line: Column, tokens: Column, zone: str = "UTC") -> dict[str, Column]:
-    """Typed columns of ``ip user - dd/MM/yyyy:HH:mm:ss offset method url``.
 
-    The time is read on the clock of ``zone``; the line's own offset token is not trusted.
+@dataclass(frozen=True)
+class AccessLogFormat:
+    """``ip user - dd/MM/yyyy:HH:mm:ss offset method url``, split at every single space.
+
+    The time is read on the clock of ``zone``; the line's own offset is not trusted.
     """
-    ts = _log_time(F.get(tokens, 3), zone)
-    has_time = is_valid_epoch(F.unix_seconds(ts), TimeUnit.SECONDS).eqNullSafe(True)
-    return {
-        "ip": F.get(tokens, 0),
-        "user_id": F.get(tokens, 1),
-        "ts": ts,
-        "method": F.get(tokens, 5),
-        "url": F.get(tokens, 6),
-        "reason": _shape_defect(line, tokens, _ACCESS_TOKENS).when(~has_time, BAD_TIME),
-    }
 
+    zone: str = "UTC"
 
-def _shape_defect(line: Column, pieces: Column, needed: int) -> Column:
-    return F.when(line.isNull(), NOT_TEXT).when(line == "", EMPTY).when(F.size(pieces) < needed, TOO_FEW_FIELDS)
+    _TOKENS = 7
+
+    def split(self, line: Column) -> Column:
+        return F.split(F.rtrim(line), " ", self._TOKENS + 1)
+
+    def typed(self, pieces: Column) -> dict[str, Column]:
+        return {
+            "ip": F.get(pieces, 0),
+            "user_id": F.get(pieces, 1),
+            "ts": self._time(F.get(pieces, 3)),
+            "method": F.get(pieces, 5),
+            "url": F.get(pieces, 6),
+        }
 
+    def defect(self, line: Column, pieces: Column) -> Column:
+        has_bad_time = F.isnull("ts") | ~is_valid_epoch(F.unix_seconds("ts"), TimeUnit.SECONDS)
+        return _shape_defect(line, pieces, self._TOKENS).when(has_bad_time, BAD_TIME)
 
-def _log_time(text: Column, zone: str) -> Column:
-    def number(start: int, length: int = 2) -> Column:
-        return F.substring(text, start, length).try_cast("int")
+    def _time(self, text: Column) -> Column:
+        date = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
+        ts = from_utc_clock(F.concat_ws(" ", date, text.substr(12, 8)).try_cast("timestamp_ntz"))
+        return F.when(text.rlike(_LOG_TIME_SHAPE), ts if self.zone == "UTC" else F.to_utc_timestamp(ts, self.zone))
 
-    day, month, year = number(1), number(4), number(7, 4)
-    hour, minute, second = number(12), number(15), number(18)
-    clock = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
-    return F.when(text.rlike(_LOG_TIME_SHAPE), clock if zone == "UTC" else F.to_utc_timestamp(clock, zone))
+
+def decode_utf8(payload: Column) -> Column:
+    """Bytes as text; null unless they are valid UTF-8 throughout."""
+    return F.try_validate_utf8(payload.cast("string"))
+
+
+def _shape_defect(line: Column, pieces: Column, needed: int) -> Column:
+    return F.when(line.isNull(), NOT_TEXT).when(line == "", EMPTY).when(F.size(pieces) < needed, TOO_FEW_FIELDS)

@@ -84,7 +84,15 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(period_number(ts, DAY).cast("int"))
 
 
-def format_utc(ts: Column | str, pattern: str) -> Column:
-    """A timestamp as text on the UTC clock."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.date_format(F.timestamp_add("MILLISECOND", F.unix_millis(ts), epoch), pattern)
+def from_utc_clock(clock: Column) -> Column:
+    """The instant at which the UTC clock shows a ``timestamp_ntz`` of whole seconds."""
+    return F.timestamp_seconds((clock - _clock_at_epoch()).cast("bigint"))
+
+
+def utc_text(ts: Column | str) -> Column:
+    """A timestamp on the UTC clock as ``yyyy-MM-dd HH:mm:ss``, followed by its fraction of a second if it has one."""
+    return F.timestamp_add("MILLISECOND", F.unix_millis(ts), _clock_at_epoch()).cast("string")
+
+
+def _clock_at_epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

@@ -13,21 +13,24 @@ Only one interval per millisecond can ever be picked, so a block's size is bound
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
 from datetime import timedelta
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import period_number
+from tidewatch.session import task_count
 from tidewatch.sources.sinks import materialize
 
 # The functions below travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_ROWS_PER_SHARD = 500_000
+_BLOCK = ["key", "block"]
+
 
 def pick_disjoint(intervals: DataFrame, key: str, block: timedelta) -> DataFrame:
     """Pick a key's first interval, then again and again the first that starts once the last pick has ended.
@@ -36,57 +39,67 @@ def pick_disjoint(intervals: DataFrame, key: str, block: timedelta) -> DataFrame
     those that start together, the first by ``end_ts`` and then ``event_id`` is the one that counts.
     """
     candidates = materialize(
-        intervals.groupBy(key, F.unix_millis("start_ts").alias("start"), period_number("start_ts", block).alias("block"))
+        intervals.groupBy(F.col(key).alias("key"), "start_ts")
         .agg(F.min(F.struct(F.unix_millis("end_ts").alias("end"), "event_id")).alias("first"))
-        .select(key, "block", "start", "first.*"),
+        .withColumns({"block": period_number("start_ts", block), "start": F.unix_millis("start_ts")})
+        .select(*_BLOCK, "start", "first.*"),
         "intervals",
     )
-    schema = candidates.schema
-    crossings = candidates.groupBy(key, "block").applyInArrow(_crossings, schema)
-    entries = crossings.groupBy(key).applyInArrow(_entries, schema)
-    picks = candidates.groupBy(key, "block").cogroup(entries.groupBy(key, "block")).applyInArrow(_picks, schema)
-    return picks.select(
-        key, "event_id", F.timestamp_millis("start").alias("start_ts"), F.timestamp_millis("end").alias("end_ts")
-    )
+    shards = task_count(candidates.sparkSession) + candidates.count() // _ROWS_PER_SHARD
+
+    def sharded(rows: DataFrame, by: list[str]) -> GroupedData:
+        # Most blocks are tiny, so each Python call takes a shard of many.
+        return rows.groupBy(F.pmod(F.xxhash64(*by), F.lit(shards)))
 
+    crossings = sharded(candidates, _BLOCK).applyInPandas(_crossings, candidates.schema)
+    entries = sharded(crossings, ["key"]).applyInPandas(_entries, candidates.select(*_BLOCK, "start").schema)
+    picks = sharded(candidates, _BLOCK).cogroup(sharded(entries, _BLOCK)).applyInPandas(_picks, candidates.schema)
+    times = (F.timestamp_millis(edge).alias(f"{edge}_ts") for edge in ("start", "end"))
+    return picks.select(F.col("key").alias(key), "event_id", *times)
 
-def _crossings(block: pa.Table) -> pa.Table:
-    """Rows saying: free by ``start`` at the latest, and not in time for the row before, one leaves at ``end``."""
-    block, starts, ends = _in_order(block)
-    successor = np.searchsorted(starts, ends)
-    last_pick = np.where(successor < len(starts), successor, np.arange(len(starts)))
+
+def _crossings(blocks: pd.DataFrame) -> pd.DataFrame:
+    """Rows that say: entering the block by ``start``, but too late for the row before, one leaves it at ``end``."""
+    chains = _Chains(blocks, _BLOCK)
+    last_pick = np.where(chains.has_successor, chains.successor, chains.rows.index)
     while not np.array_equal(last_pick, further := last_pick[last_pick]):
         last_pick = further
-    # No earlier interval outlasts this block's first, so the block is entered no later than its successor.
-    leaves_at = ends[last_pick[: successor[0] + 1]]
-    changes = np.flatnonzero(np.append(leaves_at[:-1] != leaves_at[1:], True))
-    return _with_values(block.take(changes), "end", leaves_at[changes])
+    # No earlier interval outlasts a block's first, so the block is entered no later than at its successor.
+    is_entrance = chains.rows.index <= chains.successor[chains.heads][chains.number]
+    crossings = chains.rows.assign(end=chains.rows["end"].to_numpy()[last_pick])[is_entrance]
+    outcome = crossings[[*_BLOCK, "end"]].to_numpy()
+    return crossings[np.append((outcome[:-1] != outcome[1:]).any(axis=1), True)]
 
 
-def _entries(crossings: pa.Table) -> pa.Table:
+def _entries(crossings: pd.DataFrame) -> pd.DataFrame:
     """One row per block that gets a pick, with ``start`` the time from which the key is free there."""
-    crossings, starts, ends = _in_order(crossings)
-    taken = list(_walk(starts, ends, free_from=0))
-    return _with_values(crossings.take(taken), "start", np.append(0, ends[taken[:-1]]))
-
-
-def _picks(block: pa.Table, entry: pa.Table) -> pa.Table:
-    if not entry.num_rows:
-        return block.slice(0, 0)
-    block, starts, ends = _in_order(block)
-    return block.take(list(_walk(starts, ends, free_from=entry["start"][0].as_py())))
-
-
-def _walk(starts: np.ndarray, ends: np.ndarray, free_from: int) -> Iterator[int]:
-    while (index := int(np.searchsorted(starts, free_from))) < len(starts):
-        yield index
-        free_from = ends[index]
-
-
-def _in_order(rows: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-    rows = rows.sort_by("start")
-    return rows, rows["start"].to_numpy(), rows["end"].to_numpy()
-
-
-def _with_values(rows: pa.Table, name: str, values: np.ndarray) -> pa.Table:
-    return rows.set_column(rows.schema.get_field_index(name), name, pa.array(values, pa.int64()))
+    chains = _Chains(crossings, ["key"])
+    taken = chains.walk()
+    return taken[_BLOCK].assign(start=taken.groupby("key")["end"].shift(fill_value=0))
+
+
+def _picks(blocks: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
+    rows = blocks.merge(entries.rename(columns={"start": "free_from"}), on=_BLOCK)
+    return _Chains(rows.loc[rows["start"] >= rows["free_from"], blocks.columns], _BLOCK).walk()
+
+
+class _Chains:
+    """The intervals of many groups in order, each pointing to the first one that starts once it has ended."""
+
+    def __init__(self, rows: pd.DataFrame, groups: list[str]) -> None:
+        self.rows = rows.sort_values([*groups, "start"], ignore_index=True)
+        self.number = self.rows.groupby(groups, sort=False).ngroup().to_numpy()
+        self.heads = np.flatnonzero(np.diff(self.number, prepend=-1))
+        # NumPy orders complex numbers by their two parts in turn, which makes this a search by (group, time).
+        starts, ends = (self.number + 1j * self.rows[edge].to_numpy() for edge in ("start", "end"))
+        self.successor = np.searchsorted(starts, ends)
+        self.has_successor = np.append(self.number, -1)[self.successor] == self.number
+
+    def walk(self) -> pd.DataFrame:
+        """The rows reached from the head of each group; all groups advance together."""
+        is_reached = np.zeros(len(self.rows), dtype=bool)
+        front = self.heads
+        while len(front):
+            is_reached[front] = True
+            front = self.successor[front[self.has_successor[front]]]
+        return self.rows[is_reached]

@@ -2,56 +2,55 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.sources.sinks import materialize
 
-_STEPS_PER_CHECK = 6
+_STEPS_PER_JOB = 8
 
 
-def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """The long-run ``share`` of each ``node`` for a walker on ``source, target, weight`` links.
+def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
+    """The long-run ``share`` of each distinct ``node`` for a walker on ``source, target, weight`` links.
 
     The walker follows a link with probability ``damping``, and otherwise, or at a dead end, jumps to
-    any node. Iteration ends when the shares change by less than ``tolerance`` in all.
+    any node. Since jumps land evenly, the shares are proportional to the visits of one walker per node
+    who stops instead of jumping. Counting those takes one join per step and no global sum in between.
     """
-    if not 0 <= damping < 1:
-        raise ValueError("damping must be at least 0 and less than 1")
+    if not 0 < damping < 1:
+        raise ValueError("damping must lie between 0 and 1")
+    arrivals = _count_arrivals(_chances(links, damping), math.log(tolerance, damping), tolerance)
+    starts = nodes.distinct().select("node", F.lit(1.0).alias("visits"))
+    visits = materialize(starts.union(arrivals).groupBy("node").agg(F.sum("visits").alias("visits")), "visits")
+    return visits.select("node", (F.col("visits") / _total(visits)).alias("share"))
+
+
+def _chances(links: DataFrame, damping: float) -> DataFrame:
+    """Each link with the chance that a walker at its source follows it."""
     links = materialize(links, "links")
-    outgoing = links.select(F.col("source").alias("node"), "weight").unionByName(nodes, allowMissingColumns=True)
-    state = materialize(
-        outgoing.groupBy("node").agg(F.sum("weight").alias("outflow"), F.lit(1.0).alias("share")), "shares"
-    ).withColumn("change", F.col("share"))
-    while True:
-        count, total, on_links, change = state.agg(
-            F.count("*"),
-            F.sum("share"),
-            F.sum(F.when(F.col("outflow").isNotNull(), F.col("share")).otherwise(0.0)),
-            F.sum("change"),
-        ).first()
-        state = state.withColumn("share", F.col("share") / total)
-        if not count or change < tolerance:
-            return state.select("node", "share")
-        jump = (1 - damping * on_links / total) / count
-        state = materialize(_walk(state, links, damping, jump), "shares")
-
-
-def _walk(state: DataFrame, links: DataFrame, damping: float, jump: float) -> DataFrame:
-    """Take several steps in one job, holding the share that each node gets from jumps constant.
-
-    Any constant leads to a multiple of the true ranks. Choosing it anew between jobs, so that the
-    total stays at 1, removes the part of the error that would fade most slowly.
-    """
-    jumps = state.select("node", "outflow", F.col("share").alias("before"), F.lit(jump).alias("share"))
-    for _ in range(_STEPS_PER_CHECK):
-        per_weight = state.select(F.col("node").alias("source"), (F.col("share") / F.col("outflow")).alias("unit"))
-        followed = links.join(per_weight, "source").select(
-            F.col("target").alias("node"), (damping * F.col("unit") * F.col("weight")).alias("share")
-        )
-        state = (
-            followed.unionByName(jumps, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.max("outflow").alias("outflow"), F.max("before").alias("before"), F.sum("share").alias("share"))
-        )
-    return state.select("node", "outflow", "share", F.abs(F.col("share") - F.col("before")).alias("change"))
+    outflows = materialize(links.groupBy("source").agg(F.sum("weight").alias("outflow")), "outflows")
+    chance = damping * F.col("weight") / F.col("outflow")
+    return materialize(links.join(outflows, "source").select("source", "target", chance.alias("chance")), "chances")
+
+
+def _count_arrivals(links: DataFrame, max_steps: float, tolerance: float) -> DataFrame:
+    """The expected ``visits`` that each node gets along links, until further steps would add next to none."""
+    passed_on = F.sum(F.col("chance") * (1 + F.coalesce("visits", F.lit(0.0)))).alias("visits")
+    reached = F.col("target").alias("source")
+    arrivals = links.groupBy(reached).agg(F.sum("chance").alias("visits"))
+    total = 0.0
+    for _ in range(math.ceil(max_steps / _STEPS_PER_JOB)):
+        for _ in range(_STEPS_PER_JOB):
+            # Both sides grow with the graph, so neither is broadcast; the steps of a job share one shuffle of the links.
+            arrivals = links.join(arrivals.hint("shuffle_hash"), "source", "left").groupBy(reached).agg(passed_on)
+        arrivals = materialize(arrivals, "arrivals")
+        total_before, total = total, _total(arrivals)
+        if total - total_before < tolerance:
+            break
+    return arrivals
+
+
+def _total(nodes: DataFrame) -> float:
+    return nodes.agg(F.sum("visits")).first()[0] or 0.0

@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import period_number, shifted
-from tidewatch.operators.sliding import SlidingWindow, window_totals
+from tidewatch.operators.sliding import FIRST, STOP, SlidingWindow, each_window, level_spans, span_totals
+
+# Bounds a broadcast. Bars only save work: windows without one are ranked from all of their keys.
+_MAX_BARS = 1_000_000
 
 
 def top_n(
@@ -28,7 +31,21 @@ def top_n(
 
 def most_frequent(events: DataFrame, key: str, window: SlidingWindow, n: int) -> DataFrame:
     """The ``n`` keys with the most events in each window: ``window_end, rank, <key>, view_count``."""
-    return top_n(window_totals(events, [key], window, view_count=F.count("*")), key, n)
+    return top_n_of_spans(span_totals(events, [key], window, view_count=F.count("*")), key, window, n)
+
+
+def top_n_of_spans(spans: DataFrame, key: str, window: SlidingWindow, n: int, by: str = "view_count") -> DataFrame:
+    """The ``n`` keys with the greatest positive sum of ``by`` in each window, from one row per key and span.
+
+    The long tail is discarded before it is spread over its windows: a span's n-th best total is a bar
+    that ``n`` keys reach in every window of the span, so a key whose whole sum is below it cannot rank.
+    """
+    bars = top_n(spans, key, n, by, within=[FIRST, STOP]).where((F.col("rank") == n) & (F.col(by) > 1))
+    bars = bars.select(FIRST, STOP, by).toDF("bar_first", "bar_stop", "bar").limit(_MAX_BARS)
+    is_beaten = (F.col(FIRST) == F.col("bar_first")) & (F.col(STOP) <= F.col("bar_stop")) & (F.col(by) < F.col("bar"))
+    levels = level_spans(spans, [key], spans.drop(key, FIRST, STOP).columns).where(F.col(by) > 0)
+    contenders = levels.join(F.broadcast(bars), is_beaten, "left_anti")
+    return top_n(each_window(contenders, [key], window), key, n, by)
 
 
 def streaks(ranking: DataFrame, key: str, window: SlidingWindow) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.times import format_utc
+from tidewatch.functions.times import utc_text
 from tidewatch.sources.sinks import replace_table
 
 REPORTS = "reports"
@@ -33,8 +33,8 @@ def render_reports(ranking: DataFrame, key: str, layout: ReportLayout) -> DataFr
 
     report = F.concat(
         F.lit(layout.opening + layout.time_label),
-        format_utc("window_end", "yyyy-MM-dd HH:mm:ss.S"),
-        F.lit("\n"),
+        utc_text("window_end"),
+        F.when(utc_text("window_end").contains("."), "\n").otherwise(".0\n"),
         F.array_join(F.transform("places", rank_line), ""),
         F.lit(layout.closing),
     )

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.lines import BAD_TIME
+from tidewatch.functions.lines import BAD_TIME, LineFormat
 from tidewatch.functions.times import TimeUnit, from_epoch, is_valid_epoch
 
 
@@ -20,20 +19,20 @@ class Screened:
     rejected: DataFrame
 
 
-def screen_lines(
-    lines: DataFrame, split: Callable[[Column], Column], columns: Callable[[Column, Column], dict[str, Column]]
-) -> Screened:
-    """Parse ``line_text`` by one of the formats in :mod:`tidewatch.functions.lines`; other columns are kept."""
-    text = F.col("line_text")
-    typed = columns(text, F.col("pieces"))
+def screen_lines(lines: DataFrame, line_format: LineFormat) -> Screened:
+    """Parse ``line_text``; other columns are kept."""
+    text, pieces = F.col("line_text"), F.col("pieces")
+    typed = F.struct(*(value.alias(name) for name, value in line_format.typed(pieces).items()))
     # Filters are not pushed through a generator. Without these two, every later condition on a
-    # typed column would split and check the line all over again.
-    parsed = lines.withColumn("pieces", F.explode(F.array(split(text)))).select(
-        *lines.columns, F.inline(F.array(F.struct(*(value.alias(name) for name, value in typed.items()))))
+    # typed column would split and convert the line all over again.
+    parsed = (
+        lines.withColumn("pieces", F.explode(F.array(line_format.split(text))))
+        .select("*", F.inline(F.array(typed)))
+        .withColumn("reason", line_format.defect(text, pieces))
     )
     return Screened(
-        accepted=parsed.where(F.col("reason").isNull()).drop("line_text", "reason"),
-        rejected=parsed.where(F.col("reason").isNotNull()).select(*lines.columns, "reason"),
+        accepted=parsed.where(F.isnull("reason")).drop("line_text", "pieces", "reason"),
+        rejected=parsed.where(F.isnotnull("reason")).select(*lines.columns, "reason"),
     )
 
 

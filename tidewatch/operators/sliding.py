@@ -34,9 +34,11 @@ class SlidingWindow:
 
     def span(self, ts: Column | str) -> list[Column]:
         """The number of the first window that holds a time, and of the first later one that does not."""
+        # A missing time gets an empty span. Being never null, spans also draw no extra filters from
+        # joins, which would keep Spark from sharing one shuffle between two uses of the same totals.
         return [
-            (period_number(ts, self.slide) + 1).alias(FIRST),
-            (period_number(shifted(ts, self.length), self.slide) + 1).alias(STOP),
+            F.coalesce(period_number(edge, self.slide) + 1, F.lit(0)).alias(name)
+            for name, edge in ((FIRST, ts), (STOP, shifted(ts, self.length)))
         ]
 
     def end_of(self, number: Column) -> Column:
@@ -45,7 +47,8 @@ class SlidingWindow:
 
     def of(self, ts: Column | str) -> Column:
         """Spark's own grouping column for these windows, which a watermark can close."""
-        return F.window(ts, interval(self.length), interval(self.slide))
+        start_offset = -self.length % self.slide
+        return F.window(ts, interval(self.length), interval(self.slide), interval(start_offset))
 
 
 def window_totals(events: DataFrame, keys: Sequence[str], window: SlidingWindow, **totals: Column) -> DataFrame:
@@ -65,27 +68,35 @@ def trim_overlaps(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def sum_spans(spans: DataFrame, keys: Sequence[str], window: SlidingWindow, totals: Sequence[str]) -> DataFrame:
-    """Add up, per key and ``window_end``, the non-negative ``totals`` of all spans that cover the window.
+    """Add up, per key and ``window_end``, the non-negative ``totals`` of all spans that cover the window."""
+    return each_window(level_spans(spans, keys, totals), keys, window)
+
+
+def level_spans(spans: DataFrame, keys: Sequence[str], totals: Sequence[str]) -> DataFrame:
+    """Turn each key's overlapping spans into disjoint ones over which the summed ``totals`` stay level.
 
     ``spans`` should hold about one row per key and span, as :func:`span_totals` returns them.
     """
-    rise = F.struct(F.col(FIRST).alias("_from"), *totals)
-    fall = F.struct(F.col(STOP).alias("_from"), *((-F.col(name)).alias(name) for name in totals))
-    in_time = Window.partitionBy(*keys).orderBy("_from")
+    rise = F.struct(FIRST, *totals)
+    fall = F.struct(F.col(STOP).alias(FIRST), *((-F.col(name)).alias(name) for name in totals))
+    in_time = Window.partitionBy(*keys).orderBy(FIRST)
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    levels = spans.select(*keys, F.inline(F.array(rise, fall))).select(
-        *keys,
-        "_from",
-        F.lead("_from").over(in_time).alias("_until"),
-        *(F.sum(name).over(so_far).alias(name) for name in totals),
-    )
+    levels = [F.sum(name).over(so_far).alias(name) for name in totals]
     return (
-        levels.where((F.col("_until") > F.col("_from")) & (F.greatest(F.lit(0), *totals) > 0))
-        .withColumn("_number", F.explode(F.sequence("_from", F.col("_until") - 1)))
-        .select(*keys, window.end_of(F.col("_number")).alias("window_end"), *totals)
+        spans.repartition(*keys)
+        .select(*keys, F.inline(F.array(rise, fall)))
+        .select(*keys, FIRST, F.lead(FIRST).over(in_time).alias(STOP), *levels)
+        .where((F.col(FIRST) < F.col(STOP)) & (F.greatest(F.lit(0), *totals) > 0))
     )
 
 
+def each_window(spans: DataFrame, keys: Sequence[str], window: SlidingWindow) -> DataFrame:
+    """Repeat each non-empty span for every ``window_end`` that it covers."""
+    others = spans.drop(*keys, FIRST, STOP).columns
+    numbered = spans.withColumn("_number", F.explode(F.sequence(FIRST, F.col(STOP) - 1)))
+    return numbered.select(*keys, window.end_of(F.col("_number")).alias("window_end"), *others)
+
+
 def window_distinct(events: DataFrame, keys: Sequence[str], member: str, window: SlidingWindow) -> DataFrame:
     """Per key and ``window_end``: ``row_count``, and the exact ``distinct_count`` of non-null ``member`` values."""
     return sum_spans(distinct_spans(events, keys, member, window), keys, window, ["row_count", "distinct_count"])

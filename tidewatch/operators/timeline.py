@@ -3,9 +3,7 @@
 ``Window.partitionBy(key)`` sorts all rows of a key in one task. A :class:`Timeline` instead cuts
 the rows of any key that exceeds a task's fair share into consecutive slices, runs the window
 function per slice, and hands each slice the little it needs from the others: a total, or the
-next few rows. Cuts lie between rows, not at clock times, so even a flood within one second is split.
-
-A sample decides only *where* to cut. Every row is processed, and results never depend on the cuts.
+next few rows. Results never depend on where the cuts fall, and without a hot key the plan is a plain window.
 """
 
 from __future__ import annotations
@@ -16,21 +14,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tidewatch.operators.slicing import IS_CUT, SLICE, cut_into_slices
 from tidewatch.session import task_count
 
 MIN_SLICE_ROWS = "spark.tidewatch.minSliceRows"
 EVENT_ORDER = ("ts", "event_id")
 
 _DEFAULT_MIN_SLICE_ROWS = 4096
-_SAMPLES_PER_SLICE = 32
 _SLICES_PER_TASK = 2
 
-# Bounds the cuts, and with them every table that this module collects or broadcasts.
-_MAX_CUTS = 16384
-
-_SLICE = "_slice"
-_IS_CUT = "_is_cut"
-
 
 @dataclass(frozen=True)
 class Running:
@@ -66,17 +58,14 @@ class Timeline:
     @staticmethod
     def of(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = EVENT_ORDER) -> Timeline:
         """Arrange rows by key, or as one sequence if there are no keys. Scans key and order columns once."""
-        key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
-        position = F.struct(*order)
-        cuts = _choose_cuts(rows, key_hash, position).toArrow()
-        if cuts.num_rows:
-            most_cuts = max(len(of_key) for of_key in cuts["_cuts"])
-            rows = _assign_slices(rows, key_hash, position, rows.sparkSession.createDataFrame(cuts), most_cuts)
-        return Timeline(rows, tuple(keys), tuple(order), _has_cuts=cuts.num_rows > 0)
+        spark = rows.sparkSession
+        min_rows = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
+        sliced = cut_into_slices(rows, keys, order, _SLICES_PER_TASK * task_count(spark), min_rows)
+        return Timeline(rows if sliced is None else sliced, tuple(keys), tuple(order), _has_cuts=sliced is not None)
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self._rows.drop(_SLICE, _IS_CUT)
+        return self._rows.drop(SLICE, IS_CUT)
 
     def where(self, condition: Column) -> Timeline:
         return replace(self, _rows=self._rows.where(condition))
@@ -96,10 +85,10 @@ class Timeline:
         if not self._has_cuts:
             return replace(self, _rows=rows)
 
-        earlier_slices = self._across_slices(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        earlier_slices = self._across_slices(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         before_slice = [each.merge(name).over(earlier_slices).alias(name) for name, each in aggregates.items()]
         carried = (
-            self._rows.where(_IS_CUT)
+            self._rows.where(IS_CUT)
             .groupBy(self._slice_keys)
             .agg(*(each.aggregate.alias(name) for name, each in aggregates.items()))
             .select(*self._slice_keys, F.struct(*before_slice).alias("_carried"))
@@ -116,7 +105,7 @@ class Timeline:
             next_rows = self._across_slices(*self._order).rowsBetween(1, offset)
             # Among the first rows of all slices, those after a slice's own are the ones that follow it.
             carried = (
-                self._rows.where(_IS_CUT)
+                self._rows.where(IS_CUT)
                 .withColumn("_place", F.row_number().over(self._within_slice()))
                 .where(F.col("_place") <= offset)
                 .withColumn("_next", F.collect_list(value).over(next_rows))
@@ -135,7 +124,7 @@ class Timeline:
 
     @property
     def _slice_keys(self) -> list[str]:
-        return [*self._keys, _SLICE] if self._has_cuts else list(self._keys)
+        return [*self._keys, SLICE] if self._has_cuts else list(self._keys)
 
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self._slice_keys).orderBy(*self._sorted(*self._order))
@@ -147,43 +136,5 @@ class Timeline:
         return [F.desc(name) if self._descending else F.asc(name) for name in names]
 
     def _hand_over(self, rows: DataFrame, carried: DataFrame) -> DataFrame:
-        """Attach one row per slice of a cut key: at most twice ``_MAX_CUTS`` rows."""
+        """Attach one row per slice of a cut key: at most twice ``MAX_SLICES`` rows."""
         return rows.join(F.broadcast(carried), self._slice_keys, "left").select(*rows.columns, "_carried")
-
-
-def _choose_cuts(rows: DataFrame, key_hash: Column, position: Column) -> DataFrame:
-    """Ascending cut positions for the keys that outgrow one slice; no more than ``_MAX_CUTS`` in all."""
-    spark = rows.sparkSession
-    min_rows = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
-    spacing = min(_SAMPLES_PER_SLICE, min_rows)
-    sample_size = min(_SAMPLES_PER_SLICE * _SLICES_PER_TASK * task_count(spark), spacing * _MAX_CUTS)
-
-    # One random survivor per lot is a uniform sample of fixed size, drawn without counting first.
-    sample = (
-        rows.select(F.struct(key_hash.alias("_key_hash"), position.alias("position")).alias("row"))
-        .sample(spacing / min_rows, seed=0)
-        .select("row", F.floor(F.rand(1) * sample_size).alias("lot"), F.rand(2).alias("draw"))
-        .groupBy("lot")
-        .agg(F.min_by("row", "draw").alias("row"))
-        .select("row.*")
-    )
-    place = F.row_number().over(Window.partitionBy("_key_hash").orderBy("position"))
-    return (
-        sample.withColumn("slice", F.floor((place - 1) / spacing))
-        .where(F.col("slice") > 0)
-        .groupBy("_key_hash", "slice")
-        .agg(F.min("position").alias("cut"))
-        .groupBy("_key_hash")
-        .agg(F.sort_array(F.collect_set("cut")).alias("_cuts"))
-    )
-
-
-def _assign_slices(rows: DataFrame, key_hash: Column, position: Column, cuts: DataFrame, most_cuts: int) -> DataFrame:
-    """Number each row's slice by a binary search among its key's cuts, unrolled into plain expressions."""
-    rows = rows.withColumn("_key_hash", key_hash).join(F.broadcast(cuts), "_key_hash", "left")
-    rows = rows.withColumns({_SLICE: F.lit(0), _IS_CUT: F.col("_cuts").isNotNull()})
-    for power in reversed(range(most_cuts.bit_length())):
-        further = F.col(_SLICE) + 2**power
-        is_past_cut = F.get("_cuts", further - 1) <= position
-        rows = rows.withColumn(_SLICE, F.when(is_past_cut, further).otherwise(F.col(_SLICE)))
-    return rows.drop("_key_hash", "_cuts")

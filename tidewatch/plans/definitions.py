@@ -12,3 +12,8 @@ def sql_definition(name: str) -> str:
     """The statement in ``<name>.sql``, in which ``${other}`` stands for the result of another such file."""
     (file,) = _FOLDER.rglob(f"{name}.sql")
     return re.sub(r"\$\{(\w+)\}", lambda other: f"(\n{sql_definition(other[1])})", file.read_text(encoding="utf-8"))
+
+
+def defined_names() -> set[str]:
+    """The names of all definitions."""
+    return {file.stem for file in _FOLDER.rglob("*.sql")}

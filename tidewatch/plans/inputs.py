@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.lines import access_columns, behavior_columns, decode_utf8, split_access, split_behavior
+from tidewatch.functions.lines import AccessLogFormat, BehaviorFormat, decode_utf8
 from tidewatch.functions.times import TimeUnit
 from tidewatch.operators.screening import Screened, screen_events, screen_lines
 from tidewatch.sources.sinks import replace_table
@@ -39,7 +37,7 @@ def is_request() -> Column:
 
 def screen_behavior_lines(lines: DataFrame) -> Screened:
     """Behavior lines as ``user_id, item_id, category_id, behavior, ts``."""
-    return screen_lines(lines, split_behavior, behavior_columns)
+    return screen_lines(lines, BehaviorFormat())
 
 
 def screen_messages(messages: DataFrame) -> Screened:
@@ -50,7 +48,7 @@ def screen_messages(messages: DataFrame) -> Screened:
 
 def screen_access_lines(lines: DataFrame, zone: str = "UTC") -> Screened:
     """Web server log lines, written on the clock of ``zone``, as ``ip, user_id, ts, method, url``."""
-    return screen_lines(lines, split_access, partial(access_columns, zone=zone))
+    return screen_lines(lines, AccessLogFormat(zone))
 
 
 def screen_actions(events: DataFrame, *required: str) -> Screened:

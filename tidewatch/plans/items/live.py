@@ -17,7 +17,7 @@ from tidewatch.sources.sinks import cached
 from tidewatch.sources.versioned import PART, VersionedTable
 from tidewatch.streaming.feeds import Feed
 from tidewatch.streaming.jobs import StreamJob
-from tidewatch.streaming.windows import emit_most_frequent, window_aggregates
+from tidewatch.streaming.windows import emit_top_n, window_aggregates, window_counts
 
 CLEAN_EVENTS = "events"
 AUDIENCE = "audience"
@@ -34,11 +34,11 @@ def start_hot_items(
     delay: timedelta = timedelta(0),
     window: SlidingWindow = SLIDING_HOUR,
     n: int = TOP_ITEMS,
-    layout: ReportLayout | None = None,
+    report: ReportLayout | None = None,
 ) -> None:
-    """Append each window's most viewed items to ``rankings`` when it closes; ``layout`` is for printing them."""
+    """Append each window's most viewed items to ``rankings`` when it closes; ``report`` is how to print them."""
     views = messages.on_event_time(_actions(job, messages), delay, keep=behavior_is(VIEW))
-    emit_most_frequent(job, RANKINGS, views, "item_id", window, n, layout)
+    emit_top_n(job, RANKINGS, window_counts(views, ["item_id"], window, job.layout.bundle), "item_id", n, report)
 
 
 def start_deduplicated_hot_items(
@@ -56,7 +56,8 @@ def start_deduplicated_hot_items(
     job.append(CLEAN_EVENTS, actions.withColumn("event_date", utc_date("ts")), partition_by="event_date")
 
     views = events.on_event_time(screened.accepted, delay, keep=behavior_is(VIEW) & F.col("item_id").isNotNull())
-    emit_most_frequent(job, RANKINGS, views.select("event_id", "ts", "item_id").distinct(), "item_id", window, n)
+    counts = window_counts(views.select("event_id", "ts", "item_id").distinct(), ["item_id"], window, job.layout.bundle)
+    emit_top_n(job, RANKINGS, counts, "item_id", n)
 
 
 def start_audience_estimate(

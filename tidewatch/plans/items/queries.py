@@ -88,8 +88,9 @@ def hot_item_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hot_items_topn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rankings that the live job emits when the whole topic streams through it."""
-    job = StreamJob.in_workspace(spark, "live-hot-items")
-    live.start_hot_items(job, *replay(spark, data_dir, BEHAVIOR_MESSAGES, screen_messages))
+    history = replay(spark, data_dir, BEHAVIOR_MESSAGES, screen_messages)
+    job = StreamJob.in_workspace(spark, "live-hot-items", history.layout)
+    live.start_hot_items(job, history.feed, history.delay)
     return job.result(RANKINGS)
 
 
@@ -120,13 +121,15 @@ def stream_hot_items_provisional(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_hot_items_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live item rankings with redelivered actions counted once."""
-    job = StreamJob.in_workspace(spark, "deduplicated-hot-items")
-    live.start_deduplicated_hot_items(job, *replay(spark, data_dir, BEHAVIOR_EVENTS, screen_actions))
+    history = replay(spark, data_dir, BEHAVIOR_EVENTS, screen_actions)
+    job = StreamJob.in_workspace(spark, "deduplicated-hot-items", history.layout)
+    live.start_deduplicated_hot_items(job, history.feed, history.delay)
     return job.result(RANKINGS)
 
 
 def stream_approx_window_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views and estimated distinct viewers per sliding hour, from the live topic."""
-    job = StreamJob.in_workspace(spark, "audience")
-    live.start_audience_estimate(job, *replay(spark, data_dir, BEHAVIOR_MESSAGES, screen_messages))
+    history = replay(spark, data_dir, BEHAVIOR_MESSAGES, screen_messages)
+    job = StreamJob.in_workspace(spark, "audience", history.layout)
+    live.start_audience_estimate(job, history.feed, history.delay)
     return job.result(live.AUDIENCE)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.times import HOUR, MINUTE, is_within
 from tidewatch.operators.patterns import with_next_time
-from tidewatch.operators.ranking import most_frequent, top_n
+from tidewatch.operators.ranking import most_frequent, top_n, top_n_of_spans
 from tidewatch.operators.sliding import (
     FIRST,
     STOP,
@@ -119,5 +119,4 @@ def run_flood_free_ranking(
     replace_table(floods.agg(F.sum("excess_count").alias("excess_count")), f"{output}/floods")
 
     per_item = spans.groupBy("item_id", FIRST, STOP).agg(*(F.sum(name).alias(name) for name in counts))
-    totals = sum_spans(per_item, ["item_id"], window, list(counts)).where(F.col("view_count") > 0)
-    return replace_table(top_n(totals, "item_id", n), f"{output}/{RANKINGS}")
+    return replace_table(top_n_of_spans(per_item, "item_id", window, n), f"{output}/{RANKINGS}")

@@ -12,6 +12,7 @@ from tidewatch.plans.inputs import BUY, FAIL, QUARANTINE, behavior_is, screen_ac
 from tidewatch.plans.logins import alerts
 from tidewatch.streaming.feeds import Feed
 from tidewatch.streaming.jobs import StreamJob
+from tidewatch.streaming.joint_clock import JointClock
 from tidewatch.streaming.patterns import find_bursts, find_preceded, find_sequences
 
 
@@ -25,7 +26,7 @@ def start_burst_alerts(
 ) -> None:
     """Append each burst of failures to ``alerts`` as soon as event time has passed its timer."""
     failures = events.on_event_time(usable_logins(job, events, unit), delay, keep=type_is(FAIL))
-    bursts = find_bursts(failures.select(alerts.FAILURE_COLUMNS), "user_id", horizon, min_count, job.state_layout())
+    bursts = find_bursts(failures.select(alerts.FAILURE_COLUMNS), "user_id", horizon, min_count, job.layout)
     job.emit(alerts.ALERTS, alerts.as_burst_alerts(bursts))
 
 
@@ -39,7 +40,7 @@ def start_sequence_alerts(
 ) -> None:
     """Append each sequence of failures to ``alerts`` as soon as no timely row can change it."""
     logins = events.on_event_time(usable_logins(job, events, unit), delay).select(alerts.LOGIN_COLUMNS)
-    sequences = find_sequences(logins, "user_id", type_is(FAIL), repeats, limit, job.state_layout())
+    sequences = find_sequences(logins, "user_id", type_is(FAIL), repeats, limit, job.layout)
     job.emit(alerts.ALERTS, alerts.as_sequence_alerts(sequences))
 
 
@@ -56,14 +57,16 @@ def start_purchase_alerts(
     The two streams are merged, not joined, so purchases and failures are never paired. Spark takes the
     slower stream's watermark, so a purchase waits until both have passed it.
     """
-    purchases = actions.on_event_time(screen_actions(actions.rows, "user_id").accepted, delay, keep=behavior_is(BUY))
-    failures = logins.on_event_time(usable_logins(job, logins), delay, keep=type_is(FAIL))
+    clock = JointClock(job)
+    usable_actions = screen_actions(actions.rows, "user_id").accepted
+    purchases = clock.on_event_time("actions", actions, usable_actions, delay, keep=behavior_is(BUY))
+    failures = clock.on_event_time("logins", logins, usable_logins(job, logins), delay, keep=type_is(FAIL))
     both = purchases.select("user_id", "ts", "event_id", "item_id", F.lit(False).alias("is_failure")).unionByName(
         failures.select("user_id", "ts", "event_id", F.lit(True).alias("is_failure")), allowMissingColumns=True
     )
-    flagged = find_preceded(both, "user_id", F.col("is_failure"), lookback, min_failures, job.state_layout())
+    flagged = find_preceded(both, "user_id", F.col("is_failure"), lookback, min_failures, job.layout)
     names = {"ts": "buy_ts", "sign_count": "fail_count", "last_sign_ts": "last_fail_ts"}
-    job.emit(alerts.ALERTS, flagged.select("event_id", "user_id", "item_id", *names).withColumnsRenamed(names))
+    clock.emit(alerts.ALERTS, flagged.select("event_id", "user_id", "item_id", *names).withColumnsRenamed(names))
 
 
 def usable_logins(job: StreamJob, events: Feed, unit: TimeUnit = TimeUnit.MILLISECONDS) -> DataFrame:

@@ -66,24 +66,26 @@ def login_attack_classifier(spark: SparkSession, data_dir: str, until: datetime
 
 def stream_login_fail_burst(spark: SparkSession, data_dir: str) -> DataFrame:
     """The burst alerts that the live job emits when all logins stream through it."""
-    job = StreamJob.in_workspace(spark, "live-login-bursts")
-    live.start_burst_alerts(job, *replay(spark, data_dir, LOGIN_EVENTS, screen_logins))
+    history = replay(spark, data_dir, LOGIN_EVENTS, screen_logins)
+    job = StreamJob.in_workspace(spark, "live-login-bursts", history.layout)
+    live.start_burst_alerts(job, history.feed, history.delay)
     return job.result(alerts.ALERTS)
 
 
 def stream_login_fail_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequence alerts that the live job emits when all logins stream through it."""
-    job = StreamJob.in_workspace(spark, "live-login-sequences")
-    live.start_sequence_alerts(job, *replay(spark, data_dir, LOGIN_EVENTS, screen_logins))
+    history = replay(spark, data_dir, LOGIN_EVENTS, screen_logins)
+    job = StreamJob.in_workspace(spark, "live-login-sequences", history.layout)
+    live.start_sequence_alerts(job, history.feed, history.delay)
     return job.result(alerts.ALERTS)
 
 
 def stream_purchases_after_login_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases made within 15 minutes of three or more failed logins, from both streams."""
-    actions, action_delay = replay(spark, data_dir, BEHAVIOR_EVENTS, screen_actions)
-    logins, login_delay = replay(spark, data_dir, LOGIN_EVENTS, screen_logins)
-    job = StreamJob.in_workspace(spark, "purchase-alerts")
-    live.start_purchase_alerts(job, actions, logins, max(action_delay, login_delay))
+    actions = replay(spark, data_dir, BEHAVIOR_EVENTS, screen_actions)
+    logins = replay(spark, data_dir, LOGIN_EVENTS, screen_logins)
+    job = StreamJob.in_workspace(spark, "purchase-alerts", logins.layout)
+    live.start_purchase_alerts(job, actions.feed, logins.feed, max(actions.delay, logins.delay))
     return job.result(alerts.ALERTS)
 
 

@@ -94,7 +94,7 @@ def _merge_states(states: DataFrame) -> DataFrame:
 
 def _settle(job: StreamJob, events: Feed, orders: DataFrame, delay: timedelta, limit: timedelta) -> DataFrame:
     steps = events.on_event_time(orders, delay, keep=type_is(CREATE, PAY))
-    return follow_ups(steps, "order_id", type_is(CREATE), type_is(PAY), limit, job.state_layout())
+    return follow_ups(steps, "order_id", type_is(CREATE), type_is(PAY), limit, job.layout)
 
 
 def _usable_orders(job: StreamJob, events: Feed) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.times import DAY, HOUR, MINUTE, format_utc, interval, period_start, utc_date
+from tidewatch.functions.times import DAY, HOUR, MINUTE, interval, period_start, utc_date, utc_text
 from tidewatch.plans.inputs import BUY, CART, FAVORITE, QUARANTINE, VIEW, behavior_is, screen_actions, views_of
 from tidewatch.sources.sinks import replace_partitions
 from tidewatch.streaming.feeds import Feed
@@ -29,7 +29,7 @@ def total_traffic(events: DataFrame) -> DataFrame:
     """Counts of each behavior and distinct visitors, per hour, per day and overall."""
     day, hour = F.col("day"), F.col("hour")
     level = F.when(hour.isNotNull(), "hour").when(day.isNotNull(), "day").otherwise("all")
-    period = F.coalesce(format_utc(hour, "yyyy-MM-dd HH"), format_utc(day, "yyyy-MM-dd"), F.lit("all"))
+    period = F.coalesce(F.substring_index(utc_text(hour), ":", 1), utc_date(day).cast("string"), F.lit("all"))
     names = list(COUNT_NAMES.values())
     # Reducing to one row per user and hour first keeps the rollup from tripling every event.
     return (

@@ -33,8 +33,9 @@ def approx_category_weekly_reach(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_shopper_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits that the live job emits when all actions stream through it."""
-    job = StreamJob.in_workspace(spark, "sessions")
-    activity.start_sessions(job, *replay(spark, data_dir, BEHAVIOR_EVENTS, screen_actions))
+    history = replay(spark, data_dir, BEHAVIOR_EVENTS, screen_actions)
+    job = StreamJob.in_workspace(spark, "sessions", history.layout)
+    activity.start_sessions(job, history.feed, history.delay)
     return job.result(activity.SESSIONS)
 
 

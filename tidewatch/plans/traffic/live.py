@@ -16,7 +16,7 @@ from tidewatch.plans.traffic.ranking import ALLOWED_DISORDER, RANKINGS, SLIDING_
 from tidewatch.sources.versioned import PART, VersionedTable
 from tidewatch.streaming.feeds import Feed
 from tidewatch.streaming.jobs import StreamJob
-from tidewatch.streaming.windows import emit_most_frequent, window_aggregates
+from tidewatch.streaming.windows import emit_top_n, window_counts
 
 FLOODS = "floods"
 ON_TIME, LATE = "on_time", "late"
@@ -29,11 +29,11 @@ def start_hot_urls(
     window: SlidingWindow = SLIDING_MINUTE,
     n: int = TOP_URLS,
     zone: str = "UTC",
-    layout: ReportLayout | None = None,
+    report: ReportLayout | None = None,
 ) -> None:
-    """Append each window's most requested URLs to ``rankings`` when it closes; ``layout`` is for printing them."""
+    """Append each window's most requested URLs to ``rankings`` when it closes; ``report`` is how to print them."""
     requests = lines.on_event_time(_log(job, lines, zone), delay, keep=is_request())
-    emit_most_frequent(job, RANKINGS, requests, "url", window, n, layout)
+    emit_top_n(job, RANKINGS, window_counts(requests, ["url"], window, job.layout.bundle), "url", n, report)
 
 
 def start_flood_alerts(
@@ -54,11 +54,11 @@ def start_flood_alerts(
     def floods(closed: DataFrame) -> DataFrame:
         return (
             closed.groupBy("ip", "window_end")
-            .agg(F.sum("requests").alias("request_count"), F.count("*").alias("url_count"))
+            .agg(F.sum("event_count").alias("request_count"), F.count("*").alias("url_count"))
             .where(F.col("request_count") >= min_requests)
         )
 
-    job.emit(FLOODS, window_aggregates(log, ["ip", "url"], window, requests=F.count("*")), floods)
+    job.emit(FLOODS, window_counts(log, ["ip", "url"], window, job.layout.bundle), floods)
 
 
 def start_late_routing(

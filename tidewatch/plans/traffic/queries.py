@@ -71,8 +71,9 @@ def stream_hot_urls_topn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_request_floods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live alerts on addresses that send 30 or more requests within a sliding minute."""
-    job = StreamJob.in_workspace(spark, "request-floods")
-    live.start_flood_alerts(job, *replay(spark, data_dir, ACCESS_LINES, screen_access_lines))
+    history = replay(spark, data_dir, ACCESS_LINES, screen_access_lines)
+    job = StreamJob.in_workspace(spark, "request-floods", history.layout)
+    live.start_flood_alerts(job, history.feed, history.delay)
     return job.result(live.FLOODS)
 
 

@@ -28,6 +28,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def is_mounted(self) -> bool:
+        """Whether the path is reached through the operating system, as local disks and network mounts are."""
+        return self._file_system.getUri().getScheme() == "file"
+
     def names(self) -> list[str]:
         """The sorted names of the folder's visible entries; none if the folder is missing."""
         entries = self._file_system.listStatus(self._path) if self.exists() else []

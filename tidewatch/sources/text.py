@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tidewatch.sources.folders import new_workspace
 
+LINE_IDENTITY = ("source_file", "line_id")
+
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _ROW_NUMBER_BITS = 33
 

@@ -30,15 +30,19 @@ class Feed:
     rows: DataFrame
     end: DataFrame | None = None
 
+    def with_end(self, events: DataFrame) -> DataFrame:
+        """``events``, and once the feed is closed a row of nulls whose ``ts`` is the end of time."""
+        if self.end is None:
+            return events
+        return events.unionByName(self.end.select(F.lit(END_OF_TIME).alias("ts")), allowMissingColumns=True)
+
     def on_event_time(self, events: DataFrame, delay: timedelta, keep: Column | None = None) -> DataFrame:
         """Watermark ``events``, which are made from this feed's rows, by their ``ts``, and select ``keep``.
 
         All events advance the clock, kept or not. An event up to ``delay`` behind the latest is in time.
         """
-        if self.end is not None:
-            events = events.unionByName(self.end.select(F.lit(END_OF_TIME).alias("ts")), allowMissingColumns=True)
         # Spark drops a row whose time equals the watermark, hence the extra millisecond.
-        clocked = events.withWatermark("ts", interval(delay + MILLISECOND))
+        clocked = self.with_end(events).withWatermark("ts", interval(delay + MILLISECOND))
         # Spark would move a filter ahead of the watermark unless it mentions the time column.
         kept_ts = F.col("ts") if keep is None else F.when(keep, F.col("ts"))
         return clocked.where(kept_ts < F.lit(END_OF_TIME))
@@ -57,8 +61,10 @@ def folder_feed(
 
 
 def line_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> Feed:
-    """Follow a folder of text files as ``line_text``."""
-    return folder_feed(spark, path, "line_text string", "text", files_per_batch)
+    """Follow a folder of text files as ``line_text``, with the ``source_file`` and the time it ``arrived_at``."""
+    feed = folder_feed(spark, path, "line_text string", "text", files_per_batch)
+    origin = {"source_file": F.col("_metadata.file_path"), "arrived_at": F.col("_metadata.file_modification_time")}
+    return Feed(feed.rows.withColumns(origin), feed.end)
 
 
 def close_feed(spark: SparkSession, path: str, file_format: str = "parquet") -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import asdict
 from datetime import timedelta
 from typing import Any
 
@@ -16,11 +17,10 @@ from tidewatch.functions.times import interval
 from tidewatch.session import task_count
 from tidewatch.sources.folders import SharedPath, new_workspace
 from tidewatch.sources.sinks import cached, print_rows
-from tidewatch.streaming.pending import StateLayout
-
-STATE_SLICE_SECONDS = "spark.tidewatch.stateSliceSeconds"
+from tidewatch.streaming.layout import StateLayout
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 Printer = Callable[[DataFrame, int], None]
 
@@ -31,21 +31,30 @@ class StreamJob:
     With ``every``, the queries run a batch at that interval until they are stopped. Without it they
     work off the input that is there and end. Starting a job again on the same folder resumes it, and
     every sink here ignores or overwrites a batch that is replayed. With ``show``, up to that many rows
-    of each appended batch are also printed.
+    of each appended batch are also printed. The ``layout`` of a job's first start stays in force.
     """
 
-    def __init__(self, spark: SparkSession, output: str, every: timedelta | None = None, show: int = 0) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        every: timedelta | None = None,
+        show: int = 0,
+        layout: StateLayout | None = None,
+    ) -> None:
         self.spark = spark
         self._output = SharedPath(spark, output)
         self._trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
         self._show = show
         self._queries: list[StreamingQuery] = []
         self._schemas: dict[str, StructType] = {}
+        wanted = layout or StateLayout(shards=task_count(spark))
+        self.layout = StateLayout(**self.remembered("layout", lambda: asdict(wanted)))
 
     @classmethod
-    def in_workspace(cls, spark: SparkSession, purpose: str) -> StreamJob:
+    def in_workspace(cls, spark: SparkSession, purpose: str, layout: StateLayout | None = None) -> StreamJob:
         """A job that runs once, in a fresh working folder."""
-        return cls(spark, new_workspace(spark, purpose))
+        return cls(spark, new_workspace(spark, purpose), layout=layout)
 
     @property
     def queries(self) -> list[StreamingQuery]:
@@ -61,12 +70,6 @@ class StreamJob:
             saved.create_text(json.dumps(choose()))
         return json.loads(saved.read_text())
 
-    def state_layout(self) -> StateLayout:
-        """How this job groups pending events: one shard per task, and slices as long as the session says."""
-        slice_seconds = int(self.spark.conf.get(STATE_SLICE_SECONDS, "3600"))
-        shards, slice_seconds = self.remembered("state-layout", lambda: [task_count(self.spark), slice_seconds])
-        return StateLayout(shards, timedelta(seconds=slice_seconds))
-
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Append a stream to the table ``name`` through Spark's own file sink."""
         writer = rows.writeStream.format("parquet").option("path", self.path(name))
@@ -88,7 +91,6 @@ class StreamJob:
         printer: Printer = print_rows,
     ) -> None:
         """Append results to the table ``name``; ``finish`` may use operators that streams lack, such as ranking."""
-        self._schemas[name] = finish(self.spark.createDataFrame([], rows.schema)).schema
 
         def write(batch: DataFrame, batch_id: int) -> None:
             self.write_batch(name, finish(batch), batch_id, printer)
@@ -97,7 +99,6 @@ class StreamJob:
 
     def route(self, rows: DataFrame, destinations: Mapping[str, Column]) -> None:
         """Append each row to the tables whose condition it meets."""
-        self._schemas.update(dict.fromkeys(destinations, rows.schema))
 
         def write(batch: DataFrame, batch_id: int) -> None:
             self.route_batch(batch, destinations, batch_id)
@@ -113,7 +114,6 @@ class StreamJob:
     def write_batch(self, name: str, rows: DataFrame, batch_id: int, printer: Printer = print_rows) -> None:
         """Store one batch in a partition of its own, so that writing it again doubles nothing."""
         folder = f"{self.path(name)}/batch_id={batch_id}"
-        self._schemas[name] = rows.schema
         rows.write.mode("overwrite").parquet(folder)
         if self._show:
             stored = self.spark.read.schema(rows.schema).parquet(folder)
@@ -140,10 +140,9 @@ class StreamJob:
             query.stop()
 
     def table(self, name: str) -> DataFrame:
-        """What the job has written to a table so far."""
-        schema = self._schemas[name]
-        paths = [self.path(name)] if (self._output / name).names() else []
-        return self.spark.read.schema(schema).parquet(*paths).select(schema.names)
+        """What the job has written to a table so far. Tables exist from the first batch on."""
+        reader = self.spark.read.schema(self._schemas[name]) if name in self._schemas else self.spark.read
+        return reader.parquet(self.path(name)).drop("batch_id")
 
     def result(self, first: str, *others: str) -> DataFrame:
         """Wait for the job to end and return the rows of the named tables together."""
@@ -155,19 +154,24 @@ class StreamJob:
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", self.path(f"_progress/{name}")).trigger(**self._trigger)
-        with _stream_defaults(self.spark):
+        with _stream_defaults(self._output):
             self._queries.append(writer.start())
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_defaults(output: SharedPath) -> Iterator[None]:
     """Fill in settings that the session leaves open; a query copies them when it starts."""
+    spark = output.spark
     defaults = {
         "spark.sql.shuffle.partitions": str(task_count(spark)),
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
+    if output.is_mounted():
+        # Renames are just as atomic this way, and Hadoop does not start a shell command for each.
+        defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from tidewatch.functions.times import HOUR, period_number, shifted
+from tidewatch.functions.times import SECOND, period_number, shifted
+from tidewatch.streaming.layout import StateLayout
 
 # The state handler travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -51,17 +52,6 @@ class Verdict:
     due: np.ndarray
 
 
-@dataclass(frozen=True)
-class StateLayout:
-    """How pending events are divided into groups. It must stay the same for the life of a checkpoint.
-
-    Use at least one shard per task. Shorter slices spread a hot key further but lend more events across edges.
-    """
-
-    shards: int
-    slice_length: timedelta = HOUR
-
-
 def judge_pending(
     events: DataFrame,
     key: str,
@@ -80,9 +70,11 @@ def judge_pending(
     An event that is ``judged`` gets to see the ``context`` events of its key from ``behind`` before
     it to ``ahead`` after it. Its other columns wait in the state as the JSON text ``detail``.
     """
-    own_slice = period_number("ts", layout.slice_length)
-    first_slice = period_number(shifted("ts", -ahead), layout.slice_length)
-    last_slice = period_number(shifted("ts", behind), layout.slice_length)
+    # Slices shorter than the rule's reach would hold more lent events than own ones.
+    slice_length = max(layout.slice_seconds * SECOND, behind + ahead)
+    own_slice = period_number("ts", slice_length)
+    first_slice = period_number(shifted("ts", -ahead), slice_length)
+    last_slice = period_number(shifted("ts", behind), slice_length)
     slices = F.when(context, F.sequence(first_slice, last_slice)).otherwise(F.array(own_slice))
     details = detail_schema(events, key)
     key_type = events.schema[key].dataType.simpleString()

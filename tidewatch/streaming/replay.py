@@ -5,16 +5,22 @@ from __future__ import annotations
 import math
 import time
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators.screening import Screened
+from tidewatch.operators.slicing import SLICE, cut_into_slices
 from tidewatch.session import task_count
 from tidewatch.sources.folders import SharedPath, new_workspace
 from tidewatch.sources.tables import Table
 from tidewatch.streaming.feeds import Feed, close_feed, folder_feed
+from tidewatch.streaming.layout import StateLayout
+
+_MIN_ROWS_PER_FILE = 10_000
 
 
 class Replay:
@@ -27,10 +33,15 @@ class Replay:
         self._waiting = workspace / "waiting"
         self._delivered = workspace / "delivered"
 
+        rows = table.load(spark, data_dir)
+        row_count = rows.count()
+        per_batch = max(2, min(task_count(spark), row_count // (batches * _MIN_ROWS_PER_FILE)))
         # The last batch leaves room for the end marker.
-        file_count = max(batches * task_count(spark) - 1, 1)
-        rows = table.load(spark, data_dir).repartitionByRange(file_count, *table.arrival_order)
-        rows.write.option("maxRecordsPerFile", 0).parquet(str(self._waiting))
+        file_count = batches * per_batch - 1
+        sliced = cut_into_slices(rows, [], table.arrival_order, file_count, max(1, row_count // (4 * file_count)))
+        in_order = rows if sliced is None else sliced.repartitionById(file_count, SLICE).select(rows.columns)
+        in_order.write.option("maxRecordsPerFile", 0).parquet(str(self._waiting))
+
         self._files = sorted(self._waiting.names(), key=_task_number)
         self._files_per_batch = math.ceil((len(self._files) + 1) / batches)
         self._next_file = 0
@@ -41,18 +52,6 @@ class Replay:
         """The folder that receives the files."""
         return str(self._delivered)
 
-    def safe_delay(self, screen: Callable[[DataFrame], Screened]) -> timedelta:
-        """The least allowed delay under which no row is late, however the files are grouped into batches.
-
-        Call it before anything is delivered.
-        """
-        rows = self._table.read(self._spark, str(self._waiting)).withColumn("file", F.col("_metadata.file_name"))
-        times = screen(rows).accepted.groupBy("file").agg(F.unix_millis(F.min("ts")), F.unix_millis(F.max("ts")))
-        latest = delay = 0
-        for _, first, last in sorted(times.collect(), key=lambda per_file: _task_number(per_file.file)):
-            delay, latest = max(delay, latest - first), max(latest, last)
-        return timedelta(milliseconds=delay)
-
     def deliver(self, batches: int | None = None) -> Feed:
         """Deliver the next batches, or all that are left, and leave the feed open."""
         stop = len(self._files) if batches is None else self._next_file + batches * self._files_per_batch
@@ -69,13 +68,35 @@ class Replay:
         return feed
 
 
-def replay(
-    spark: SparkSession, data_dir: str, table: Table, screen: Callable[[DataFrame], Screened]
-) -> tuple[Feed, timedelta]:
-    """A whole table as a closed feed of several batches, and a delay under which none of its rows is late."""
+@dataclass(frozen=True)
+class History:
+    """A whole table as a closed feed, the least delay under which no row is late, and a layout to suit its pace."""
+
+    feed: Feed
+    delay: timedelta
+    layout: StateLayout
+
+
+def replay(spark: SparkSession, data_dir: str, table: Table, screen: Callable[[DataFrame], Screened]) -> History:
+    """Deliver a whole table, and measure the event times that ``screen`` finds in it, file by file."""
     source = Replay(spark, data_dir, table)
-    delay = source.safe_delay(screen)
-    return source.deliver_and_close(), delay
+    feed = source.deliver_and_close()
+    rows = table.read(spark, source.path).withColumn("file", F.col("_metadata.file_name"))
+    second = F.unix_seconds("ts")
+    per_file = screen(rows).accepted.groupBy("file").agg(
+        F.min(second).alias("first"),
+        F.percentile_approx(second, 0.5, accuracy=20).alias("middle"),
+        (F.max(second) + 1).alias("end"),
+        F.count("*").alias("events"),
+    )
+    files = sorted(per_file.collect(), key=lambda row: _task_number(row.file))
+
+    latest_so_far = accumulate((file.end for file in files), max)
+    delay = max([0, *(latest - file.first for latest, file in zip(latest_so_far, files[1:]))])
+    # Medians, unlike the extremes, ignore stray times from far-off years.
+    middles = [file.middle for file in files] or [0]
+    layout = StateLayout.for_backlog(task_count(spark), sum(file.events for file in files), max(middles) - min(middles))
+    return History(feed, timedelta(seconds=delay), layout)
 
 
 def _task_number(file_name: str) -> int:

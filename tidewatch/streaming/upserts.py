@@ -11,8 +11,6 @@ from tidewatch.sources.sinks import cached
 from tidewatch.sources.versioned import PART, VersionedTable, parts_of
 from tidewatch.streaming.jobs import StreamJob
 
-KEYS_PER_RANGE = "spark.tidewatch.keysPerRange"
-
 _PARTS = 1024
 
 
@@ -22,8 +20,7 @@ def key_part(job: StreamJob, key: str) -> Column:
     Ranges of keys are dealt out to the partitions in turn. Where ids ascend with time, a batch
     therefore rewrites only the few partitions that hold recent ones; hashing would touch them all.
     """
-    width = job.remembered("keys-per-range", lambda: int(job.spark.conf.get(KEYS_PER_RANGE, str(2**20))))
-    return F.pmod(F.call_function("div", F.col(key), F.lit(width)), F.lit(_PARTS))
+    return F.pmod(F.call_function("div", F.col(key), F.lit(job.layout.keys_per_range)), F.lit(_PARTS))
 
 
 def upsert(

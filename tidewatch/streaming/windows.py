@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.functions.times import millis
 from tidewatch.operators.ranking import top_n
 from tidewatch.operators.reports import ReportLayout, print_reports, render_reports
 from tidewatch.operators.sliding import SlidingWindow
@@ -23,23 +24,41 @@ def window_aggregates(events: DataFrame, keys: Sequence[str], window: SlidingWin
     )
 
 
-def emit_most_frequent(
-    job: StreamJob,
-    name: str,
-    events: DataFrame,
-    key: str,
-    window: SlidingWindow,
-    n: int,
-    layout: ReportLayout | None = None,
+def window_counts(events: DataFrame, keys: Sequence[str], window: SlidingWindow, bundle: int = 1) -> DataFrame:
+    """The ``event_count`` per ``window_end`` and key.
+
+    ``bundle`` consecutive windows share one row of state and close together with the last of them.
+    That trades promptness for speed: with twelve, an event in twelve windows touches two rows.
+    """
+    bundles = SlidingWindow(window.length + (bundle - 1) * window.slide, bundle * window.slide)
+    slide, length = millis(window.slide), millis(window.length)
+    age = F.col("_age")
+    counts = F.array(*(F.count_if(age.between(back * slide + 1, back * slide + length)) for back in range(bundle)))
+    window_end = F.timestamp_millis(F.unix_millis("window.end") - F.col("_back").cast("bigint") * slide)
+    return (
+        events.select(bundles.of("ts").alias("window"), *keys, F.unix_millis("ts").alias("_time"))
+        .withColumn("_age", F.unix_millis("window.end") - F.col("_time"))
+        .groupBy("window", *keys)
+        .agg(counts.alias("_counts"))
+        .select("*", F.posexplode("_counts").alias("_back", "event_count"))
+        .where(F.col("event_count") > 0)
+        .select(window_end.alias("window_end"), *keys, "event_count")
+    )
+
+
+def emit_top_n(
+    job: StreamJob, name: str, counts: DataFrame, key: str, n: int, layout: ReportLayout | None = None
 ) -> None:
-    """Append each window's ``n`` most frequent keys to a table, once, when the window closes.
+    """Append the ``n`` greatest :func:`window_counts` of each window to a table, once, when the window closes.
 
     Spark releases all counts of a window in the same batch and frees their state, so ranking each
     batch on its own is exact. With a ``layout``, a job that shows its results prints them as reports.
     """
 
+    def rank(closed: DataFrame) -> DataFrame:
+        return top_n(closed.withColumnRenamed("event_count", "view_count"), key, n)
+
     def show_reports(ranking: DataFrame, limit: int) -> None:
         print_reports(render_reports(ranking, key, layout), limit)
 
-    counts = window_aggregates(events, [key], window, view_count=F.count("*"))
-    job.emit(name, counts, lambda closed: top_n(closed, key, n), show_reports if layout else print_rows)
+    job.emit(name, counts, rank, show_reports if layout else print_rows)
