@@ -9,8 +9,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from tests.odd_tables import write_odd_tables
-from tests.support import session_settings
-from tidewatch.operators.timeline import MIN_SLICE_ROWS
+from tests.support import TINY_SLICES, session_settings
 from tidewatch.session import build_session
 
 settings.register_profile(
@@ -27,6 +26,9 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # Thousands of tiny jobs never run long enough to repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             # A zone with an odd offset and summer time, on which no result may depend.
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -51,7 +53,7 @@ def odd_tables(tmp_path_factory) -> str:
 @pytest.fixture
 def tiny_slices(spark):
     """Makes timelines cut the keys of even the smallest tables, as they cut hot keys in large ones."""
-    with session_settings(spark, {MIN_SLICE_ROWS: "2"}):
+    with session_settings(spark, TINY_SLICES):
         yield
 
 

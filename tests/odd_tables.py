@@ -21,13 +21,14 @@ _EDGE_SECONDS = [946684799, 946684800, 4102444799, 4102444800, 0, -5]
 
 # The first id is hot; the large ones would not survive a trip through floating point.
 _IDS = [7, 7, 7, 7, 7, 0, -3, 10, 9, 2**63 - 1, 2**63 - 2, -(2**63)]
+_CATEGORIES = [1, 1, 2, 3, 4, -(2**31)]
 _BEHAVIORS = ["pv"] * 9 + ["cart", "cart", "buy", "buy", "fav", "PV", " pv", ""]
 _ADDRESSES = ["10.0.0.1"] * 5 + ["10.0.0.2", "10.0.0.10", " 10.0.0.1", "::1", "", "-", 'a"\\b', "Ａ", "\U0001f600"]
 _URLS = ["/"] * 4 + ["/a", "/A", "/a?x=1", "/a#y", "/b", "/c", "?q", "/s.CSS", "/s.js?v=1", "/s.jſ", "/%s"]
-_URLS += ["/é", "/é", "/Ａ", "/\U0001f600", "/s.png ", "/t\tab"]
+_URLS += ["/é", "/e\u0301", "/Ａ", "/\U0001f600", "/s.png\u2028", "/t\tab"]
 
 _BAD_BEHAVIOR_LINES = [
-    "﻿1,2,3,pv,1740614400",
+    "\ufeff1,2,3,pv,1740614400",
     "",
     " ",
     ",,,,",
@@ -37,7 +38,7 @@ _BAD_BEHAVIOR_LINES = [
     '1,"2",3,pv,1740614400',
     "1, 2,3,pv,1740614400",
     "1,2,3,pv,1740614400 ",
-    "1,2,3,pv,1740614400 ",
+    "1,2,3,pv,1740614400\u2028",
     "1,2,3,pv,1740614400.0",
     "1,2,3,pv,1740614400000",
     "1,2,2147483648,pv,1740614400",
@@ -67,7 +68,7 @@ _ODD_TIMES = [
     "10/03/2024:02:30:00",
 ]
 _ODD_ACCESS_LINES = [
-    "﻿10.0.0.1 - - 27/02/2025:00:00:00 +0000 GET /",
+    "\ufeff10.0.0.1 - - 27/02/2025:00:00:00 +0000 GET /",
     "",
     "       ",
     "10.0.0.1 - - 27/02/2025:00:00:00 +0000 GET",
@@ -101,7 +102,7 @@ def write_table(folder: Path, table: tables.Table, rows: list[tuple]) -> None:
 def write_odd_tables(folder: Path, seed: int = 1) -> str:
     chance = _Chance(seed)
     actions = [
-        (number, chance.key(), chance.key(), chance.or_null([1, 1, 2, 3, 4, -(2**31)]), chance.or_null(_BEHAVIORS), time)
+        (number, chance.key(), chance.key(), chance.or_null(_CATEGORIES), chance.or_null(_BEHAVIORS), time)
         for number, time in chance.events(1500, [0] * 40 + [1] * 20 + [59, 60, 300, 1800, 1801, 3600])
     ]
     write_table(folder, tables.BEHAVIOR_EVENTS, actions + chance.choices(actions, k=100) + [actions[0]] * 100)

@@ -16,6 +16,7 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.plans.definitions import sql_definition
+from tidewatch.session import MIN_HOT_KEY_ROWS
 from tidewatch.streaming.feeds import close_feed, folder_feed
 from tidewatch.streaming.jobs import StreamJob
 from tidewatch.streaming.layout import StateLayout
@@ -23,6 +24,9 @@ from tidewatch.streaming.layout import StateLayout
 # 2025-03-01 00:00:00 UTC, where the hand-built examples start.
 START = 1740787200
 
+# Makes keys count as hot in even the smallest tables.
+TINY_SLICES = {MIN_HOT_KEY_ROWS: "2"}
+
 _EVENT_TYPES = {"F": "fail", "S": "success", "C": "create", "P": "pay", "X": "cancel"}
 
 
@@ -111,8 +115,9 @@ class Inbox:
 class Watch:
     """A job that is started anew for each delivery to its folder, with state in the shortest slices."""
 
-    def __init__(self, spark, folder, table, start, **settings):
+    def __init__(self, spark, folder, table, start, hot_keys=(), **settings):
         self.spark, self.folder, self.table, self.start, self.settings = spark, folder, table, start, settings
+        self.layout = StateLayout(shards=2, slice_seconds=1, hot_keys=list(hot_keys))
         self.inbox = Inbox(folder / "in")
 
     def deliver(self, *records):
@@ -124,7 +129,7 @@ class Watch:
         return self.run()
 
     def run(self):
-        job = StreamJob(self.spark, str(self.folder / "out"), layout=StateLayout(shards=2, slice_seconds=1))
+        job = StreamJob(self.spark, str(self.folder / "out"), layout=self.layout)
         feed = folder_feed(self.spark, self.inbox.path, self.table.schema, "json", files_per_batch=1)
         self.started = self.start(job, feed, **self.settings)
         job.wait()
@@ -132,5 +137,10 @@ class Watch:
 
 
 def _canonical(rows: Iterable[tuple]) -> list[tuple]:
-    plain = (tuple(value.replace(tzinfo=None) if isinstance(value, datetime) else value for value in row) for row in rows)
-    return sorted(plain, key=lambda row: [(value is not None, value) for value in row])
+    def plain(value):
+        return value.replace(tzinfo=None) if isinstance(value, datetime) else value
+
+    def nulls_first(row):
+        return [(value is not None, value) for value in row]
+
+    return sorted((tuple(map(plain, row)) for row in rows), key=nulls_first)

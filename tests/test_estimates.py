@@ -36,7 +36,8 @@ def test_heavy_urls(spark, tables):
 def test_heavy_urls_stand_out_among_far_more_urls_than_the_sketch_holds(spark):
     number = F.col("id")
     url = F.when(number % 100 == 0, "/heavy").when(number % 250 == 1, "/light").otherwise(number.cast("string"))
-    log = spark.range(400_000).select(url.alias("url"), F.lit("GET").alias("method"), F.timestamp_seconds(F.lit(START)).alias("ts"))
+    line = {"url": url, "method": F.lit("GET"), "ts": F.timestamp_seconds(F.lit(START))}
+    log = spark.range(400_000).withColumns(line)
 
     ((_, listed, estimate, total),) = rows_of(estimate_heavy_urls(log))
 

@@ -30,7 +30,8 @@ def test_page_importance_solves_the_walkers_equations(spark, shop_tables):
         if target is not None:
             moves[pages[target], pages[source]] += 1
     moves[:, moves.sum(axis=0) == 0] = 1
-    exact = np.linalg.solve(np.eye(len(pages)) - 0.85 * moves / moves.sum(axis=0), np.full(len(pages), 0.15 / len(pages)))
+    jumps = np.full(len(pages), 0.15 / len(pages))
+    exact = np.linalg.solve(np.eye(len(pages)) - 0.85 * moves / moves.sum(axis=0), jumps)
 
     assert dict(rows_of(page_importance(spark, shop_tables))) == pytest.approx(dict(zip(pages, exact)), rel=1e-6)
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tests.support import START, Inbox, at, rows_of
-from tidewatch.plans.inputs import QUARANTINE
+from tidewatch.operators.screening import QUARANTINE
+from tidewatch.plans.defaults import RANKINGS
 from tidewatch.plans.items.live import start_hot_items
-from tidewatch.plans.items.ranking import RANKINGS
 from tidewatch.streaming.jobs import StreamJob
 from tidewatch.streaming.topics import KafkaTopic, Start
 

@@ -7,7 +7,8 @@ import pytest
 
 from tests.rule_cases import BURSTS, ORDERS, SEQUENCES, expected_times, login_records, order_records
 from tests.support import START, Inbox, Watch, at, rows_of, state_rows
-from tidewatch.plans.inputs import QUARANTINE, screen_logins, screen_orders
+from tidewatch.operators.screening import QUARANTINE
+from tidewatch.plans.inputs import screen_logins, screen_orders
 from tidewatch.plans.logins.alerts import ALERTS, burst_alerts, sequence_alerts
 from tidewatch.plans.logins.live import start_burst_alerts, start_purchase_alerts, start_sequence_alerts
 from tidewatch.plans.orders.live import TIMEOUT_RATES, start_payment_status, start_timeout_rate
@@ -33,34 +34,35 @@ def test_worked_examples_arriving_backwards(spark, tmp_path, table, start, recor
     assert rows_of(watch.close().result(*outputs), *columns) == expected_times(cases)
 
 
-@pytest.mark.parametrize(
-    "table, start, outputs, in_batch",
-    [
-        (LOGIN_EVENTS, start_burst_alerts, [ALERTS], lambda rows: burst_alerts(screen_logins(rows).accepted)),
-        (LOGIN_EVENTS, start_sequence_alerts, [ALERTS], lambda rows: sequence_alerts(screen_logins(rows).accepted)),
-        (ORDER_EVENTS, start_payment_status, [SUCCESSES, TIMEOUTS], lambda rows: payment_status(screen_orders(rows).accepted)),
-    ],
-    ids=["bursts", "sequences", "payments"],
-)
-def test_equals_the_batch_rule_while_the_watermark_cuts_through_patterns(spark, tmp_path, table, start, outputs, in_batch):
-    chance = random.Random(0)
-    kinds, tick, per_second, build = ("FFFS", 0.25, 1000, login_records) if table is LOGIN_EVENTS else ("CCP", 100, 1, order_records)
+def stream_random_events(spark, folder, table, start, kinds, tick):
+    """Stream events that lie a few ticks apart and out of order, with a restart midway and a third of the keys hot."""
+    chance, delay = random.Random(0), 3 * tick
+    build, per_second = (login_records, 1000) if table is LOGIN_EVENTS else (order_records, 1)
     scripts = [
         " ".join(f"{chance.choice(kinds)}{chance.randrange(60) * tick}" for _ in range(chance.randrange(25)))
-        for _ in range(80)
+        for _ in range(90)
     ]
-    delay = 3 * tick
     records = sorted(build(scripts), key=lambda record: record["event_time"] / per_second + chance.uniform(0, delay))
 
-    watch = Watch(spark, tmp_path, table, start, delay=timedelta(seconds=delay))
-    for first in range(0, len(records), 100):
-        watch.inbox.records(*records[first : first + 100])
-        if first == 400:
+    watch = Watch(spark, folder, table, start, hot_keys=range(30), delay=timedelta(seconds=delay))
+    for first in range(0, len(records), 110):
+        watch.inbox.records(*records[first : first + 110])
+        if first == 440:
             watch.run()
     job = watch.close()
-
-    assert rows_of(job.result(*outputs)) == rows_of(in_batch(table.from_records(spark, records)))
     assert state_rows(job) == 0
+    return job, table.from_records(spark, records)
+
+
+@pytest.mark.parametrize("start, rule", [(start_burst_alerts, burst_alerts), (start_sequence_alerts, sequence_alerts)])
+def test_alerts_equal_the_batch_rule_while_the_watermark_cuts_through_them(spark, tmp_path, start, rule):
+    job, events = stream_random_events(spark, tmp_path, LOGIN_EVENTS, start, "FFFS", tick=0.25)
+    assert rows_of(job.table(ALERTS)) == rows_of(rule(screen_logins(events).accepted))
+
+
+def test_statuses_equal_the_batch_rule_while_the_watermark_cuts_through_them(spark, tmp_path):
+    job, events = stream_random_events(spark, tmp_path, ORDER_EVENTS, start_payment_status, "CCP", tick=100)
+    assert rows_of(job.result(SUCCESSES, TIMEOUTS)) == rows_of(payment_status(screen_orders(events).accepted))
 
 
 def test_burst_alert_comes_once_any_usable_login_has_passed_its_timer(spark, tmp_path):

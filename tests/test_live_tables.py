@@ -6,8 +6,9 @@ from pyspark.errors import StreamingQueryException
 from tests.rule_cases import login_records, order_records
 from tests.support import START, Inbox, Watch, at, forget_last_commits, rows_of
 from tidewatch.functions.times import SECOND
+from tidewatch.operators.screening import QUARANTINE
 from tidewatch.plans.ingest.topic import ARCHIVE, start_archive
-from tidewatch.plans.inputs import QUARANTINE, screen_logins
+from tidewatch.plans.inputs import screen_logins
 from tidewatch.plans.logins.account_state import start_account_state
 from tidewatch.plans.logins.alerts import ALERTS
 from tidewatch.plans.logins.live import start_burst_alerts

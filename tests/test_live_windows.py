@@ -6,11 +6,11 @@ from datetime import timedelta
 import pytest
 
 from tests.support import START, Inbox, Watch, at, forget_last_commits, rows_of, sql_rows, state_rows
+from tidewatch.operators.screening import QUARANTINE
 from tidewatch.operators.sliding import SlidingWindow
-from tidewatch.plans.inputs import QUARANTINE
+from tidewatch.plans.defaults import RANKINGS
 from tidewatch.plans.items.live import CLEAN_EVENTS, start_dashboard, start_deduplicated_hot_items, start_hot_items
 from tidewatch.plans.items.queries import stream_hot_items_from_latest
-from tidewatch.plans.items.ranking import RANKINGS
 from tidewatch.plans.shoppers.activity import SESSIONS, start_sessions
 from tidewatch.plans.traffic.live import start_hot_urls
 from tidewatch.plans.traffic.queries import stream_hot_urls_topn
@@ -45,7 +45,8 @@ def test_late_request_counts_only_in_the_windows_still_open(spark, tmp_path):
     job = StreamJob(spark, str(tmp_path / "out"))
     start_hot_urls(job, line_feed(spark, inbox.path, files_per_batch=1), window=TWO_SLIDES)
 
-    assert rows_of(job.result(RANKINGS)) == [(at(90), 1, "/early", 1), (at(90), 2, "/late", 1), (at(120), 1, "/early", 1)]
+    expected = [(at(90), 1, "/early", 1), (at(90), 2, "/late", 1), (at(120), 1, "/early", 1)]
+    assert rows_of(job.result(RANKINGS)) == expected
     assert rows_of(job.table(QUARANTINE), "line_text", "reason") == [("not a log line", "too_few_fields")]
     assert state_rows(job) == 0
 

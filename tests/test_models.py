@@ -32,17 +32,19 @@ def area_under_curve(labels, scores):
 class TestAttackClassifier:
     def test_separates_held_out_addresses(self, spark, shop_tables):
         scores = dict(rows_of(login_attack_classifier(spark, shop_tables), "ip", "attack_score"))
-        reviews = pd.read_parquet(f"{shop_tables}/ip_reviews.parquet").dropna().sort_values(["reviewed_at", "review_id"])
-        by_address = reviews[reviews.ip.isin(scores)].groupby("ip")
+        reviews = pd.read_parquet(f"{shop_tables}/ip_reviews.parquet").dropna()
+        by_address = reviews[reviews.ip.isin(scores)].sort_values(["reviewed_at", "review_id"]).groupby("ip")
         held_out = by_address.is_attack.last()[by_address.reviewed_at.min() >= REVIEWS_HELD_OUT_FROM].astype(bool)
         assert area_under_curve(held_out, [scores[ip] for ip in held_out.index]) >= 0.8
 
     def test_saved_model_ignores_later_reviews(self, spark, shop_tables, tmp_path):
         events, reviews = LOGIN_EVENTS.load(spark, shop_tables), IP_REVIEWS.load(spark, shop_tables)
         flipped = F.col("is_attack") != (F.col("reviewed_at") >= F.lit(REVIEWS_HELD_OUT_FROM))
-        classifier.run_attack_classifier(events, reviews.withColumn("is_attack", flipped), REVIEWS_HELD_OUT_FROM, str(tmp_path))
+        altered = reviews.withColumn("is_attack", flipped)
+        classifier.run_attack_classifier(events, altered, REVIEWS_HELD_OUT_FROM, str(tmp_path))
 
-        saved = classifier.score(classifier.profile_addresses(events), LogisticRegressionModel.load(f"{tmp_path}/model"))
+        model = LogisticRegressionModel.load(f"{tmp_path}/model")
+        saved = classifier.score(classifier.profile_addresses(events), model)
 
         expected = dict(rows_of(login_attack_classifier(spark, shop_tables), "ip", "attack_score"))
         assert dict(rows_of(saved, "ip", "attack_score")) == pytest.approx(expected)

@@ -36,7 +36,8 @@ def members_by_window(events, length, slide):
 @example(DENSE)
 def test_counts_rows_and_distinct_members(spark, length, slide, events):
     window = SlidingWindow(timedelta(seconds=length), timedelta(seconds=slide))
-    expected = [(*group, len(all_), len(set(all_) - {None})) for group, all_ in members_by_window(events, length, slide).items()]
+    groups = members_by_window(events, length, slide).items()
+    expected = [(*group, len(members), len(set(members) - {None})) for group, members in groups]
     assert rows_of(window_distinct(frame(spark, events), ["key"], "member", window)) == sorted(expected)
 
 

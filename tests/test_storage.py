@@ -18,7 +18,7 @@ from tidewatch.sources.versioned import VersionedTable
 
 
 def test_lines_survive_a_trip_through_text_files(spark):
-    texts = ["﻿first", "", " padded ", '"quoted', "tab\tand\0nul", " ", "x" * 100_000, "﻿", ""]
+    texts = ["\ufefffirst", "", " padded ", '"quoted', "tab\tand\0nul", "\u2028", "x" * 100_000, "\ufeff", ""]
     lines = spark.createDataFrame([(text,) for text in texts], "line_text string").coalesce(2)
     assert rows_of(read_lines(spark, restore_files(lines))) == sorted((text,) for text in texts)
 
@@ -62,8 +62,9 @@ class TestVersionedTable:
         assert table.holds("first") and table.holds("second") and not table.holds("third")
 
     def test_failed_change_leaves_no_trace(self, spark, table):
+        failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('midway')) AS id", "0 AS part")
         with pytest.raises(Exception, match="midway"):
-            table.commit("second", spark.range(9).selectExpr("if(id < 8, id, raise_error('midway')) AS id", "0 AS part"))
+            table.commit("second", failing)
         assert rows_of(table.read()) == [(0,), (1,), (2,)] and not table.holds("second")
 
     def test_tidies_up_only_what_it_wrote_itself(self, spark, table, tmp_path):
@@ -98,6 +99,7 @@ class TestRankingStore:
 
         store.merge("next-day", spark.createDataFrame([(f"1,1,1,pv,{START + 86400}",)], "line_text string"))
 
+        assert store.window_counts().count() == 24
         assert files < {*store.counts.read().inputFiles(), *store.rankings.read().inputFiles()}
 
     def test_refuses_deliveries_before_the_history_or_with_unsafe_names(self, spark, tmp_path):

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 import tidewatch
 from tidewatch.cli import batch, live
-from tidewatch.plans.inputs import MalformedInputError
+from tidewatch.operators.screening import MalformedInputError
 from tidewatch.session import build_session
 
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 import inspect
 from argparse import Namespace
 from collections.abc import Callable
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.cli import options as opt
 from tidewatch.operators.reports import ReportLayout, print_reports, publish_reports
+from tidewatch.plans.defaults import SLIDING_HOUR, SLIDING_MINUTE
 from tidewatch.plans.ingest.loading import load_lines
 from tidewatch.plans.inputs import screen_access_lines, screen_behavior_lines
 from tidewatch.plans.items import ranking as items
@@ -51,21 +53,22 @@ def _command(*options: opt.Option) -> Callable[[opt.Runner], opt.Runner]:
 @_command(
     opt.LINES,
     opt.OUTPUT,
-    *opt.ranking_options(items.SLIDING_HOUR, items.TOP_ITEMS),
+    *opt.ranking_options(SLIDING_HOUR, items.TOP_ITEMS),
     opt.STRICT,
     opt.PRINT,
     *opt.report_options(items.ITEM_REPORT),
 )
 def hot_items(spark: SparkSession, args: Namespace) -> None:
     """Rank the most viewed items per sliding window, from behavior files."""
-    ranking = items.run_hot_items(read_lines(spark, args.input), args.output, opt.window_of(args), args.top, args.strict)
+    lines = read_lines(spark, args.input)
+    ranking = items.run_hot_items(lines, args.output, opt.window_of(args), args.top, args.strict)
     _present(ranking, "item_id", opt.report_of(args, items.ITEM_REPORT), args)
 
 
 @_command(
     opt.LINES,
     opt.OUTPUT,
-    *opt.ranking_options(urls.SLIDING_MINUTE, urls.TOP_URLS),
+    *opt.ranking_options(SLIDING_MINUTE, urls.TOP_URLS),
     opt.ZONE,
     opt.STRICT,
     opt.PRINT,
@@ -107,15 +110,15 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 @_command(opt.LINES, opt.OUTPUT, opt.STRICT)
 def load_behavior(spark: SparkSession, args: Namespace) -> None:
     """Add behavior files to a typed table."""
-    lines = screen_behavior_lines(read_numbered_lines(spark, args.input))
-    print(load_lines(lines, args.output, LINE_IDENTITY, args.strict))
+    lines = read_numbered_lines(spark, args.input)
+    print(load_lines(lines, screen_behavior_lines, args.output, LINE_IDENTITY, args.strict))
 
 
 @_command(opt.LINES, opt.OUTPUT, opt.ZONE, opt.STRICT)
 def load_access_log(spark: SparkSession, args: Namespace) -> None:
     """Add web server logs to a typed table."""
-    lines = screen_access_lines(read_numbered_lines(spark, args.input), args.zone)
-    print(load_lines(lines, args.output, LINE_IDENTITY, args.strict))
+    lines = read_numbered_lines(spark, args.input)
+    print(load_lines(lines, partial(screen_access_lines, zone=args.zone), args.output, LINE_IDENTITY, args.strict))
 
 
 @_command(
@@ -123,7 +126,7 @@ def load_access_log(spark: SparkSession, args: Namespace) -> None:
     opt.OUTPUT,
     opt.FORMAT,
     opt.Option("--key", "what to count views of", choices=("item_id", "category_id", "user_id"), default="item_id"),
-    *opt.window_options(items.SLIDING_HOUR),
+    *opt.window_options(SLIDING_HOUR),
 )
 def window_counts(spark: SparkSession, args: Namespace) -> None:
     """Store every key's views in every sliding window."""

@@ -9,18 +9,21 @@ from datetime import timedelta
 from pyspark.sql import SparkSession
 
 from tidewatch.cli import options as opt
+from tidewatch.plans.defaults import SLIDING_HOUR, SLIDING_MINUTE
 from tidewatch.plans.ingest.topic import start_archive
 from tidewatch.plans.items import live as items
-from tidewatch.plans.items.ranking import LIVE_ITEM_REPORT, SLIDING_HOUR, TOP_ITEMS
+from tidewatch.plans.items.ranking import LIVE_ITEM_REPORT, TOP_ITEMS
 from tidewatch.plans.logins import live as logins
 from tidewatch.plans.logins.account_state import start_account_state
 from tidewatch.plans.orders import live as orders
 from tidewatch.plans.shoppers.activity import start_sessions
 from tidewatch.plans.traffic import live as traffic
-from tidewatch.plans.traffic.ranking import ALLOWED_DISORDER, SLIDING_MINUTE, TOP_URLS, URL_REPORT
+from tidewatch.plans.traffic.ranking import ALLOWED_DISORDER, TOP_URLS, URL_REPORT
+from tidewatch.session import task_count
 from tidewatch.sources.tables import BEHAVIOR_EVENTS, LOGIN_EVENTS, ORDER_EVENTS, Table
 from tidewatch.streaming import feeds
 from tidewatch.streaming.jobs import StreamJob
+from tidewatch.streaming.layout import StateLayout
 from tidewatch.streaming.topics import Start
 
 Starter = Callable[[StreamJob, Namespace], None]
@@ -36,6 +39,7 @@ _SUBSCRIPTION = (
     *opt.TOPIC,
     opt.Option("--start", "where to join without saved progress: earliest or latest", type=Start, default="latest"),
 )
+_HOT_KEYS = opt.Option("--hot-keys", "ids too busy for one task; fixed at the first start", type=int, nargs="+")
 
 
 def _delay(default: timedelta = timedelta(0)) -> opt.Option:
@@ -45,7 +49,8 @@ def _delay(default: timedelta = timedelta(0)) -> opt.Option:
 def _job(*options: opt.Option) -> Callable[[Starter], Starter]:
     def register(start: Starter) -> Starter:
         def run(spark: SparkSession, args: Namespace) -> None:
-            job = StreamJob(spark, args.output, every=None if args.once else args.every, show=getattr(args, "print", 0))
+            layout = StateLayout(task_count(spark), hot_keys=getattr(args, "hot_keys", None) or ())
+            job = StreamJob(spark, args.output, None if args.once else args.every, getattr(args, "print", 0), layout)
             try:
                 start(job, args)
                 job.wait()
@@ -128,14 +133,14 @@ def route_late_lines(job: StreamJob, args: Namespace) -> None:
     traffic.start_late_routing(job, _lines(job, args), args.delay, zone=args.zone)
 
 
-@_job(opt.EVENTS, opt.FORMAT, _delay(), *opt.BURST, opt.PRINT)
+@_job(opt.EVENTS, opt.FORMAT, _delay(), *opt.BURST, _HOT_KEYS, opt.PRINT)
 def watch_login_bursts(job: StreamJob, args: Namespace) -> None:
     """Alert on bursts of failed logins as they happen."""
     events = _events(job, LOGIN_EVENTS, args.input, args)
     logins.start_burst_alerts(job, events, args.delay, args.unit, args.horizon, args.min_count)
 
 
-@_job(opt.EVENTS, opt.FORMAT, _delay(), *opt.SEQUENCE, opt.PRINT)
+@_job(opt.EVENTS, opt.FORMAT, _delay(), *opt.SEQUENCE, _HOT_KEYS, opt.PRINT)
 def watch_login_sequences(job: StreamJob, args: Namespace) -> None:
     """Alert on quick sequences of failed logins as they happen."""
     events = _events(job, LOGIN_EVENTS, args.input, args)
@@ -147,6 +152,7 @@ def watch_login_sequences(job: StreamJob, args: Namespace) -> None:
     opt.Option("logins", "folder of login events"),
     opt.FORMAT,
     _delay(),
+    _HOT_KEYS,
     opt.PRINT,
 )
 def watch_purchases(job: StreamJob, args: Namespace) -> None:
@@ -161,13 +167,13 @@ def keep_account_state(job: StreamJob, args: Namespace) -> None:
     start_account_state(job, _events(job, LOGIN_EVENTS, args.input, args))
 
 
-@_job(opt.EVENTS, opt.FORMAT, _delay(), opt.ORDER_LIMIT, opt.PRINT)
+@_job(opt.EVENTS, opt.FORMAT, _delay(), opt.ORDER_LIMIT, _HOT_KEYS, opt.PRINT)
 def watch_orders(job: StreamJob, args: Namespace) -> None:
     """Report payments made in time, and time out the orders that get none."""
     orders.start_payment_status(job, _events(job, ORDER_EVENTS, args.input, args), args.delay, args.limit)
 
 
-@_job(opt.EVENTS, opt.FORMAT, _delay(), opt.ORDER_LIMIT, *opt.window_options(SLIDING_HOUR), opt.PRINT)
+@_job(opt.EVENTS, opt.FORMAT, _delay(), opt.ORDER_LIMIT, _HOT_KEYS, *opt.window_options(SLIDING_HOUR), opt.PRINT)
 def watch_timeout_rate(job: StreamJob, args: Namespace) -> None:
     """Report the share of orders that time out per sliding window."""
     events = _events(job, ORDER_EVENTS, args.input, args)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from argparse import ArgumentTypeError, Namespace
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import timedelta
 from typing import Any
 
@@ -105,8 +105,8 @@ def report_options(layout: ReportLayout) -> tuple[Option, ...]:
 
 
 def report_of(args: Namespace, layout: ReportLayout) -> ReportLayout | None:
-    texts = {name: text if getattr(args, name) is None else getattr(args, name) for name, text in asdict(layout).items()}
-    return ReportLayout(**texts) if args.report else None
+    given = {name: text for name in asdict(layout) if (text := getattr(args, name)) is not None}
+    return replace(layout, **given) if args.report else None
 
 
 def topic_of(args: Namespace) -> Topic:

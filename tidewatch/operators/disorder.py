@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 from tidewatch.functions.times import period_number
 from tidewatch.operators.sliding import SlidingWindow
 from tidewatch.operators.timeline import Running, Timeline
+from tidewatch.sources.sinks import materialize
 
 
 def with_latest_seen(rows: DataFrame, arrival_order: Sequence[str], feeds: Sequence[str] = ()) -> DataFrame:
-    """Add ``latest_seen``, the greatest ``ts`` among the rows that arrived earlier; null for the first."""
-    return Timeline.of(rows, feeds, arrival_order).running(latest_seen=Running.max(F.col("ts"))).rows()
+    """Add ``latest_seen``, the greatest ``ts`` among the rows that arrived earlier; null for the first.
+
+    A whole feed is one hot key, whose timeline reads the rows three times. They are stored first, so
+    that they are parsed only once; pass just the columns that are needed.
+    """
+    timeline = Timeline.of(materialize(rows, "arrivals"), feeds, arrival_order)
+    return timeline.running(latest_seen=Running.max(F.col("ts"))).rows()
 
 
 def closed_windows(ts: Column, watermark: Column, window: SlidingWindow) -> Column:

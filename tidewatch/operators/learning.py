@@ -17,11 +17,12 @@ def fit_classifier(examples: DataFrame, features: Sequence[Column], label: Colum
     """A logistic regression that also exists when examples are missing, or all of one class."""
     training = examples.select(_vector(features), label.cast("double").alias("label"))
     # Laplace's rule: one featureless example of each class.
-    prior = examples.sparkSession.range(0, 2, 1, 1).select(_vector([F.lit(0)] * len(features)), F.col("id").cast("double"))
-    return LogisticRegression(regParam=0.01, maxIter=50).fit(training.union(prior))
+    classes = examples.sparkSession.range(2, numPartitions=1)
+    prior = classes.select(_vector([F.lit(0)] * len(features)), F.col("id").cast("double"))
+    return LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(training.union(prior))
 
 
-def with_probability(rows: DataFrame, features: Sequence[Column], model: LogisticRegressionModel, name: str) -> DataFrame:
+def with_probability(rows: DataFrame, features: Sequence[Column], model: Model, name: str) -> DataFrame:
     """Add the model's probability of the positive class."""
     scored = model.transform(rows.select("*", _vector(features)))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
@@ -34,7 +35,7 @@ def fit_regression(
     training = examples.select(_vector(features), label.cast("double").alias("label"), weight.alias("weight"))
     # Ridge regression in the form of examples: each feature alone predicts nothing.
     alone = [(F.col("id") == index).cast("int") for index in range(len(features))]
-    prior = examples.sparkSession.range(0, len(features), 1, 1).select(_vector(alone), F.lit(0.0), F.lit(1.0))
+    prior = examples.sparkSession.range(len(features), numPartitions=1).select(_vector(alone), F.lit(0.0), F.lit(1.0))
     return LinearRegression(weightCol="weight", fitIntercept=False, solver="normal").fit(training.union(prior))
 
 

@@ -43,7 +43,7 @@ def _count_arrivals(links: DataFrame, max_steps: float, tolerance: float) -> Dat
     total = 0.0
     for _ in range(math.ceil(max_steps / _STEPS_PER_JOB)):
         for _ in range(_STEPS_PER_JOB):
-            # Both sides grow with the graph, so neither is broadcast; the steps of a job share one shuffle of the links.
+            # Both sides grow with the graph, so neither is broadcast; a job's steps share one shuffle of the links.
             arrivals = links.join(arrivals.hint("shuffle_hash"), "source", "left").groupBy(reached).agg(passed_on)
         arrivals = materialize(arrivals, "arrivals")
         total_before, total = total, _total(arrivals)

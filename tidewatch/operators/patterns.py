@@ -60,7 +60,8 @@ def find_sequences(events: DataFrame, key: str, condition: Column, repeats: int,
     """Events that meet ``condition`` and are repeated ``repeats`` times in less than ``limit``.
 
     The first repeat must be the key's very next event, whose other columns are returned in the
-    struct ``second``; other events may lie between the later repeats. Sequences may overlap.
+    struct ``second``; other events may lie between the later repeats, the last of which comes at
+    ``last_ts``. Sequences may overlap.
     """
     if repeats < 1:
         raise ValueError("a sequence needs at least one repeat")
@@ -69,10 +70,10 @@ def find_sequences(events: DataFrame, key: str, condition: Column, repeats: int,
         Timeline.of(events.withColumn("_meets", condition), [key])
         .lead(second=F.struct(*events.drop(key, *EVENT_ORDER).columns), _second_meets=meets)
         .where(meets)
-        .lead(repeats, _last_ts=F.col("ts"))
+        .lead(repeats, last_ts=F.col("ts"))
         .rows()
-        .where(F.col("_second_meets") & is_within("ts", "_last_ts", limit))
-        .select(*events.columns, "second")
+        .where(F.col("_second_meets") & is_within("ts", "last_ts", limit))
+        .select(*events.columns, "second", "last_ts")
     )
 
 
@@ -88,6 +89,35 @@ def follow_ups(timeline: Timeline, start: Column, follow: Column, limit: timedel
     return starts.withColumn("follow_ts", F.when(is_within("ts", "follow_ts", limit), F.col("follow_ts")))
 
 
+def find_preceded(events: DataFrame, key: str, sign: Column, lookback: timedelta, min_count: int) -> DataFrame:
+    """Events that come less than ``lookback`` after, or along with, at least ``min_count`` events that meet ``sign``.
+
+    Adds ``sign_count`` and ``last_sign_ts``. Signs are not reported, and copies of an event are reported once.
+    """
+
+    def entry(at: Column, kind: int) -> Column:
+        return F.struct(at.alias("_at"), F.lit(kind).alias("_kind"))
+
+    # A sign is on the timeline twice, when it appears and when it expires; both precede the events of that instant.
+    appears, expires, asks = range(3)
+    ts, kind = F.col("ts"), F.col("_kind")
+    as_sign = F.array(entry(ts, appears), entry(shifted(ts, lookback), expires))
+    entries = events.select("*", F.inline(F.when(sign, as_sign).otherwise(F.array(entry(ts, asks)))))
+    return (
+        Timeline.of(entries, [key], ["_at", "_kind", "event_id"])
+        .distinct()
+        .running(
+            _appeared=Running.count(kind == appears),
+            _expired=Running.count(kind == expires),
+            last_sign_ts=Running.max(F.when(kind == appears, ts)),
+        )
+        .rows()
+        .withColumn("sign_count", F.col("_appeared") - F.col("_expired"))
+        .where((kind == asks) & (F.col("sign_count") >= min_count))
+        .select(*events.columns, "sign_count", "last_sign_ts")
+    )
+
+
 def count_moves(timeline: Timeline, place: str, limit: timedelta) -> DataFrame:
     """How often a key's next event, less than ``limit`` later, is at another place: ``source, target, move_count``."""
     return (

@@ -9,6 +9,16 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.lines import BAD_TIME, LineFormat
 from tidewatch.functions.times import TimeUnit, from_epoch, is_valid_epoch
+from tidewatch.sources.sinks import replace_table
+
+QUARANTINE = "quarantine"
+
+
+class MalformedInputError(ValueError):
+    """A job in strict mode met rows that it cannot use."""
+
+    def __init__(self, count: int, quarantine: str) -> None:
+        super().__init__(f"{count} malformed rows; see {quarantine}")
 
 
 @dataclass(frozen=True)
@@ -18,6 +28,14 @@ class Screened:
     accepted: DataFrame
     rejected: DataFrame
 
+    def set_aside(self, output: str, strict: bool = False) -> DataFrame:
+        """Replace ``<output>/quarantine`` with the rejects, fail on any if ``strict``, and return the other rows."""
+        quarantine = f"{output}/{QUARANTINE}"
+        stored = replace_table(self.rejected, quarantine)
+        if strict and (count := stored.count()):
+            raise MalformedInputError(count, quarantine)
+        return self.accepted
+
 
 def screen_lines(lines: DataFrame, line_format: LineFormat) -> Screened:
     """Parse ``line_text``; other columns are kept."""

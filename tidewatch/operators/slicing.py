@@ -15,55 +15,63 @@ from pyspark.sql import functions as F
 SLICE = "_slice"
 IS_CUT = "_is_cut"
 
-# Bounds the cuts, which are collected and broadcast.
-MAX_SLICES = 16384
+# Bounds the sample, and with it the cuts, which are collected and broadcast.
+MAX_SHARES = 16384
 
-_SAMPLES_PER_SLICE = 32
+_SAMPLES_PER_SHARE = 32
 
 
 def cut_into_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int, min_rows: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], shares: int, min_rows: int, slices_per_share: int = 1
 ) -> DataFrame | None:
     """Add ``SLICE``, which ascends with ``order`` within each key, and ``IS_CUT``; None if no key needs a cut.
 
-    A slice holds about one part in ``slices`` of all rows, but hardly fewer than ``min_rows``.
-    Runs a job that scans the key and order columns.
+    A key is cut if it outgrows a share: about one part in ``shares`` of all rows, but no less than
+    ``min_rows``. Runs a job that scans the key and order columns.
     """
-    key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
-    position = F.struct(*order)
-    cuts = _choose_cuts(rows, key_hash, position, min(slices, MAX_SLICES), min_rows).toArrow()
+    per_share = min(_SAMPLES_PER_SHARE, min_rows)
+    sample = _draw(rows, keys, order, size=per_share * min(shares, MAX_SHARES), one_in=min_rows // per_share)
+    cuts = _choose_cuts(sample, per_share, per_slice=max(per_share // slices_per_share, 1)).toArrow()
     if not cuts.num_rows:
         return None
 
     cuts_of_key = F.broadcast(rows.sparkSession.createDataFrame(cuts))
-    rows = rows.withColumn("_key_hash", key_hash).join(cuts_of_key, "_key_hash", "left")
-    rows = rows.withColumns({SLICE: F.lit(0), IS_CUT: F.isnotnull("_cuts")})
+    rows = rows.withColumn("_key_hash", _key_hash(keys, order)).join(cuts_of_key, "_key_hash", "left")
+    rows = rows.withColumns({SLICE: F.lit(0), IS_CUT: F.isnotnull("_cuts"), "_position": F.struct(*order)})
     # A binary search among the key's cuts, unrolled so that it stays in generated code.
     for power in reversed(range(max(map(len, cuts["_cuts"])).bit_length())):
-        further = F.col(SLICE) + 2**power
-        is_past_cut = F.get("_cuts", further - 1) <= position
-        rows = rows.withColumn(SLICE, F.when(is_past_cut, further).otherwise(F.col(SLICE)))
-    return rows.drop("_key_hash", "_cuts")
-
-
-def _choose_cuts(rows: DataFrame, key_hash: Column, position: Column, slices: int, min_rows: int) -> DataFrame:
-    """Ascending cut positions for the keys that outgrow one slice; fewer than ``slices`` in all."""
-    spacing = min(_SAMPLES_PER_SLICE, min_rows)
-    ticket = F.shiftrightunsigned(F.xxhash64("row"), 1)
-    # One winner per lot is a uniform sample of fixed size, drawn without counting the rows first.
-    sample = (
-        rows.select(F.struct(key_hash.alias("_key_hash"), position.alias("position")).alias("row"))
-        .where(ticket <= (2**63 - 1) * spacing // min_rows)
-        .groupBy(F.pmod(ticket, F.lit(spacing * slices)))
-        .agg(F.min_by("row", ticket).alias("row"))
+        step = 2**power
+        rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + if(get(_cuts, {SLICE} + {step - 1}) <= _position, {step}, 0)"))
+    return rows.drop("_key_hash", "_cuts", "_position")
+
+
+def _key_hash(keys: Sequence[str], order: Sequence[str]) -> Column:
+    # Without keys all rows hash alike, though not to a literal, which Spark could not use as a join key.
+    return F.xxhash64(*keys) if keys else F.xxhash64(order[0]).bitwiseAND(0)
+
+
+def _draw(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int, one_in: int) -> DataFrame:
+    """An even sample of at most ``size`` positions. Keeping one winner per lot spares counting the rows first."""
+    ticket = F.shiftrightunsigned(F.xxhash64(*keys, *order), 1)
+    row = F.struct(_key_hash(keys, order).alias("_key_hash"), F.struct(*order).alias("position"))
+    return (
+        rows.where(ticket <= (2**63 - 1) // one_in)
+        .groupBy(F.pmod(ticket, F.lit(size)))
+        .agg(F.min_by(row, ticket).alias("row"))
         .select("row.*")
     )
-    rows_before = F.row_number().over(Window.partitionBy("_key_hash").orderBy("position")) - 1
+
+
+def _choose_cuts(sample: DataFrame, per_share: int, per_slice: int) -> DataFrame:
+    """Ascending cut positions for the keys that were drawn more than ``per_share`` times."""
+    drawn_before = F.row_number().over(Window.partitionBy("_key_hash").orderBy("position")) - 1
+    cuts = F.sort_array(F.collect_list(F.when(F.col("slice") > 0, F.col("start"))))
     return (
-        sample.withColumn("slice", F.floor(rows_before / spacing))
-        .where(F.col("slice") > 0)
+        sample.withColumn("slice", F.floor(drawn_before / per_slice))
         .groupBy("_key_hash", "slice")
-        .agg(F.min("position").alias("cut"))
+        .agg(F.min("position").alias("start"), F.count("*").alias("drawn"))
         .groupBy("_key_hash")
-        .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
+        .agg(cuts.alias("_cuts"), F.sum("drawn").alias("drawn"))
+        .where(F.col("drawn") > per_share)
+        .drop("drawn")
     )

@@ -15,13 +15,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidewatch.operators.slicing import IS_CUT, SLICE, cut_into_slices
-from tidewatch.session import task_count
+from tidewatch.session import hot_key_limits
 
-MIN_SLICE_ROWS = "spark.tidewatch.minSliceRows"
 EVENT_ORDER = ("ts", "event_id")
 
-_DEFAULT_MIN_SLICE_ROWS = 4096
-_SLICES_PER_TASK = 2
+# Slices are much smaller than what makes a key hot, so that hashing spreads them evenly.
+_SLICES_PER_SHARE = 8
 
 
 @dataclass(frozen=True)
@@ -47,7 +46,7 @@ class Running:
 
 @dataclass(frozen=True)
 class Timeline:
-    """The rows of each key in a strict order. Keys and order columns must not be null."""
+    """The rows of each key in a strict order. The order columns must not be null."""
 
     _rows: DataFrame
     _keys: tuple[str, ...]
@@ -58,9 +57,7 @@ class Timeline:
     @staticmethod
     def of(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = EVENT_ORDER) -> Timeline:
         """Arrange rows by key, or as one sequence if there are no keys. Scans key and order columns once."""
-        spark = rows.sparkSession
-        min_rows = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
-        sliced = cut_into_slices(rows, keys, order, _SLICES_PER_TASK * task_count(spark), min_rows)
+        sliced = cut_into_slices(rows, keys, order, *hot_key_limits(rows.sparkSession), _SLICES_PER_SHARE)
         return Timeline(rows if sliced is None else sliced, tuple(keys), tuple(order), _has_cuts=sliced is not None)
 
     def rows(self) -> DataFrame:
@@ -136,5 +133,8 @@ class Timeline:
         return [F.desc(name) if self._descending else F.asc(name) for name in names]
 
     def _hand_over(self, rows: DataFrame, carried: DataFrame) -> DataFrame:
-        """Attach one row per slice of a cut key: at most twice ``MAX_SLICES`` rows."""
-        return rows.join(F.broadcast(carried), self._slice_keys, "left").select(*rows.columns, "_carried")
+        """Attach one row per slice of a cut key; the sample's fixed size keeps those under 150,000."""
+        owner = F.struct(*self._slice_keys)
+        carried = F.broadcast(carried.select(owner.alias("_owner"), "_carried"))
+        # Structs are equal even if they hold nulls, so a null key is a key like any other.
+        return rows.join(carried, owner == F.col("_owner"), "left").drop("_owner")

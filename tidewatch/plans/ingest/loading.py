@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -10,44 +11,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import utc_date
-from tidewatch.operators.screening import Screened
-from tidewatch.plans.inputs import QUARANTINE, refuse_malformed
+from tidewatch.operators.screening import QUARANTINE, MalformedInputError, Screened
 from tidewatch.sources.sinks import append_new, cached, replace_table
 
+_LOG = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Load:
-    """How many lines of one load were accepted and rejected, and the typed table after it."""
+    """How many lines one load read and rejected, and the typed table after it."""
 
-    accepted: int
+    read: int
     rejected: int
     table: DataFrame
 
-    @property
-    def read(self) -> int:
-        return self.accepted + self.rejected
-
     def __str__(self) -> str:
-        return f"{self.read} lines read, {self.accepted} accepted, {self.rejected} rejected"
+        return f"{self.read} lines read, {self.read - self.rejected} accepted, {self.rejected} rejected"
 
 
-def load_lines(lines: Screened, output: str, identity: Sequence[str] = ("line_id",), strict: bool = False) -> Load:
+def load_lines(
+    lines: DataFrame,
+    screen: Callable[[DataFrame], Screened],
+    output: str,
+    identity: Sequence[str] = ("line_id",),
+    strict: bool = False,
+) -> Load:
     """Add lines to ``<output>/events``, divided by event date, and malformed ones to ``<output>/quarantine``.
 
     Lines whose ``identity`` is already stored are skipped, so a load can be repeated or resumed. In
     strict mode a single malformed line fails the load before any event is added.
     """
-    quarantine = f"{output}/{QUARANTINE}"
-    with cached(lines.rejected) as rejects:
+    screened, quarantine = screen(lines), f"{output}/{QUARANTINE}"
+    with cached(screened.rejected) as rejects:
         append_new(rejects, quarantine, identity)
         rejected = rejects.count()
-    if strict:
-        refuse_malformed(rejected, quarantine)
+    if strict and rejected:
+        raise MalformedInputError(rejected, quarantine)
 
-    with cached(lines.accepted.withColumn("event_date", utc_date("ts"))) as events:
-        accepted, dates = events.agg(F.count("*"), F.collect_set("event_date")).first()
-        table = append_new(events, f"{output}/events", identity, "event_date", F.col("event_date").isin(dates))
-    return Load(accepted, rejected, table)
+    events = screened.accepted.withColumn("event_date", utc_date("ts"))
+    load = Load(lines.count(), rejected, append_new(events, f"{output}/events", identity, "event_date"))
+    _LOG.info("%s: %s", output, load)
+    return load
 
 
 def store_rejects(sources: Mapping[str, Screened], output: str) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.operators.screening import QUARANTINE
 from tidewatch.plans.ingest.loading import load_lines, store_rejects
 from tidewatch.plans.ingest.topic import ARCHIVE, reconcile, start_archive
-from tidewatch.plans.inputs import QUARANTINE, screen_access_lines, screen_behavior_lines
+from tidewatch.plans.inputs import screen_access_lines, screen_behavior_lines
 from tidewatch.sources.folders import new_workspace
 from tidewatch.sources.tables import ACCESS_LINES, BEHAVIOR_LINES, BEHAVIOR_MESSAGES
 from tidewatch.sources.text import read_lines, restore_files
@@ -18,14 +19,14 @@ from tidewatch.streaming.topics import FolderTopic
 
 def ingest_behavior_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed behavior lines as a typed table."""
-    lines = screen_behavior_lines(BEHAVIOR_LINES.load(spark, data_dir).drop("arrived_at"))
-    return load_lines(lines, new_workspace(spark, "behavior")).table.drop("event_date")
+    lines = BEHAVIOR_LINES.load(spark, data_dir).drop("arrived_at")
+    return load_lines(lines, screen_behavior_lines, new_workspace(spark, "behavior")).table.drop("event_date")
 
 
 def ingest_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed web server log lines as a typed table."""
-    lines = screen_access_lines(ACCESS_LINES.load(spark, data_dir).drop("arrived_at"))
-    return load_lines(lines, new_workspace(spark, "requests")).table.drop("event_date")
+    lines = ACCESS_LINES.load(spark, data_dir).drop("arrived_at")
+    return load_lines(lines, screen_access_lines, new_workspace(spark, "requests")).table.drop("event_date")
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import utc_date
-from tidewatch.plans.inputs import QUARANTINE, screen_messages
+from tidewatch.plans.inputs import screen_messages
 from tidewatch.streaming.feeds import Feed
 from tidewatch.streaming.jobs import StreamJob
 
@@ -15,9 +15,8 @@ ARCHIVE = "archive"
 
 def start_archive(job: StreamJob, messages: Feed) -> None:
     """Store every message exactly once: typed and divided by event date, or raw in the quarantine."""
-    screened = screen_messages(messages.rows)
-    job.append(ARCHIVE, screened.accepted.withColumn("event_date", utc_date("ts")), partition_by="event_date")
-    job.append(QUARANTINE, screened.rejected)
+    actions = job.set_aside(screen_messages(messages.rows))
+    job.append(ARCHIVE, actions.withColumn("event_date", utc_date("ts")), partition_by="event_date")
 
 
 def reconcile(lines: DataFrame, messages: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tidewatch.functions.lines import AccessLogFormat, BehaviorFormat, decode_utf8
 from tidewatch.functions.times import TimeUnit
 from tidewatch.operators.screening import Screened, screen_events, screen_lines
-from tidewatch.sources.sinks import replace_table
 
 # The words with which the feeds name their events.
 VIEW, CART, FAVORITE, BUY = "pv", "cart", "fav", "buy"
@@ -16,12 +15,6 @@ GET = "GET"
 SUCCESS, FAIL = "success", "fail"
 CREATE, PAY = "create", "pay"
 
-QUARANTINE = "quarantine"
-
-
-class MalformedInputError(ValueError):
-    """A job in strict mode met rows that it cannot use."""
-
 
 def behavior_is(*behaviors: str) -> Column:
     return F.col("behavior").isin(*behaviors)
@@ -69,16 +62,3 @@ def screen_orders(events: DataFrame) -> Screened:
 def views_of(events: DataFrame, *required: str) -> DataFrame:
     """The usable views among typed shopper actions."""
     return screen_actions(events, *required).accepted.where(behavior_is(VIEW))
-
-
-def set_aside(screened: Screened, quarantine_path: str, strict: bool = False) -> DataFrame:
-    """Store the rejected rows and return the accepted ones; in strict mode, fail if any was rejected."""
-    rejected = replace_table(screened.rejected, quarantine_path)
-    if strict:
-        refuse_malformed(rejected.count(), quarantine_path)
-    return screened.accepted
-
-
-def refuse_malformed(count: int, quarantine_path: str) -> None:
-    if count:
-        raise MalformedInputError(f"{count} malformed rows; see {quarantine_path}")

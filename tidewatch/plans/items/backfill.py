@@ -1,29 +1,31 @@
-"""Stored window counts and rankings that take in new and late files without a recount."""
+"""Stored view counts and rankings that take in new and late files without a recount."""
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import DAY, period_number
-from tidewatch.operators.ranking import top_n
-from tidewatch.operators.sliding import SlidingWindow, window_totals
-from tidewatch.plans.inputs import QUARANTINE, VIEW, behavior_is, screen_behavior_lines, set_aside, views_of
-from tidewatch.plans.items.ranking import RANKINGS, SLIDING_HOUR, TOP_ITEMS
+from tidewatch.operators.ranking import top_n_of_spans
+from tidewatch.operators.sliding import FIRST, STOP, SlidingWindow, span_totals, sum_spans
+from tidewatch.plans.defaults import RANKINGS, SLIDING_HOUR
+from tidewatch.plans.inputs import VIEW, behavior_is, screen_behavior_lines, views_of
+from tidewatch.plans.items.ranking import TOP_ITEMS
 from tidewatch.sources.sinks import materialize, replace_table
 from tidewatch.sources.versioned import PART, VersionedTable, parts_of
 
-_COUNTS = "item_id bigint, window_end timestamp, view_count bigint"
+_COUNTS = f"item_id bigint, {FIRST} bigint, {STOP} bigint, view_count bigint"
 _RANKINGS = "window_end timestamp, rank int, item_id bigint, view_count bigint"
 _HISTORY = "history"
-_ITEM_IN_WINDOW = ["window_end", "item_id"]
 
 
 class RankingStore:
     """The tables ``counts`` and ``rankings`` under one folder, both divided by day.
 
+    A count is stored once, with the span of windows that it belongs to, rather than once per window.
     Each table records the deliveries it has taken in, so a delivery counts once even if it is applied
     again or the job stopped between the two tables.
     """
@@ -36,15 +38,19 @@ class RankingStore:
         self._window = window
         self._n = n
 
+    def window_counts(self) -> DataFrame:
+        """Every item's stored views in every window."""
+        return sum_spans(self.counts.read(), ["item_id"], self._window, ["view_count"])
+
     def load_history(self, events: DataFrame) -> None:
         """Fill a new store from typed shopper actions."""
         if not self.counts.holds(_HISTORY):
-            self.counts.commit(_HISTORY, _by_day(self._count(views_of(events, "item_id"))))
+            self.counts.commit(_HISTORY, self._counts_by_day(self._count(views_of(events, "item_id"))))
         if not self.rankings.holds(_HISTORY):
-            self.rankings.commit(_HISTORY, _by_day(top_n(self.counts.read(), "item_id", self._n)))
+            self.rankings.commit(_HISTORY, _rankings_by_day(self._rank(self.counts.read())))
 
     def merge(self, delivery: str, lines: DataFrame, strict: bool = False) -> DataFrame:
-        """Take in a delivery of behavior lines, reading and rewriting only the days that it touches.
+        """Take in a delivery of behavior lines, reading and rewriting only the days around those it touches.
 
         Returns the new rankings of the touched windows, with each item's ``added_count`` and ``previous_rank``.
         """
@@ -53,38 +59,46 @@ class RankingStore:
         if not self.rankings.holds(_HISTORY):
             raise RuntimeError(f"load the history into {self._path} before merging deliveries")
         label = f"delivery={delivery}"
-        revisions = f"{self._path}/revisions/{label}"
+        folder = f"{self._path}/deliveries/{label}"
+        revisions = f"{folder}/revisions"
         if self.rankings.holds(label):
             return self._spark.read.parquet(revisions)
 
-        actions = set_aside(screen_behavior_lines(lines), f"{self._path}/{QUARANTINE}/{label}", strict)
+        actions = screen_behavior_lines(lines).set_aside(folder, strict)
         added = materialize(self._count(actions.where(behavior_is(VIEW))), "added-counts")
-        touched = materialize(added.select("window_end").distinct(), "touched-windows")
-        days = parts_of(_by_day(touched))
-
+        view_days = parts_of(self._counts_by_day(added))
         if not self.counts.holds(label):
-            merged = self.counts.read(days).unionByName(added).groupBy(_ITEM_IN_WINDOW)
-            self.counts.commit(label, _by_day(merged.agg(F.sum("view_count").alias("view_count"))), days)
-
-        before = self.rankings.read(days)
-        after = top_n(self.counts.read(days).join(touched, "window_end", "left_semi"), "item_id", self._n)
-        revised = replace_table(_explain(after, before, added), revisions)
-        untouched = before.join(touched, "window_end", "left_anti")
-        self.rankings.commit(label, _by_day(untouched.unionByName(revised.select(before.columns))), days)
+            merged = self.counts.read(view_days).unionByName(added).groupBy("item_id", FIRST, STOP)
+            totals = merged.agg(F.sum("view_count").alias("view_count"))
+            self.counts.commit(label, self._counts_by_day(totals), view_days)
+
+        reach = range(math.ceil(self._window.length / DAY) + 1)
+        window_days = {day + ahead for day in view_days for ahead in reach}
+        before = self.rankings.read(window_days)
+        counts = self.counts.read({day - back for day in window_days for back in reach})
+        revised = replace_table(self._revise(before, counts, added), revisions)
+        after = before.join(revised, "window_end", "left_anti").unionByName(revised.select(before.columns))
+        self.rankings.commit(label, _rankings_by_day(after), window_days)
         return revised
 
+    def _revise(self, before: DataFrame, counts: DataFrame, added: DataFrame) -> DataFrame:
+        """Rank the windows that ``added`` touches from ``counts``, which already include it."""
+        numbers = added.select(FIRST, STOP).distinct().select(F.explode(F.sequence(FIRST, F.col(STOP) - 1)).alias("n"))
+        touched = numbers.select(self._window.end_of(F.col("n")).alias("window_end"))
+        both = counts.unionByName(added.withColumnRenamed("view_count", "added_count"), allowMissingColumns=True)
+        after = self._rank(both.fillna(0)).join(touched, "window_end", "left_semi")
+        previous = before.select("window_end", "item_id", F.col("rank").alias("previous_rank"))
+        return after.join(previous, ["window_end", "item_id"], "left").select(*after.columns, "previous_rank")
+
     def _count(self, views: DataFrame) -> DataFrame:
-        return window_totals(views, ["item_id"], self._window, view_count=F.count("*"))
+        return span_totals(views, ["item_id"], self._window, view_count=F.count("*"))
 
+    def _rank(self, counts: DataFrame) -> DataFrame:
+        return top_n_of_spans(counts, "item_id", self._window, self._n)
 
-def _by_day(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(PART, period_number("window_end", DAY))
+    def _counts_by_day(self, counts: DataFrame) -> DataFrame:
+        return counts.withColumn(PART, period_number(self._window.end_of(F.col(FIRST)), DAY))
 
 
-def _explain(after: DataFrame, before: DataFrame, added: DataFrame) -> DataFrame:
-    return (
-        after.join(added.withColumnRenamed("view_count", "added_count"), _ITEM_IN_WINDOW, "left")
-        .join(before.select(*_ITEM_IN_WINDOW, F.col("rank").alias("previous_rank")), _ITEM_IN_WINDOW, "left")
-        .fillna(0, "added_count")
-        .select(*after.columns, "added_count", "previous_rank")
-    )
+def _rankings_by_day(rankings: DataFrame) -> DataFrame:
+    return rankings.withColumn(PART, period_number("window_end", DAY))

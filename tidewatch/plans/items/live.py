@@ -7,17 +7,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.times import shifted, utc_date
+from tidewatch.functions.times import shifted
 from tidewatch.operators.ranking import top_n
 from tidewatch.operators.reports import ReportLayout
 from tidewatch.operators.sliding import SlidingWindow
-from tidewatch.plans.inputs import QUARANTINE, VIEW, behavior_is, screen_actions, screen_messages
-from tidewatch.plans.items.ranking import RANKINGS, SLIDING_HOUR, TOP_ITEMS
+from tidewatch.plans.defaults import RANKINGS, SLIDING_HOUR
+from tidewatch.plans.inputs import VIEW, behavior_is, screen_actions, screen_messages
+from tidewatch.plans.items.ranking import TOP_ITEMS
 from tidewatch.sources.sinks import cached
 from tidewatch.sources.versioned import PART, VersionedTable
 from tidewatch.streaming.feeds import Feed
-from tidewatch.streaming.jobs import StreamJob
-from tidewatch.streaming.windows import emit_top_n, window_aggregates, window_counts
+from tidewatch.streaming.jobs import Results, StreamJob
+from tidewatch.streaming.layout import WIDE_BUNDLE
+from tidewatch.streaming.windows import distinct_events, emit_top_n, first_sightings, window_aggregates, window_counts
 
 CLEAN_EVENTS = "events"
 AUDIENCE = "audience"
@@ -37,7 +39,7 @@ def start_hot_items(
     report: ReportLayout | None = None,
 ) -> None:
     """Append each window's most viewed items to ``rankings`` when it closes; ``report`` is how to print them."""
-    views = messages.on_event_time(_actions(job, messages), delay, keep=behavior_is(VIEW))
+    views = messages.on_event_time(job.set_aside(screen_messages(messages.rows)), delay, keep=behavior_is(VIEW))
     emit_top_n(job, RANKINGS, window_counts(views, ["item_id"], window, job.layout.bundle), "item_id", n, report)
 
 
@@ -49,24 +51,22 @@ def start_deduplicated_hot_items(
     A copy carries its original's time. So an id can be forgotten once ``delay`` has passed: any
     further copy is dropped for being late.
     """
-    screened = screen_actions(events.rows)
-    job.append(QUARANTINE, screened.rejected)
+    usable = job.set_aside(screen_actions(events.rows))
+    job.emit(CLEAN_EVENTS, first_sightings(events.on_event_time(usable, delay)))
 
-    actions = events.on_event_time(screened.accepted, delay).dropDuplicates(["event_id", "ts"])
-    job.append(CLEAN_EVENTS, actions.withColumn("event_date", utc_date("ts")), partition_by="event_date")
-
-    views = events.on_event_time(screened.accepted, delay, keep=behavior_is(VIEW) & F.col("item_id").isNotNull())
-    counts = window_counts(views.select("event_id", "ts", "item_id").distinct(), ["item_id"], window, job.layout.bundle)
-    emit_top_n(job, RANKINGS, counts, "item_id", n)
+    views = events.on_event_time(usable, delay, keep=behavior_is(VIEW) & F.col("item_id").isNotNull())
+    views = distinct_events(views.select("event_id", "ts", "item_id"))
+    emit_top_n(job, RANKINGS, window_counts(views, ["item_id"], window, job.layout.bundle), "item_id", n)
 
 
 def start_audience_estimate(
     job: StreamJob, messages: Feed, delay: timedelta = timedelta(0), window: SlidingWindow = SLIDING_HOUR
 ) -> None:
     """Append each window's views and estimated distinct viewers to ``audience``; the state is one sketch per window."""
-    views = messages.on_event_time(_actions(job, messages), delay, keep=behavior_is(VIEW))
+    views = messages.on_event_time(job.set_aside(screen_messages(messages.rows)), delay, keep=behavior_is(VIEW))
     viewers = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", _SKETCH_BITS))
-    job.emit(AUDIENCE, window_aggregates(views, [], window, view_count=F.count("*"), estimated_viewers=viewers))
+    audience = window_aggregates(views, [], window, view_count=F.count("*"), estimated_viewers=viewers)
+    job.emit(AUDIENCE, Results(audience))
 
 
 def start_dashboard(
@@ -81,9 +81,12 @@ def start_dashboard(
     Counts only grow, so a window's new leaders are among its old leaders and the items that the batch
     changed. The other counts never have to leave the state store.
     """
-    actions = messages.on_event_time(_actions(job, messages), delay)
-    viewed = actions.withColumn("item_id", F.when(behavior_is(VIEW), F.col("item_id")))
-    counts = window_aggregates(viewed, ["item_id"], window, view_count=F.count("*"), as_of=F.max("ts"))
+    actions = messages.on_event_time(job.set_aside(screen_messages(messages.rows)), delay)
+    viewed = actions.withColumns({"item_id": F.when(behavior_is(VIEW), F.col("item_id")), "time": F.unix_millis("ts")})
+    # Changed counts are emitted at once, so bundling windows delays nothing here.
+    counts = window_counts(
+        viewed, ["item_id"], window, WIDE_BUNDLE, as_of=F.timestamp_millis(F.max("time"))
+    ).withColumnRenamed("event_count", "view_count")
     dashboard = VersionedTable(job.spark, job.path("dashboard"), _DASHBOARD)
 
     def revise(changed: DataFrame, batch_id: int) -> None:
@@ -99,9 +102,3 @@ def start_dashboard(
 
     job.each_batch("dashboard", counts, revise, mode="update")
     return dashboard
-
-
-def _actions(job: StreamJob, messages: Feed) -> DataFrame:
-    screened = screen_messages(messages.rows)
-    job.append(QUARANTINE, screened.rejected)
-    return screened.accepted

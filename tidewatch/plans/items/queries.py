@@ -7,17 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewatch.functions.times import HOUR
 from tidewatch.operators.ranking import streaks
 from tidewatch.operators.reports import publish_reports
+from tidewatch.plans.defaults import RANKINGS, SLIDING_HOUR
 from tidewatch.plans.inputs import screen_actions, screen_behavior_lines, screen_messages
 from tidewatch.plans.items import live, variants
 from tidewatch.plans.items.backfill import RankingStore
-from tidewatch.plans.items.ranking import (
-    ITEM_REPORT,
-    RANKINGS,
-    SLIDING_HOUR,
-    rank_items,
-    run_hot_items,
-    store_window_counts,
-)
+from tidewatch.plans.items.ranking import ITEM_REPORT, rank_items, run_hot_items, store_window_counts
 from tidewatch.sources.folders import new_workspace
 from tidewatch.sources.tables import BEHAVIOR_EVENTS, BEHAVIOR_LINES, BEHAVIOR_MESSAGES
 from tidewatch.sources.text import read_lines, restore_files

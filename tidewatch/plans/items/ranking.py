@@ -7,22 +7,20 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.times import HOUR, MINUTE, utc_date
+from tidewatch.functions.times import utc_date
 from tidewatch.operators.ranking import most_frequent
 from tidewatch.operators.reports import ReportLayout
 from tidewatch.operators.sliding import SlidingWindow, window_totals
-from tidewatch.plans.inputs import QUARANTINE, VIEW, behavior_is, screen_behavior_lines, set_aside, views_of
+from tidewatch.plans.defaults import RANKINGS, SLIDING_HOUR
+from tidewatch.plans.inputs import VIEW, behavior_is, screen_behavior_lines, views_of
 from tidewatch.sources.sinks import replace_table
 
-SLIDING_HOUR = SlidingWindow(length=HOUR, slide=5 * MINUTE)
 TOP_ITEMS = 3
 
 # The banners and labels (time, item id, views) of the item reports, from files and from the topic.
 ITEM_REPORT = ReportLayout("=" * 36 + "\n", "时间：", "商品ID", "浏览量", "=" * 36 + "\n\n")
 LIVE_ITEM_REPORT = replace(ITEM_REPORT, opening="=" * 41)
 
-RANKINGS = "rankings"
-
 
 def rank_items(actions: DataFrame, window: SlidingWindow = SLIDING_HOUR, n: int = TOP_ITEMS) -> DataFrame:
     """The ``n`` most viewed items of each window, from actions with ``item_id, behavior, ts``."""
@@ -33,7 +31,7 @@ def run_hot_items(
     lines: DataFrame, output: str, window: SlidingWindow = SLIDING_HOUR, n: int = TOP_ITEMS, strict: bool = False
 ) -> DataFrame:
     """Rank the items in raw behavior lines, replacing ``<output>/rankings`` and ``<output>/quarantine``."""
-    actions = set_aside(screen_behavior_lines(lines), f"{output}/{QUARANTINE}", strict)
+    actions = screen_behavior_lines(lines).set_aside(output, strict)
     return replace_table(rank_items(actions, window, n), f"{output}/{RANKINGS}")
 
 

@@ -21,8 +21,9 @@ from tidewatch.operators.sliding import (
     window_totals,
 )
 from tidewatch.operators.timeline import Timeline
+from tidewatch.plans.defaults import RANKINGS, SLIDING_HOUR
 from tidewatch.plans.inputs import BUY, behavior_is, screen_actions, views_of
-from tidewatch.plans.items.ranking import RANKINGS, SLIDING_HOUR, TOP_ITEMS
+from tidewatch.plans.items.ranking import TOP_ITEMS
 from tidewatch.sources.sinks import materialize, replace_table
 
 
@@ -96,15 +97,11 @@ def measure_conversion(
 
 
 def mark_excess(events: DataFrame, allowance: int = 10, period: timedelta = MINUTE) -> DataFrame:
-    """Distinct views, with ``is_excess`` where the same user viewed the item ``allowance`` times in the last ``period``."""
+    """Distinct views, with ``is_excess`` if the user viewed the item ``allowance`` times in the ``period`` before."""
     views = views_of(events, "item_id").select("event_id", "user_id", "item_id", "ts")
-    signed_in = Timeline.of(views.where(F.col("user_id").isNotNull()), ["user_id", "item_id"]).distinct()
-    return (
-        signed_in.lag(allowance, earlier_ts=F.col("ts"))
-        .rows()
-        .unionByName(views.where(F.col("user_id").isNull()).distinct(), allowMissingColumns=True)
-        .select(*views.columns, is_within("earlier_ts", "ts", period).eqNullSafe(True).alias("is_excess"))
-    )
+    is_excess = F.isnotnull("user_id") & is_within("earlier_ts", "ts", period).eqNullSafe(True)
+    timeline = Timeline.of(views, ["user_id", "item_id"]).distinct()
+    return timeline.lag(allowance, earlier_ts=F.col("ts")).rows().select(*views.columns, is_excess.alias("is_excess"))
 
 
 def run_flood_free_ranking(

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.plans.inputs import FAIL, SUCCESS, type_is
+from tidewatch.operators.timeline import Running, Timeline
+from tidewatch.plans.inputs import FAIL, SUCCESS, screen_logins, type_is
 from tidewatch.plans.logins.alerts import LOGIN_COLUMNS
-from tidewatch.plans.logins.live import usable_logins
 from tidewatch.sources.sinks import cached
-from tidewatch.sources.versioned import PART, VersionedTable, parts_of
+from tidewatch.sources.versioned import VersionedTable
 from tidewatch.streaming.feeds import Feed
 from tidewatch.streaming.jobs import StreamJob
-from tidewatch.streaming.upserts import key_part
+from tidewatch.streaming.upserts import KeyRanges
 
 _ACCOUNTS = """user_id bigint, last_success_ts timestamp, last_success_id bigint, last_success_ip string,
     fail_count bigint, fails_since_success bigint"""
@@ -27,51 +27,59 @@ def start_account_state(job: StreamJob, events: Feed) -> VersionedTable:
     """
     accounts = VersionedTable(job.spark, job.path("accounts"), _ACCOUNTS)
     open_failures = VersionedTable(job.spark, job.path("open_failures"), _OPEN_FAILURES)
-    part = key_part(job, "user_id")
+    ranges = KeyRanges("user_id", job.layout.keys_per_range)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if accounts.holds(batch_id):
             return
         with cached(batch):
-            parts = parts_of(batch.withColumn(PART, part))
-            with cached(_merge_totals(accounts.read(parts), batch)) as totals:
-                # The accounts are committed last: a stop in between finds them as they were.
-                if not open_failures.holds(batch_id):
-                    still_open = _after_last_success(open_failures.read(parts), batch, totals)
-                    open_failures.commit(batch_id, still_open.withColumn(PART, part), parts)
-                revised = _with_open_count(totals, open_failures.read(parts))
-                accounts.commit(batch_id, revised.withColumn(PART, part), parts)
+            parts = ranges.touched_by(batch)
+            stored = accounts.read(parts)
+            # The accounts are committed last: a stop in between finds them as they were.
+            if not open_failures.holds(batch_id):
+                still_open = _after_last_success(open_failures.read(parts), stored, batch)
+                open_failures.commit(batch_id, ranges.divide(still_open), parts)
+            accounts.commit(batch_id, ranges.divide(_revise(stored, batch, open_failures.read(parts))), parts)
 
-    job.each_batch("accounts", usable_logins(job, events).where(type_is(SUCCESS, FAIL)).select(LOGIN_COLUMNS), apply)
+    logins = job.set_aside(screen_logins(events.rows))
+    job.each_batch("accounts", logins.where(type_is(SUCCESS, FAIL)).select(LOGIN_COLUMNS), apply)
     return accounts
 
 
-def _merge_totals(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    last_success = ("last_success_ts", "last_success_id", "last_success_ip")
-    changes = batch.select(
-        "user_id",
-        *(F.when(type_is(SUCCESS), F.col(name)) for name in ("ts", "event_id", "ip")),
-        type_is(FAIL).cast("bigint"),
+def _after_last_success(open_failures: DataFrame, accounts: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored and new failures that no stored or new success follows."""
+    columns = open_failures.columns
+    attempts = (
+        batch.select(*columns, type_is(SUCCESS).alias("is_success"))
+        .union(open_failures.select(*columns, F.lit(False)))
+        .union(accounts.select("user_id", "last_success_ts", "last_success_id", F.lit(True)).dropna())
     )
     return (
-        stored.select("user_id", *last_success, "fail_count")
-        .union(changes)
-        .groupBy("user_id")
-        .agg(F.max(F.struct(*last_success)).alias("last"), F.sum("fail_count").alias("fail_count"))
-        .select("user_id", "last.*", "fail_count")
+        Timeline.of(attempts, ["user_id"])
+        .reversed()
+        .running(later_successes=Running.count(F.col("is_success")))
+        .rows()
+        .where(~F.col("is_success") & (F.col("later_successes") == 0))
+        .select(columns)
     )
 
 
-def _after_last_success(stored: DataFrame, batch: DataFrame, totals: DataFrame) -> DataFrame:
-    success = F.struct(F.col("last_success_ts").alias("ts"), F.col("last_success_id").alias("event_id"))
+def _revise(accounts: DataFrame, batch: DataFrame, open_failures: DataFrame) -> DataFrame:
+    """Fold a batch into the accounts, and count their open failures anew."""
+    last_success = {"last_success_ts": "ts", "last_success_id": "event_id", "last_success_ip": "ip"}
+    changes = batch.select(
+        "user_id",
+        *(F.when(type_is(SUCCESS), F.col(source)).alias(name) for name, source in last_success.items()),
+        type_is(FAIL).cast("bigint").alias("fail_count"),
+    )
     return (
-        stored.unionByName(batch.where(type_is(FAIL)).select(stored.columns))
-        .join(totals, "user_id")
-        .where(F.col("last_success_ts").isNull() | (F.struct("ts", "event_id") > success))
-        .select(stored.columns)
+        changes.unionByName(accounts.select(changes.columns))
+        .unionByName(open_failures.select("user_id", F.lit(True).alias("is_open")), allowMissingColumns=True)
+        .groupBy("user_id")
+        .agg(
+            F.max(F.struct(*last_success)).alias("last"),
+            F.sum("fail_count").alias("fail_count"),
+            F.count("is_open").alias("fails_since_success"),
+        )
+        .select("user_id", "last.*", "fail_count", "fails_since_success")
     )
-
-
-def _with_open_count(totals: DataFrame, open_failures: DataFrame) -> DataFrame:
-    counts = open_failures.groupBy("user_id").agg(F.count("*").alias("fails_since_success"))
-    return totals.join(counts, "user_id", "left").fillna(0, "fails_since_success")

@@ -20,11 +20,10 @@ _LOCKS_PER_BLOCK = 16
 def find_takeovers(logins: DataFrame, min_failures: int = 3, limit: timedelta = 15 * MINUTE) -> DataFrame:
     """Successes that come less than ``limit`` after a run of failures, and whether the address is new to the user."""
     successes = Running.count(type_is(SUCCESS))
-    attempts = _attempts(logins).withColumn("address", F.coalesce(F.concat(F.lit("@"), "ip"), F.lit("")))
-    attempts = Timeline.of(attempts, ["user_id", "address"]).running(successes_from_ip=successes).rows()
+    attempts = Timeline.of(_attempts(logins), ["user_id", "ip"]).running(successes_from_ip=successes).rows()
 
-    def of(event_type: str, value: Column | str) -> Column:
-        return F.when(type_is(event_type), F.col(value) if isinstance(value, str) else value)
+    def of(event_type: str, name: str) -> Column:
+        return F.when(type_is(event_type), F.col(name))
 
     # A success and the failures that lead up to it have the same number of successes before them.
     return (
@@ -71,12 +70,8 @@ def decide_locks(logins: DataFrame, max_failures: int = 3, duration: timedelta =
 def _with_blocked(locks: DataFrame, attempts: DataFrame, duration: timedelta) -> DataFrame:
     """Count blocked attempts. A period as long as a lock meets at most two of a user's locks, so the join is small."""
     periods = F.array(period_number("locked_ts", duration), period_number("unlock_ts", duration))
-    later = attempts.select(
-        "user_id", "event_type", "ts", F.col("event_id").alias("attempt_id"), period_number("ts", duration).alias("period")
-    )
-    is_after_lock = (F.col("ts") > F.col("locked_ts")) | (
-        (F.col("ts") == F.col("locked_ts")) & (F.col("attempt_id") > F.col("event_id"))
-    )
+    later = attempts.withColumnRenamed("event_id", "attempt_id").withColumn("period", period_number("ts", duration))
+    is_after_lock = F.struct("ts", "attempt_id") > F.struct("locked_ts", "event_id")
     return (
         later.join(locks.withColumn("period", F.explode(periods)), ["user_id", "period"])
         .where(is_after_lock & (F.col("ts") < F.col("unlock_ts")))

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import MINUTE, SECOND, TimeUnit
 from tidewatch.operators.patterns import find_bursts, find_sequences, first_of_repeats
 from tidewatch.operators.sessions import with_session_start
 from tidewatch.operators.timeline import Timeline
-from tidewatch.plans.inputs import FAIL, QUARANTINE, screen_logins, set_aside, type_is
+from tidewatch.plans.inputs import FAIL, screen_logins, type_is
 from tidewatch.sources.sinks import materialize, replace_table
 
 BURST_HORIZON = 2 * SECOND
@@ -66,7 +66,7 @@ def run_burst_alerts(
     min_count: int = BURST_MIN_FAILURES,
 ) -> DataFrame:
     """Apply the burst rule to raw login events, replacing ``<output>/alerts`` and ``<output>/quarantine``."""
-    logins = set_aside(screen_logins(events, unit), f"{output}/{QUARANTINE}")
+    logins = screen_logins(events, unit).set_aside(output)
     return replace_table(burst_alerts(logins, horizon, min_count), f"{output}/{ALERTS}")
 
 
@@ -78,7 +78,7 @@ def run_sequence_alerts(
     limit: timedelta = SEQUENCE_LIMIT,
 ) -> DataFrame:
     """Apply the sequence rule to raw login events, replacing ``<output>/alerts`` and ``<output>/quarantine``."""
-    logins = set_aside(screen_logins(events, unit), f"{output}/{QUARANTINE}")
+    logins = screen_logins(events, unit).set_aside(output)
     return replace_table(sequence_alerts(logins, repeats, limit), f"{output}/{ALERTS}")
 
 
@@ -88,18 +88,18 @@ def all_alerts(logins: DataFrame) -> DataFrame:
     return bursts.union(sequence_alerts(logins).select("user_id", "event_id", "first_ip", "first_ts", F.lit(False)))
 
 
+def alert_counts() -> list[Column]:
+    """Aggregates that count :func:`all_alerts` by kind."""
+    return [F.count_if("is_burst").alias("burst_alerts"), F.count_if(~F.col("is_burst")).alias("sequence_alerts")]
+
+
 def merge_incidents(logins: DataFrame, gap: timedelta = 15 * MINUTE) -> DataFrame:
     """One row per attack on an account: its alerts of both kinds, none more than ``gap`` after the one before."""
     alerts = materialize(all_alerts(logins), "login-alerts")
     return (
         with_session_start(Timeline.of(alerts, ["user_id"]), gap)
         .groupBy("user_id", "first_ts")
-        .agg(
-            F.max("ts").alias("last_ts"),
-            F.count_if("is_burst").alias("burst_alerts"),
-            F.count_if(~F.col("is_burst")).alias("sequence_alerts"),
-            F.count_distinct("ip").alias("ip_count"),
-        )
+        .agg(F.max("ts").alias("last_ts"), *alert_counts(), F.count_distinct("ip").alias("ip_count"))
     )
 
 

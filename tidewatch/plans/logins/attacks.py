@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators.components import connected_members
 from tidewatch.operators.sliding import SlidingWindow, distinct_spans, sum_spans
+from tidewatch.plans.defaults import SLIDING_HOUR
 from tidewatch.plans.inputs import FAIL, SUCCESS, type_is
-from tidewatch.plans.items.ranking import SLIDING_HOUR
 from tidewatch.sources.sinks import materialize
 
 

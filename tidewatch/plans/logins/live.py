@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.times import MINUTE, TimeUnit
-from tidewatch.plans.inputs import BUY, FAIL, QUARANTINE, behavior_is, screen_actions, screen_logins, type_is
-from tidewatch.plans.logins import alerts
+from tidewatch.functions.times import TimeUnit
+from tidewatch.plans.inputs import BUY, FAIL, behavior_is, screen_actions, screen_logins, type_is
+from tidewatch.plans.logins import alerts, purchases
 from tidewatch.streaming.feeds import Feed
 from tidewatch.streaming.jobs import StreamJob
 from tidewatch.streaming.joint_clock import JointClock
@@ -25,9 +24,9 @@ def start_burst_alerts(
     min_count: int = alerts.BURST_MIN_FAILURES,
 ) -> None:
     """Append each burst of failures to ``alerts`` as soon as event time has passed its timer."""
-    failures = events.on_event_time(usable_logins(job, events, unit), delay, keep=type_is(FAIL))
+    failures = events.on_event_time(job.set_aside(screen_logins(events.rows, unit)), delay, keep=type_is(FAIL))
     bursts = find_bursts(failures.select(alerts.FAILURE_COLUMNS), "user_id", horizon, min_count, job.layout)
-    job.emit(alerts.ALERTS, alerts.as_burst_alerts(bursts))
+    job.emit(alerts.ALERTS, bursts.then(alerts.as_burst_alerts))
 
 
 def start_sequence_alerts(
@@ -39,9 +38,10 @@ def start_sequence_alerts(
     limit: timedelta = alerts.SEQUENCE_LIMIT,
 ) -> None:
     """Append each sequence of failures to ``alerts`` as soon as no timely row can change it."""
-    logins = events.on_event_time(usable_logins(job, events, unit), delay).select(alerts.LOGIN_COLUMNS)
-    sequences = find_sequences(logins, "user_id", type_is(FAIL), repeats, limit, job.layout)
-    job.emit(alerts.ALERTS, alerts.as_sequence_alerts(sequences))
+    logins = job.set_aside(screen_logins(events.rows, unit)).select(alerts.LOGIN_COLUMNS)
+    timely = events.on_event_time(logins, delay)
+    sequences = find_sequences(timely, "user_id", type_is(FAIL), repeats, limit, job.layout)
+    job.emit(alerts.ALERTS, sequences.then(alerts.as_sequence_alerts))
 
 
 def start_purchase_alerts(
@@ -49,28 +49,18 @@ def start_purchase_alerts(
     actions: Feed,
     logins: Feed,
     delay: timedelta = timedelta(0),
-    lookback: timedelta = 15 * MINUTE,
-    min_failures: int = 3,
+    lookback: timedelta = purchases.LOOKBACK,
+    min_failures: int = purchases.MIN_FAILURES,
 ) -> None:
     """Append to ``alerts`` the purchases made less than ``lookback`` after repeated failures on the account.
 
-    The two streams are merged, not joined, so purchases and failures are never paired. Spark takes the
-    slower stream's watermark, so a purchase waits until both have passed it.
+    The job runs on the slower stream's watermark, so a purchase waits until both have passed it.
     """
     clock = JointClock(job)
     usable_actions = screen_actions(actions.rows, "user_id").accepted
-    purchases = clock.on_event_time("actions", actions, usable_actions, delay, keep=behavior_is(BUY))
-    failures = clock.on_event_time("logins", logins, usable_logins(job, logins), delay, keep=type_is(FAIL))
-    both = purchases.select("user_id", "ts", "event_id", "item_id", F.lit(False).alias("is_failure")).unionByName(
-        failures.select("user_id", "ts", "event_id", F.lit(True).alias("is_failure")), allowMissingColumns=True
-    )
+    usable_logins = job.set_aside(screen_logins(logins.rows))
+    bought = clock.on_event_time("actions", actions, usable_actions, delay, keep=behavior_is(BUY))
+    failures = clock.on_event_time("logins", logins, usable_logins, delay, keep=type_is(FAIL))
+    both = purchases.merge_with_failures(bought, failures)
     flagged = find_preceded(both, "user_id", F.col("is_failure"), lookback, min_failures, job.layout)
-    names = {"ts": "buy_ts", "sign_count": "fail_count", "last_sign_ts": "last_fail_ts"}
-    clock.emit(alerts.ALERTS, flagged.select("event_id", "user_id", "item_id", *names).withColumnsRenamed(names))
-
-
-def usable_logins(job: StreamJob, events: Feed, unit: TimeUnit = TimeUnit.MILLISECONDS) -> DataFrame:
-    """Send rows without a user or a valid time to the job's quarantine, and return the others."""
-    screened = screen_logins(events.rows, unit)
-    job.append(QUARANTINE, screened.rejected)
-    return screened.accepted
+    job.emit(alerts.ALERTS, clock.recording(flagged.then(purchases.as_purchase_alerts)))

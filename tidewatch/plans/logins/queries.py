@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.plans.inputs import screen_actions, screen_logins
-from tidewatch.plans.logins import accounts, alerts, attacks, live
+from tidewatch.plans.logins import accounts, alerts, attacks, live, purchases
 from tidewatch.plans.logins.account_state import start_account_state
 from tidewatch.plans.logins.classifier import run_attack_classifier
 from tidewatch.sources.folders import new_workspace
@@ -58,6 +59,12 @@ def login_attack_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return attacks.find_rings(_logins(spark, data_dir))
 
 
+def purchases_after_login_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases in the stored history that were made within 15 minutes of three or more failed logins."""
+    actions = screen_actions(BEHAVIOR_EVENTS.load(spark, data_dir), "user_id").accepted
+    return purchases.purchase_alerts(actions, _logins(spark, data_dir))
+
+
 def login_attack_classifier(spark: SparkSession, data_dir: str, until: datetime = REVIEWS_HELD_OUT_FROM) -> DataFrame:
     """Every address's chance of being an attacker, learned from the reviews before ``until``."""
     events, reviews = LOGIN_EVENTS.load(spark, data_dir), IP_REVIEWS.load(spark, data_dir)
@@ -66,7 +73,7 @@ def login_attack_classifier(spark: SparkSession, data_dir: str, until: datetime
 
 def stream_login_fail_burst(spark: SparkSession, data_dir: str) -> DataFrame:
     """The burst alerts that the live job emits when all logins stream through it."""
-    history = replay(spark, data_dir, LOGIN_EVENTS, screen_logins)
+    history = replay(spark, data_dir, LOGIN_EVENTS, screen_logins, key="user_id")
     job = StreamJob.in_workspace(spark, "live-login-bursts", history.layout)
     live.start_burst_alerts(job, history.feed, history.delay)
     return job.result(alerts.ALERTS)
@@ -74,7 +81,7 @@ def stream_login_fail_burst(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_login_fail_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequence alerts that the live job emits when all logins stream through it."""
-    history = replay(spark, data_dir, LOGIN_EVENTS, screen_logins)
+    history = replay(spark, data_dir, LOGIN_EVENTS, screen_logins, key="user_id")
     job = StreamJob.in_workspace(spark, "live-login-sequences", history.layout)
     live.start_sequence_alerts(job, history.feed, history.delay)
     return job.result(alerts.ALERTS)
@@ -82,9 +89,10 @@ def stream_login_fail_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_purchases_after_login_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases made within 15 minutes of three or more failed logins, from both streams."""
-    actions = replay(spark, data_dir, BEHAVIOR_EVENTS, screen_actions)
-    logins = replay(spark, data_dir, LOGIN_EVENTS, screen_logins)
-    job = StreamJob.in_workspace(spark, "purchase-alerts", logins.layout)
+    actions = replay(spark, data_dir, BEHAVIOR_EVENTS, screen_actions, key="user_id")
+    logins = replay(spark, data_dir, LOGIN_EVENTS, screen_logins, key="user_id")
+    layout = replace(logins.layout, hot_keys=[*logins.layout.hot_keys, *actions.layout.hot_keys])
+    job = StreamJob.in_workspace(spark, "purchase-alerts", layout)
     live.start_purchase_alerts(job, actions.feed, logins.feed, max(actions.delay, logins.delay))
     return job.result(alerts.ALERTS)
 

@@ -16,6 +16,7 @@ SELECT date_trunc('hour', ts) AS hour_start,
     first(item_id ORDER BY item_views DESC NULLS LAST, item_id) AS top_item_id, max(item_views) AS top_item_views,
     first(url ORDER BY url_views DESC NULLS LAST, url) AS top_url, max(url_views) AS top_url_views,
     count(*) FILTER (kind = 'burst') AS burst_alerts, count(*) FILTER (kind = 'sequence') AS sequence_alerts,
-    count(*) FILTER (kind IN ('success', 'timeout')) AS create_count, count(*) FILTER (kind = 'timeout') AS timeout_count
+    count(*) FILTER (kind IN ('success', 'timeout')) AS create_count,
+    count(*) FILTER (kind = 'timeout') AS timeout_count
 FROM findings
 GROUP BY hour_start

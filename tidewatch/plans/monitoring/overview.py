@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import HOUR, period_start, utc_date
 from tidewatch.operators.ranking import top_n
 from tidewatch.plans.inputs import is_request, screen_access_lines, screen_logins, screen_orders, views_of
-from tidewatch.plans.logins.alerts import all_alerts
+from tidewatch.plans.logins.alerts import alert_counts, all_alerts
 from tidewatch.plans.orders.payments import TIMED_OUT, payment_status
 from tidewatch.sources.sinks import replace_partitions
 
@@ -19,27 +17,31 @@ def run_overview(
     behavior_events: DataFrame, access_lines: DataFrame, login_events: DataFrame, order_events: DataFrame, output: str
 ) -> DataFrame:
     """Run all four analyses on the raw feeds and replace the dates that they cover in ``<output>/overview``."""
-    alerts = all_alerts(screen_logins(login_events).accepted).groupBy(_hour_of("ts"))
-    statuses = payment_status(screen_orders(order_events).accepted).groupBy(_hour_of("created_ts"))
-    findings = [
-        _leaders(views_of(behavior_events, "item_id"), "item_id").toDF("hour_start", "top_item_id", "top_item_views"),
-        _leaders(screen_access_lines(access_lines).accepted.where(is_request()), "url").toDF(
-            "hour_start", "top_url", "top_url_views"
-        ),
-        alerts.agg(F.count_if("is_burst").alias("burst_alerts"), F.count_if(~F.col("is_burst")).alias("sequence_alerts")),
-        statuses.agg(F.count("*").alias("create_count"), F.count_if(F.col("status") == TIMED_OUT).alias("timeout_count")),
-    ]
+    requests = screen_access_lines(access_lines).accepted.where(is_request())
     overview = (
-        reduce(lambda left, right: left.join(right, "hour_start", "full"), findings)
+        _leaders(views_of(behavior_events, "item_id"), "item_id", "top_item_views")
+        .join(_leaders(requests, "url", "top_url_views"), "hour_start", "full")
+        .join(_alert_counts(screen_logins(login_events).accepted), "hour_start", "full")
+        .join(_order_counts(screen_orders(order_events).accepted), "hour_start", "full")
         .fillna(0, ["burst_alerts", "sequence_alerts", "create_count", "timeout_count"])
         .withColumn("date", utc_date("hour_start"))
     )
     return replace_partitions(overview, f"{output}/overview", "date").drop("date")
 
 
-def _leaders(events: DataFrame, key: str) -> DataFrame:
-    counts = events.groupBy(_hour_of("ts"), key).count()
-    return top_n(counts, key, 1, by="count", within=["hour_start"]).drop("rank")
+def _leaders(events: DataFrame, key: str, count_name: str) -> DataFrame:
+    counts = events.groupBy(_hour_of("ts"), F.col(key).alias(f"top_{key}")).agg(F.count("*").alias(count_name))
+    return top_n(counts, f"top_{key}", 1, by=count_name, within=["hour_start"]).drop("rank")
+
+
+def _alert_counts(logins: DataFrame) -> DataFrame:
+    return all_alerts(logins).groupBy(_hour_of("ts")).agg(*alert_counts())
+
+
+def _order_counts(orders: DataFrame) -> DataFrame:
+    timeouts = F.count_if(F.col("status") == TIMED_OUT)
+    per_hour = payment_status(orders).groupBy(_hour_of("created_ts"))
+    return per_hour.agg(F.count("*").alias("create_count"), timeouts.alias("timeout_count"))
 
 
 def _hour_of(ts: str) -> Column:

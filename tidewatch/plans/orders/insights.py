@@ -8,7 +8,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.times import MILLISECOND, MINUTE, is_within, millis, period_number, seconds_between, shifted, utc_date
+from tidewatch.functions.times import (
+    MILLISECOND,
+    MINUTE,
+    is_within,
+    millis,
+    period_number,
+    seconds_between,
+    shifted,
+    utc_date,
+)
 from tidewatch.operators.timeline import Running
 from tidewatch.plans.inputs import CREATE, PAY, type_is
 from tidewatch.plans.orders.payments import PAYMENT_LIMIT, first_payments, order_timeline

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.times import VALID_UNTIL, seconds_between
 from tidewatch.operators.sliding import SlidingWindow
-from tidewatch.plans.inputs import CREATE, PAY, QUARANTINE, screen_orders, type_is
-from tidewatch.plans.items.ranking import SLIDING_HOUR
+from tidewatch.plans.defaults import SLIDING_HOUR
+from tidewatch.plans.inputs import CREATE, PAY, screen_orders, type_is
 from tidewatch.plans.orders.payments import ORDER_COLUMNS, PAYMENT_LIMIT, as_statuses, status_outputs
 from tidewatch.sources.versioned import VersionedTable
 from tidewatch.streaming.feeds import Feed
-from tidewatch.streaming.jobs import StreamJob
+from tidewatch.streaming.jobs import Results, StreamJob
 from tidewatch.streaming.patterns import follow_ups
 from tidewatch.streaming.upserts import upsert
 from tidewatch.streaming.windows import window_aggregates
@@ -27,7 +27,7 @@ def start_payment_status(
 ) -> None:
     """Append each creation to ``successes`` once it is paid, or to ``timeouts`` once event time passes its deadline."""
     settled = _settle(job, events, _usable_orders(job, events), delay, limit)
-    job.route(as_statuses(settled, limit), status_outputs())
+    job.route(settled.then(lambda creations: as_statuses(creations, limit)), status_outputs())
 
 
 def start_timeout_rate(
@@ -47,7 +47,8 @@ def start_timeout_rate(
         # The end of input crosses the table as a creation after all valid times, which is the last to settle.
         last = {"order_id": 0, "ts": VALID_UNTIL, "event_id": 0, "event_type": CREATE}
         orders = orders.unionByName(events.end.select(*(F.lit(value).alias(name) for name, value in last.items())))
-    settled = job.relay("settled", _settle(job, events, orders, delay, limit).select("ts", "follow_ts"))
+    times = _settle(job, events, orders, delay, limit).then(lambda creations: creations.select("ts", "follow_ts"))
+    settled = job.relay("settled", times, "ts timestamp, follow_ts timestamp")
 
     is_end = F.col("ts") == F.lit(VALID_UNTIL)
     creations = Feed(settled.where(~is_end), end=settled.where(is_end))
@@ -61,7 +62,7 @@ def start_timeout_rate(
         timeout_rate=timeouts / F.count("*"),
         mean_pay_seconds=F.avg(seconds_between("ts", "follow_ts")),
     )
-    job.emit(TIMEOUT_RATES, rates)
+    job.emit(TIMEOUT_RATES, Results(rates))
 
 
 def start_order_state(job: StreamJob, events: Feed) -> VersionedTable:
@@ -92,12 +93,10 @@ def _merge_states(states: DataFrame) -> DataFrame:
     )
 
 
-def _settle(job: StreamJob, events: Feed, orders: DataFrame, delay: timedelta, limit: timedelta) -> DataFrame:
+def _settle(job: StreamJob, events: Feed, orders: DataFrame, delay: timedelta, limit: timedelta) -> Results:
     steps = events.on_event_time(orders, delay, keep=type_is(CREATE, PAY))
     return follow_ups(steps, "order_id", type_is(CREATE), type_is(PAY), limit, job.layout)
 
 
 def _usable_orders(job: StreamJob, events: Feed) -> DataFrame:
-    screened = screen_orders(events.rows)
-    job.append(QUARANTINE, screened.rejected)
-    return screened.accepted.select(ORDER_COLUMNS)
+    return job.set_aside(screen_orders(events.rows)).select(ORDER_COLUMNS)

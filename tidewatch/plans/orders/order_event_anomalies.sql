@@ -1,6 +1,7 @@
 WITH steps AS (
     SELECT *, lag(event_type) OVER in_order AS previous_type,
-        t - max(t) FILTER (event_type = 'create') OVER (in_order ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS age
+        t - max(t) FILTER (event_type = 'create')
+            OVER (in_order ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS age
     FROM ${valid_orders}
     WHERE event_type IN ('create', 'pay')
     WINDOW in_order AS (PARTITION BY order_id ORDER BY t, event_id)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.times import MINUTE, shifted
 from tidewatch.operators.patterns import follow_ups
 from tidewatch.operators.timeline import Timeline
-from tidewatch.plans.inputs import CREATE, PAY, QUARANTINE, screen_orders, set_aside, type_is
+from tidewatch.plans.inputs import CREATE, PAY, screen_orders, type_is
 from tidewatch.sources.sinks import route
 
 PAYMENT_LIMIT = 15 * MINUTE
@@ -54,5 +54,5 @@ def status_outputs() -> dict[str, Column]:
 
 def run_payment_status(events: DataFrame, output: str, limit: timedelta = PAYMENT_LIMIT) -> DataFrame:
     """Judge raw order events, replacing the tables ``successes``, ``timeouts`` and ``quarantine`` under ``output``."""
-    orders = set_aside(screen_orders(events), f"{output}/{QUARANTINE}")
+    orders = screen_orders(events).set_aside(output)
     return route(payment_status(orders, limit), {f"{output}/{name}": test for name, test in status_outputs().items()})

@@ -39,7 +39,7 @@ def approx_payment_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 def stream_order_payment_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successes and timeouts that the live job emits when all order events stream through it."""
-    history = replay(spark, data_dir, ORDER_EVENTS, screen_orders)
+    history = replay(spark, data_dir, ORDER_EVENTS, screen_orders, key="order_id")
     job = StreamJob.in_workspace(spark, "live-payment-status", history.layout)
     live.start_payment_status(job, history.feed, history.delay)
     return job.result(payments.SUCCESSES, payments.TIMEOUTS)
@@ -47,7 +47,7 @@ def stream_order_payment_status(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_order_timeout_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of orders that time out per sliding hour, from the order stream."""
-    history = replay(spark, data_dir, ORDER_EVENTS, screen_orders)
+    history = replay(spark, data_dir, ORDER_EVENTS, screen_orders, key="order_id")
     job = StreamJob.in_workspace(spark, "timeout-rate", history.layout)
     live.start_timeout_rate(job, history.feed, history.delay)
     return job.result(live.TIMEOUT_RATES)

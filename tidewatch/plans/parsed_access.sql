@@ -6,5 +6,9 @@ WITH typed AS (
     FROM access_lines
 )
 SELECT line_id, arrived_at, line_text, f[1] AS ip, f[2] AS user_id, t, f[6] AS method, f[7] AS url,
-    CASE WHEN line_text = '' THEN 'empty' WHEN len(f) < 7 THEN 'too_few_fields' WHEN t IS NULL THEN 'bad_time' END AS reason
+    CASE
+        WHEN line_text = '' THEN 'empty'
+        WHEN len(f) < 7 THEN 'too_few_fields'
+        WHEN t IS NULL THEN 'bad_time'
+    END AS reason
 FROM typed

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import DAY, HOUR, MINUTE, interval, period_start, utc_date, utc_text
-from tidewatch.plans.inputs import BUY, CART, FAVORITE, QUARANTINE, VIEW, behavior_is, screen_actions, views_of
+from tidewatch.plans.inputs import BUY, CART, FAVORITE, VIEW, behavior_is, screen_actions, views_of
 from tidewatch.sources.sinks import replace_partitions
 from tidewatch.streaming.feeds import Feed
-from tidewatch.streaming.jobs import StreamJob
+from tidewatch.streaming.jobs import Results, StreamJob
 
 COUNT_NAMES = {VIEW: "view_count", CART: "cart_count", FAVORITE: "fav_count", BUY: "buy_count"}
 SESSIONS = "sessions"
@@ -69,10 +69,9 @@ def start_sessions(job: StreamJob, events: Feed, delay: timedelta = timedelta(0)
     Each task merges its own rows into sessions before the shuffle, so a crawler's endless visit
     reaches the state store as one row per task.
     """
-    screened = screen_actions(events.rows, "user_id")
-    job.append(QUARANTINE, screened.rejected)
+    actions = job.set_aside(screen_actions(events.rows, "user_id"))
     sessions = (
-        events.on_event_time(screened.accepted, delay)
+        events.on_event_time(actions, delay)
         .groupBy("user_id", F.session_window("ts", interval(gap)))
         .agg(
             F.min("ts").alias("first_ts"),
@@ -81,4 +80,4 @@ def start_sessions(job: StreamJob, events: Feed, delay: timedelta = timedelta(0)
             *behavior_counts(VIEW, BUY),
         )
     )
-    job.emit(SESSIONS, sessions.drop("session_window"))
+    job.emit(SESSIONS, Results(sessions.drop("session_window")))

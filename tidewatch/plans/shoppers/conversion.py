@@ -51,10 +51,11 @@ def _histories(events: DataFrame) -> DataFrame:
     of all events of its second, and as an event for later carts to count.
     """
 
-    def scope(name: str, owner: str, item: Column = F.lit(0)) -> Column:
+    def scope(name: str, owner: str, item: Column) -> Column:
         return F.struct(F.lit(name).alias("scope"), F.col(owner).cast("bigint").alias("owner"), item.alias("item"))
 
-    scopes = [*(scope(name, f"{name}_id") for name in _TRUST_AFTER), scope(_PAIR, "user_id", F.col("item_id"))]
+    scopes = [scope(name, f"{name}_id", F.lit(0)) for name in _TRUST_AFTER]
+    scopes.append(scope(_PAIR, "user_id", F.col("item_id")))
     roles = F.when(behavior_is(CART), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(True)))
     entries = (
         item_actions(events, VIEW, CART, BUY)
@@ -67,6 +68,7 @@ def _histories(events: DataFrame) -> DataFrame:
     def count_in(name: str, kind: str) -> Column:
         return F.max(F.when(F.col("scope") == name, F.col(kind)).otherwise(0)).alias(f"{name}_{kind}")
 
+    trade = [count_in(name, kind) for name in (*_TRUST_AFTER, _PAIR) for kind in ("carts", "buys")]
     return (
         Timeline.of(entries, ["scope", "owner", "item"], ["ts", "is_event", "event_id"])
         .distinct()
@@ -74,7 +76,7 @@ def _histories(events: DataFrame) -> DataFrame:
         .rows()
         .where(~F.col("is_event"))
         .groupBy("event_id")
-        .agg(count_in(_PAIR, "views"), *(count_in(name, kind) for name in (*_TRUST_AFTER, _PAIR) for kind in ("carts", "buys")))
+        .agg(count_in(_PAIR, "views"), *trade)
     )
 
 

@@ -23,9 +23,8 @@ def item_actions(events: DataFrame, *behaviors: str) -> DataFrame:
 
 def cart_outcomes(events: DataFrame, limit: timedelta = CART_LIMIT) -> DataFrame:
     """Each distinct cart event as ``bought``, if its user buys the item within ``limit``, or ``abandoned``."""
-    steps = item_actions(events, CART, BUY).drop("category_id")
-    carts = follow_ups(Timeline.of(steps, ["user_id", "item_id"]).distinct(), behavior_is(CART), behavior_is(BUY), limit)
-    return carts.select(
+    steps = Timeline.of(item_actions(events, CART, BUY).drop("category_id"), ["user_id", "item_id"]).distinct()
+    return follow_ups(steps, behavior_is(CART), behavior_is(BUY), limit).select(
         "event_id",
         "user_id",
         "item_id",

@@ -52,8 +52,8 @@ def _charts(contacts: DataFrame) -> DataFrame:
     items = contacts.groupBy("item_id").agg(
         F.count("*").alias("users"), F.mode("category_id", deterministic=True).alias("category_id")
     )
-    chart = F.explode(F.array_compact(F.array("category_id", F.lit(_WHOLE_SHOP))))
-    entries = materialize(items.select(chart.alias("chart"), "item_id", "users", (-F.col("users")).alias("fewer")), "items")
+    chart = F.explode(F.array_compact(F.array("category_id", F.lit(_WHOLE_SHOP)))).alias("chart")
+    entries = materialize(items.select(chart, "item_id", "users", (-F.col("users")).alias("fewer")), "items")
     totals = materialize(entries.groupBy("chart").agg(F.sum("users").alias("chart_users")), "chart-totals")
     return (
         Timeline.of(entries, ["chart"], ["fewer", "item_id"])

@@ -22,7 +22,8 @@ def run_segmentation(events: DataFrame, output: str, segments: int = 5) -> DataF
     if points.isEmpty():
         assigned = shoppers.withColumn("segment", F.lit(0))
     else:
-        assigned = with_prediction(shoppers, _point(), fit_clusters(points, _point(), F.col("count"), segments), "segment")
+        model = fit_clusters(points, _point(), F.col("count"), segments)
+        assigned = with_prediction(shoppers, _point(), model, "segment")
 
     center = [F.avg(axis).alias(f"log_{name}") for axis, name in zip(_point(), COUNT_NAMES.values())]
     replace_table(assigned.groupBy("segment").agg(F.count("*").alias("size"), *center), f"{output}/segments")

@@ -7,7 +7,8 @@ WITH actions AS (
     UNION ALL
     SELECT 'all', 'all', * FROM actions
 )
-SELECT level, period, count(*) FILTER (behavior = 'pv') AS view_count, count(*) FILTER (behavior = 'cart') AS cart_count,
+SELECT level, period,
+    count(*) FILTER (behavior = 'pv') AS view_count, count(*) FILTER (behavior = 'cart') AS cart_count,
     count(*) FILTER (behavior = 'fav') AS fav_count, count(*) FILTER (behavior = 'buy') AS buy_count,
     count(DISTINCT user_id) AS visitor_count
 FROM periods

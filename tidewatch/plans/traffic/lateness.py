@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tidewatch.functions.times import SECOND, shifted
 from tidewatch.operators.disorder import closed_windows, with_latest_seen
 from tidewatch.operators.sliding import FIRST, STOP, SlidingWindow, span_totals, sum_spans
+from tidewatch.plans.defaults import SLIDING_MINUTE
 from tidewatch.plans.inputs import is_request
-from tidewatch.plans.traffic.ranking import ALLOWED_DISORDER, SLIDING_MINUTE
+from tidewatch.plans.traffic.ranking import ALLOWED_DISORDER
 from tidewatch.sources.tables import ACCESS_LINES
 
 
@@ -20,7 +21,7 @@ def count_with_lateness(
     log: DataFrame, delay: timedelta = ALLOWED_DISORDER, window: SlidingWindow = SLIDING_MINUTE
 ) -> DataFrame:
     """Per URL and window, the requests that came while it was open and those that came after it closed."""
-    requests = _requests_in_arrival_order(log).withColumn("missed", _missed_windows(delay, window))
+    requests = _requests_in_arrival_order(log, "url").withColumn("missed", _missed_windows(delay, window))
     first_open = F.col(FIRST) + F.col("missed")
     count, none = F.col("requests"), F.lit(0).cast("bigint")
     dropped = F.struct(FIRST, first_open.alias(STOP), none.alias("view_count"), count.alias("dropped_count"))
@@ -53,8 +54,9 @@ def sweep_allowances(
     return _requests_in_arrival_order(log).agg(table.alias("table")).select(F.inline("table"))
 
 
-def _requests_in_arrival_order(log: DataFrame) -> DataFrame:
-    return with_latest_seen(log, ACCESS_LINES.arrival_order).where(is_request())
+def _requests_in_arrival_order(log: DataFrame, *columns: str) -> DataFrame:
+    order = ACCESS_LINES.arrival_order
+    return with_latest_seen(log.select(*order, "ts", "method", *columns), order).where(is_request())
 
 
 def _missed_windows(delay: timedelta, window: SlidingWindow) -> Column:

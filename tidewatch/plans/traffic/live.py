@@ -11,16 +11,19 @@ from tidewatch.functions.times import HOUR, period_number, shifted
 from tidewatch.functions.urls import is_known_address
 from tidewatch.operators.reports import ReportLayout
 from tidewatch.operators.sliding import SlidingWindow
-from tidewatch.plans.inputs import QUARANTINE, is_request, screen_access_lines
-from tidewatch.plans.traffic.ranking import ALLOWED_DISORDER, RANKINGS, SLIDING_MINUTE, TOP_URLS
+from tidewatch.plans.defaults import RANKINGS, SLIDING_MINUTE
+from tidewatch.plans.inputs import is_request, screen_access_lines
+from tidewatch.plans.traffic.ranking import ALLOWED_DISORDER, TOP_URLS
 from tidewatch.sources.versioned import PART, VersionedTable
 from tidewatch.streaming.feeds import Feed
-from tidewatch.streaming.jobs import StreamJob
+from tidewatch.streaming.jobs import Results, StreamJob
 from tidewatch.streaming.windows import emit_top_n, window_counts
 
 FLOODS = "floods"
 ON_TIME, LATE = "on_time", "late"
 
+_DELIVERIES = "delivery bigint, ts timestamp, watermark_ts timestamp"
+
 
 def start_hot_urls(
     job: StreamJob,
@@ -32,7 +35,8 @@ def start_hot_urls(
     report: ReportLayout | None = None,
 ) -> None:
     """Append each window's most requested URLs to ``rankings`` when it closes; ``report`` is how to print them."""
-    requests = lines.on_event_time(_log(job, lines, zone), delay, keep=is_request())
+    log = job.set_aside(screen_access_lines(lines.rows, zone))
+    requests = lines.on_event_time(log, delay, keep=is_request())
     emit_top_n(job, RANKINGS, window_counts(requests, ["url"], window, job.layout.bundle), "url", n, report)
 
 
@@ -49,7 +53,8 @@ def start_flood_alerts(
     The state is a counter per address and URL rather than a set of URLs per address, so a scanner's
     countless URLs spread over all tasks.
     """
-    log = lines.on_event_time(_log(job, lines, zone), delay, keep=is_known_address(F.col("ip")))
+    log = job.set_aside(screen_access_lines(lines.rows, zone))
+    requests = lines.on_event_time(log, delay, keep=is_known_address(F.col("ip")))
 
     def floods(closed: DataFrame) -> DataFrame:
         return (
@@ -58,7 +63,7 @@ def start_flood_alerts(
             .where(F.col("request_count") >= min_requests)
         )
 
-    job.emit(FLOODS, window_counts(log, ["ip", "url"], window, job.layout.bundle), floods)
+    job.emit(FLOODS, Results(window_counts(requests, ["ip", "url"], window, job.layout.bundle), floods))
 
 
 def start_late_routing(
@@ -70,7 +75,7 @@ def start_late_routing(
     than ``delay`` behind the latest time of all earlier deliveries. Each delivery's latest time is
     stored, which makes the verdict independent of batch boundaries and restarts.
     """
-    deliveries = VersionedTable(job.spark, job.path("deliveries"), "delivery bigint, ts timestamp, watermark_ts timestamp")
+    deliveries = VersionedTable(job.spark, job.path("deliveries"), _DELIVERIES)
     earlier = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
     verdict = F.when(F.col("ts") < F.col("watermark_ts"), LATE).otherwise(ON_TIME)
 
@@ -84,10 +89,5 @@ def start_late_routing(
         routed = batch.join(deliveries.read().drop("ts"), "delivery").drop("delivery").withColumn("route", verdict)
         job.route_batch(routed, {name: F.col("route") == name for name in (ON_TIME, LATE)}, batch_id)
 
-    job.each_batch("routing", _log(job, lines, zone).withColumn("delivery", period_number("arrived_at", period)), route)
-
-
-def _log(job: StreamJob, lines: Feed, zone: str) -> DataFrame:
-    screened = screen_access_lines(lines.rows, zone)
-    job.append(QUARANTINE, screened.rejected)
-    return screened.accepted
+    log = job.set_aside(screen_access_lines(lines.rows, zone))
+    job.each_batch("routing", log.withColumn("delivery", period_number("arrived_at", period)), route)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.operators.ranking import rank_changes
 from tidewatch.operators.reports import publish_reports
+from tidewatch.plans.defaults import RANKINGS, SLIDING_MINUTE
 from tidewatch.plans.inputs import screen_access_lines
 from tidewatch.plans.traffic import lateness, live, navigation, ranking
 from tidewatch.sources.folders import new_workspace
@@ -34,7 +35,7 @@ def hot_pages_topn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_url_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries, moves and exits between one URL ranking and the next."""
-    return rank_changes(ranking.rank_urls(_log(spark, data_dir)), "url", ranking.SLIDING_MINUTE)
+    return rank_changes(ranking.rank_urls(_log(spark, data_dir)), "url", SLIDING_MINUTE)
 
 
 def url_traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def stream_hot_urls_topn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rankings that the live job emits from the log in arrival order, tolerating ten seconds of disorder."""
     job = StreamJob.in_workspace(spark, "live-hot-urls")
     live.start_hot_urls(job, Replay(spark, data_dir, ACCESS_LINES).deliver_and_close())
-    return job.result(ranking.RANKINGS)
+    return job.result(RANKINGS)
 
 
 def stream_request_floods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,18 +12,16 @@ from tidewatch.functions.urls import is_content_page, page_of
 from tidewatch.operators.ranking import most_frequent
 from tidewatch.operators.reports import ReportLayout
 from tidewatch.operators.sliding import SlidingWindow
-from tidewatch.plans.inputs import QUARANTINE, is_request, screen_access_lines, set_aside
+from tidewatch.plans.defaults import RANKINGS, SLIDING_MINUTE
+from tidewatch.plans.inputs import is_request, screen_access_lines
 from tidewatch.sources.sinks import replace_table
 
-SLIDING_MINUTE = SlidingWindow(length=MINUTE, slide=5 * SECOND)
 TOP_URLS = 5
 ALLOWED_DISORDER = 10 * SECOND
 
 # The banners and labels (time, URL, traffic) of the URL report.
 URL_REPORT = ReportLayout("=" * 45 + "\n", "时间： ", "URL", "流量", "=" * 45 + "\n\n")
 
-RANKINGS = "rankings"
-
 # Counters kept per URL that could be listed. With this many, an estimate errs by at most a tenth of the share.
 _COUNTERS_PER_PLACE = 50
 
@@ -42,7 +40,7 @@ def run_hot_urls(
     strict: bool = False,
 ) -> DataFrame:
     """Rank the URLs in raw log lines, replacing ``<output>/rankings`` and ``<output>/quarantine``."""
-    log = set_aside(screen_access_lines(lines, zone), f"{output}/{QUARANTINE}", strict)
+    log = screen_access_lines(lines, zone).set_aside(output, strict)
     return replace_table(rank_urls(log, window, n), f"{output}/{RANKINGS}")
 
 

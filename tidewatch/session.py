@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+MIN_HOT_KEY_ROWS = "spark.tidewatch.minHotKeyRows"
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -28,3 +30,11 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks share a shuffled stage: the configured number, or else one per core."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
     return int(configured) if configured else spark.sparkContext.defaultParallelism
+
+
+def hot_key_limits(spark: SparkSession) -> tuple[int, int]:
+    """The ``shares`` and ``min_rows`` by which a key is hot: it has over one share of all rows, and over ``min_rows``.
+
+    A share is half of what a task gets when rows are spread evenly.
+    """
+    return 2 * task_count(spark), int(spark.conf.get(MIN_HOT_KEY_ROWS, "4096"))

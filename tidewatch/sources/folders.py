@@ -38,6 +38,9 @@ class SharedPath:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._path)
+
     def move_to(self, target: SharedPath) -> None:
         """Rename to a path that does not exist yet."""
         self._file_system.mkdirs(target._path.getParent())
@@ -68,6 +71,10 @@ class SharedPath:
         """Remove a folder that the caller made earlier in this run."""
         self._file_system.delete(self._path, True)
 
+    def remove_at_exit(self) -> None:
+        """Like :meth:`remove`, when the application ends."""
+        self._file_system.deleteOnExit(self._path)
+
     @cached_property
     def _path(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.location)
@@ -82,6 +89,14 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/tidewatch/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a fresh workspace for intermediate data, to be removed when the application ends."""
+    folder = SharedPath(spark, new_workspace(spark, purpose))
+    folder.make_folder()
+    folder.remove_at_exit()
+    return str(folder)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()

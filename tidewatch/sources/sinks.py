@@ -6,8 +6,9 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
-from tidewatch.sources.folders import SharedPath, new_workspace
+from tidewatch.sources.folders import SharedPath, new_scratch_folder
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -22,18 +23,15 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> DataFra
     return _stored(rows, path)
 
 
-def append_new(
-    rows: DataFrame, path: str, identity: Sequence[str], partition_by: str | None = None, scope: Column | None = None
-) -> DataFrame:
-    """Append the rows whose ``identity`` the table does not hold yet.
-
-    ``scope`` selects the stored rows that could be the same, so that other partitions go unread.
-    """
+def append_new(rows: DataFrame, path: str, identity: Sequence[str], partition_by: str | None = None) -> DataFrame:
+    """Append the rows whose ``identity`` the table does not hold yet. Only their own partitions are searched."""
     fresh = rows
     if SharedPath(rows.sparkSession, path).names():
         stored = _stored(rows, path)
-        fresh = rows.join(stored if scope is None else stored.where(scope), list(identity), "left_anti")
-    _writer(fresh.select(rows.columns), partition_by).mode("append").parquet(path)
+        if partition_by is not None:
+            stored = stored.where(F.col(partition_by).isin(rows.agg(F.collect_set(partition_by)).first()[0]))
+        fresh = rows.join(stored, list(identity), "left_anti").select(rows.columns)
+    _writer(fresh, partition_by).mode("append").parquet(path)
     return _stored(rows, path)
 
 
@@ -46,11 +44,11 @@ def route(rows: DataFrame, destinations: Mapping[str, Column]) -> DataFrame:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Cut lineage with a table in the shared working folder.
+    """Cut lineage with a table in the shared working folder, which lasts as long as the application.
 
     The rows survive lost executors, and Spark knows their true size when it picks a join strategy.
     """
-    path = new_workspace(rows.sparkSession, purpose)
+    path = f"{new_scratch_folder(rows.sparkSession, purpose)}/rows"
     rows.write.parquet(path)
     return _stored(rows, path)
 
@@ -70,10 +68,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _writer(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
-    if partition_by is None:
-        return rows.write
-    # Rebalancing gathers a small partition into few files and spreads a large one over many tasks.
-    return rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    return rows.write if partition_by is None else rows.write.partitionBy(partition_by)
 
 
 def _stored(like: DataFrame, *paths: str) -> DataFrame:

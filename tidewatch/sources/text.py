@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewatch.sources.folders import new_workspace
+from tidewatch.sources.folders import new_scratch_folder
 
 LINE_IDENTITY = ("source_file", "line_id")
 
@@ -52,6 +52,6 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 def restore_files(lines: DataFrame) -> str:
     """Turn an archived table of lines back into text files in the working folder; return their path."""
-    path = new_workspace(lines.sparkSession, "lines")
+    path = f"{new_scratch_folder(lines.sparkSession, 'lines')}/text"
     write_lines(lines, path)
     return path

@@ -48,7 +48,7 @@ class VersionedTable:
         """Make ``rows`` the new content of the partitions ``parts``, or of the whole table."""
         version = f"{len(self._commits.names()):010d}"
         attempt = f"{version}-{uuid.uuid4().hex[:8]}"
-        rows.hint("rebalance", PART).write.partitionBy(PART).parquet(str(self._data / attempt))
+        rows.write.partitionBy(PART).parquet(str(self._data / attempt))
 
         before = self._folders()
         kept = {part: folder for part, folder in before.items() if parts is not None and part not in parts}

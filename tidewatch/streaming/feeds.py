@@ -43,7 +43,7 @@ class Feed:
         """
         # Spark drops a row whose time equals the watermark, hence the extra millisecond.
         clocked = self.with_end(events).withWatermark("ts", interval(delay + MILLISECOND))
-        # Spark would move a filter ahead of the watermark unless it mentions the time column.
+        # Spark would move a filter ahead of the watermark if it did not depend on the time column.
         kept_ts = F.col("ts") if keep is None else F.when(keep, F.col("ts"))
         return clocked.where(kept_ts < F.lit(END_OF_TIME))
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import threading
+import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import asdict
+from contextlib import contextmanager, nullcontext
+from dataclasses import asdict, dataclass, replace
 from datetime import timedelta
 from typing import Any
 
@@ -14,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidewatch.functions.times import interval
+from tidewatch.operators.screening import QUARANTINE, Screened
 from tidewatch.session import task_count
 from tidewatch.sources.folders import SharedPath, new_workspace
 from tidewatch.sources.sinks import cached, print_rows
@@ -22,15 +25,31 @@ from tidewatch.streaming.layout import StateLayout
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
+# Starting a query briefly changes the session's settings.
+_STARTING = threading.Lock()
+
 Printer = Callable[[DataFrame, int], None]
 
 
+@dataclass(frozen=True)
+class Results:
+    """A stream, and the steps that finish each of its batches with operators that streams lack, such as ranking."""
+
+    stream: DataFrame
+    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    rereads_batch: bool = False
+    mode: str = "append"
+
+    def then(self, step: Callable[[DataFrame], DataFrame]) -> Results:
+        return replace(self, finish=lambda batch: step(self.finish(batch)))
+
+
 class StreamJob:
     """Runs streaming queries that write tables under one output folder and keep their progress beside them.
 
     With ``every``, the queries run a batch at that interval until they are stopped. Without it they
     work off the input that is there and end. Starting a job again on the same folder resumes it, and
-    every sink here ignores or overwrites a batch that is replayed. With ``show``, up to that many rows
+    every sink here ignores a batch that is replayed. With ``show``, up to that many rows
     of each appended batch are also printed. The ``layout`` of a job's first start stays in force.
     """
 
@@ -76,34 +95,27 @@ class StreamJob:
         self._schemas[name] = rows.schema
         self._start(name, writer.partitionBy(partition_by) if partition_by else writer)
 
-    def relay(self, name: str, rows: DataFrame) -> DataFrame:
-        """Append a stream to the table ``name`` and follow that table as a new stream, batch by whole batch."""
-        self.append(name, rows)
-        if "availableNow" in self._trigger:
-            self.wait()
-        return self.spark.readStream.schema(rows.schema).parquet(self.path(name))
-
-    def emit(
-        self,
-        name: str,
-        rows: DataFrame,
-        finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-        printer: Printer = print_rows,
-    ) -> None:
-        """Append results to the table ``name``; ``finish`` may use operators that streams lack, such as ranking."""
-
-        def write(batch: DataFrame, batch_id: int) -> None:
-            self.write_batch(name, finish(batch), batch_id, printer)
-
-        self.each_batch(name, rows, write)
+    def set_aside(self, screened: Screened) -> DataFrame:
+        """Append a stream's rejects to the table ``quarantine``, and return the accepted rows."""
+        self.append(QUARANTINE, screened.rejected)
+        return screened.accepted
 
-    def route(self, rows: DataFrame, destinations: Mapping[str, Column]) -> None:
-        """Append each row to the tables whose condition it meets."""
+    def emit(self, name: str, results: Results, printer: Printer = print_rows) -> None:
+        """Append results to the table ``name``."""
+        self._each_finished(name, results, lambda rows, batch_id: self.write_batch(name, rows, batch_id, printer))
 
-        def write(batch: DataFrame, batch_id: int) -> None:
-            self.route_batch(batch, destinations, batch_id)
+    def route(self, results: Results, destinations: Mapping[str, Column]) -> None:
+        """Append each result to the tables whose condition it meets."""
+        name = "-".join(destinations)
+        self._each_finished(name, results, lambda rows, batch_id: self.route_batch(rows, destinations, batch_id))
 
-        self.each_batch("-".join(destinations), rows, write)
+    def relay(self, name: str, results: Results, schema: str) -> DataFrame:
+        """Append results to the table ``name`` and follow that table as a new stream, batch by whole batch."""
+        (self._output / name).make_folder()
+        self._each_finished(name, results, lambda rows, batch_id: self.write_batch(name, rows, batch_id, printer=None))
+        if "availableNow" in self._trigger:
+            self.wait()
+        return self.spark.readStream.schema(schema).parquet(self.path(name), recursiveFileLookup=True)
 
     def each_batch(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
@@ -111,12 +123,17 @@ class StreamJob:
         """Hand each batch to a function, which must cope with getting the last one twice."""
         self._start(name, rows.writeStream.outputMode(mode).foreachBatch(handle))
 
-    def write_batch(self, name: str, rows: DataFrame, batch_id: int, printer: Printer = print_rows) -> None:
-        """Store one batch in a partition of its own, so that writing it again doubles nothing."""
-        folder = f"{self.path(name)}/batch_id={batch_id}"
-        rows.write.mode("overwrite").parquet(folder)
-        if self._show:
-            stored = self.spark.read.schema(rows.schema).parquet(folder)
+    def write_batch(self, name: str, rows: DataFrame, batch_id: int, printer: Printer | None = print_rows) -> None:
+        """Store one batch as a partition of its own, which appears whole and only once."""
+        partition, draft = self._output / f"{name}/batch_id={batch_id}", self._output / f"_drafts/{uuid.uuid4().hex}"
+        # Even a replayed batch has to be computed, as that is what saves its state.
+        rows.write.parquet(str(draft))
+        if partition.exists():
+            draft.remove()
+            return
+        draft.move_to(partition)
+        if self._show and printer:
+            stored = self.spark.read.schema(rows.schema).parquet(str(partition))
             if not stored.isEmpty():
                 printer(stored, self._show)
 
@@ -152,9 +169,16 @@ class StreamJob:
             rows = rows.unionByName(self.table(name))
         return rows
 
+    def _each_finished(self, name: str, results: Results, handle: Callable[[DataFrame, int], None]) -> None:
+        def finish(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch) if results.rereads_batch else nullcontext():
+                handle(results.finish(batch), batch_id)
+
+        self.each_batch(name, results.stream, finish, results.mode)
+
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", self.path(f"_progress/{name}")).trigger(**self._trigger)
-        with _stream_defaults(self._output):
+        with _STARTING, _stream_defaults(self._output):
             self._queries.append(writer.start())
 
 

@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.sources.folders import SharedPath
-from tidewatch.sources.sinks import cached
 from tidewatch.streaming.feeds import Feed
-from tidewatch.streaming.jobs import StreamJob
+from tidewatch.streaming.jobs import Results, StreamJob
 
 
 class JointClock:
@@ -39,24 +38,23 @@ class JointClock:
         reminders = self._reminders.where(F.col("feed") == name).select(F.timestamp_millis("time").alias("ts"))
         return feed.on_event_time(events.unionByName(reminders, allowMissingColumns=True), delay, keep)
 
-    def emit(self, name: str, results: DataFrame) -> None:
-        """Append the query's results to a table, and record how far each feed has come."""
-        with_times = results.withColumn("_is_result", F.lit(True))
+    def recording(self, results: Results) -> Results:
+        """The query's results, with a step added that records how far each feed has come."""
+        with_times = results.stream.withColumn("_is_result", F.lit(True))
         for times in self._times.values():
             with_times = with_times.unionByName(times, allowMissingColumns=True)
 
-        def write(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                self._job.write_batch(name, batch.where("_is_result").select(results.columns), batch_id)
-                self._record(batch_id, batch.agg(*(F.max(feed).alias(feed) for feed in self._times)).first().asDict())
+        def finish(batch: DataFrame) -> DataFrame:
+            self._record(batch.agg(*(F.max(feed).alias(feed) for feed in self._times)).first().asDict())
+            return results.finish(batch.where("_is_result").select(results.stream.columns))
 
-        self._job.each_batch(name, with_times, write)
+        return Results(with_times, finish, rereads_batch=True)
 
     def _recorded(self) -> dict[str, int]:
         names = self._records.names()
         return json.loads((self._records / names[-1]).read_text()) if names else {}
 
-    def _record(self, batch_id: int, latest: dict[str, int | None]) -> None:
-        record, before = self._records / f"{batch_id:010d}", self._recorded()
-        if not record.exists():
-            record.create_text(json.dumps({feed: max(time or 0, before.get(feed, 0)) for feed, time in latest.items()}))
+    def _record(self, in_batch: dict[str, int | None]) -> None:
+        before = self._recorded()
+        latest = {feed: max(time or 0, before.get(feed, 0)) for feed, time in in_batch.items()}
+        (self._records / f"{len(self._records.names()):010d}").create_text(json.dumps(latest))

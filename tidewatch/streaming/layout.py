@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+WIDE_BUNDLE = 12
+
 _EVENTS_PER_GROUP = 2000
-_BACKLOG_BUNDLE = 12
 
 
 @dataclass(frozen=True)
@@ -14,18 +16,20 @@ class StateLayout:
 
     Attributes:
         shards: Among how many groups pattern rules divide the keys; at least one per task.
-        slice_seconds: How much event time such a group covers. Shorter slices spread a hot key further.
+        slice_seconds: How much event time such a group covers. Longer slices mean fewer Python calls.
+        hot_keys: Keys whose events are too many for one group, and are scattered over all.
         bundle: How many consecutive windows share a row of counters and close together.
         keys_per_range: How many consecutive keys share a partition of an upserted table.
     """
 
     shards: int
     slice_seconds: int = 60
+    hot_keys: Sequence[int] = ()
     bundle: int = 1
     keys_per_range: int = 2**20
 
     @classmethod
-    def for_backlog(cls, shards: int, events: int, seconds: int) -> StateLayout:
+    def for_backlog(cls, shards: int, events: int, seconds: int, hot_keys: Sequence[int]) -> StateLayout:
         """A layout for working off ``events`` that span ``seconds``, when nobody waits for the latest window."""
         slice_seconds = max(seconds, 60) * shards * _EVENTS_PER_GROUP // max(events, 1)
-        return cls(shards, max(slice_seconds, 1), bundle=_BACKLOG_BUNDLE)
+        return cls(shards, max(slice_seconds, 1), hot_keys, bundle=WIDE_BUNDLE)

@@ -1,6 +1,6 @@
 """The operators of :mod:`tidewatch.operators.patterns` for watermarked streams.
 
-Each returns the same rows as its batch form over the events that were not late, emits a row as soon
+Each gives the same rows as its batch form over the events that were not late, emits a row as soon
 as the watermark makes it final, and forgets events once they can no longer matter.
 """
 
@@ -15,30 +15,30 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.times import millis
-from tidewatch.streaming.pending import Events, StateLayout, Verdict, detail_schema, judge_pending
+from tidewatch.functions.times import millis, shifted
+from tidewatch.operators import patterns
+from tidewatch.operators.timeline import Timeline
+from tidewatch.streaming.jobs import Results
+from tidewatch.streaming.layout import StateLayout
+from tidewatch.streaming.pending import Events, Rule, Verdict, apply_rule, detail_schema
 
 # The rules travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_NEVER = -1
 
-def find_bursts(events: DataFrame, key: str, horizon: timedelta, min_count: int, layout: StateLayout) -> DataFrame:
+
+def find_bursts(events: DataFrame, key: str, horizon: timedelta, min_count: int, layout: StateLayout) -> Results:
     """The first event of each burst, with ``flush_ts`` and ``event_count``, once its timer has passed."""
-    rule = partial(_judge_bursts, millis(horizon), min_count)
-    every = F.lit(True)
-    bursts = judge_pending(
-        events,
-        key,
-        rule,
-        "flush_ts bigint, event_count bigint",
-        layout,
-        judged=every,
-        context=every,
-        flag=every,
+    rule = Rule(
+        on_group=partial(_judge_bursts, millis(horizon), min_count),
+        findings={"flush_ts": _time_finding("flush_ts"), "event_count": ("bigint", F.col("event_count"))},
+        on_table=lambda rows: patterns.find_bursts(rows, key, horizon, min_count),
+        decided_at=F.col("flush_ts"),
         behind=2 * horizon,
         ahead=horizon,
     )
-    return bursts.withColumn("flush_ts", F.timestamp_millis("flush_ts"))
+    return apply_rule(events, key, rule, layout)
 
 
 def _judge_bursts(horizon: int, min_count: int, events: Events, watermark: int) -> Verdict:
@@ -61,15 +61,21 @@ def _judge_bursts(horizon: int, min_count: int, events: Events, watermark: int)
 
 def find_sequences(
     events: DataFrame, key: str, condition: Column, repeats: int, limit: timedelta, layout: StateLayout
-) -> DataFrame:
-    """Each event that starts a sequence, with the next event as ``second``, once the last repeat is final."""
+) -> Results:
+    """Each event that starts a sequence, with ``second`` and ``last_ts``, once the last repeat is final."""
     if repeats < 1:
         raise ValueError("a sequence needs at least one repeat")
-    rule = partial(_judge_sequences, repeats, millis(limit))
-    sequences = judge_pending(
-        events, key, rule, "second string", layout, judged=condition, context=F.lit(True), flag=condition, ahead=limit
+    second = F.from_json("second", detail_schema(events, key))
+    rule = Rule(
+        on_group=partial(_judge_sequences, repeats, millis(limit)),
+        findings={"second": ("string", second), "last_ts": _time_finding("last_ts")},
+        on_table=lambda rows: patterns.find_sequences(rows, key, condition, repeats, limit),
+        decided_at=F.col("last_ts"),
+        judged=condition,
+        flag=condition,
+        ahead=limit,
     )
-    return sequences.withColumn("second", F.from_json("second", detail_schema(events, key)))
+    return apply_rule(events, key, rule, layout)
 
 
 def _judge_sequences(repeats: int, limit: int, events: Events, watermark: int) -> Verdict:
@@ -81,7 +87,7 @@ def _judge_sequences(repeats: int, limit: int, events: Events, watermark: int) -
     expiry = events["time"] + limit
     return Verdict(
         report=matches & ~still_open,
-        findings={"second": events["detail"][second]},
+        findings={"second": events["detail"][second], "last_ts": decided_at},
         still_open=still_open,
         keep=expiry > watermark,
         due=np.where(still_open, decided_at, expiry),
@@ -90,36 +96,50 @@ def _judge_sequences(repeats: int, limit: int, events: Events, watermark: int) -
 
 def follow_ups(
     events: DataFrame, key: str, start: Column, follow: Column, limit: timedelta, layout: StateLayout
-) -> DataFrame:
+) -> Results:
     """Each ``start`` event with ``follow_ts``, once it is followed up, or with null once ``limit`` has run out."""
-    rule = partial(_judge_follow_ups, millis(limit))
-    starts = judge_pending(
-        events, key, rule, "wait bigint", layout, judged=start, context=follow, flag=follow, ahead=limit
+    rule = Rule(
+        on_group=partial(_judge_follow_ups, millis(limit)),
+        findings={"follow_ts": _time_finding("follow_ts")},
+        on_table=lambda rows: patterns.follow_ups(Timeline.of(rows, [key]), start, follow, limit),
+        decided_at=F.coalesce("follow_ts", shifted("ts", limit)),
+        judged=start,
+        context=follow,
+        flag=follow,
+        ahead=limit,
     )
-    follow_ts = F.timestamp_millis(F.unix_millis("ts") + F.col("wait"))
-    return starts.withColumn("follow_ts", F.when(F.col("wait") < millis(limit), follow_ts)).drop("wait")
+    return apply_rule(events, key, rule, layout)
 
 
 def _judge_follow_ups(limit: int, events: Events, watermark: int) -> Verdict:
     wait = _wait_for_flag(events, 1, limit)
     due = events["time"] + np.where(events["is_open"], wait, 0)
-    keep = due > watermark
-    return Verdict(events["is_open"] & ~keep, {"wait": wait}, still_open=events["is_open"], keep=keep, due=due)
+    return Verdict(
+        report=events["is_open"] & (due <= watermark),
+        findings={"follow_ts": np.where(wait < limit, due, _NEVER)},
+        still_open=events["is_open"],
+        keep=due > watermark,
+        due=due,
+    )
 
 
 def find_preceded(
     events: DataFrame, key: str, sign: Column, lookback: timedelta, min_count: int, layout: StateLayout
-) -> DataFrame:
-    """Events that come less than ``lookback`` after, or along with, at least ``min_count`` events that meet ``sign``.
-
-    Adds ``sign_count`` and ``last_sign_ts``. Signs are not reported, and copies of an event are reported once.
-    """
+) -> Results:
+    """Each event that enough signs precede, with ``sign_count`` and ``last_sign_ts``, once its own time is final."""
     if min_count < 1:
         raise ValueError("at least one sign must be asked for")
-    rule = partial(_judge_preceded, millis(lookback), min_count)
-    findings = "sign_count bigint, last_sign_ts bigint"
-    found = judge_pending(events, key, rule, findings, layout, judged=~sign, context=sign, flag=sign, behind=lookback)
-    return found.withColumn("last_sign_ts", F.timestamp_millis("last_sign_ts"))
+    rule = Rule(
+        on_group=partial(_judge_preceded, millis(lookback), min_count),
+        findings={"sign_count": ("bigint", F.col("sign_count")), "last_sign_ts": _time_finding("last_sign_ts")},
+        on_table=lambda rows: patterns.find_preceded(rows, key, sign, lookback, min_count),
+        decided_at=F.col("ts"),
+        judged=~sign,
+        context=sign,
+        flag=sign,
+        behind=lookback,
+    )
+    return apply_rule(events, key, rule, layout)
 
 
 def _judge_preceded(lookback: int, min_count: int, events: Events, watermark: int) -> Verdict:
@@ -143,6 +163,10 @@ def _judge_preceded(lookback: int, min_count: int, events: Events, watermark: in
     )
 
 
+def _time_finding(name: str) -> tuple[str, Column]:
+    return "bigint", F.timestamp_millis(F.nullif(name, F.lit(_NEVER)))
+
+
 def _time_axis(events: Events, reach: int) -> np.ndarray:
     """Ascending times with each key moved more than ``reach`` past the one before, so that keys cannot mix."""
     key_number = np.append(0, np.cumsum(events["key"][1:] != events["key"][:-1]))

@@ -1,17 +1,22 @@
 """Hold events in Spark's state store until a rule can judge them in event-time order.
 
-The state is not grouped by key, which would cost one Python call for each of countless small keys
-and put a hot key's whole backlog in one task. A group is instead a *shard* of the keys during one
-*slice* of time, and a rule judges all keys of a group at once with array operations. Rules look
-only a fixed reach behind and ahead, so events near a slice's edge are lent to its neighbors as context.
+Grouping the state by key would cost a Python call for each of countless small keys, and would put a
+hot key's whole backlog in one task. So there are two kinds of group:
+
+* Ordinary keys are grouped into *shards*, and cut by *slices* of time. A rule judges all keys of such
+  a group at once with array operations. Events near a slice's edge are lent to its neighbors as context.
+* The events of the layout's hot keys are *scattered* over groups regardless of their key. Those groups
+  only release what the watermark has made final, and the rule's batch form, which shares a key among
+  tasks, judges it. This takes a second shuffle, and keeps events until they are out of the rule's reach.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -22,7 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from tidewatch.functions.times import SECOND, period_number, shifted
+from tidewatch.functions.times import SECOND, millis, period_number, shifted
+from tidewatch.streaming.jobs import Results
 from tidewatch.streaming.layout import StateLayout
 
 # The state handler travels with the job, so executors need not have this package installed.
@@ -31,10 +37,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Events = dict[str, np.ndarray]
 """Columns of one group, sorted by ``key``, ``time`` (epoch milliseconds) and ``event_id``.
 
-``is_open`` marks the events that this group has yet to judge; ``flag`` and ``detail`` are the rule's own.
+``is_open`` marks the events that this group has yet to judge. ``seen_at`` is the watermark at which it
+last looked at an event, or 0 for a new one. ``detail`` holds an event's other columns as JSON.
 """
 
-_COLUMNS = ("key", "time", "event_id", "is_open", "flag", "detail")
+_COLUMNS = ("key", "time", "event_id", "is_open", "seen_at", "flag", "detail")
+_RELEASE_FINDINGS = {"_seen_at": "bigint", "_watermark": "bigint"}
 
 
 @dataclass(frozen=True)
@@ -52,57 +60,49 @@ class Verdict:
     due: np.ndarray
 
 
-def judge_pending(
-    events: DataFrame,
-    key: str,
-    rule: Callable[[Events, int], Verdict],
-    findings: str,
-    layout: StateLayout,
-    *,
-    judged: Column,
-    context: Column,
-    flag: Column,
-    behind: timedelta = timedelta(0),
-    ahead: timedelta = timedelta(0),
-) -> DataFrame:
-    """Apply ``rule`` to a watermarked stream; return the events it reports, with the columns ``findings``.
-
-    An event that is ``judged`` gets to see the ``context`` events of its key from ``behind`` before
-    it to ``ahead`` after it. Its other columns wait in the state as the JSON text ``detail``.
+Judge = Callable[[Events, int], Verdict]
+
+
+@dataclass(frozen=True)
+class Rule:
+    """A rule that reports some of a key's events, with added columns.
+
+    Attributes:
+        on_group: Judges a group of pending events at a watermark.
+        findings: For each added column, its type as ``on_group`` returns it, and its final value.
+        on_table: The rule's batch form.
+        decided_at: The event time at which a reported row is final.
+        judged: The events that may be reported.
+        context: The events that a judged one must see, from ``behind`` before it to ``ahead`` after it.
+        flag: What ``on_group`` tells events apart by.
     """
-    # Slices shorter than the rule's reach would hold more lent events than own ones.
-    slice_length = max(layout.slice_seconds * SECOND, behind + ahead)
-    own_slice = period_number("ts", slice_length)
-    first_slice = period_number(shifted("ts", -ahead), slice_length)
-    last_slice = period_number(shifted("ts", behind), slice_length)
-    slices = F.when(context, F.sequence(first_slice, last_slice)).otherwise(F.array(own_slice))
-    details = detail_schema(events, key)
-    key_type = events.schema[key].dataType.simpleString()
-    reported = (
-        events.withColumn("_slice", F.explode(slices))
-        .select(
-            F.pmod(F.xxhash64(key), F.lit(layout.shards)).alias("_shard"),
-            "_slice",
-            "ts",
-            F.col(key).alias("key"),
-            F.unix_millis("ts").alias("time"),
-            "event_id",
-            (judged.eqNullSafe(True) & (F.col("_slice") == own_slice)).alias("is_open"),
-            flag.eqNullSafe(True).alias("flag"),
-            F.when(judged, F.to_json(F.struct(*details.names))).alias("detail"),
-        )
-        .groupBy("_shard", "_slice")
-        .applyInPandasWithState(
-            lambda _, batches, state: _advance(rule, batches, state),
-            f"key {key_type}, time bigint, event_id bigint, detail string, {findings}",
-            "pending binary",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-    return reported.withColumn("detail", F.from_json("detail", details)).select(
-        F.col("key").alias(key), F.timestamp_millis("time").alias("ts"), "event_id", "detail.*", *reported.columns[4:]
-    )
+
+    on_group: Judge
+    findings: Mapping[str, tuple[str, Column]]
+    on_table: Callable[[DataFrame], DataFrame]
+    decided_at: Column
+    judged: Column | bool = True
+    context: Column | bool = True
+    flag: Column | bool = True
+    behind: timedelta = timedelta(0)
+    ahead: timedelta = timedelta(0)
+
+
+def apply_rule(events: DataFrame, key: str, rule: Rule, layout: StateLayout) -> Results:
+    """Judge a watermarked stream."""
+    reported = _hold(events, key, rule, layout).withColumns({name: final for name, (_, final) in rule.findings.items()})
+    results = reported.drop(*_RELEASE_FINDINGS)
+    if not layout.hot_keys:
+        return Results(results)
+
+    def judge_released(batch: DataFrame) -> DataFrame:
+        is_released = F.isnotnull("_watermark")
+        is_new = F.unix_millis(rule.decided_at).between(F.col("_seen_at") + 1, F.col("_watermark"))
+        of_hot_keys = rule.on_table(batch.where(is_released).drop(*rule.findings)).where(is_new)
+        both = batch.where(~is_released).unionByName(of_hot_keys, allowMissingColumns=True)
+        return both.to(results.schema)
+
+    return Results(reported, judge_released, rereads_batch=True)
 
 
 def detail_schema(events: DataFrame, key: str) -> StructType:
@@ -110,8 +110,54 @@ def detail_schema(events: DataFrame, key: str) -> StructType:
     return events.drop(key, "ts", "event_id").schema
 
 
+def _hold(events: DataFrame, key: str, rule: Rule, layout: StateLayout) -> DataFrame:
+    """The events that their groups report or release, with raw findings."""
+    findings = {name: kind for name, (kind, _) in rule.findings.items()} | _RELEASE_FINDINGS
+    identity = {"key": dict(events.dtypes)[key], "time": "bigint", "event_id": "bigint", "detail": "string"}
+    output = identity | findings
+    judge, release = rule.on_group, partial(_release, millis(rule.behind + rule.ahead))
+
+    def advance(group: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        return _advance(release if group[0] else judge, batches, state, list(output))
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in output.items())
+    return (
+        _assign_groups(events, key, rule, layout)
+        .groupBy("_is_scattered", "_shard", "_slice")
+        .applyInPandasWithState(advance, schema, "pending binary", "append", GroupStateTimeout.EventTimeTimeout)
+        .withColumn("detail", F.from_json("detail", detail_schema(events, key)))
+        .select(F.col("key").alias(key), F.timestamp_millis("time").alias("ts"), "event_id", "detail.*", *findings)
+    )
+
+
+def _assign_groups(events: DataFrame, key: str, rule: Rule, layout: StateLayout) -> DataFrame:
+    judged, context, flag = (F.lit(test).eqNullSafe(True) for test in (rule.judged, rule.context, rule.flag))
+    is_hot = F.col(key).isin(*layout.hot_keys)
+    # Any group will do for a hot key's event, so even copies of one event are scattered.
+    shard_hash = F.when(is_hot, F.xxhash64("event_id", F.spark_partition_id())).otherwise(F.xxhash64(key))
+
+    # Slices shorter than the rule's reach would hold more lent events than own ones.
+    slice_length = max(layout.slice_seconds * SECOND, rule.behind + rule.ahead)
+    own = period_number("ts", slice_length)
+    first, last = (period_number(shifted("ts", by), slice_length) for by in (-rule.ahead, rule.behind))
+    slices = F.when(context & ~is_hot, F.sequence(first, last)).otherwise(F.array(own))
+    return events.withColumn("_slice", F.explode(slices)).select(
+        is_hot.alias("_is_scattered"),
+        F.pmod(shard_hash, F.lit(layout.shards)).alias("_shard"),
+        "_slice",
+        "ts",
+        F.col(key).alias("key"),
+        F.unix_millis("ts").alias("time"),
+        "event_id",
+        (judged & (F.col("_slice") == own)).alias("is_open"),
+        F.lit(0).cast("bigint").alias("seen_at"),
+        flag.alias("flag"),
+        F.when(judged | is_hot, F.to_json(F.struct(*detail_schema(events, key).names))).alias("detail"),
+    )
+
+
 def _advance(
-    rule: Callable[[Events, int], Verdict], batches: Iterable[pd.DataFrame], state: GroupState
+    judge: Judge, batches: Iterable[pd.DataFrame], state: GroupState, output: Sequence[str]
 ) -> Iterator[pd.DataFrame]:
     pieces = [batch for batch in batches if len(batch)]
     if state.exists:
@@ -119,17 +165,30 @@ def _advance(
     merged = {name: np.concatenate([piece[name].to_numpy() for piece in pieces]) for name in _COLUMNS}
     events = _select(merged, np.lexsort((merged["event_id"], merged["time"], merged["key"])))
 
-    verdict = rule(events, state.getCurrentWatermarkMs())
+    watermark = state.getCurrentWatermarkMs()
+    verdict = judge(events, watermark)
 
     if verdict.keep.any():
-        state.update((_to_bytes(_select(events | {"is_open": verdict.still_open}, verdict.keep)),))
+        changes = {"is_open": verdict.still_open, "seen_at": np.full_like(events["time"], watermark)}
+        state.update((_to_bytes(_select(events | changes, verdict.keep)),))
         # A timeout fires once the watermark is past it.
         state.setTimeoutTimestamp(int(verdict.due[verdict.keep].min()) - 1)
     else:
         state.remove()
     if verdict.report.any():
-        columns = {name: events[name] for name in ("key", "time", "event_id", "detail")} | verdict.findings
-        yield pd.DataFrame(_select(columns, verdict.report))
+        reported = _select(events | verdict.findings, verdict.report)
+        yield pd.DataFrame({name: reported.get(name) for name in output})
+
+
+def _release(reach: int, events: Events, watermark: int) -> Verdict:
+    """Report every final event, each time the watermark moves, for as long as it is within ``reach``."""
+    return Verdict(
+        report=events["time"] <= watermark,
+        findings={"_seen_at": events["seen_at"], "_watermark": np.full_like(events["time"], watermark)},
+        still_open=events["is_open"],
+        keep=events["time"] + reach > watermark,
+        due=np.maximum(events["time"], watermark + 1),
+    )
 
 
 def _select(columns: Events, rows: np.ndarray) -> Events:

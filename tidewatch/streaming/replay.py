@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators.screening import Screened
 from tidewatch.operators.slicing import SLICE, cut_into_slices
-from tidewatch.session import task_count
-from tidewatch.sources.folders import SharedPath, new_workspace
+from tidewatch.session import hot_key_limits, task_count
+from tidewatch.sources.folders import SharedPath, new_scratch_folder
 from tidewatch.sources.tables import Table
 from tidewatch.streaming.feeds import Feed, close_feed, folder_feed
 from tidewatch.streaming.layout import StateLayout
@@ -27,7 +27,7 @@ class Replay:
     """A table cut into files by arrival order, which are then delivered to a folder that a job follows."""
 
     def __init__(self, spark: SparkSession, data_dir: str, table: Table, batches: int = 3) -> None:
-        workspace = SharedPath(spark, new_workspace(spark, f"replay-{table.name}"))
+        workspace = SharedPath(spark, new_scratch_folder(spark, f"replay-{table.name}"))
         self._spark = spark
         self._table = table
         self._waiting = workspace / "waiting"
@@ -77,13 +77,15 @@ class History:
     layout: StateLayout
 
 
-def replay(spark: SparkSession, data_dir: str, table: Table, screen: Callable[[DataFrame], Screened]) -> History:
-    """Deliver a whole table, and measure the event times that ``screen`` finds in it, file by file."""
+def replay(
+    spark: SparkSession, data_dir: str, table: Table, screen: Callable[[DataFrame], Screened], key: str | None = None
+) -> History:
+    """Deliver a whole table, and measure the disorder, pace and hot ``key`` values of what ``screen`` accepts."""
     source = Replay(spark, data_dir, table)
     feed = source.deliver_and_close()
-    rows = table.read(spark, source.path).withColumn("file", F.col("_metadata.file_name"))
+    events = screen(table.read(spark, source.path).withColumn("file", F.col("_metadata.file_name"))).accepted
     second = F.unix_seconds("ts")
-    per_file = screen(rows).accepted.groupBy("file").agg(
+    per_file = events.groupBy("file").agg(
         F.min(second).alias("first"),
         F.percentile_approx(second, 0.5, accuracy=20).alias("middle"),
         (F.max(second) + 1).alias("end"),
@@ -95,9 +97,18 @@ def replay(spark: SparkSession, data_dir: str, table: Table, screen: Callable[[D
     delay = max([0, *(latest - file.first for latest, file in zip(latest_so_far, files[1:]))])
     # Medians, unlike the extremes, ignore stray times from far-off years.
     middles = [file.middle for file in files] or [0]
-    layout = StateLayout.for_backlog(task_count(spark), sum(file.events for file in files), max(middles) - min(middles))
+    count = sum(file.events for file in files)
+    hot_keys = _hot_keys(events, key, count) if key else []
+    layout = StateLayout.for_backlog(task_count(spark), count, max(middles) - min(middles), hot_keys)
     return History(feed, timedelta(seconds=delay), layout)
 
 
+def _hot_keys(events: DataFrame, key: str, count: int) -> list[int]:
+    """The keys that are hot among ``count`` events; there cannot be more of them than twice the number of tasks."""
+    shares, min_rows = hot_key_limits(events.sparkSession)
+    hot = events.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > max(count // shares, min_rows))
+    return sorted(row[key] for row in hot.collect())
+
+
 def _task_number(file_name: str) -> int:
     return int(file_name.split("-")[1])

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.sources.sinks import cached
@@ -14,13 +15,26 @@ from tidewatch.streaming.jobs import StreamJob
 _PARTS = 1024
 
 
-def key_part(job: StreamJob, key: str) -> Column:
-    """The table partition of a numeric key.
+@dataclass(frozen=True)
+class KeyRanges:
+    """Divides a table by a numeric key.
 
     Ranges of keys are dealt out to the partitions in turn. Where ids ascend with time, a batch
     therefore rewrites only the few partitions that hold recent ones; hashing would touch them all.
     """
-    return F.pmod(F.call_function("div", F.col(key), F.lit(job.layout.keys_per_range)), F.lit(_PARTS))
+
+    key: str
+    width: int
+
+    def touched_by(self, rows: DataFrame) -> set[int]:
+        return parts_of(self._with_part(rows))
+
+    def divide(self, rows: DataFrame) -> DataFrame:
+        """Rows ready to commit: a small partition gathered into one file, a large one spread over tasks."""
+        return self._with_part(rows).hint("rebalance", PART)
+
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PART, F.pmod(F.call_function("div", F.col(self.key), F.lit(self.width)), F.lit(_PARTS)))
 
 
 def upsert(
@@ -32,14 +46,14 @@ def upsert(
     in whatever order and grouping it gets them.
     """
     table = VersionedTable(job.spark, job.path(name), changes.schema)
-    part = key_part(job, key)
+    ranges = KeyRanges(key, job.layout.keys_per_range)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if table.holds(batch_id):
             return
         with cached(batch):
-            parts = parts_of(batch.withColumn(PART, part))
-            table.commit(batch_id, merge(batch.unionByName(table.read(parts))).withColumn(PART, part), parts)
+            parts = ranges.touched_by(batch)
+            table.commit(batch_id, ranges.divide(merge(batch.unionByName(table.read(parts)))), parts)
 
     job.each_batch(name, changes, apply)
     return table

@@ -12,7 +12,27 @@ from tidewatch.operators.ranking import top_n
 from tidewatch.operators.reports import ReportLayout, print_reports, render_reports
 from tidewatch.operators.sliding import SlidingWindow
 from tidewatch.sources.sinks import print_rows
-from tidewatch.streaming.jobs import StreamJob
+from tidewatch.streaming.jobs import Results, StreamJob
+
+
+def distinct_events(events: DataFrame) -> DataFrame:
+    """Each distinct row once, when the watermark passes its time and its state is freed.
+
+    Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a flood of them
+    does not land on one task.
+    """
+    return events.groupBy(events.columns).count().drop("count")
+
+
+def first_sightings(events: DataFrame) -> Results:
+    """Like :func:`distinct_events`, but each row is emitted right away, in the batch that first brings it."""
+    batch_time = F.col("_batch_time")
+    sightings = (
+        events.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(events.columns)
+        .agg((F.min(batch_time) == F.max(batch_time)).alias("_is_new"))
+    )
+    return Results(sightings.where("_is_new").drop("_is_new"), mode="update")
 
 
 def window_aggregates(events: DataFrame, keys: Sequence[str], window: SlidingWindow, **values: Column) -> DataFrame:
@@ -24,8 +44,10 @@ def window_aggregates(events: DataFrame, keys: Sequence[str], window: SlidingWin
     )
 
 
-def window_counts(events: DataFrame, keys: Sequence[str], window: SlidingWindow, bundle: int = 1) -> DataFrame:
-    """The ``event_count`` per ``window_end`` and key.
+def window_counts(
+    events: DataFrame, keys: Sequence[str], window: SlidingWindow, bundle: int = 1, **per_bundle: Column
+) -> DataFrame:
+    """The ``event_count`` per ``window_end`` and key, beside any aggregates ``per_bundle``.
 
     ``bundle`` consecutive windows share one row of state and close together with the last of them.
     That trades promptness for speed: with twelve, an event in twelve windows touches two rows.
@@ -36,13 +58,13 @@ def window_counts(events: DataFrame, keys: Sequence[str], window: SlidingWindow,
     counts = F.array(*(F.count_if(age.between(back * slide + 1, back * slide + length)) for back in range(bundle)))
     window_end = F.timestamp_millis(F.unix_millis("window.end") - F.col("_back").cast("bigint") * slide)
     return (
-        events.select(bundles.of("ts").alias("window"), *keys, F.unix_millis("ts").alias("_time"))
+        events.select(bundles.of("ts").alias("window"), *events.drop("ts").columns, F.unix_millis("ts").alias("_time"))
         .withColumn("_age", F.unix_millis("window.end") - F.col("_time"))
         .groupBy("window", *keys)
-        .agg(counts.alias("_counts"))
+        .agg(counts.alias("_counts"), *(value.alias(name) for name, value in per_bundle.items()))
         .select("*", F.posexplode("_counts").alias("_back", "event_count"))
         .where(F.col("event_count") > 0)
-        .select(window_end.alias("window_end"), *keys, "event_count")
+        .select(window_end.alias("window_end"), *keys, "event_count", *per_bundle)
     )
 
 
@@ -61,4 +83,4 @@ def emit_top_n(
     def show_reports(ranking: DataFrame, limit: int) -> None:
         print_reports(render_reports(ranking, key, layout), limit)
 
-    job.emit(name, counts, rank, show_reports if layout else print_rows)
+    job.emit(name, Results(counts, rank), show_reports if layout else print_rows)
