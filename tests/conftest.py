@@ -9,8 +9,8 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from tests.odd_tables import write_odd_tables
-from tests.support import TINY_SLICES, session_settings
-from tidewatch.session import build_session
+from tests.support import TINY_SLICES
+from tidewatch.session import build_session, session_settings
 
 settings.register_profile(
     "spark", max_examples=4, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)

@@ -7,13 +7,12 @@ import json
 import os
 import time
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tidewatch.plans.definitions import sql_definition
 from tidewatch.session import MIN_HOT_KEY_ROWS
@@ -78,21 +77,6 @@ def forget_last_commits(output: Path) -> None:
         last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
-@contextmanager
-def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 class Inbox:
     """A folder that gets one file per delivery, each newer than the one before."""
 
@@ -117,7 +101,7 @@ class Watch:
 
     def __init__(self, spark, folder, table, start, hot_keys=(), **settings):
         self.spark, self.folder, self.table, self.start, self.settings = spark, folder, table, start, settings
-        self.layout = StateLayout(shards=2, slice_seconds=1, hot_keys=list(hot_keys))
+        self.layout = StateLayout(tasks=2, shards_per_task=1, slice_seconds=1, hot_keys=list(hot_keys))
         self.inbox = Inbox(folder / "in")
 
     def deliver(self, *records):

@@ -22,8 +22,8 @@ def test_components_span_long_chains_and_hubs(spark):
     assert rows_of(members) == [(n, 100) for n in range(100, 300)] + [(n, 500) for n in range(500, 560)]
 
 
-def test_page_importance_solves_the_walkers_equations(spark, shop_tables):
-    requests = sql_rows(shop_tables, "page_moves")
+def test_page_importance_solves_the_walkers_equations(spark, tables):
+    requests = sql_rows(tables, "page_moves")
     pages = {page: index for index, page in enumerate(sorted({source for source, _ in requests}))}
     moves = np.zeros((len(pages), len(pages)))
     for source, target in requests:
@@ -33,7 +33,7 @@ def test_page_importance_solves_the_walkers_equations(spark, shop_tables):
     jumps = np.full(len(pages), 0.15 / len(pages))
     exact = np.linalg.solve(np.eye(len(pages)) - 0.85 * moves / moves.sum(axis=0), jumps)
 
-    assert dict(rows_of(page_importance(spark, shop_tables))) == pytest.approx(dict(zip(pages, exact)), rel=1e-6)
+    assert dict(rows_of(page_importance(spark, tables))) == pytest.approx(dict(zip(pages, exact)), rel=1e-6)
 
 
 def test_dead_ends_and_unlinked_nodes_take_part(spark):

@@ -95,8 +95,8 @@ def test_replay_emits_along_the_way_and_loses_nothing_to_the_watermark(spark, sh
 
 
 def test_layout_of_the_first_start_stays_in_force(spark, tmp_path):
-    StreamJob(spark, str(tmp_path), layout=StateLayout(shards=3))
-    assert StreamJob(spark, str(tmp_path), layout=StateLayout(shards=5)).layout.shards == 3
+    StreamJob(spark, str(tmp_path), layout=StateLayout(tasks=3))
+    assert StreamJob(spark, str(tmp_path), layout=StateLayout(tasks=5)).layout.tasks == 3
 
 
 def test_a_failing_query_stops_the_whole_job(spark, tmp_path):

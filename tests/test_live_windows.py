@@ -105,7 +105,7 @@ def test_bundling_windows_changes_no_count(spark, tmp_path, bundle):
     inbox.lines(*(log_line(second, "/") for second in seconds))
     close_feed(spark, inbox.path, "text")
 
-    job = StreamJob(spark, str(tmp_path / "out"), layout=StateLayout(shards=1, bundle=bundle))
+    job = StreamJob(spark, str(tmp_path / "out"), layout=StateLayout(tasks=1, bundle=bundle))
     start_hot_urls(job, line_feed(spark, inbox.path), window=SlidingWindow(timedelta(seconds=10), timedelta(seconds=4)))
 
     counts = [(at(end), sum(end - 10 <= second < end for second in seconds)) for end in range(0, 100, 4)]

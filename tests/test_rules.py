@@ -1,4 +1,4 @@
-"""The login and order rules on hand-worked examples."""
+"""The login and order rules on hand-worked examples; the users, addresses and times are sample values."""
 
 from datetime import timedelta
 
@@ -37,17 +37,53 @@ def test_payments(spark):
     assert rows_of(payment_status(orders), "order_id", "paid_ts") == expected_times(ORDERS)
 
 
-def test_burst_in_seconds_reports_its_first_address_and_size(spark):
-    records = [(n, 1, f"192.168.0.{n}", "fail", 1558430841 + n, None) for n in (3, 1, 2)]
-    events = screen_logins(LOGIN_EVENTS.from_records(spark, records), TimeUnit.SECONDS).accepted
-    assert rows_of(burst_alerts(events)) == [(1, at(2, 1558430842), 1, "192.168.0.1", at(0, 1558430842), 3)]
-
-
-def test_sequence_reports_the_addresses_of_its_first_two_failures(spark):
-    attempts = [("a", 2001), ("b", 3002), (None, 3003), ("c", 4000)]
-    records = [(n, 1, ip, "fail", 1558430840000 + time, None) for n, (ip, time) in enumerate(attempts)]
-    alerts = sequence_alerts(screen_logins(LOGIN_EVENTS.from_records(spark, records)).accepted)
-    assert rows_of(alerts, "first_ip", "second_ip", "event_type") == [("a", "b", "fail"), ("b", None, "fail")]
+def numbered(spark, table, *records):
+    return table.from_records(spark, [(number, *record, None) for number, record in enumerate(records, 1)])
+
+
+def test_three_failures_a_second_apart_are_one_burst(spark):
+    events = numbered(
+        spark,
+        LOGIN_EVENTS,
+        (1, "192.168.0.1", "fail", 1558430842),
+        (1, "192.168.0.2", "fail", 1558430843),
+        (1, "192.168.0.3", "fail", 1558430844),
+        (2, "192.168.10.10", "success", 1558430845),
+    )
+    attempts, first = screen_logins(events, TimeUnit.SECONDS).accepted, at(0, 1558430842)
+    assert rows_of(burst_alerts(attempts)) == [(1, first + timedelta(seconds=2), 1, "192.168.0.1", first, 3)]
+    assert rows_of(repeat_alerts(attempts)) == [(1, 1, "192.168.0.1", first, 3)]
+
+
+def test_four_quick_failures_are_two_sequences(spark):
+    events = numbered(
+        spark,
+        LOGIN_EVENTS,
+        (1, "192.168.0.1", "fail", 1558430842001),
+        (1, "192.168.0.2", "fail", 1558430843002),
+        (1, "192.168.0.2", "fail", 1558430843003),
+        (1, "192.168.0.3", "fail", 1558430844000),
+        (2, "192.168.0.3", "fail", 1558430845000),
+        (2, "192.168.10.10", "success", 1558430845000),
+    )
+    alerts = sequence_alerts(screen_logins(events).accepted)
+    assert rows_of(alerts, "user_id", "first_ip", "second_ip", "event_type") == [
+        (1, "192.168.0.1", "192.168.0.2", "fail"),
+        (1, "192.168.0.2", "192.168.0.2", "fail"),
+    ]
+
+
+def test_prompt_payment_counts_although_it_arrives_last(spark):
+    events = numbered(
+        spark,
+        ORDER_EVENTS,
+        (1, "create", 1558430842),
+        (2, "create", 1558430843),
+        (1, "pay", 1558436842),
+        (2, "pay", 1558430844),
+    )
+    statuses = payment_status(screen_orders(events).accepted)
+    assert rows_of(statuses, "order_id", "status") == [(1, "timeout"), (2, "success")]
 
 
 def test_rules_take_other_thresholds(spark):

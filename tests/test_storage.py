@@ -6,10 +6,11 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import START, rows_of, session_settings
+from tests.support import START, rows_of
 from tidewatch.plans.inputs import screen_actions, screen_behavior_lines
 from tidewatch.plans.items.backfill import RankingStore
 from tidewatch.plans.items.ranking import rank_items
+from tidewatch.session import session_settings
 from tidewatch.sources.folders import CHECKPOINT_DIR, new_workspace
 from tidewatch.sources.sinks import replace_partitions
 from tidewatch.sources.tables import BEHAVIOR_EVENTS, BEHAVIOR_LINES

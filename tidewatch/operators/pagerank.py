@@ -21,14 +21,17 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
-    arrivals = _count_arrivals(_chances(links, damping), math.log(tolerance, damping), tolerance)
-    starts = nodes.distinct().select("node", F.lit(1.0).alias("visits"))
-    visits = materialize(starts.union(arrivals).groupBy("node").agg(F.sum("visits").alias("visits")), "visits")
-    return visits.select("node", (F.col("visits") / _total(visits)).alias("share"))
+    # Names can be long, so the steps work on numbers.
+    ids = materialize(nodes.distinct().withColumn("id", F.monotonically_increasing_id()), "nodes")
+    arrivals = _count_arrivals(_chances(links, ids, damping), math.log(tolerance, damping), tolerance)
+    share = (1 + F.coalesce("visits", F.lit(0.0))) / (ids.count() + _total(arrivals))
+    return ids.join(arrivals.withColumnRenamed("source", "id"), "id", "left").select("node", share.alias("share"))
 
 
-def _chances(links: DataFrame, damping: float) -> DataFrame:
-    """Each link with the chance that a walker at its source follows it."""
+def _chances(links: DataFrame, ids: DataFrame, damping: float) -> DataFrame:
+    """Each link between node numbers, with the chance that a walker at its source follows it."""
+    for end in ("source", "target"):
+        links = links.join(ids.toDF(end, "id"), end).drop(end).withColumnRenamed("id", end)
     links = materialize(links, "links")
     outflows = materialize(links.groupBy("source").agg(F.sum("weight").alias("outflow")), "outflows")
     chance = damping * F.col("weight") / F.col("outflow")

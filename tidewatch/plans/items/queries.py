@@ -97,7 +97,7 @@ def stream_hot_items_from_latest(spark: SparkSession, data_dir: str) -> DataFram
     topic, output = FolderTopic(source.path), new_workspace(spark, "live-hot-items")
     source.deliver(batches=1)
     for batches in (1, None):
-        job = StreamJob(spark, output)
+        job = StreamJob(spark, output, layout=source.layout)
         messages = topic.subscribe(job, Start.LATEST)
         source.deliver(batches)
         live.start_hot_items(job, messages)
@@ -107,8 +107,9 @@ def stream_hot_items_from_latest(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_hot_items_provisional(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard of open windows after the last message, for a job that waits an hour for stragglers."""
-    job = StreamJob.in_workspace(spark, "item-dashboard")
-    dashboard = live.start_dashboard(job, Replay(spark, data_dir, BEHAVIOR_MESSAGES).deliver(), delay=HOUR)
+    source = Replay(spark, data_dir, BEHAVIOR_MESSAGES)
+    job = StreamJob.in_workspace(spark, "item-dashboard", source.layout)
+    dashboard = live.start_dashboard(job, source.deliver(), delay=HOUR)
     job.wait()
     return dashboard.read()
 

@@ -43,10 +43,11 @@ def total_traffic(events: DataFrame) -> DataFrame:
     )
 
 
-def store_viewer_sketches(events: DataFrame, path: str) -> DataFrame:
-    """Write a mergeable sketch of each category's viewers per day, replacing the days that ``events`` cover."""
+def store_viewer_sketches(events: DataFrame, output: str) -> DataFrame:
+    """Write a mergeable sketch per category and day to ``<output>/viewers``, replacing the days covered."""
     days = views_of(events, "user_id", "category_id").groupBy("category_id", utc_date("ts").alias("event_date"))
-    return replace_partitions(days.agg(F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("viewers")), path, "event_date")
+    sketches = days.agg(F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("viewers"))
+    return replace_partitions(sketches, f"{output}/viewers", "event_date")
 
 
 def estimate_reach(sketches: DataFrame, days: int = 7) -> DataFrame:

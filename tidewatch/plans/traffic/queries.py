@@ -65,8 +65,9 @@ def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hot_urls_topn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rankings that the live job emits from the log in arrival order, tolerating ten seconds of disorder."""
-    job = StreamJob.in_workspace(spark, "live-hot-urls")
-    live.start_hot_urls(job, Replay(spark, data_dir, ACCESS_LINES).deliver_and_close())
+    source = Replay(spark, data_dir, ACCESS_LINES)
+    job = StreamJob.in_workspace(spark, "live-hot-urls", source.layout)
+    live.start_hot_urls(job, source.deliver_and_close())
     return job.result(RANKINGS)
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,11 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Counts fan out to many windows after a shuffle, so few bytes can mean much work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Keep generated code across batches, and share it among a job's streaming queries.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -26,15 +32,31 @@ def build_session(name: str, master: str | None = None, settings: Mapping[str, s
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks share a shuffled stage: the configured number, or else one per core."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
     return int(configured) if configured else spark.sparkContext.defaultParallelism
 
 
-def hot_key_limits(spark: SparkSession) -> tuple[int, int]:
+def hot_key_limits(spark: SparkSession, tasks: int | None = None) -> tuple[int, int]:
     """The ``shares`` and ``min_rows`` by which a key is hot: it has over one share of all rows, and over ``min_rows``.
 
     A share is half of what a task gets when rows are spread evenly.
     """
-    return 2 * task_count(spark), int(spark.conf.get(MIN_HOT_KEY_ROWS, "4096"))
+    return 2 * (tasks or task_count(spark)), int(spark.conf.get(MIN_HOT_KEY_ROWS, "4096"))

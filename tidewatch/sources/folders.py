@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -84,6 +85,36 @@ class SharedPath:
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+class Ledger:
+    """Successive versions of a small JSON object, as numbered files in a folder. One job appends at a time."""
+
+    def __init__(self, folder: SharedPath) -> None:
+        self._folder = folder
+        self._known = 0
+
+    def latest(self) -> dict:
+        """The newest version; empty if there is none."""
+        count = self._count()
+        return json.loads(self._entry(count).read_text()) if count else {}
+
+    def append(self, version: dict) -> None:
+        self._entry(self._count() + 1).create_text(json.dumps(version))
+
+    def _count(self) -> int:
+        # Probing in growing steps stays quick when a job has run for months; listing the folder would not.
+        step = 1
+        while step:
+            if self._entry(self._known + step).exists():
+                self._known += step
+                step *= 2
+            else:
+                step //= 2
+        return self._known
+
+    def _entry(self, number: int) -> SharedPath:
+        return self._folder / f"{number:010d}.json"
+
+
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """Name a fresh folder under ``spark.checkpoint.dir``, which outlives any executor."""
     return f"{_shared_root(spark).rstrip('/')}/tidewatch/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidewatch.sources.folders import SharedPath
+from tidewatch.sources.folders import Ledger, SharedPath
 
 PART = "part"
 
@@ -21,8 +20,8 @@ class VersionedTable:
 
     Plain Parquet cannot be overwritten while it is read, and a job that stops midway would leave
     it half changed. So each change goes to a new folder, and takes effect when a small commit file
-    lists the folder of every partition. The commit carries a label, a batch or delivery id, by
-    which a restarted job sees that its change is already in. One job writes at a time.
+    lists the folder of every partition. The commit carries a label, a name or an ascending batch
+    number, by which a restarted job sees that its change is already in. One job writes at a time.
 
     Rows choose their partition with the integer column ``part``.
     """
@@ -31,13 +30,14 @@ class VersionedTable:
         self._spark = spark
         self._schema = schema
         self._data = SharedPath(spark, path) / "data"
-        self._commits = SharedPath(spark, path) / "commits"
+        self._commits = Ledger(SharedPath(spark, path) / "commits")
         self._written: set[str] = set()
         self._superseded: list[set[str]] = []
 
     def holds(self, label: str | int) -> bool:
         """Whether a change with this label has been committed."""
-        return any(name.split("-", 1)[1] == f"{label}.json" for name in self._commits.names())
+        latest = self._commits.latest()
+        return label in latest.get("names", []) if isinstance(label, str) else label <= latest.get("batch", -1)
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The committed rows, of all partitions or only of ``parts``."""
@@ -46,23 +46,22 @@ class VersionedTable:
 
     def commit(self, label: str | int, rows: DataFrame, parts: Collection[int] | None = None) -> None:
         """Make ``rows`` the new content of the partitions ``parts``, or of the whole table."""
-        version = f"{len(self._commits.names()):010d}"
-        attempt = f"{version}-{uuid.uuid4().hex[:8]}"
+        attempt = uuid.uuid4().hex
         rows.write.partitionBy(PART).parquet(str(self._data / attempt))
 
         before = self._folders()
         kept = {part: folder for part, folder in before.items() if parts is not None and part not in parts}
         added = {int(name.removeprefix(f"{PART}=")): f"{attempt}/{name}" for name in (self._data / attempt).names()}
         after = kept | added
-        (self._commits / f"{version}-{label}.json").create_text(json.dumps(after))
+        latest = self._commits.latest()
+        labels = {"names": [*latest.get("names", []), label]} if isinstance(label, str) else {"batch": label}
+        self._commits.append(latest | labels | {"folders": after})
 
         self._written.update(added.values())
         self._retire(set(before.values()) - set(after.values()))
 
     def _folders(self) -> dict[int, str]:
-        commits = self._commits.names()
-        listed = json.loads((self._commits / commits[-1]).read_text()) if commits else {}
-        return {int(part): folder for part, folder in listed.items()}
+        return {int(part): folder for part, folder in self._commits.latest().get("folders", {}).items()}
 
     def _retire(self, folders: set[str]) -> None:
         """Remove replaced folders that this very object wrote, once readers have had time to finish."""

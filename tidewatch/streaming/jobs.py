@@ -5,8 +5,8 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, replace
 from datetime import timedelta
 from typing import Any
@@ -17,13 +17,19 @@ from pyspark.sql.types import StructType
 
 from tidewatch.functions.times import interval
 from tidewatch.operators.screening import QUARANTINE, Screened
-from tidewatch.session import task_count
+from tidewatch.session import session_settings, task_count
 from tidewatch.sources.folders import SharedPath, new_workspace
 from tidewatch.sources.sinks import cached, print_rows
 from tidewatch.streaming.layout import StateLayout
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+_PLAIN_RENAMES = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
 
 # Starting a query briefly changes the session's settings.
 _STARTING = threading.Lock()
@@ -67,7 +73,7 @@ class StreamJob:
         self._show = show
         self._queries: list[StreamingQuery] = []
         self._schemas: dict[str, StructType] = {}
-        wanted = layout or StateLayout(shards=task_count(spark))
+        wanted = layout or StateLayout(tasks=task_count(spark))
         self.layout = StateLayout(**self.remembered("layout", lambda: asdict(wanted)))
 
     @classmethod
@@ -178,29 +184,14 @@ class StreamJob:
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", self.path(f"_progress/{name}")).trigger(**self._trigger)
-        with _STARTING, _stream_defaults(self._output):
+        with _STARTING, session_settings(self.spark, self._stream_settings()):
             self._queries.append(writer.start())
 
-
-@contextmanager
-def _stream_defaults(output: SharedPath) -> Iterator[None]:
-    """Fill in settings that the session leaves open; a query copies them when it starts."""
-    spark = output.spark
-    defaults = {
-        "spark.sql.shuffle.partitions": str(task_count(spark)),
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    }
-    if output.is_mounted():
-        # Renames are just as atomic this way, and Hadoop does not start a shell command for each.
-        defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    def _stream_settings(self) -> dict[str, str]:
+        """What a query should copy from the session as it starts: the layout, and defaults for what is left open."""
+        defaults = dict(_DEFAULTS)
+        if self._output.is_mounted():
+            # Renames are just as atomic this way, and Hadoop does not start a shell command for each.
+            defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
+        unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
+        return unset | {"spark.sql.shuffle.partitions": str(self.layout.tasks)}

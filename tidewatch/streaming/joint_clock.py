@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.sources.folders import SharedPath
+from tidewatch.sources.folders import Ledger, SharedPath
 from tidewatch.streaming.feeds import Feed
 from tidewatch.streaming.jobs import Results, StreamJob
 
@@ -25,10 +25,10 @@ class JointClock:
     def __init__(self, job: StreamJob) -> None:
         folder = SharedPath(job.spark, job.path("_clock"))
         self._job = job
-        self._records = folder / "records"
+        self._records = Ledger(folder / "records")
         self._times: dict[str, DataFrame] = {}
 
-        reminder = "\n".join(json.dumps({"feed": feed, "time": time}) for feed, time in self._recorded().items())
+        reminder = "\n".join(json.dumps({"feed": feed, "time": time}) for feed, time in self._records.latest().items())
         (folder / "reminders" / uuid.uuid4().hex).create_text(reminder)
         self._reminders = job.spark.readStream.schema("feed string, time bigint").json(str(folder / "reminders"))
 
@@ -50,11 +50,6 @@ class JointClock:
 
         return Results(with_times, finish, rereads_batch=True)
 
-    def _recorded(self) -> dict[str, int]:
-        names = self._records.names()
-        return json.loads((self._records / names[-1]).read_text()) if names else {}
-
     def _record(self, in_batch: dict[str, int | None]) -> None:
-        before = self._recorded()
-        latest = {feed: max(time or 0, before.get(feed, 0)) for feed, time in in_batch.items()}
-        (self._records / f"{len(self._records.names()):010d}").create_text(json.dumps(latest))
+        before = self._records.latest()
+        self._records.append({feed: max(time or 0, before.get(feed, 0)) for feed, time in in_batch.items()})

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 WIDE_BUNDLE = 12
 
@@ -15,21 +15,26 @@ class StateLayout:
     """The sizes that a job fixes at its first start, because its saved state depends on them.
 
     Attributes:
-        shards: Among how many groups pattern rules divide the keys; at least one per task.
+        tasks: How many tasks hold the state.
+        shards_per_task: Into how many groups per task the live rules divide the keys.
         slice_seconds: How much event time such a group covers. Longer slices mean fewer Python calls.
         hot_keys: Keys whose events are too many for one group, and are scattered over all.
         bundle: How many consecutive windows share a row of counters and close together.
         keys_per_range: How many consecutive keys share a partition of an upserted table.
     """
 
-    shards: int
+    tasks: int
+    shards_per_task: int = 4
     slice_seconds: int = 60
     hot_keys: Sequence[int] = ()
     bundle: int = 1
     keys_per_range: int = 2**20
 
-    @classmethod
-    def for_backlog(cls, shards: int, events: int, seconds: int, hot_keys: Sequence[int]) -> StateLayout:
-        """A layout for working off ``events`` that span ``seconds``, when nobody waits for the latest window."""
-        slice_seconds = max(seconds, 60) * shards * _EVENTS_PER_GROUP // max(events, 1)
-        return cls(shards, max(slice_seconds, 1), hot_keys, bundle=WIDE_BUNDLE)
+    @property
+    def shards(self) -> int:
+        return self.tasks * self.shards_per_task
+
+    def for_backlog(self, events: int, seconds: int, hot_keys: Sequence[int]) -> StateLayout:
+        """This layout adapted to working off ``events`` that span ``seconds``, when nobody waits for a window."""
+        slice_seconds = max(seconds, 60) * self.tasks * _EVENTS_PER_GROUP // max(events, 1)
+        return replace(self, shards_per_task=1, slice_seconds=slice_seconds + 1, hot_keys=hot_keys, bundle=WIDE_BUNDLE)

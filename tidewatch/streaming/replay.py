@@ -20,7 +20,7 @@ from tidewatch.sources.tables import Table
 from tidewatch.streaming.feeds import Feed, close_feed, folder_feed
 from tidewatch.streaming.layout import StateLayout
 
-_MIN_ROWS_PER_FILE = 10_000
+_MIN_ROWS_PER_TASK = 10_000
 
 
 class Replay:
@@ -35,9 +35,9 @@ class Replay:
 
         rows = table.load(spark, data_dir)
         row_count = rows.count()
-        per_batch = max(2, min(task_count(spark), row_count // (batches * _MIN_ROWS_PER_FILE)))
+        self.layout = StateLayout(_tasks_for(spark, row_count))
         # The last batch leaves room for the end marker.
-        file_count = batches * per_batch - 1
+        file_count = batches * _tasks_for(spark, row_count // batches) - 1
         sliced = cut_into_slices(rows, [], table.arrival_order, file_count, max(1, row_count // (4 * file_count)))
         in_order = rows if sliced is None else sliced.repartitionById(file_count, SLICE).select(rows.columns)
         in_order.write.option("maxRecordsPerFile", 0).parquet(str(self._waiting))
@@ -98,17 +98,21 @@ def replay(
     # Medians, unlike the extremes, ignore stray times from far-off years.
     middles = [file.middle for file in files] or [0]
     count = sum(file.events for file in files)
-    hot_keys = _hot_keys(events, key, count) if key else []
-    layout = StateLayout.for_backlog(task_count(spark), count, max(middles) - min(middles), hot_keys)
+    hot_keys = _hot_keys(events, key, count, source.layout.tasks) if key else []
+    layout = source.layout.for_backlog(count, max(middles) - min(middles), hot_keys)
     return History(feed, timedelta(seconds=delay), layout)
 
 
-def _hot_keys(events: DataFrame, key: str, count: int) -> list[int]:
+def _hot_keys(events: DataFrame, key: str, count: int, tasks: int) -> list[int]:
     """The keys that are hot among ``count`` events; there cannot be more of them than twice the number of tasks."""
-    shares, min_rows = hot_key_limits(events.sparkSession)
+    shares, min_rows = hot_key_limits(events.sparkSession, tasks)
     hot = events.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > max(count // shares, min_rows))
     return sorted(row[key] for row in hot.collect())
 
 
+def _tasks_for(spark: SparkSession, rows: int) -> int:
+    return max(2, min(task_count(spark), rows // _MIN_ROWS_PER_TASK))
+
+
 def _task_number(file_name: str) -> int:
     return int(file_name.split("-")[1])
