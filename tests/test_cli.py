@@ -5,6 +5,7 @@ import pytest
 from tests.rule_cases import login_records, order_records
 from tests.support import Inbox, at, rows_of
 from tidewatch.cli import batch, build_parser, live, main
+from tidewatch.sources.versioned import VersionedTable
 
 FIRST_VIEW = 1511658000
 BEHAVIOR = [
@@ -48,7 +49,7 @@ def stored(spark, tmp_path):
 
 def test_hot_items_are_stored_reported_and_replaced(inbox, run, stored, tmp_path, capsys):
     inbox.lines(*BEHAVIOR[:3], "user,item,category,behavior,time")
-    inbox.lines(*BEHAVIOR[3:])
+    inbox.lines("user,item,category,behavior,time", *BEHAVIOR[3:])
 
     assert run("hot-items IN OUT --report --print") == 0
 
@@ -56,7 +57,7 @@ def test_hot_items_are_stored_reported_and_replaced(inbox, run, stored, tmp_path
     assert len(rankings) == 37
     assert [row[1:] for row in rankings[3:6]] == [(1, 10, 2), (2, 40, 2), (3, 20, 1)]
     assert rankings[-1] == (at(3900, FIRST_VIEW), 1, 40, 1)
-    assert stored("quarantine") == [("user,item,category,behavior,time", "bad_number")]
+    assert stored("quarantine") == [("user,item,category,behavior,time", "bad_number", 2)]
     printed = capsys.readouterr().out
     assert printed.startswith("=" * 36 + "\n" + FIRST_ITEM_REPORT)
     assert printed == "".join(file.read_text("utf-8") for file in sorted((tmp_path / "out/text").glob("part-*")))
@@ -137,6 +138,32 @@ def test_published_files_are_ranked_from_the_topic(inbox, run, tmp_path, stored,
     assert len(stored("rankings")) == 37
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        *(f"{name} BROKER behavior" for name in ("keep-item-dashboard", "watch-audience", "archive-topic")),
+        *(f"watch-{name} IN" for name in ("distinct-actions", "sessions", "urls", "floods", "orders", "timeout-rate")),
+        *(f"{name} IN" for name in ("route-late-lines", "keep-account-state", "keep-order-state")),
+        "watch-purchases IN IN",
+    ],
+)
+def test_live_command_starts_and_ends_when_nothing_has_arrived(inbox, run, tmp_path, command):
+    (tmp_path / "broker/behavior").mkdir(parents=True)
+    assert run(f"{command} OUT --once") == 0
+    assert len(list(tmp_path.glob("out/_progress/*/metadata"))) >= 2
+
+
+def test_history_is_counted_stored_and_merged_into(inbox, run, stored, spark, odd_tables, tmp_path):
+    inbox.lines(*BEHAVIOR)
+    run(f"window-counts {odd_tables}/behavior_events.parquet {tmp_path}/out/by-category --key category_id")
+    run(f"store-history {odd_tables}/behavior_events.parquet OUT")
+    run("merge-delivery IN OUT monday")
+
+    assert stored("by-category/counts", "category_id")
+    assert len(stored("deliveries/delivery=monday/revisions")) == 37
+    assert (at(3900, FIRST_VIEW), 1, 40, 1) in rows_of(VersionedTable(spark, f"{tmp_path}/out/rankings").read())
+
+
 def test_any_query_runs_by_name(run, stored, odd_tables, capsys):
     run(f"query order_limit_sweep {odd_tables} OUT --print")
     assert len(stored("order_limit_sweep")) == 7

@@ -5,7 +5,6 @@ from __future__ import annotations
 import inspect
 from argparse import Namespace
 from collections.abc import Callable
-from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,14 +110,14 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 def load_behavior(spark: SparkSession, args: Namespace) -> None:
     """Add behavior files to a typed table."""
     lines = read_numbered_lines(spark, args.input)
-    print(load_lines(lines, screen_behavior_lines, args.output, LINE_IDENTITY, args.strict))
+    print(load_lines(screen_behavior_lines(lines), args.output, LINE_IDENTITY, args.strict))
 
 
 @_command(opt.LINES, opt.OUTPUT, opt.ZONE, opt.STRICT)
 def load_access_log(spark: SparkSession, args: Namespace) -> None:
     """Add web server logs to a typed table."""
     lines = read_numbered_lines(spark, args.input)
-    print(load_lines(lines, partial(screen_access_lines, zone=args.zone), args.output, LINE_IDENTITY, args.strict))
+    print(load_lines(screen_access_lines(lines, args.zone), args.output, LINE_IDENTITY, args.strict))
 
 
 @_command(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import period_number, shifted
+from tidewatch.operators.screening import Screened, ScreenedLines
 from tidewatch.operators.sliding import FIRST, STOP, SlidingWindow, each_window, level_spans, span_totals
 
 # Bounds a broadcast. Bars only save work: windows without one are ranked from all of their keys.
@@ -19,8 +20,8 @@ def top_n(
 ) -> DataFrame:
     """The ``n`` rows of each group with the greatest ``by``, with ``rank`` from 1; ties go to the smaller key.
 
-    Spark trims each task's share of a group to ``n`` rows before the shuffle, so a crowded group
-    never meets in one task.
+    For ``n`` up to 1000, Spark trims each task's share of a group to ``n`` rows before the shuffle,
+    so a crowded group never meets in one task.
     """
     if n < 1:
         raise ValueError("a ranking needs at least one place")
@@ -34,6 +35,14 @@ def most_frequent(events: DataFrame, key: str, window: SlidingWindow, n: int) ->
     return top_n_of_spans(span_totals(events, [key], window, view_count=F.count("*")), key, window, n)
 
 
+def rank_lines(lines: ScreenedLines, keep: Column, key: str, window: SlidingWindow, n: int) -> Screened:
+    """:func:`most_frequent` of the lines to ``keep``, beside the rejects, with the text read only once."""
+    first, stop = window.span("ts")
+    counts = lines.count_by({key: F.col(key), FIRST: first, STOP: stop}, keep)
+    spans = counts.accepted.withColumnRenamed("line_count", "view_count")
+    return Screened(top_n_of_spans(spans, key, window, n), counts.rejected)
+
+
 def top_n_of_spans(spans: DataFrame, key: str, window: SlidingWindow, n: int, by: str = "view_count") -> DataFrame:
     """The ``n`` keys with the greatest positive sum of ``by`` in each window, from one row per key and span.
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.lines import BAD_TIME, LineFormat
 from tidewatch.functions.times import TimeUnit, from_epoch, is_valid_epoch
-from tidewatch.sources.sinks import replace_table
+from tidewatch.sources.sinks import materialize, replace_table
 
 QUARANTINE = "quarantine"
 
@@ -37,20 +38,43 @@ class Screened:
         return self.accepted
 
 
-def screen_lines(lines: DataFrame, line_format: LineFormat) -> Screened:
+@dataclass(frozen=True)
+class ScreenedLines(Screened):
+    """Screened text. Reading both halves parses every line twice, which :meth:`count_by` avoids."""
+
+    parsed: DataFrame
+
+    def count_by(self, groups: Mapping[str, Column], keep: Column | bool = True) -> Screened:
+        """In one pass, the ``line_count`` of each distinct reject, and of each group of the lines to ``keep``."""
+        is_rejected = F.isnotnull("reason")
+        reject = F.when(is_rejected, F.struct(self.rejected.columns)).alias("_reject")
+        counts = materialize(
+            self.parsed.where(is_rejected | keep)
+            .groupBy(reject, *(F.when(~is_rejected, group).alias(name) for name, group in groups.items()))
+            .agg(F.count("*").alias("line_count")),
+            "line-counts",
+        )
+        return Screened(
+            accepted=counts.where(F.isnull("_reject")).drop("_reject"),
+            rejected=counts.where(F.isnotnull("_reject")).select("_reject.*", "line_count"),
+        )
+
+
+def screen_lines(lines: DataFrame, line_format: LineFormat) -> ScreenedLines:
     """Parse ``line_text``; other columns are kept."""
     text, pieces = F.col("line_text"), F.col("pieces")
     typed = F.struct(*(value.alias(name) for name, value in line_format.typed(pieces).items()))
-    # Filters are not pushed through a generator. Without these two, every later condition on a
-    # typed column would split and convert the line all over again.
+    # Filters are not pushed through a generator. Without these three, every later condition on a
+    # typed column would split, convert and check the line all over again.
     parsed = (
         lines.withColumn("pieces", F.explode(F.array(line_format.split(text))))
         .select("*", F.inline(F.array(typed)))
-        .withColumn("reason", line_format.defect(text, pieces))
+        .withColumn("reason", F.explode(F.array(line_format.defect(text, pieces))))
     )
-    return Screened(
+    return ScreenedLines(
         accepted=parsed.where(F.isnull("reason")).drop("line_text", "pieces", "reason"),
         rejected=parsed.where(F.isnotnull("reason")).select(*lines.columns, "reason"),
+        parsed=parsed,
     )
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,45 +11,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import utc_date
-from tidewatch.operators.screening import QUARANTINE, MalformedInputError, Screened
-from tidewatch.sources.sinks import append_new, cached, replace_table
+from tidewatch.operators.screening import QUARANTINE, MalformedInputError, Screened, ScreenedLines
+from tidewatch.sources.sinks import append_new, replace_table
 
 _LOG = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Load:
-    """How many lines one load read and rejected, and the typed table after it."""
+    """How many lines of one load were accepted and rejected, and the typed table after it."""
 
-    read: int
+    accepted: int
     rejected: int
     table: DataFrame
 
     def __str__(self) -> str:
-        return f"{self.read} lines read, {self.read - self.rejected} accepted, {self.rejected} rejected"
+        return f"{self.accepted + self.rejected} lines read, {self.accepted} accepted, {self.rejected} rejected"
 
 
-def load_lines(
-    lines: DataFrame,
-    screen: Callable[[DataFrame], Screened],
-    output: str,
-    identity: Sequence[str] = ("line_id",),
-    strict: bool = False,
-) -> Load:
+def load_lines(lines: ScreenedLines, output: str, identity: Sequence[str] = ("line_id",), strict: bool = False) -> Load:
     """Add lines to ``<output>/events``, divided by event date, and malformed ones to ``<output>/quarantine``.
 
     Lines whose ``identity`` is already stored are skipped, so a load can be repeated or resumed. In
     strict mode a single malformed line fails the load before any event is added.
     """
-    screened, quarantine = screen(lines), f"{output}/{QUARANTINE}"
-    with cached(screened.rejected) as rejects:
-        append_new(rejects, quarantine, identity)
-        rejected = rejects.count()
+    counts = lines.count_by({"event_date": utc_date("ts")})
+    quarantine = f"{output}/{QUARANTINE}"
+    append_new(counts.rejected.drop("line_count"), quarantine, identity)
+    rejected = counts.rejected.count()
     if strict and rejected:
         raise MalformedInputError(rejected, quarantine)
 
-    events = screened.accepted.withColumn("event_date", utc_date("ts"))
-    load = Load(lines.count(), rejected, append_new(events, f"{output}/events", identity, "event_date"))
+    per_date = dict(counts.accepted.collect())
+    events = lines.accepted.withColumn("event_date", utc_date("ts"))
+    table = append_new(events, f"{output}/events", identity, "event_date", F.col("event_date").isin(*per_date))
+    load = Load(sum(per_date.values()), rejected, table)
     _LOG.info("%s: %s", output, load)
     return load
 

@@ -20,13 +20,13 @@ from tidewatch.streaming.topics import FolderTopic
 def ingest_behavior_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed behavior lines as a typed table."""
     lines = BEHAVIOR_LINES.load(spark, data_dir).drop("arrived_at")
-    return load_lines(lines, screen_behavior_lines, new_workspace(spark, "behavior")).table.drop("event_date")
+    return load_lines(screen_behavior_lines(lines), new_workspace(spark, "behavior")).table.drop("event_date")
 
 
 def ingest_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed web server log lines as a typed table."""
     lines = ACCESS_LINES.load(spark, data_dir).drop("arrived_at")
-    return load_lines(lines, screen_access_lines, new_workspace(spark, "requests")).table.drop("event_date")
+    return load_lines(screen_access_lines(lines), new_workspace(spark, "requests")).table.drop("event_date")
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:

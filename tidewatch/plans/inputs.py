@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.lines import AccessLogFormat, BehaviorFormat, decode_utf8
 from tidewatch.functions.times import TimeUnit
-from tidewatch.operators.screening import Screened, screen_events, screen_lines
+from tidewatch.operators.screening import Screened, ScreenedLines, screen_events, screen_lines
 
 # The words with which the feeds name their events.
 VIEW, CART, FAVORITE, BUY = "pv", "cart", "fav", "buy"
@@ -28,7 +28,7 @@ def is_request() -> Column:
     return F.col("method") == GET
 
 
-def screen_behavior_lines(lines: DataFrame) -> Screened:
+def screen_behavior_lines(lines: DataFrame) -> ScreenedLines:
     """Behavior lines as ``user_id, item_id, category_id, behavior, ts``."""
     return screen_lines(lines, BehaviorFormat())
 
@@ -39,7 +39,7 @@ def screen_messages(messages: DataFrame) -> Screened:
     return Screened(lines.accepted.drop("payload"), lines.rejected.drop("line_text"))
 
 
-def screen_access_lines(lines: DataFrame, zone: str = "UTC") -> Screened:
+def screen_access_lines(lines: DataFrame, zone: str = "UTC") -> ScreenedLines:
     """Web server log lines, written on the clock of ``zone``, as ``ip, user_id, ts, method, url``."""
     return screen_lines(lines, AccessLogFormat(zone))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import utc_date
-from tidewatch.operators.ranking import most_frequent
+from tidewatch.operators.ranking import most_frequent, rank_lines
 from tidewatch.operators.reports import ReportLayout
 from tidewatch.operators.sliding import SlidingWindow, window_totals
 from tidewatch.plans.defaults import RANKINGS, SLIDING_HOUR
@@ -31,8 +31,8 @@ def run_hot_items(
     lines: DataFrame, output: str, window: SlidingWindow = SLIDING_HOUR, n: int = TOP_ITEMS, strict: bool = False
 ) -> DataFrame:
     """Rank the items in raw behavior lines, replacing ``<output>/rankings`` and ``<output>/quarantine``."""
-    actions = screen_behavior_lines(lines).set_aside(output, strict)
-    return replace_table(rank_items(actions, window, n), f"{output}/{RANKINGS}")
+    ranking = rank_lines(screen_behavior_lines(lines), behavior_is(VIEW), "item_id", window, n)
+    return replace_table(ranking.set_aside(output, strict), f"{output}/{RANKINGS}")
 
 
 def store_window_counts(

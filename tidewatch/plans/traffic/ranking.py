@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.times import HOUR, MINUTE, SECOND, period_number, period_start
 from tidewatch.functions.urls import is_content_page, page_of
-from tidewatch.operators.ranking import most_frequent
+from tidewatch.operators.ranking import most_frequent, rank_lines
 from tidewatch.operators.reports import ReportLayout
 from tidewatch.operators.sliding import SlidingWindow
 from tidewatch.plans.defaults import RANKINGS, SLIDING_MINUTE
@@ -40,8 +40,8 @@ def run_hot_urls(
     strict: bool = False,
 ) -> DataFrame:
     """Rank the URLs in raw log lines, replacing ``<output>/rankings`` and ``<output>/quarantine``."""
-    log = screen_access_lines(lines, zone).set_aside(output, strict)
-    return replace_table(rank_urls(log, window, n), f"{output}/{RANKINGS}")
+    ranking = rank_lines(screen_access_lines(lines, zone), is_request(), "url", window, n)
+    return replace_table(ranking.set_aside(output, strict), f"{output}/{RANKINGS}")
 
 
 def page_requests(log: DataFrame) -> DataFrame:

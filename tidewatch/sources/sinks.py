@@ -23,14 +23,13 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> DataFra
     return _stored(rows, path)
 
 
-def append_new(rows: DataFrame, path: str, identity: Sequence[str], partition_by: str | None = None) -> DataFrame:
-    """Append the rows whose ``identity`` the table does not hold yet. Only their own partitions are searched."""
+def append_new(
+    rows: DataFrame, path: str, identity: Sequence[str], partition_by: str | None = None, scope: Column | bool = True
+) -> DataFrame:
+    """Append the rows whose ``identity`` the table does not hold yet; only stored rows in ``scope`` are searched."""
     fresh = rows
     if SharedPath(rows.sparkSession, path).names():
-        stored = _stored(rows, path)
-        if partition_by is not None:
-            stored = stored.where(F.col(partition_by).isin(rows.agg(F.collect_set(partition_by)).first()[0]))
-        fresh = rows.join(stored, list(identity), "left_anti").select(rows.columns)
+        fresh = rows.join(_stored(rows, path).where(F.lit(scope)), list(identity), "left_anti").select(rows.columns)
     _writer(fresh, partition_by).mode("append").parquet(path)
     return _stored(rows, path)
 

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class Table:
-    """A feed's name, its schema, and the columns that give the order in which its rows arrived."""
+    """A feed's name and schema, the columns that order its rows by arrival, and whether a row may come twice."""
 
     name: str
     schema: str
     arrival_order: tuple[str, ...]
+    has_copies: bool = False
 
     def read(self, spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
         """Read the feed from a file or folder in any format that Spark knows."""
@@ -35,6 +36,7 @@ BEHAVIOR_EVENTS = Table(
     "behavior_events",
     "event_id bigint, user_id bigint, item_id bigint, category_id int, behavior string, event_time bigint",
     ("event_id",),
+    has_copies=True,
 )
 BEHAVIOR_LINES = Table("behavior_lines", _LINES, ("arrived_at", "line_id"))
 BEHAVIOR_MESSAGES = Table(

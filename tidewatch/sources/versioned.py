@@ -23,10 +23,10 @@ class VersionedTable:
     lists the folder of every partition. The commit carries a label, a name or an ascending batch
     number, by which a restarted job sees that its change is already in. One job writes at a time.
 
-    Rows choose their partition with the integer column ``part``.
+    Rows choose their partition with the integer column ``part``. Reading an empty table takes a ``schema``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None) -> None:
         self._spark = spark
         self._schema = schema
         self._data = SharedPath(spark, path) / "data"
@@ -42,7 +42,8 @@ class VersionedTable:
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The committed rows, of all partitions or only of ``parts``."""
         wanted = [folder for part, folder in self._folders().items() if parts is None or part in parts]
-        return self._spark.read.schema(self._schema).parquet(*(str(self._data / folder) for folder in wanted))
+        reader = self._spark.read if self._schema is None else self._spark.read.schema(self._schema)
+        return reader.parquet(*(str(self._data / folder) for folder in wanted))
 
     def commit(self, label: str | int, rows: DataFrame, parts: Collection[int] | None = None) -> None:
         """Make ``rows`` the new content of the partitions ``parts``, or of the whole table."""

@@ -38,8 +38,7 @@ class Replay:
         self.layout = StateLayout(_tasks_for(spark, row_count))
         # The last batch leaves room for the end marker.
         file_count = batches * _tasks_for(spark, row_count // batches) - 1
-        sliced = cut_into_slices(rows, [], table.arrival_order, file_count, max(1, row_count // (4 * file_count)))
-        in_order = rows if sliced is None else sliced.repartitionById(file_count, SLICE).select(rows.columns)
+        in_order = _in_arrival_order(rows, table, row_count, file_count)
         in_order.write.option("maxRecordsPerFile", 0).parquet(str(self._waiting))
 
         self._files = sorted(self._waiting.names(), key=_task_number)
@@ -103,6 +102,15 @@ def replay(
     return History(feed, timedelta(seconds=delay), layout)
 
 
+def _in_arrival_order(rows: DataFrame, table: Table, row_count: int, partitions: int) -> DataFrame:
+    """Range-partition rows by arrival. Unlike ``repartitionByRange``, this gives the same batches in every run."""
+    order, placed = list(table.arrival_order), rows
+    if table.has_copies:
+        order, placed = [*order, "_copy"], rows.withColumn("_copy", F.col("_metadata.row_index"))
+    sliced = cut_into_slices(placed, [], order, partitions, min_rows=max(1, row_count // (4 * partitions)))
+    return rows if sliced is None else sliced.repartitionById(partitions, SLICE).select(rows.columns)
+
+
 def _hot_keys(events: DataFrame, key: str, count: int, tasks: int) -> list[int]:
     """The keys that are hot among ``count`` events; there cannot be more of them than twice the number of tasks."""
     shares, min_rows = hot_key_limits(events.sparkSession, tasks)
