@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 
 from tidewatch.sources import tables
 
-# 2025-02-27 00:00:00 UTC, so that shopper actions lie on both sides of the day from which models are judged.
+# 2025-02-27 00:00:00 UTC, so that shopper actions lie on both sides of the day from which models are scored.
 _FIRST_SECOND = 1740614400
 _EDGE_SECONDS = [946684799, 946684800, 4102444799, 4102444800, 0, -5]
 

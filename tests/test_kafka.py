@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tests.support import START, Inbox, at, rows_of
+from tidewatch.cli import build_parser
+from tidewatch.cli.options import topic_of
 from tidewatch.operators.screening import QUARANTINE
 from tidewatch.plans.defaults import RANKINGS
 from tidewatch.plans.items.live import start_hot_items
@@ -17,6 +19,11 @@ TOPIC = KafkaTopic("broker.invalid:9092", "behavior", {"kafka.security.protocol"
 CONNECTION = {"format": "kafka", "kafka.bootstrap.servers": "broker.invalid:9092", "kafka.security.protocol": "SSL"}
 
 
+def test_command_line_names_the_topic():
+    command = "publish lines kafka://broker.invalid:9092 behavior --kafka-option kafka.security.protocol=SSL"
+    assert topic_of(build_parser().parse_args(command.split())) == TOPIC
+
+
 def test_lines_are_published_as_keyless_utf8_values(spark, tmp_path):
     with mock.patch.object(DataFrameWriter, "save", autospec=True) as save:
         TOPIC.publish(spark.createDataFrame([(1, "é,1"), (2, "")], "line_id int, line_text string"))

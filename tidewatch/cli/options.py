@@ -71,6 +71,7 @@ ORDER_LIMIT = Option("--limit", "time allowed for payment", type=duration, defau
 TOPIC = (
     Option("broker", f"{_KAFKA}HOST:PORT[,HOST:PORT...], or a folder that holds topics"),
     Option("topic", "name of the topic"),
+    Option("--kafka-option", "a setting for Spark's Kafka connector", action="append", metavar="KEY=VALUE"),
 )
 BURST = (
     UNIT,
@@ -111,5 +112,6 @@ def report_of(args: Namespace, layout: ReportLayout) -> ReportLayout | None:
 
 def topic_of(args: Namespace) -> Topic:
     if args.broker.startswith(_KAFKA):
-        return KafkaTopic(args.broker.removeprefix(_KAFKA), args.topic)
+        options = dict(option.split("=", 1) for option in args.kafka_option or [])
+        return KafkaTopic(args.broker.removeprefix(_KAFKA), args.topic, options)
     return FolderTopic(f"{args.broker}/{args.topic}", files_per_batch=getattr(args, "files_per_batch", None))

@@ -76,7 +76,8 @@ def period_number(ts: Column | str, period: timedelta) -> Column:
 
 def period_start(ts: Column | str, period: timedelta) -> Column:
     """The start of the UTC minute, hour or other period that holds a timestamp."""
-    return F.timestamp_millis(period_number(ts, period) * millis(period))
+    epoch = F.unix_millis(ts)
+    return F.timestamp_millis(epoch - F.pmod(epoch, F.lit(millis(period))))
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -33,6 +33,7 @@ def burst_alerts(
 
 
 def as_burst_alerts(bursts: DataFrame) -> DataFrame:
+    """The columns of the alert table, from the batch or the live operator."""
     return bursts.select("user_id", "flush_ts", "event_id", "ip", "ts", F.col("event_count").alias("fail_count"))
 
 
@@ -42,6 +43,7 @@ def sequence_alerts(logins: DataFrame, repeats: int = SEQUENCE_REPEATS, limit: t
 
 
 def as_sequence_alerts(sequences: DataFrame) -> DataFrame:
+    """The columns of the alert table, from the batch or the live operator."""
     return sequences.select(
         "event_id",
         "user_id",

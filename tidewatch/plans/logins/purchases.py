@@ -31,5 +31,6 @@ def merge_with_failures(purchases: DataFrame, failures: DataFrame) -> DataFrame:
 
 
 def as_purchase_alerts(flagged: DataFrame) -> DataFrame:
+    """The columns of the alert table, from the batch or the live operator."""
     names = {"ts": "buy_ts", "sign_count": "fail_count", "last_sign_ts": "last_fail_ts"}
     return flagged.select("event_id", "user_id", "item_id", *names).withColumnsRenamed(names)

@@ -37,6 +37,7 @@ def payment_status(orders: DataFrame, limit: timedelta = PAYMENT_LIMIT) -> DataF
 
 
 def as_statuses(creations: DataFrame, limit: timedelta) -> DataFrame:
+    """The columns of the status tables, from the batch or the live operator."""
     return creations.select(
         "event_id",
         "order_id",
@@ -53,6 +54,6 @@ def status_outputs() -> dict[str, Column]:
 
 
 def run_payment_status(events: DataFrame, output: str, limit: timedelta = PAYMENT_LIMIT) -> DataFrame:
-    """Judge raw order events, replacing the tables ``successes``, ``timeouts`` and ``quarantine`` under ``output``."""
+    """Label raw order events, replacing the tables ``successes``, ``timeouts`` and ``quarantine`` under ``output``."""
     orders = screen_orders(events).set_aside(output)
     return route(payment_status(orders, limit), {f"{output}/{name}": test for name, test in status_outputs().items()})

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.functions.times import HOUR, period_number, shifted
+from tidewatch.functions.times import HOUR, period_start, shifted
 from tidewatch.functions.urls import is_known_address
 from tidewatch.operators.reports import ReportLayout
 from tidewatch.operators.sliding import SlidingWindow
@@ -22,7 +22,7 @@ from tidewatch.streaming.windows import emit_top_n, window_counts
 FLOODS = "floods"
 ON_TIME, LATE = "on_time", "late"
 
-_DELIVERIES = "delivery bigint, ts timestamp, watermark_ts timestamp"
+_DELIVERIES = "delivery timestamp, ts timestamp, watermark_ts timestamp"
 
 
 def start_hot_urls(
@@ -73,11 +73,11 @@ def start_late_routing(
 
     A delivery is the lines whose ``arrived_at`` falls in one ``period``. A line is late if it lies more
     than ``delay`` behind the latest time of all earlier deliveries. Each delivery's latest time is
-    stored, which makes the verdict independent of batch boundaries and restarts.
+    stored, which makes a line's route independent of batch boundaries and restarts.
     """
     deliveries = VersionedTable(job.spark, job.path("deliveries"), _DELIVERIES)
     earlier = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
-    verdict = F.when(F.col("ts") < F.col("watermark_ts"), LATE).otherwise(ON_TIME)
+    destination = F.when(F.col("ts") < F.col("watermark_ts"), LATE).otherwise(ON_TIME)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         if not deliveries.holds(batch_id):
@@ -86,8 +86,8 @@ def start_late_routing(
             latest = seen.groupBy("delivery").agg(F.max("ts").alias("ts"))
             watermark = shifted(F.max("ts").over(earlier), -delay)
             deliveries.commit(batch_id, latest.withColumns({"watermark_ts": watermark, PART: F.lit(0)}))
-        routed = batch.join(deliveries.read().drop("ts"), "delivery").drop("delivery").withColumn("route", verdict)
+        routed = batch.join(deliveries.read().drop("ts"), "delivery").drop("delivery").withColumn("route", destination)
         job.route_batch(routed, {name: F.col("route") == name for name in (ON_TIME, LATE)}, batch_id)
 
     log = job.set_aside(screen_access_lines(lines.rows, zone))
-    job.each_batch("routing", log.withColumn("delivery", period_number("arrived_at", period)), route)
+    job.each_batch("routing", log.withColumn("delivery", period_start("arrived_at", period)), route)

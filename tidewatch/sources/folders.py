@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 @dataclass(frozen=True)
 class SharedPath:
@@ -78,7 +80,7 @@ class SharedPath:
 
     @cached_property
     def _path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.location)
+        return getattr(self.spark._jvm, _HADOOP_PATH)(self.location)
 
     @cached_property
     def _file_system(self):

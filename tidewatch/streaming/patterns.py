@@ -20,7 +20,7 @@ from tidewatch.operators import patterns
 from tidewatch.operators.timeline import Timeline
 from tidewatch.streaming.jobs import Results
 from tidewatch.streaming.layout import StateLayout
-from tidewatch.streaming.pending import Events, Rule, Verdict, apply_rule, detail_schema
+from tidewatch.streaming.pending import Events, Rule, Decision, apply_rule, detail_schema
 
 # The rules travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,7 +31,7 @@ _NEVER = -1
 def find_bursts(events: DataFrame, key: str, horizon: timedelta, min_count: int, layout: StateLayout) -> Results:
     """The first event of each burst, with ``flush_ts`` and ``event_count``, once its timer has passed."""
     rule = Rule(
-        on_group=partial(_judge_bursts, millis(horizon), min_count),
+        on_group=partial(_decide_bursts, millis(horizon), min_count),
         findings={"flush_ts": _time_finding("flush_ts"), "event_count": ("bigint", F.col("event_count"))},
         on_table=lambda rows: patterns.find_bursts(rows, key, horizon, min_count),
         decided_at=F.col("flush_ts"),
@@ -41,7 +41,7 @@ def find_bursts(events: DataFrame, key: str, horizon: timedelta, min_count: int,
     return apply_rule(events, key, rule, layout)
 
 
-def _judge_bursts(horizon: int, min_count: int, events: Events, watermark: int) -> Verdict:
+def _decide_bursts(horizon: int, min_count: int, events: Events, watermark: int) -> Decision:
     axis = _time_axis(events, horizon)
     timer = np.searchsorted(axis, axis - horizon)
     flush = events["time"][timer] + horizon
@@ -50,7 +50,7 @@ def _judge_bursts(horizon: int, min_count: int, events: Events, watermark: int)
     still_open = events["is_open"] & (flush > watermark)
     # Who shares an event's timer depends on events up to two horizons before it.
     expiry = events["time"] + 2 * horizon
-    return Verdict(
+    return Decision(
         report=events["is_open"] & ~still_open & is_first & (size >= min_count),
         findings={"flush_ts": flush, "event_count": size},
         still_open=still_open,
@@ -67,25 +67,25 @@ def find_sequences(
         raise ValueError("a sequence needs at least one repeat")
     second = F.from_json("second", detail_schema(events, key))
     rule = Rule(
-        on_group=partial(_judge_sequences, repeats, millis(limit)),
+        on_group=partial(_decide_sequences, repeats, millis(limit)),
         findings={"second": ("string", second), "last_ts": _time_finding("last_ts")},
         on_table=lambda rows: patterns.find_sequences(rows, key, condition, repeats, limit),
         decided_at=F.col("last_ts"),
-        judged=condition,
+        candidate=condition,
         flag=condition,
         ahead=limit,
     )
     return apply_rule(events, key, rule, layout)
 
 
-def _judge_sequences(repeats: int, limit: int, events: Events, watermark: int) -> Verdict:
+def _decide_sequences(repeats: int, limit: int, events: Events, watermark: int) -> Decision:
     wait = _wait_for_flag(events, repeats, limit)
     second = np.minimum(np.arange(len(wait)) + 1, len(wait) - 1)
     matches = events["is_open"] & events["flag"][second] & (wait < limit)
     decided_at = events["time"] + np.where(matches, wait, limit)
     still_open = events["is_open"] & (decided_at > watermark)
     expiry = events["time"] + limit
-    return Verdict(
+    return Decision(
         report=matches & ~still_open,
         findings={"second": events["detail"][second], "last_ts": decided_at},
         still_open=still_open,
@@ -99,11 +99,11 @@ def follow_ups(
 ) -> Results:
     """Each ``start`` event with ``follow_ts``, once it is followed up, or with null once ``limit`` has run out."""
     rule = Rule(
-        on_group=partial(_judge_follow_ups, millis(limit)),
+        on_group=partial(_decide_follow_ups, millis(limit)),
         findings={"follow_ts": _time_finding("follow_ts")},
         on_table=lambda rows: patterns.follow_ups(Timeline.of(rows, [key]), start, follow, limit),
         decided_at=F.coalesce("follow_ts", shifted("ts", limit)),
-        judged=start,
+        candidate=start,
         context=follow,
         flag=follow,
         ahead=limit,
@@ -111,10 +111,10 @@ def follow_ups(
     return apply_rule(events, key, rule, layout)
 
 
-def _judge_follow_ups(limit: int, events: Events, watermark: int) -> Verdict:
+def _decide_follow_ups(limit: int, events: Events, watermark: int) -> Decision:
     wait = _wait_for_flag(events, 1, limit)
     due = events["time"] + np.where(events["is_open"], wait, 0)
-    return Verdict(
+    return Decision(
         report=events["is_open"] & (due <= watermark),
         findings={"follow_ts": np.where(wait < limit, due, _NEVER)},
         still_open=events["is_open"],
@@ -130,11 +130,11 @@ def find_preceded(
     if min_count < 1:
         raise ValueError("at least one sign must be asked for")
     rule = Rule(
-        on_group=partial(_judge_preceded, millis(lookback), min_count),
+        on_group=partial(_decide_preceded, millis(lookback), min_count),
         findings={"sign_count": ("bigint", F.col("sign_count")), "last_sign_ts": _time_finding("last_sign_ts")},
         on_table=lambda rows: patterns.find_preceded(rows, key, sign, lookback, min_count),
         decided_at=F.col("ts"),
-        judged=~sign,
+        candidate=~sign,
         context=sign,
         flag=sign,
         behind=lookback,
@@ -142,7 +142,7 @@ def find_preceded(
     return apply_rule(events, key, rule, layout)
 
 
-def _judge_preceded(lookback: int, min_count: int, events: Events, watermark: int) -> Verdict:
+def _decide_preceded(lookback: int, min_count: int, events: Events, watermark: int) -> Decision:
     axis = _time_axis(events, lookback)
     signs = axis[events["flag"]]
     so_far = np.searchsorted(signs, axis, side="right")
@@ -150,11 +150,11 @@ def _judge_preceded(lookback: int, min_count: int, events: Events, watermark: in
     since_last = axis - np.append(0, signs)[so_far]
 
     is_original = events["is_open"].copy()
-    judged = np.flatnonzero(is_original)
-    is_original[judged[1:]] = np.diff(events["event_id"][judged]) != 0
+    candidates = np.flatnonzero(is_original)
+    is_original[candidates[1:]] = np.diff(events["event_id"][candidates]) != 0
 
     due = events["time"] + np.where(events["flag"], lookback, 0)
-    return Verdict(
+    return Decision(
         report=is_original & (due <= watermark) & (count >= min_count),
         findings={"sign_count": count, "last_sign_ts": events["time"] - since_last},
         still_open=is_original,

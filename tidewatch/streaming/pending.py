@@ -1,13 +1,13 @@
-"""Hold events in Spark's state store until a rule can judge them in event-time order.
+"""Hold events in Spark's state store until a rule can evaluate them in event-time order.
 
 Grouping the state by key would cost a Python call for each of countless small keys, and would put a
 hot key's whole backlog in one task. So there are two kinds of group:
 
-* Ordinary keys are grouped into *shards*, and cut by *slices* of time. A rule judges all keys of such
+* Ordinary keys are grouped into *shards*, and cut by *slices* of time. A rule evaluates all keys of such
   a group at once with array operations. Events near a slice's edge are lent to its neighbors as context.
 * The events of the layout's hot keys are *scattered* over groups regardless of their key. Those groups
   only release what the watermark has made final, and the rule's batch form, which shares a key among
-  tasks, judges it. This takes a second shuffle, and keeps events until they are out of the rule's reach.
+  tasks, evaluates it. This takes a second shuffle, and keeps events until they are out of the rule's reach.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Events = dict[str, np.ndarray]
 """Columns of one group, sorted by ``key``, ``time`` (epoch milliseconds) and ``event_id``.
 
-``is_open`` marks the events that this group has yet to judge. ``seen_at`` is the watermark at which it
+``is_open`` marks the events that this group has yet to evaluate. ``seen_at`` is the watermark at which it
 last looked at an event, or 0 for a new one. ``detail`` holds an event's other columns as JSON.
 """
 
@@ -46,7 +46,7 @@ _RELEASE_FINDINGS = {"_seen_at": "bigint", "_watermark": "bigint"}
 
 
 @dataclass(frozen=True)
-class Verdict:
+class Decision:
     """What a rule makes of each event of a group, knowing all events up to the watermark.
 
     Events to ``report`` are emitted with their ``findings``. Those to ``keep`` stay in the state, to be
@@ -60,7 +60,7 @@ class Verdict:
     due: np.ndarray
 
 
-Judge = Callable[[Events, int], Verdict]
+Evaluator = Callable[[Events, int], Decision]
 
 
 @dataclass(frozen=True)
@@ -68,20 +68,20 @@ class Rule:
     """A rule that reports some of a key's events, with added columns.
 
     Attributes:
-        on_group: Judges a group of pending events at a watermark.
+        on_group: Evaluators a group of pending events at a watermark.
         findings: For each added column, its type as ``on_group`` returns it, and its final value.
         on_table: The rule's batch form.
         decided_at: The event time at which a reported row is final.
-        judged: The events that may be reported.
-        context: The events that a judged one must see, from ``behind`` before it to ``ahead`` after it.
+        candidate: The events that may be reported.
+        context: The events that a candidate must see, from ``behind`` before it to ``ahead`` after it.
         flag: What ``on_group`` tells events apart by.
     """
 
-    on_group: Judge
+    on_group: Evaluator
     findings: Mapping[str, tuple[str, Column]]
     on_table: Callable[[DataFrame], DataFrame]
     decided_at: Column
-    judged: Column | bool = True
+    candidate: Column | bool = True
     context: Column | bool = True
     flag: Column | bool = True
     behind: timedelta = timedelta(0)
@@ -89,20 +89,20 @@ class Rule:
 
 
 def apply_rule(events: DataFrame, key: str, rule: Rule, layout: StateLayout) -> Results:
-    """Judge a watermarked stream."""
+    """Evaluate a rule on a watermarked stream."""
     reported = _hold(events, key, rule, layout).withColumns({name: final for name, (_, final) in rule.findings.items()})
     results = reported.drop(*_RELEASE_FINDINGS)
     if not layout.hot_keys:
         return Results(results)
 
-    def judge_released(batch: DataFrame) -> DataFrame:
+    def evaluate_released(batch: DataFrame) -> DataFrame:
         is_released = F.isnotnull("_watermark")
         is_new = F.unix_millis(rule.decided_at).between(F.col("_seen_at") + 1, F.col("_watermark"))
         of_hot_keys = rule.on_table(batch.where(is_released).drop(*rule.findings)).where(is_new)
         both = batch.where(~is_released).unionByName(of_hot_keys, allowMissingColumns=True)
         return both.to(results.schema)
 
-    return Results(reported, judge_released, rereads_batch=True)
+    return Results(reported, evaluate_released, rereads_batch=True)
 
 
 def detail_schema(events: DataFrame, key: str) -> StructType:
@@ -115,10 +115,10 @@ def _hold(events: DataFrame, key: str, rule: Rule, layout: StateLayout) -> DataF
     findings = {name: kind for name, (kind, _) in rule.findings.items()} | _RELEASE_FINDINGS
     identity = {"key": dict(events.dtypes)[key], "time": "bigint", "event_id": "bigint", "detail": "string"}
     output = identity | findings
-    judge, release = rule.on_group, partial(_release, millis(rule.behind + rule.ahead))
+    evaluate, release = rule.on_group, partial(_release, millis(rule.behind + rule.ahead))
 
     def advance(group: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        return _advance(release if group[0] else judge, batches, state, list(output))
+        return _advance(release if group[0] else evaluate, batches, state, list(output))
 
     schema = ", ".join(f"{name} {kind}" for name, kind in output.items())
     return (
@@ -131,7 +131,7 @@ def _hold(events: DataFrame, key: str, rule: Rule, layout: StateLayout) -> DataF
 
 
 def _assign_groups(events: DataFrame, key: str, rule: Rule, layout: StateLayout) -> DataFrame:
-    judged, context, flag = (F.lit(test).eqNullSafe(True) for test in (rule.judged, rule.context, rule.flag))
+    candidate, context, flag = (F.lit(test).eqNullSafe(True) for test in (rule.candidate, rule.context, rule.flag))
     is_hot = F.col(key).isin(*layout.hot_keys)
     # Any group will do for a hot key's event, so even copies of one event are scattered.
     shard_hash = F.when(is_hot, F.xxhash64("event_id", F.spark_partition_id())).otherwise(F.xxhash64(key))
@@ -149,15 +149,15 @@ def _assign_groups(events: DataFrame, key: str, rule: Rule, layout: StateLayout)
         F.col(key).alias("key"),
         F.unix_millis("ts").alias("time"),
         "event_id",
-        (judged & (F.col("_slice") == own)).alias("is_open"),
+        (candidate & (F.col("_slice") == own)).alias("is_open"),
         F.lit(0).cast("bigint").alias("seen_at"),
         flag.alias("flag"),
-        F.when(judged | is_hot, F.to_json(F.struct(*detail_schema(events, key).names))).alias("detail"),
+        F.when(candidate | is_hot, F.to_json(F.struct(*detail_schema(events, key).names))).alias("detail"),
     )
 
 
 def _advance(
-    judge: Judge, batches: Iterable[pd.DataFrame], state: GroupState, output: Sequence[str]
+    evaluate: Evaluator, batches: Iterable[pd.DataFrame], state: GroupState, output: Sequence[str]
 ) -> Iterator[pd.DataFrame]:
     pieces = [batch for batch in batches if len(batch)]
     if state.exists:
@@ -166,23 +166,23 @@ def _advance(
     events = _select(merged, np.lexsort((merged["event_id"], merged["time"], merged["key"])))
 
     watermark = state.getCurrentWatermarkMs()
-    verdict = judge(events, watermark)
+    decision = evaluate(events, watermark)
 
-    if verdict.keep.any():
-        changes = {"is_open": verdict.still_open, "seen_at": np.full_like(events["time"], watermark)}
-        state.update((_to_bytes(_select(events | changes, verdict.keep)),))
+    if decision.keep.any():
+        changes = {"is_open": decision.still_open, "seen_at": np.full_like(events["time"], watermark)}
+        state.update((_to_bytes(_select(events | changes, decision.keep)),))
         # A timeout fires once the watermark is past it.
-        state.setTimeoutTimestamp(int(verdict.due[verdict.keep].min()) - 1)
+        state.setTimeoutTimestamp(int(decision.due[decision.keep].min()) - 1)
     else:
         state.remove()
-    if verdict.report.any():
-        reported = _select(events | verdict.findings, verdict.report)
+    if decision.report.any():
+        reported = _select(events | decision.findings, decision.report)
         yield pd.DataFrame({name: reported.get(name) for name in output})
 
 
-def _release(reach: int, events: Events, watermark: int) -> Verdict:
+def _release(reach: int, events: Events, watermark: int) -> Decision:
     """Report every final event, each time the watermark moves, for as long as it is within ``reach``."""
-    return Verdict(
+    return Decision(
         report=events["time"] <= watermark,
         findings={"_seen_at": events["seen_at"], "_watermark": np.full_like(events["time"], watermark)},
         still_open=events["is_open"],

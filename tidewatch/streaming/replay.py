@@ -55,8 +55,10 @@ class Replay:
         """Deliver the next batches, or all that are left, and leave the feed open."""
         stop = len(self._files) if batches is None else self._next_file + batches * self._files_per_batch
         for name in self._files[self._next_file : stop]:
-            (self._waiting / name).set_modified((self._first_stamp + self._next_file) * 1000)
-            (self._waiting / name).move_to(self._delivered / name)
+            # Spark takes a folder's files in the order of their modification times.
+            file = self._waiting / name
+            file.set_modified((self._first_stamp + self._next_file) * 1000)
+            file.move_to(self._delivered / name)
             self._next_file += 1
         return folder_feed(self._spark, self.path, self._table.schema, files_per_batch=self._files_per_batch)
 
