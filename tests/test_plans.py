@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import START
+from tidewatch.operators.timeline import Running, Timeline
 from tidewatch.plans.inputs import screen_access_lines, screen_actions, screen_logins, screen_orders
 from tidewatch.plans.items.ranking import rank_items
 from tidewatch.plans.logins.accounts import find_takeovers
@@ -51,6 +52,16 @@ def test_sliced_rules_need_no_python_no_pairing_and_no_single_task(spark, odd_ta
     assert not re.search("Python|Pandas|NestedLoop|Cartesian|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("copies, has_own_shuffle", [(10, False), (100_000, True)])
+def test_only_a_flood_of_copies_is_merged_in_a_shuffle_of_its_own(spark, executed_plan, copies, has_own_shuffle):
+    rows = spark.range(300_000).selectExpr(f"greatest(id, {copies}) AS event_id").selectExpr("*", "event_id % 2 AS key")
+    counted = Timeline.of(rows, ["key"], ["event_id"]).distinct().running(before=Running.count(F.lit(True))).rows()
+    last = counted.agg(F.max("before"))
+
+    assert bool(re.search(r"hashpartitioning\(event_id", executed_plan(last))) == has_own_shuffle
+    assert last.first()[0] == (300_000 - copies) // 2 - 1
+
+
 def test_an_order_with_half_of_all_rows_in_one_second_is_shared_among_tasks(spark):
     is_hot = F.col("id") % 2 == 0
     events = spark.range(1_000_000).select(

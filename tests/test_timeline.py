@@ -43,7 +43,7 @@ def test_a_hot_key_is_split_even_within_one_instant(spark):
     rows = spark.range(300_000).select(
         F.when(F.col("id") < 100_000, -1).otherwise(F.col("id")).alias("key"), F.lit(0).alias("time"), "id"
     )
-    sizes = cut_into_slices(rows, ["key"], ["time", "id"], shares=32, min_rows=1024).groupBy("key", SLICE).count()
+    sizes = cut_into_slices(rows, ["key"], ["time", "id"], shares=32, min_rows=1024).rows.groupBy("key", SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 2 * 300_000 / 32
     assert sizes.where((F.col("key") >= 0) & (F.col(SLICE) > 0)).isEmpty()
 
@@ -53,9 +53,10 @@ def test_evenly_spread_keys_are_not_cut(spark):
     assert cut_into_slices(rows, ["key"], ["id"], shares=16, min_rows=1024) is None
 
 
-def test_cuts_do_not_depend_on_partitioning(spark):
+def test_repeatable_cuts_do_not_depend_on_partitioning(spark):
     def slice_starts(partitions):
-        sliced = cut_into_slices(spark.range(0, 50_000, 1, partitions), [], ["id"], shares=8, min_rows=256)
-        return rows_of(sliced.groupBy(SLICE).agg(F.min("id")))
+        rows = spark.range(50_000, numPartitions=partitions)
+        sliced = cut_into_slices(rows, [], ["id"], shares=8, min_rows=256, repeatable=True)
+        return rows_of(sliced.rows.groupBy(SLICE).agg(F.min("id")))
 
     assert slice_starts(1) == slice_starts(7)

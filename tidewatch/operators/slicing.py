@@ -1,13 +1,13 @@
 """Cut the ordered rows of large keys into consecutive slices of about equal size.
 
 Cuts lie between rows, not at clock times, so even a flood within one second is split. A sample of
-fixed size decides *where* to cut; every row then gets its slice number. The sample is drawn by hash,
-so the same rows give the same cuts however they are stored or partitioned.
+fixed size decides *where* to cut; every row then gets its slice number.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,16 +21,35 @@ MAX_SHARES = 16384
 _SAMPLES_PER_SHARE = 32
 
 
-def cut_into_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], shares: int, min_rows: int, slices_per_share: int = 1
-) -> DataFrame | None:
-    """Add ``SLICE``, which ascends with ``order`` within each key, and ``IS_CUT``; None if no key needs a cut.
+@dataclass(frozen=True)
+class Slices:
+    """Rows with ``SLICE``, which ascends within each key, and ``IS_CUT``, which tells whether the key has several.
+
+    ``has_flood`` is true if some rows that are equal in key and order are too many for one slice.
+    """
+
+    rows: DataFrame
+    has_flood: bool
 
-    A key is cut if it outgrows a share: about one part in ``shares`` of all rows, but no less than
-    ``min_rows``. Runs a job that scans the key and order columns.
+
+def cut_into_slices(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    shares: int,
+    min_rows: int,
+    slices_per_share: int = 1,
+    repeatable: bool = False,
+) -> Slices | None:
+    """Cut the keys that outgrow a share; None if there is none. Runs a job that scans key and order columns.
+
+    A share is about one part in ``shares`` of all rows, but no less than ``min_rows``. A ``repeatable``
+    sample is drawn by hash: it gives the same cuts however the rows are stored, but is blind to copies.
     """
     per_share = min(_SAMPLES_PER_SHARE, min_rows)
-    sample = _draw(rows, keys, order, size=per_share * min(shares, MAX_SHARES), one_in=min_rows // per_share)
+    ticket = F.xxhash64(*keys, *order) if repeatable else F.xxhash64(F.rand(seed=0))
+    row = F.struct(_key_hash(keys, order).alias("_key_hash"), F.struct(*order).alias("position"))
+    sample = _draw(rows, row, ticket, size=per_share * min(shares, MAX_SHARES), one_in=min_rows // per_share)
     cuts = _choose_cuts(sample, per_share, per_slice=max(per_share // slices_per_share, 1)).toArrow()
     if not cuts.num_rows:
         return None
@@ -42,7 +61,7 @@ def cut_into_slices(
     for power in reversed(range(max(map(len, cuts["_cuts"])).bit_length())):
         step = 2**power
         rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + if(get(_cuts, {SLICE} + {step - 1}) <= _position, {step}, 0)"))
-    return rows.drop("_key_hash", "_cuts", "_position")
+    return Slices(rows.drop(*cuts.column_names, "_position"), has_flood=any(cuts["_has_flood"].to_pylist()))
 
 
 def _key_hash(keys: Sequence[str], order: Sequence[str]) -> Column:
@@ -50,14 +69,13 @@ def _key_hash(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.xxhash64(order[0]).bitwiseAND(0)
 
 
-def _draw(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int, one_in: int) -> DataFrame:
-    """An even sample of at most ``size`` positions. Keeping one winner per lot spares counting the rows first."""
-    ticket = F.shiftrightunsigned(F.xxhash64(*keys, *order), 1)
-    row = F.struct(_key_hash(keys, order).alias("_key_hash"), F.struct(*order).alias("position"))
+def _draw(rows: DataFrame, row: Column, ticket: Column, size: int, one_in: int) -> DataFrame:
+    """An even sample of at most ``size`` structs. Keeping one winner per lot spares counting the rows first."""
     return (
-        rows.where(ticket <= (2**63 - 1) // one_in)
-        .groupBy(F.pmod(ticket, F.lit(size)))
-        .agg(F.min_by(row, ticket).alias("row"))
+        rows.withColumn("_ticket", F.shiftrightunsigned(ticket, 1))
+        .where(F.col("_ticket") <= (2**63 - 1) // one_in)
+        .groupBy(F.pmod("_ticket", F.lit(size)))
+        .agg(F.min_by(row, "_ticket").alias("row"))
         .select("row.*")
     )
 
@@ -73,5 +91,5 @@ def _choose_cuts(sample: DataFrame, per_share: int, per_slice: int) -> DataFrame
         .groupBy("_key_hash")
         .agg(cuts.alias("_cuts"), F.sum("drawn").alias("drawn"))
         .where(F.col("drawn") > per_share)
-        .drop("drawn")
+        .select("_key_hash", "_cuts", (F.array_distinct("_cuts") != F.col("_cuts")).alias("_has_flood"))
     )

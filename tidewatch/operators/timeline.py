@@ -51,14 +51,17 @@ class Timeline:
     _rows: DataFrame
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
-    _has_cuts: bool
+    _has_cuts: bool = False
+    _has_flood: bool = False
     _descending: bool = False
 
     @staticmethod
     def of(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = EVENT_ORDER) -> Timeline:
         """Arrange rows by key, or as one sequence if there are no keys. Scans key and order columns once."""
         sliced = cut_into_slices(rows, keys, order, *hot_key_limits(rows.sparkSession), _SLICES_PER_SHARE)
-        return Timeline(rows if sliced is None else sliced, tuple(keys), tuple(order), _has_cuts=sliced is not None)
+        if sliced is None:
+            return Timeline(rows, tuple(keys), tuple(order))
+        return Timeline(sliced.rows, tuple(keys), tuple(order), _has_cuts=True, _has_flood=sliced.has_flood)
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
@@ -68,8 +71,14 @@ class Timeline:
         return replace(self, _rows=self._rows.where(condition))
 
     def distinct(self) -> Timeline:
-        """Drop exact copies before they are sorted, as no cut can separate them."""
-        return replace(self, _rows=self._rows.distinct())
+        """Drop exact copies.
+
+        This shares the shuffle of the window functions, unless there is a flood of copies. No cut can
+        separate those, so they get a shuffle of their own, ahead of which each task merges its part.
+        """
+        shares_shuffle = self._slice_keys and not self._has_flood
+        rows = self._rows.repartition(*self._slice_keys) if shares_shuffle else self._rows
+        return replace(self, _rows=rows.distinct())
 
     def reversed(self) -> Timeline:
         """The same rows from last to first."""

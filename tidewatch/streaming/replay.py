@@ -109,8 +109,9 @@ def _in_arrival_order(rows: DataFrame, table: Table, row_count: int, partitions:
     order, placed = list(table.arrival_order), rows
     if table.has_copies:
         order, placed = [*order, "_copy"], rows.withColumn("_copy", F.col("_metadata.row_index"))
-    sliced = cut_into_slices(placed, [], order, partitions, min_rows=max(1, row_count // (4 * partitions)))
-    return rows if sliced is None else sliced.repartitionById(partitions, SLICE).select(rows.columns)
+    min_rows = max(1, row_count // (4 * partitions))
+    sliced = cut_into_slices(placed, [], order, partitions, min_rows, repeatable=True)
+    return rows if sliced is None else sliced.rows.repartitionById(partitions, SLICE).select(rows.columns)
 
 
 def _hot_keys(events: DataFrame, key: str, count: int, tasks: int) -> list[int]:
