@@ -7,10 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.llm.decontamination import contamination_report, find_leaks
+from tidewatch.llm.jaccard import JaccardJoin, Similarity
 from tidewatch.llm.language import identify_languages, learn_languages
+from tidewatch.llm.neighbors import VoronoiJoin, quantized
+from tidewatch.llm.piece_model import PieceModel
+from tidewatch.llm.pieces import encode_pieces
+from tidewatch.llm.pii.examples import synthetic_examples
+from tidewatch.llm.pii.spans import learn_spans
 from tidewatch.llm.substrings import remove_repeated_passages
 from tidewatch.llm.tables import load
 from tidewatch.llm.token_files import read_token_files, write_token_files
+from tidewatch.llm.toxicity import TOXIC_FROM, ToxicityModel, learn_toxicity, score_toxicity
+from tidewatch.llm.warc.reader import read_warc
+from tidewatch.llm.warc.writer import ORIGINAL_PAGE_ID, PAGE_ID, write_warc
 from tidewatch.sources.folders import new_scratch_folder
 
 
@@ -28,18 +38,94 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component, where documents link if they share 85% of their four-word shingles."""
+    return JaccardJoin(load(spark, data_dir, "documents"), Similarity(shingle_words=4, percent=85)).components()
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learned from the four fifths of them that are not held out."""
-    documents, held_out = load(spark, data_dir, "documents"), in_fold(0, of=5)
+    documents, held_out = load(spark, data_dir, "documents"), _in_fold(0, of=5)
     identified = identify_languages(documents, learn_languages(documents.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def in_fold(fold: int, of: int) -> Column:
-    """Whether ``doc_id`` falls into one of several fixed folds; null for a null id, which is thus never learned from."""
-    return F.crc32(F.col("doc_id").cast("string")) % of == fold
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, counts and a digest of its proven personal data, and all spans that would be redacted."""
+    model = learn_spans(synthetic_examples(spark))
+    found = load(spark, data_dir, "documents").select("doc_id", model.find(F.col("text")).alias("spans"))
+    proven = F.filter("spans", lambda span: span["proven"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(proven, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column | str) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(parts, ",")
+
+    counts = map(count, ("email", "ip", "card", "phone"))
+    digest = F.sha2(listed(proven), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds benchmark items, verbatim or edited, and which one most fully."""
+    documents = load(spark, data_dir, "documents")
+    return contamination_report(documents, find_leaks(documents, load(spark, data_dir, "benchmark")))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out of learning."""
+    scored = score_toxicity(load(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", _label_is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    return encode_pieces(load(spark, data_dir, "documents"), piece_model(tokenizer_dir))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner product in fixed point."""
+    vectors = load(spark, data_dir, "embeddings").select("vec_id", quantized(F.col("embedding"), 1024).alias("vector"))
+    return VoronoiJoin(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10).neighbors()
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, storing equal payloads once, and describe each record as read back."""
+    folder = new_scratch_folder(spark, "archives")
+    write_warc(load(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
+    stated_bytes = F.col("http_fields")["content-length"].cast("long")
+    return read_warc(spark, folder).select(
+        F.col("fields")[PAGE_ID.lower()].cast("long").alias("page_id"),
+        F.coalesce(F.length("payload"), stated_bytes).alias("payload_bytes"),
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type",
+        F.col("fields")[ORIGINAL_PAGE_ID.lower()].cast("long").alias("refers_to"),
+    )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learned from the three quarters of the labels that are not held out."""
+    labels = load(spark, data_dir, "labels").where(~_label_is_held_out())
+    return learn_toxicity(load(spark, data_dir, "documents"), labels)
+
+
+def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
+    """The standard vocabulary of 32,000 pieces."""
+    return PieceModel.read(tokenizer_path("piece_bpe_32k.model", tokenizer_dir))
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder``, or else in the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def _label_is_held_out() -> Column:
+    return _in_fold(2, of=4)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether ``doc_id`` falls into a fixed fold; null for a null id, which is thus never learned from."""
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold

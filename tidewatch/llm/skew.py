@@ -1,0 +1,18 @@
+"""Joins in which one key may hold a large part of all rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidewatch.session import task_count
+
+
+def spread_join(rows: DataFrame, lookup: DataFrame, key: str, by: str) -> DataFrame:
+    """An inner join on ``key`` that deals each key's ``rows`` over all tasks, by the column ``by``.
+
+    A row of ``lookup`` is copied only to the tasks that have its key, so rare keys cost no copies.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(by), F.lit(task_count(rows.sparkSession))))
+    copies = salted.select(key, "_salt").distinct().join(lookup, key)
+    return salted.join(copies, [key, "_salt"]).drop("_salt")
