@@ -15,8 +15,9 @@ from tests.support import at, rows_of, sql_rows
 from tidewatch.plans.logins import classifier
 from tidewatch.plans.logins.queries import REVIEWS_HELD_OUT_FROM, login_attack_classifier
 from tidewatch.plans.shoppers import conversion, queries
-from tidewatch.plans.shoppers.forecast import run_view_forecast
+from tidewatch.plans.shoppers.forecast import hourly_views, run_view_forecast
 from tidewatch.plans.shoppers.queries import ACTIONS_HELD_OUT_FROM
+from tidewatch.plans.shoppers.segments import run_segmentation
 from tidewatch.sources.tables import BEHAVIOR_EVENTS, IP_REVIEWS, LOGIN_EVENTS
 
 CUT = int(ACTIONS_HELD_OUT_FROM.timestamp())
@@ -108,6 +109,13 @@ class TestViewForecast:
         assert [row[3] for row in early] == pytest.approx([row[3] for row in late])
         assert LinearRegressionModel.load(f"{tmp_path}/model").numFeatures > 0
 
+    def test_learns_from_all_of_a_long_history_but_not_from_the_years_after_a_stray_date(self, spark):
+        first_hour, hours = CUT // 3600, 200 * 24
+        times = [CUT - 3600 * back for back in (*range(1, hours + 1), 9000 * 24)]
+        events = BEHAVIOR_EVENTS.from_records(spark, [(n, 1, 1, 1, "pv", time) for n, time in enumerate(times)])
+        series = hourly_views(events, first_hour, first_hour + 5)
+        assert tuple(series.agg(F.count("*"), F.sum("view_count")).first()) == (24 + hours + 5, hours + 1)
+
 
 class TestRecommendations:
     @staticmethod
@@ -170,6 +178,13 @@ class TestSegments:
         spread_in_bands = sum(((points[band] - points[band].mean(axis=0)) ** 2).sum() for band in bands)
         assert distances[segments, np.arange(len(points))].sum() < 0.9 * spread_in_bands
 
+    def test_centers_and_sizes_are_stored(self, spark, tmp_path):
+        actions = [(1, "pv"), (2, "pv"), (3, "buy"), (3, "buy"), (3, "buy")]
+        records = [(number, user, 1, 1, behavior, CUT) for number, (user, behavior) in enumerate(actions)]
+        run_segmentation(BEHAVIOR_EVENTS.from_records(spark, records), str(tmp_path), segments=2)
+        centers = rows_of(spark.read.parquet(f"{tmp_path}/segments").drop("segment"))
+        assert np.allclose(centers, [(1, 0, 0, 0, math.log(4)), (2, math.log(2), 0, 0, 0)])
+
     def test_cover_every_odd_shopper(self, spark, odd_tables):
         shoppers = rows_of(queries.shopper_segments(spark, odd_tables))
         assert [row[:5] for row in shoppers] == sql_rows(odd_tables, "valid_actions", self.COUNTS)

@@ -19,9 +19,6 @@ from tidewatch.sources.sinks import materialize
 
 _DAY_HOURS = 24
 
-# History is followed hour by hour for this long; older views count only towards a category's share.
-_DETAILED_HOURS = 8 * 7 * _DAY_HOURS
-
 _FEATURES = ("expected", "shop_surprise", "last_hour_surprise", "last_day_surprise")
 
 
@@ -31,7 +28,7 @@ def run_view_forecast(events: DataFrame, since: datetime, hours: int, output: st
     Each hour's forecast is made as if at its start, from all earlier views.
     """
     first_hour = (since - EPOCH) // HOUR
-    series = materialize(_describe_hours(_hourly_views(events, first_hour, first_hour + hours)), "category-hours")
+    series = materialize(_describe_hours(hourly_views(events, first_hour, first_hour + hours)), "category-hours")
     model = _train(series.where(F.col("hour") < first_hour))
     model.write().overwrite().save(f"{output}/model")
 
@@ -44,20 +41,26 @@ def run_view_forecast(events: DataFrame, since: datetime, hours: int, output: st
     )
 
 
-def _hourly_views(events: DataFrame, first_hour: int, stop_hour: int) -> DataFrame:
-    """A gapless series up to ``stop_hour`` for each category known before ``first_hour``, with its ``older_views``."""
-    hour, detail_from = F.col("hour"), first_hour - _DETAILED_HOURS
+def hourly_views(events: DataFrame, first_hour: int, stop_hour: int) -> DataFrame:
+    """The ``view_count`` per ``hour`` up to ``stop_hour``, for each category since its first view before ``first_hour``.
+
+    Past days on which the whole shop had no view are left out, so a stray date adds one day and not years of zeros.
+    """
+    hour = F.col("hour")
     counts = views_of(events, "category_id").groupBy("category_id", period_number("ts", HOUR).alias("hour")).count()
     counts = materialize(counts.withColumnRenamed("count", "view_count"), "category-views")
-    older = F.sum(F.when(hour < detail_from, F.col("view_count")).otherwise(0))
-    hours = F.sequence(F.greatest("known_since", F.lit(detail_from)), F.lit(stop_hour - 1))
+    past = counts.where(hour < first_hour)
+    # Valid times span a century, which bounds the days.
+    midnights = {row[0] for row in past.select(hour - hour % _DAY_HOURS).distinct().collect()}
+    midnights.update(range(first_hour - first_hour % _DAY_HOURS, stop_hour, _DAY_HOURS))
     return (
-        counts.where(hour < first_hour)
-        .groupBy("category_id")
-        .agg(F.min(hour).alias("known_since"), older.alias("older_views"))
-        .select("category_id", "older_views", F.explode(hours).alias("hour"))
+        past.groupBy("category_id")
+        .agg(F.min(hour).alias("known_since"))
+        .withColumn("midnight", F.explode(F.lit(sorted(midnights)).cast("array<bigint>")))
+        .withColumn("hour", F.explode(F.sequence("midnight", F.col("midnight") + _DAY_HOURS - 1)))
+        .where((hour >= F.col("known_since")) & (hour < stop_hour))
         .join(counts, ["category_id", "hour"], "left")
-        .fillna(0, "view_count")
+        .select("category_id", hour, F.coalesce("view_count", F.lit(0)).alias("view_count"))
     )
 
 
@@ -73,7 +76,7 @@ def _describe_hours(series: DataFrame) -> DataFrame:
         "last_day_surprise": F.avg(surprise).over(_hours_before(_DAY_HOURS)),
     }
     return (
-        series.withColumn("so_far", F.col("older_views") + F.sum(views).over(_hours_before(None)))
+        series.withColumn("so_far", F.sum(views).over(_hours_before(None)))
         .withColumn("share", F.try_divide("so_far", F.sum("so_far").over(same_hour)))
         .withColumn("shop_views", F.sum(views).over(same_hour))
         .withColumn("usual_shop_views", F.avg(shop).over(same_time_of_day.rowsBetween(Window.unboundedPreceding, -1)))
@@ -86,7 +89,7 @@ def _describe_hours(series: DataFrame) -> DataFrame:
 
 def _hours_before(count: int | None) -> WindowSpec:
     start = Window.unboundedPreceding if count is None else -count
-    return Window.partitionBy("category_id").orderBy("hour").rowsBetween(start, -1)
+    return Window.partitionBy("category_id").orderBy("hour").rangeBetween(start, -1)
 
 
 def _train(history: DataFrame) -> LinearRegressionModel:
