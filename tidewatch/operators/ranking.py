@@ -11,9 +11,6 @@ from tidewatch.functions.times import period_number, shifted
 from tidewatch.operators.screening import Screened, ScreenedLines
 from tidewatch.operators.sliding import FIRST, STOP, SlidingWindow, each_window, level_spans, span_totals
 
-# Bounds a broadcast. Bars only save work: windows without one are ranked from all of their keys.
-_MAX_BARS = 1_000_000
-
 
 def top_n(
     scores: DataFrame, key: str, n: int, by: str = "view_count", within: Sequence[str] = ("window_end",)
@@ -40,21 +37,26 @@ def rank_lines(lines: ScreenedLines, keep: Column, key: str, window: SlidingWind
     first, stop = window.span("ts")
     counts = lines.count_by({key: F.col(key), FIRST: first, STOP: stop}, keep)
     spans = counts.accepted.withColumnRenamed("line_count", "view_count")
-    return Screened(top_n_of_spans(spans, key, window, n), counts.rejected)
+    return Screened(top_n_of_spans(spans, key, window, n), counts.rejected, counts.source)
 
 
-def top_n_of_spans(spans: DataFrame, key: str, window: SlidingWindow, n: int, by: str = "view_count") -> DataFrame:
+def top_n_of_spans(
+    spans: DataFrame, key: str, window: SlidingWindow, n: int, by: str = "view_count", per: Sequence[str] = ()
+) -> DataFrame:
     """The ``n`` keys with the greatest positive sum of ``by`` in each window, from one row per key and span.
 
     The long tail is discarded before it is spread over its windows: a span's n-th best total is a bar
     that ``n`` keys reach in every window of the span, so a key whose whole sum is below it cannot rank.
+    With ``per``, each value of those columns has rankings of its own.
     """
-    bars = top_n(spans, key, n, by, within=[FIRST, STOP]).where((F.col("rank") == n) & (F.col(by) > 1))
-    bars = bars.select(FIRST, STOP, by).toDF("bar_first", "bar_stop", "bar").limit(_MAX_BARS)
-    is_beaten = (F.col(FIRST) == F.col("bar_first")) & (F.col(STOP) <= F.col("bar_stop")) & (F.col(by) < F.col("bar"))
-    levels = level_spans(spans, [key], spans.drop(key, FIRST, STOP).columns).where(F.col(by) > 0)
-    contenders = levels.join(F.broadcast(bars), is_beaten, "left_anti")
-    return top_n(each_window(contenders, [key], window), key, n, by)
+    bars = top_n(spans, key, n, by, within=[*per, FIRST, STOP]).where((F.col("rank") == n) & (F.col(by) > 1))
+    bars = bars.select(*(F.col(name).alias(f"bar_{name}") for name in (*per, FIRST, STOP, by)))
+    is_beaten = [F.col(name) == F.col(f"bar_{name}") for name in (*per, FIRST)]
+    is_beaten += [F.col(STOP) <= F.col(f"bar_{STOP}"), F.col(by) < F.col(f"bar_{by}")]
+    keys = [*per, key]
+    levels = level_spans(spans, keys, spans.drop(*keys, FIRST, STOP).columns).where(F.col(by) > 0)
+    contenders = levels.join(bars, is_beaten, "left_anti")
+    return top_n(each_window(contenders, keys, window), key, n, by, within=["window_end", *per])
 
 
 def streaks(ranking: DataFrame, key: str, window: SlidingWindow) -> DataFrame:

@@ -24,40 +24,53 @@ class MalformedInputError(ValueError):
 
 @dataclass(frozen=True)
 class Screened:
-    """Each input row is in exactly one half: typed in ``accepted``, or verbatim with a ``reason`` in ``rejected``."""
+    """Each input row is in exactly one half: typed in ``accepted``, or verbatim with a ``reason`` in ``rejected``.
+
+    Both are cheap selections from ``source``, so caching that spares reading and parsing the input twice.
+    """
 
     accepted: DataFrame
     rejected: DataFrame
+    source: DataFrame
 
     def set_aside(self, output: str, strict: bool = False) -> DataFrame:
         """Replace ``<output>/quarantine`` with the rejects, fail on any if ``strict``, and return the other rows."""
         quarantine = f"{output}/{QUARANTINE}"
         stored = replace_table(self.rejected, quarantine)
-        if strict and (count := stored.count()):
+        rows = F.col("line_count") if "line_count" in stored.columns else F.lit(1)
+        if strict and (count := stored.agg(F.sum(rows)).first()[0]):
             raise MalformedInputError(count, quarantine)
         return self.accepted
 
 
 @dataclass(frozen=True)
 class ScreenedLines(Screened):
-    """Screened text. Reading both halves parses every line twice, which :meth:`count_by` avoids."""
+    """Screened text. Reading both halves parses every line twice, which the methods here avoid."""
 
-    parsed: DataFrame
+    def stored(self) -> Screened:
+        """The same halves from a table of the parsed lines, which holds the text only of the rejects."""
+        reject = F.when(F.isnotnull("reason"), F.struct(self.rejected.columns)).alias("_reject")
+        return _halves(materialize(self.source.select(*self.accepted.columns, reject), "parsed-lines"))
 
     def count_by(self, groups: Mapping[str, Column], keep: Column | bool = True) -> Screened:
         """In one pass, the ``line_count`` of each distinct reject, and of each group of the lines to ``keep``."""
         is_rejected = F.isnotnull("reason")
         reject = F.when(is_rejected, F.struct(self.rejected.columns)).alias("_reject")
         counts = materialize(
-            self.parsed.where(is_rejected | keep)
+            self.source.where(is_rejected | keep)
             .groupBy(reject, *(F.when(~is_rejected, group).alias(name) for name, group in groups.items()))
             .agg(F.count("*").alias("line_count")),
             "line-counts",
         )
-        return Screened(
-            accepted=counts.where(F.isnull("_reject")).drop("_reject"),
-            rejected=counts.where(F.isnotnull("_reject")).select("_reject.*", "line_count"),
-        )
+        return _halves(counts, "line_count")
+
+
+def _halves(rows: DataFrame, *on_both: str) -> Screened:
+    return Screened(
+        accepted=rows.where(F.isnull("_reject")).drop("_reject"),
+        rejected=rows.where(F.isnotnull("_reject")).select("_reject.*", *on_both),
+        source=rows,
+    )
 
 
 def screen_lines(lines: DataFrame, line_format: LineFormat) -> ScreenedLines:
@@ -74,7 +87,7 @@ def screen_lines(lines: DataFrame, line_format: LineFormat) -> ScreenedLines:
     return ScreenedLines(
         accepted=parsed.where(F.isnull("reason")).drop("line_text", "pieces", "reason"),
         rejected=parsed.where(F.isnotnull("reason")).select(*lines.columns, "reason"),
-        parsed=parsed,
+        source=parsed,
     )
 
 
@@ -91,4 +104,5 @@ def screen_events(events: DataFrame, unit: TimeUnit, *required: str) -> Screened
     return Screened(
         accepted=accepted.withColumn("ts", from_epoch(epoch, unit)).drop("event_time"),
         rejected=events.withColumn("reason", reason).where(F.col("reason").isNotNull()),
+        source=events,
     )

@@ -36,7 +36,7 @@ def screen_behavior_lines(lines: DataFrame) -> ScreenedLines:
 def screen_messages(messages: DataFrame) -> Screened:
     """Messages whose ``payload`` is a behavior line; rejected ones keep their raw bytes."""
     lines = screen_behavior_lines(messages.withColumn("line_text", decode_utf8(F.col("payload"))))
-    return Screened(lines.accepted.drop("payload"), lines.rejected.drop("line_text"))
+    return Screened(lines.accepted.drop("payload"), lines.rejected.drop("line_text"), lines.source)
 
 
 def screen_access_lines(lines: DataFrame, zone: str = "UTC") -> ScreenedLines:

@@ -14,11 +14,13 @@ from tidewatch.operators.sliding import (
     FIRST,
     STOP,
     SlidingWindow,
+    distinct_spans,
+    each_window,
+    level_spans,
     span_totals,
     sum_spans,
     trim_overlaps,
     window_distinct,
-    window_totals,
 )
 from tidewatch.operators.timeline import Timeline
 from tidewatch.plans.defaults import RANKINGS, SLIDING_HOUR
@@ -42,16 +44,16 @@ def rank_categories(events: DataFrame, window: SlidingWindow = SLIDING_HOUR, n:
 def rank_within_categories(events: DataFrame, window: SlidingWindow = SLIDING_HOUR, n: int = TOP_ITEMS) -> DataFrame:
     """Each category's own most viewed items of each window."""
     keys = ["category_id", "item_id"]
-    counts = window_totals(views_of(events, *keys), keys, window, view_count=F.count("*"))
-    return top_n(counts, "item_id", n, within=["window_end", "category_id"])
+    spans = span_totals(views_of(events, *keys), keys, window, view_count=F.count("*"))
+    return top_n_of_spans(spans, "item_id", window, n, per=["category_id"])
 
 
 def rank_by_viewers(events: DataFrame, window: SlidingWindow = SLIDING_HOUR, n: int = TOP_ITEMS) -> DataFrame:
     """The items that most distinct users viewed in each window, so that no single user can make an item hot."""
-    counts = window_distinct(views_of(events, "user_id", "item_id"), ["item_id"], "user_id", window).select(
-        "window_end", "item_id", F.col("distinct_count").alias("viewer_count"), F.col("row_count").alias("view_count")
+    spans = distinct_spans(views_of(events, "user_id", "item_id"), ["item_id"], "user_id", window).select(
+        "item_id", FIRST, STOP, F.col("distinct_count").alias("viewer_count"), F.col("row_count").alias("view_count")
     )
-    return top_n(counts, "item_id", n, by="viewer_count")
+    return top_n_of_spans(spans, "item_id", window, n, by="viewer_count")
 
 
 def rank_by_gain(events: DataFrame, window: SlidingWindow = SLIDING_HOUR, n: int = TOP_ITEMS) -> DataFrame:
@@ -66,9 +68,11 @@ def rank_by_gain(events: DataFrame, window: SlidingWindow = SLIDING_HOUR, n: int
     as_past = F.struct(*later, none.alias("view_count"), views.alias("previous_count"))
     spans = span_totals(views_of(events, "item_id"), ["item_id"], window, views=F.count("*"))
     both = spans.select("item_id", F.inline(F.array(as_present, as_past)))
-    counts = sum_spans(both, ["item_id"], window, ["view_count", "previous_count"])
-    gains = counts.withColumn("gain", F.col("view_count") - F.col("previous_count")).where(F.col("gain") > 0)
-    return top_n(gains, "item_id", n, by="gain")
+    levels = level_spans(both, ["item_id"], ["view_count", "previous_count"])
+    gains = levels.withColumn("gain", F.col("view_count") - F.col("previous_count")).where(F.col("gain") > 0)
+    # Of the items whose gain is level over the very same windows, only the best can rank in any of them.
+    contenders = top_n(gains, "item_id", n, by="gain", within=[FIRST, STOP]).drop("rank")
+    return top_n(each_window(contenders, ["item_id"], window), "item_id", n, by="gain")
 
 
 def measure_conversion(
