@@ -1,13 +1,15 @@
 """Pick each key's intervals so that none overlaps the one picked before it.
 
 Whether an interval is picked depends on every earlier pick, which looks like a job for one task
-per key. Instead, time is cut into blocks and the work is done in three parallel steps:
+per key. Instead, time is cut into blocks, and those are gathered into ever longer ones:
 
-1. Each block works out, for every way of entering it, when its last pick would end.
-2. Each key chains those few summaries to learn when it is really free to enter each block.
-3. Each block makes its picks from that moment on.
+1. Going up, each block works out, for every way of entering it, when its last pick would end. These
+   summaries are intervals themselves, from which the next longer block is summarized in the same way.
+2. Going down, each block learns when the key is really free to enter it, and tells its parts.
+3. The shortest blocks make their picks from that moment on.
 
-Only one interval per millisecond can ever be picked, so a block's size is bounded by its length.
+Only one interval per millisecond can ever be picked, so a shortest block's size is bounded by its length. A longer
+one sees only the summaries of its few parts, so no task gets more of a key as its history grows.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from tidewatch.sources.sinks import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ROWS_PER_SHARD = 500_000
+_PARTS_PER_BLOCK = 16
 _BLOCK = ["key", "block"]
 
 
@@ -45,15 +48,26 @@ def pick_disjoint(intervals: DataFrame, key: str, block: timedelta) -> DataFrame
         .select(*_BLOCK, "start", "first.*"),
         "intervals",
     )
-    shards = task_count(candidates.sparkSession) + candidates.count() // _ROWS_PER_SHARD
+    count, first_block, last_block = candidates.agg(F.count("*"), F.min("block"), F.max("block")).first()
+    shards = task_count(candidates.sparkSession) + count // _ROWS_PER_SHARD
 
-    def sharded(rows: DataFrame, by: list[str]) -> GroupedData:
+    def sharded(rows: DataFrame) -> GroupedData:
         # Most blocks are tiny, so each Python call takes a shard of many.
-        return rows.groupBy(F.pmod(F.xxhash64(*by), F.lit(shards)))
-
-    crossings = sharded(candidates, _BLOCK).applyInPandas(_crossings, candidates.schema)
-    entries = sharded(crossings, ["key"]).applyInPandas(_entries, candidates.select(*_BLOCK, "start").schema)
-    picks = sharded(candidates, _BLOCK).cogroup(sharded(entries, _BLOCK)).applyInPandas(_picks, candidates.schema)
+        return rows.groupBy(F.pmod(F.xxhash64(*_BLOCK), F.lit(shards)))
+
+    levels = [candidates.withColumns({"block": F.col("block") - (first_block or 0), "part": F.col("block")})]
+    schema = levels[0].withColumn("free_from", F.col("start")).schema
+    highest = last_block - first_block if count else 0
+    while highest:
+        crossings = sharded(levels[-1]).applyInPandas(_crossings, levels[-1].schema)
+        longer = {"block": F.floor(F.col("block") / _PARTS_PER_BLOCK), "part": F.col("block")}
+        highest //= _PARTS_PER_BLOCK
+        levels.append((materialize(crossings, "crossings") if highest else crossings).withColumns(longer))
+
+    picks = sharded(levels[-1]).applyInPandas(lambda rows: _walk(rows.assign(free_from=0)), schema)
+    for level in reversed(levels[:-1]):
+        entries = picks.select("key", F.col("part").alias("block"), "free_from")
+        picks = sharded(level).cogroup(sharded(entries)).applyInPandas(_picks, schema)
     times = (F.timestamp_millis(edge).alias(f"{edge}_ts") for edge in ("start", "end"))
     return picks.select(F.col("key").alias(key), "event_id", *times)
 
@@ -71,16 +85,14 @@ def _crossings(blocks: pd.DataFrame) -> pd.DataFrame:
     return crossings[np.append((outcome[:-1] != outcome[1:]).any(axis=1), True)]
 
 
-def _entries(crossings: pd.DataFrame) -> pd.DataFrame:
-    """One row per block that gets a pick, with ``start`` the time from which the key is free there."""
-    chains = _Chains(crossings, ["key"])
-    taken = chains.walk()
-    return taken[_BLOCK].assign(start=taken.groupby("key")["end"].shift(fill_value=0))
+def _picks(blocks: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
+    return _walk(blocks.merge(entries, on=_BLOCK))
 
 
-def _picks(blocks: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
-    rows = blocks.merge(entries.rename(columns={"start": "free_from"}), on=_BLOCK)
-    return _Chains(rows.loc[rows["start"] >= rows["free_from"], blocks.columns], _BLOCK).walk()
+def _walk(rows: pd.DataFrame) -> pd.DataFrame:
+    """Each block's picks from its ``free_from`` on, each with the time from which the key was free for it."""
+    taken = _Chains(rows[rows["start"] >= rows["free_from"]], _BLOCK).walk()
+    return taken.assign(free_from=np.maximum(taken["free_from"], taken.groupby(_BLOCK)["end"].shift(fill_value=0)))
 
 
 class _Chains:
