@@ -35,15 +35,14 @@ def load_lines(lines: ScreenedLines, output: str, identity: Sequence[str] = ("li
     Lines whose ``identity`` is already stored are skipped, so a load can be repeated or resumed. In
     strict mode a single malformed line fails the load before any event is added.
     """
-    counts = lines.count_by({"event_date": utc_date("ts")})
-    quarantine = f"{output}/{QUARANTINE}"
-    append_new(counts.rejected.drop("line_count"), quarantine, identity)
-    rejected = counts.rejected.count()
+    parsed, quarantine = lines.stored(), f"{output}/{QUARANTINE}"
+    append_new(parsed.rejected, quarantine, identity)
+    rejected = parsed.rejected.count()
     if strict and rejected:
         raise MalformedInputError(rejected, quarantine)
 
-    per_date = dict(counts.accepted.collect())
-    events = lines.accepted.withColumn("event_date", utc_date("ts"))
+    events = parsed.accepted.withColumn("event_date", utc_date("ts"))
+    per_date = dict(events.groupBy("event_date").count().collect())
     table = append_new(events, f"{output}/events", identity, "event_date", F.col("event_date").isin(*per_date))
     load = Load(sum(per_date.values()), rejected, table)
     _LOG.info("%s: %s", output, load)

@@ -67,7 +67,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _writer(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
-    return rows.write if partition_by is None else rows.write.partitionBy(partition_by)
+    """Rebalancing gathers a small partition into one file and spreads a large one over tasks."""
+    return rows.write if partition_by is None else rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
 
 
 def _stored(like: DataFrame, *paths: str) -> DataFrame:
