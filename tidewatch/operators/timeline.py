@@ -3,7 +3,9 @@
 ``Window.partitionBy(key)`` sorts all rows of a key in one task. A :class:`Timeline` instead cuts
 the rows of any key that exceeds a task's fair share into consecutive slices, runs the window
 function per slice, and hands each slice the little it needs from the others: a total, or the
-next few rows. Results never depend on where the cuts fall, and without a hot key the plan is a plain window.
+next few rows. The rows of cut keys are stored once for that, so that the input is scanned three times
+however many functions follow: for a sample, for those rows, and for the result. Results never depend on
+where the cuts fall, and without a hot key the plan is a plain window.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators.slicing import IS_CUT, SLICE, cut_into_slices
 from tidewatch.session import hot_key_limits
+from tidewatch.sources.sinks import materialize
 
 EVENT_ORDER = ("ts", "event_id")
 
@@ -51,24 +54,25 @@ class Timeline:
     _rows: DataFrame
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
-    _has_cuts: bool = False
+    _cut_rows: DataFrame | None = None
     _has_flood: bool = False
     _descending: bool = False
 
     @staticmethod
     def of(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = EVENT_ORDER) -> Timeline:
-        """Arrange rows by key, or as one sequence if there are no keys. Scans key and order columns once."""
+        """Arrange rows by key, or as one sequence if there are no keys."""
         sliced = cut_into_slices(rows, keys, order, *hot_key_limits(rows.sparkSession), _SLICES_PER_SHARE)
         if sliced is None:
             return Timeline(rows, tuple(keys), tuple(order))
-        return Timeline(sliced.rows, tuple(keys), tuple(order), _has_cuts=True, _has_flood=sliced.has_flood)
+        cut_rows = materialize(sliced.rows.where(IS_CUT), "hot-keys")
+        return Timeline(sliced.rows, tuple(keys), tuple(order), cut_rows, sliced.has_flood)
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
         return self._rows.drop(SLICE, IS_CUT)
 
     def where(self, condition: Column) -> Timeline:
-        return replace(self, _rows=self._rows.where(condition))
+        return self._changed(lambda rows: rows.where(condition))
 
     def distinct(self) -> Timeline:
         """Drop exact copies.
@@ -77,8 +81,7 @@ class Timeline:
         separate those, so they get a shuffle of their own, ahead of which each task merges its part.
         """
         shares_shuffle = self._slice_keys and not self._has_flood
-        rows = self._rows.repartition(*self._slice_keys) if shares_shuffle else self._rows
-        return replace(self, _rows=rows.distinct())
+        return self._changed(lambda rows: (rows.repartition(*self._slice_keys) if shares_shuffle else rows).distinct())
 
     def reversed(self) -> Timeline:
         """The same rows from last to first."""
@@ -87,42 +90,43 @@ class Timeline:
     def running(self, **aggregates: Running) -> Timeline:
         """Add aggregates over the key's earlier rows, the current one excluded."""
         earlier_rows = self._within_slice().rowsBetween(Window.unboundedPreceding, -1)
-        rows = self._rows.withColumns({name: each.aggregate.over(earlier_rows) for name, each in aggregates.items()})
-        if not self._has_cuts:
-            return replace(self, _rows=rows)
+        own = {name: each.aggregate.over(earlier_rows) for name, each in aggregates.items()}
+        within = self._changed(lambda rows: rows.withColumns(own))
+        if self._cut_rows is None:
+            return within
 
         earlier_slices = self._across_slices(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         before_slice = [each.merge(name).over(earlier_slices).alias(name) for name, each in aggregates.items()]
         carried = (
-            self._rows.where(IS_CUT)
-            .groupBy(self._slice_keys)
+            self._cut_rows.groupBy(self._slice_keys)
             .agg(*(each.aggregate.alias(name) for name, each in aggregates.items()))
             .select(*self._slice_keys, F.struct(*before_slice).alias("_carried"))
         )
         combined = {name: each.combine(F.col(name), F.col("_carried")[name]) for name, each in aggregates.items()}
-        return replace(self, _rows=self._hand_over(rows, carried).withColumns(combined).drop("_carried"))
+        return within._changed(lambda rows: self._hand_over(rows, carried).withColumns(combined).drop("_carried"))
 
     def lead(self, offset: int = 1, /, **values: Column) -> Timeline:
         """Add values of the row ``offset`` places later; null if the key has no such row."""
+        if offset == 0:
+            return self._changed(lambda rows: rows.withColumns(values))
         value = F.struct(*(column.alias(name) for name, column in values.items()))
-        rows = self._rows.withColumn("_ahead", F.lead(value, offset).over(self._within_slice()))
+        result = self._changed(lambda rows: rows.withColumn("_ahead", F.lead(value, offset).over(self._within_slice())))
         ahead = F.col("_ahead")
-        if self._has_cuts:
+        if self._cut_rows is not None:
             next_rows = self._across_slices(*self._order).rowsBetween(1, offset)
             # Among the first rows of all slices, those after a slice's own are the ones that follow it.
             carried = (
-                self._rows.where(IS_CUT)
-                .withColumn("_place", F.row_number().over(self._within_slice()))
+                self._cut_rows.withColumn("_place", F.row_number().over(self._within_slice()))
                 .where(F.col("_place") <= offset)
                 .withColumn("_next", F.collect_list(value).over(next_rows))
                 .groupBy(self._slice_keys)
                 .agg(F.max_by("_next", "_place").alias("_carried"))
             )
             left_in_slice = F.count("*").over(self._within_slice().rowsBetween(1, offset)).cast("int")
-            rows = self._hand_over(rows.withColumn("_left", left_in_slice), carried)
+            result = result._changed(lambda rows: self._hand_over(rows.withColumn("_left", left_in_slice), carried))
             ahead = F.coalesce(ahead, F.get("_carried", offset - 1 - F.col("_left")))
-        rows = rows.withColumns({name: ahead[name] for name in values})
-        return replace(self, _rows=rows.drop("_ahead", "_left", "_carried"))
+        found = {name: ahead[name] for name in values}
+        return result._changed(lambda rows: rows.withColumns(found).drop("_ahead", "_left", "_carried"))
 
     def lag(self, offset: int = 1, /, **values: Column) -> Timeline:
         """Add values of the row ``offset`` places earlier; null if the key has no such row."""
@@ -130,7 +134,10 @@ class Timeline:
 
     @property
     def _slice_keys(self) -> list[str]:
-        return [*self._keys, SLICE] if self._has_cuts else list(self._keys)
+        return [*self._keys, SLICE] if self._cut_rows is not None else list(self._keys)
+
+    def _changed(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:
+        return replace(self, _rows=step(self._rows), _cut_rows=None if self._cut_rows is None else step(self._cut_rows))
 
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self._slice_keys).orderBy(*self._sorted(*self._order))

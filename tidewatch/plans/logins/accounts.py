@@ -21,6 +21,7 @@ def find_takeovers(logins: DataFrame, min_failures: int = 3, limit: timedelta =
     """Successes that come less than ``limit`` after a run of failures, and whether the address is new to the user."""
     successes = Running.count(type_is(SUCCESS))
     attempts = Timeline.of(_attempts(logins), ["user_id", "ip"]).running(successes_from_ip=successes).rows()
+    attempts = materialize(attempts, "attempts")
 
     def of(event_type: str, name: str) -> Column:
         return F.when(type_is(event_type), F.col(name))
