@@ -8,6 +8,7 @@ import os
 import time
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -26,6 +27,10 @@ START = 1740787200
 # Makes keys count as hot in even the smallest tables.
 TINY_SLICES = {MIN_HOT_KEY_ROWS: "2"}
 
+# Keeps state in the shortest slices; the second also takes any three events that arrive together for a crowd.
+FINE_STATE = StateLayout(tasks=2, shards_per_task=1, slice_seconds=1)
+TINY_CROWDS = replace(FINE_STATE, min_shares=10_000, min_crowd=2)
+
 _EVENT_TYPES = {"F": "fail", "S": "success", "C": "create", "P": "pay", "X": "cancel"}
 
 
@@ -97,11 +102,11 @@ class Inbox:
 
 
 class Watch:
-    """A job that is started anew for each delivery to its folder, with state in the shortest slices."""
+    """A job that is started anew for each delivery to its folder."""
 
-    def __init__(self, spark, folder, table, start, hot_keys=(), **settings):
+    def __init__(self, spark, folder, table, start, layout=FINE_STATE, **settings):
         self.spark, self.folder, self.table, self.start, self.settings = spark, folder, table, start, settings
-        self.layout = StateLayout(tasks=2, shards_per_task=1, slice_seconds=1, hot_keys=list(hot_keys))
+        self.layout = layout
         self.inbox = Inbox(folder / "in")
 
     def deliver(self, *records):

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.rule_cases import login_records, order_records
-from tests.support import Inbox, at, rows_of
+from tests.support import Inbox, at, rows_of, sql_rows
 from tidewatch.cli import batch, build_parser, live, main
 from tidewatch.sources.versioned import VersionedTable
 
@@ -67,9 +67,9 @@ def test_hot_items_are_stored_reported_and_replaced(inbox, run, stored, tmp_path
 
 
 def test_strict_mode_fails_before_any_result_is_written(inbox, run, tmp_path, capsys):
-    inbox.lines(*BEHAVIOR, "")
+    inbox.lines(*BEHAVIOR, "", "", "")
     assert run("hot-items IN OUT --strict") == 1
-    assert "1 malformed rows" in capsys.readouterr().err
+    assert "3 malformed rows" in capsys.readouterr().err
     assert not (tmp_path / "out/rankings").exists()
 
 
@@ -134,8 +134,18 @@ def test_published_files_are_ranked_from_the_topic(inbox, run, tmp_path, stored,
 
     run("watch-items BROKER behavior OUT --start earliest --once --report --print 1")
 
-    assert capsys.readouterr().out == "=" * 41 + FIRST_ITEM_REPORT
-    assert len(stored("rankings")) == 37
+    printed, reports = capsys.readouterr(), [report for _, report in stored("reports", "window_end", "report")]
+    assert printed.out == reports[0] == "=" * 41 + FIRST_ITEM_REPORT
+    assert "only the first 1 reports" in printed.err
+    assert "".join(reports) == "".join(file.read_text("utf-8") for file in sorted(tmp_path.glob("out/text/*/part-*")))
+    assert (len(stored("rankings")), len(reports)) == (37, 13)
+
+
+def test_the_archive_takes_messages_from_before_its_first_start(inbox, run, stored):
+    inbox.lines(*BEHAVIOR)
+    run("publish IN BROKER behavior")
+    run("archive-topic BROKER behavior OUT --once")
+    assert len(stored("archive")) == len(BEHAVIOR)
 
 
 @pytest.mark.parametrize(
@@ -150,7 +160,16 @@ def test_published_files_are_ranked_from_the_topic(inbox, run, tmp_path, stored,
 def test_live_command_starts_and_ends_when_nothing_has_arrived(inbox, run, tmp_path, command):
     (tmp_path / "broker/behavior").mkdir(parents=True)
     assert run(f"{command} OUT --once") == 0
-    assert len(list(tmp_path.glob("out/_progress/*/metadata"))) >= 2
+    # One query reads the input; two jobs have another, which reads what the first has written.
+    has_relay = command.startswith(("watch-distinct-actions", "watch-timeout-rate"))
+    assert len(list(tmp_path.glob("out/_progress/*/metadata"))) == 1 + has_relay
+
+
+def test_overview_is_stored_and_a_rerun_replaces_it(run, spark, odd_tables, tmp_path):
+    for _ in range(2):
+        assert run(f"overview {odd_tables} OUT") == 0
+    overview = spark.read.parquet(str(tmp_path / "out/overview")).drop("date")
+    assert rows_of(overview) == sql_rows(odd_tables, "hourly_monitoring_overview")
 
 
 def test_history_is_counted_stored_and_merged_into(inbox, run, stored, spark, odd_tables, tmp_path):

@@ -4,17 +4,27 @@ import random
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rule_cases import BURSTS, ORDERS, SEQUENCES, expected_times, login_records, order_records
-from tests.support import START, Inbox, Watch, at, rows_of, state_rows
+from tests.support import FINE_STATE, START, TINY_CROWDS, Inbox, Watch, at, rows_of, state_rows
+from tidewatch.cli import main
+from tidewatch.operators.patterns import find_sequences
 from tidewatch.operators.screening import QUARANTINE
-from tidewatch.plans.inputs import screen_logins, screen_orders
+from tidewatch.plans.inputs import FAIL, SUCCESS, screen_actions, screen_logins, screen_orders, type_is
 from tidewatch.plans.logins.alerts import ALERTS, burst_alerts, sequence_alerts
-from tidewatch.plans.logins.live import start_burst_alerts, start_purchase_alerts, start_sequence_alerts
+from tidewatch.plans.logins.live import (
+    ACTION_QUARANTINE,
+    start_burst_alerts,
+    start_purchase_alerts,
+    start_sequence_alerts,
+)
+from tidewatch.plans.logins.purchases import purchase_alerts
 from tidewatch.plans.orders.live import TIMEOUT_RATES, start_payment_status, start_timeout_rate
 from tidewatch.plans.orders.payments import SUCCESSES, TIMEOUTS, payment_status
 from tidewatch.sources.tables import BEHAVIOR_EVENTS, LOGIN_EVENTS, ORDER_EVENTS
-from tidewatch.streaming.feeds import folder_feed
+from tidewatch.streaming import patterns
+from tidewatch.streaming.feeds import close_feed, folder_feed
 
 
 @pytest.mark.parametrize(
@@ -35,7 +45,7 @@ def test_worked_examples_arriving_backwards(spark, tmp_path, table, start, recor
 
 
 def stream_random_events(spark, folder, table, start, kinds, tick):
-    """Stream events that lie a few ticks apart and out of order, with a restart midway and a third of the keys hot."""
+    """Stream events that lie a few ticks apart and out of order, with a restart, and keys turning hot and cold."""
     chance, delay = random.Random(0), 3 * tick
     build, per_second = (login_records, 1000) if table is LOGIN_EVENTS else (order_records, 1)
     scripts = [
@@ -44,7 +54,7 @@ def stream_random_events(spark, folder, table, start, kinds, tick):
     ]
     records = sorted(build(scripts), key=lambda record: record["event_time"] / per_second + chance.uniform(0, delay))
 
-    watch = Watch(spark, folder, table, start, hot_keys=range(30), delay=timedelta(seconds=delay))
+    watch = Watch(spark, folder, table, start, TINY_CROWDS, delay=timedelta(seconds=delay))
     for first in range(0, len(records), 110):
         watch.inbox.records(*records[first : first + 110])
         if first == 440:
@@ -65,7 +75,7 @@ def test_statuses_equal_the_batch_rule_while_the_watermark_cuts_through_them(spa
     assert rows_of(job.result(SUCCESSES, TIMEOUTS)) == rows_of(payment_status(screen_orders(events).accepted))
 
 
-def test_burst_alert_comes_once_any_usable_login_has_passed_its_timer(spark, tmp_path):
+def test_burst_alert_comes_once_any_usable_login_has_passed_its_timer(spark, tmp_path, caplog):
     watch = Watch(spark, tmp_path, LOGIN_EVENTS, start_burst_alerts)
     first, second, at_timer, past_timer, much_later = login_records(["F0 F1 F2", "S2.001 S10"])
     unusable = [{**much_later, "event_id": 8, "user_id": None}, {**first, "event_id": 9, "event_time": 2**62}]
@@ -76,8 +86,10 @@ def test_burst_alert_comes_once_any_usable_login_has_passed_its_timer(spark, tmp
 
     job = watch.deliver({**at_timer, "event_id": 7}, past_timer)
     assert rows_of(job.table(ALERTS), "ts", "fail_count") == [(at(0), 3)]
+    assert "dropped" not in caplog.text
 
     job = watch.deliver(second, much_later)
+    assert caplog.text.count("dropped") == 1
     assert rows_of(job.table(ALERTS), "ts", "fail_count") == [(at(0), 3)]
     assert state_rows(job) == 0
 
@@ -115,13 +127,108 @@ def test_timeout_rate_waits_for_all_creations_of_a_window(spark, tmp_path):
     assert watch.close().table(TIMEOUT_RATES).count() == 16
 
 
-def test_purchase_waits_for_the_slower_login_stream(spark, tmp_path):
-    actions = Inbox(tmp_path / "actions")
+def test_timeout_rates_come_on_event_time_alone(spark, tmp_path):
+    watch = Watch(spark, tmp_path, ORDER_EVENTS, start_timeout_rate)
+    *first, at_limit, past_limit, much_later = order_records(["C0 P10", "C20", "X1200 X1201 P20000"])
+
+    assert watch.deliver(*first, at_limit).table(TIMEOUT_RATES).isEmpty()
+    assert rows_of(watch.deliver(past_limit).table(TIMEOUT_RATES)) == [(at(300), 2, 1, 0.5, 10.0)]
+    assert watch.deliver(much_later).table(TIMEOUT_RATES).count() == 12
+
+
+def test_a_key_that_turns_hot_is_held_in_small_groups_on_all_tasks(spark, tmp_path):
+    inbox, output = Inbox(tmp_path / "in"), tmp_path / "out"
+    records = order_records(["C0 P1"] * 10 + ["C100 P100"] * 6000 + ["C100 C100 P100 " * 2000 + "C100"])
+
+    def run():
+        assert main(["watch-orders", inbox.path, str(output), "--format", "json", "--once"], spark) == 0
+
+    for delivery in (records[:20], records[20:]):
+        inbox.records(*random.Random(0).sample(delivery, len(delivery)))
+        run()
+    state = spark.read.format("statestore").load(f"{output}/_progress/{SUCCESSES}-{TIMEOUTS}")
+    size = F.length("value.groupState.pending")
+    totals, largest = zip(*state.groupBy("partition_id").agg(F.sum(size), F.max(size)).drop("partition_id").collect())
+    assert max(totals) < sum(totals) / 3 and max(largest) < sum(totals) / len(totals)
+
+    close_feed(spark, inbox.path, "json")
+    run()
+    statuses = spark.read.parquet(f"{output}/{SUCCESSES}/*", f"{output}/{TIMEOUTS}/*")
+    assert rows_of(statuses) == rows_of(payment_status(screen_orders(ORDER_EVENTS.from_records(spark, records)).accepted))
+
+
+@pytest.mark.parametrize("layout", [FINE_STATE, TINY_CROWDS], ids=["groups", "crowds"])
+def test_each_stage_of_a_sequence_has_its_own_condition(spark, tmp_path, layout):
+    rule = "user_id", type_is(SUCCESS), type_is(FAIL), 2, timedelta(seconds=2)
+    records = login_records(["S0 F1 S1.2 F1.5", "S0 S0.5 F1 F2.5", "F0 F0.1 F0.2", "S0 F1 F2"])
+
+    def start(job, events):
+        logins = events.on_event_time(job.set_aside(screen_logins(events.rows)), timedelta(0))
+        job.emit(ALERTS, patterns.find_sequences(logins, *rule, job.layout))
+
+    watch = Watch(spark, tmp_path, LOGIN_EVENTS, start, layout)
+    watch.inbox.records(*records)
+    stored = find_sequences(screen_logins(LOGIN_EVENTS.from_records(spark, records)).accepted, *rule)
+    for found in (watch.close().table(ALERTS), stored):
+        assert rows_of(found, "user_id", "ts", "second.event_type", "last_ts") == [(0, at(0), FAIL, at(1.5))]
+
+
+def watch_purchases(spark, folder, layout=FINE_STATE, **settings):
+    """The job on a folder of logins, and its second folder, for actions."""
+    actions = Inbox(folder / "actions")
 
     def start(job, logins):
-        start_purchase_alerts(job, folder_feed(spark, actions.path, BEHAVIOR_EVENTS.schema, "json"), logins)
+        feed = folder_feed(spark, actions.path, BEHAVIOR_EVENTS.schema, "json", files_per_batch=3)
+        start_purchase_alerts(job, feed, logins, **settings)
+
+    return Watch(spark, folder, LOGIN_EVENTS, start, layout), actions
+
+
+def buy(event_id, user_id, second):
+    names = "event_id", "user_id", "item_id", "category_id", "behavior", "event_time"
+    return dict(zip(names, (event_id, user_id, 7, 1, "buy", START + second)))
+
+
+def test_copies_of_a_hot_users_purchase_give_one_alert(spark, tmp_path):
+    watch, actions = watch_purchases(spark, tmp_path, TINY_CROWDS, delay=timedelta(hours=1))
+    *failures, later = login_records(["F0 F1 F2", "S600"])
+    for _ in range(3):
+        actions.records(*[buy(1, 0, 10)] * 3)
+    watch.deliver(*failures)
+
+    actions.records(*[buy(1, 0, 10)] * 3, buy(2, 1, 600), buy(3, None, 600))
+    watch.inbox.records(later)
+    close_feed(spark, actions.path, "json")
+    job = watch.close()
+    assert rows_of(job.table(ALERTS), "event_id", "fail_count") == [(1, 3)]
+    assert rows_of(job.table(ACTION_QUARANTINE), "event_id", "reason") == [(3, "no_user_id")]
+
+
+def test_purchase_alerts_equal_the_batch_rule_with_copies_across_files_and_a_restart(spark, tmp_path):
+    chance = random.Random(0)
+    logins = login_records(" ".join(f"F{chance.randrange(60) * 100}" for _ in range(20)) for _ in range(20))
+    buys = [buy(number, number % 20, chance.randrange(60) * 100) for number in range(100)] * 3
+    logins.sort(key=lambda record: record["event_time"] / 1000 + chance.uniform(0, 900))
+    buys.sort(key=lambda record: record["event_time"] + chance.uniform(0, 900))
+
+    watch, actions = watch_purchases(spark, tmp_path, TINY_CROWDS, delay=timedelta(seconds=900))
+    for batch in range(5):
+        watch.inbox.records(*logins[80 * batch : 80 * batch + 80])
+        for first in range(60 * batch, 60 * batch + 60, 20):
+            actions.records(*buys[first : first + 20])
+        if batch == 2:
+            watch.run()
+    close_feed(spark, actions.path, "json")
+    job = watch.close()
 
-    watch = Watch(spark, tmp_path, LOGIN_EVENTS, start)
+    stored = screen_actions(BEHAVIOR_EVENTS.from_records(spark, buys)), screen_logins(LOGIN_EVENTS.from_records(spark, logins))
+    expected = rows_of(purchase_alerts(*(screened.accepted for screened in stored)))
+    assert 20 < len(expected) < 80 and rows_of(job.table(ALERTS)) == expected
+    assert state_rows(job) == 0
+
+
+def test_purchase_waits_for_the_slower_login_stream(spark, tmp_path):
+    watch, actions = watch_purchases(spark, tmp_path)
     purchase = {"event_id": 1, "user_id": 0, "item_id": 2**63 - 1, "behavior": "buy", "event_time": START + 900}
     actions.records(purchase, purchase, {**purchase, "event_id": 2, "behavior": "pv", "event_time": START + 9000})
     logins = login_records(["F0 F0.001 F500 F900 F900.001", "S2000"])

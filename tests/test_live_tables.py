@@ -1,7 +1,11 @@
 """Tables that streams append to or revise stay right across restarts and replayed batches."""
 
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.rule_cases import login_records, order_records
 from tests.support import START, Inbox, Watch, at, forget_last_commits, rows_of
@@ -16,10 +20,11 @@ from tidewatch.plans.orders.live import start_order_state
 from tidewatch.plans.traffic.live import LATE, ON_TIME, start_late_routing
 from tidewatch.sources.tables import ACCESS_LINES, LOGIN_EVENTS, ORDER_EVENTS
 from tidewatch.streaming.feeds import line_feed
-from tidewatch.streaming.jobs import StreamJob
+from tidewatch.streaming.jobs import Results, StreamJob
 from tidewatch.streaming.layout import StateLayout
 from tidewatch.streaming.replay import replay
 from tidewatch.streaming.topics import FolderTopic, Start
+from tidewatch.streaming.upserts import COMPACT_EVERY, UpsertTable
 
 
 def test_older_order_event_never_overwrites_the_latest(spark, tmp_path):
@@ -37,7 +42,35 @@ def test_older_order_event_never_overwrites_the_latest(spark, tmp_path):
     ]
 
 
-def test_late_success_clears_only_earlier_failures_even_after_a_stop_between_the_two_tables(spark, tmp_path):
+def test_a_file_that_is_a_month_older_than_the_others_is_read(spark, tmp_path):
+    watch = Watch(spark, tmp_path, ORDER_EVENTS, start_order_state)
+    first, second = order_records(["C0", "C0"])
+    watch.deliver(first)
+    watch.inbox.records(second)
+    os.utime(max((tmp_path / "in").iterdir()), (time.time() - 30 * 86400,) * 2)
+    watch.run()
+    assert rows_of(watch.started.read(), "order_id") == [(0,), (1,)]
+
+
+def test_an_upsert_writes_only_its_own_keys_between_compactions(spark, tmp_path):
+    def table():
+        return UpsertTable(spark, str(tmp_path), "id long, n long", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+
+    def ones(keys):
+        return spark.range(keys).withColumn("n", F.lit(1))
+
+    for batch_id, keys in enumerate([1_000_000] + [10] * (COMPACT_EVERY - 2)):
+        table().upsert(ones(keys), batch_id)
+    table().upsert(ones(10), batch_id)
+    written = spark.read.parquet(f"{tmp_path}/data", recursiveFileLookup=True)
+    assert written.count() == 1_000_000 + 10 * (COMPACT_EVERY - 2)
+
+    table().upsert(ones(10), COMPACT_EVERY - 1)
+    assert len({os.path.dirname(file) for file in table().read().inputFiles()}) == 1
+    assert rows_of(table().read().groupBy("n").count()) == [(1, 999_990), (COMPACT_EVERY, 10)]
+
+
+def test_late_success_clears_only_earlier_failures_even_after_a_stop_before_the_commit(spark, tmp_path):
     watch = Watch(spark, tmp_path, LOGIN_EVENTS, start_account_state)
     first, success, *later = login_records(["F0 S1 F1 F2"])
     columns = "last_success_ts", "fail_count", "fails_since_success"
@@ -106,8 +139,8 @@ def test_a_failing_query_stops_the_whole_job(spark, tmp_path):
     inbox = Inbox(tmp_path / "in")
     inbox.lines("anything")
     job = StreamJob(spark, str(tmp_path / "out"), every=SECOND)
-    job.append("copy", line_feed(spark, inbox.path).rows)
-    job.each_batch("broken", line_feed(spark, inbox.path).rows, fail)
+    job.emit("copy", Results(line_feed(spark, inbox.path).rows))
+    job.each_batch("broken", Results(line_feed(spark, inbox.path).rows), fail)
 
     with pytest.raises(StreamingQueryException, match="sink is broken"):
         job.wait()

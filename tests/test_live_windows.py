@@ -9,16 +9,25 @@ from tests.support import START, Inbox, Watch, at, forget_last_commits, rows_of,
 from tidewatch.operators.screening import QUARANTINE
 from tidewatch.operators.sliding import SlidingWindow
 from tidewatch.plans.defaults import RANKINGS
-from tidewatch.plans.items.live import CLEAN_EVENTS, start_dashboard, start_deduplicated_hot_items, start_hot_items
+from tidewatch.plans.inputs import screen_access_lines
+from tidewatch.plans.items.live import (
+    AUDIENCE,
+    CLEAN_EVENTS,
+    start_audience_estimate,
+    start_dashboard,
+    start_deduplicated_hot_items,
+    start_hot_items,
+)
 from tidewatch.plans.items.queries import stream_hot_items_from_latest
 from tidewatch.plans.shoppers.activity import SESSIONS, start_sessions
-from tidewatch.plans.traffic.live import start_hot_urls
+from tidewatch.plans.traffic.live import FLOODS, start_flood_alerts, start_hot_urls
 from tidewatch.plans.traffic.queries import stream_hot_urls_topn
-from tidewatch.sources.tables import BEHAVIOR_EVENTS
+from tidewatch.sources.tables import ACCESS_LINES, BEHAVIOR_EVENTS
 from tidewatch.streaming.feeds import close_feed, line_feed
-from tidewatch.streaming.jobs import StreamJob
+from tidewatch.streaming.jobs import Results, StreamJob
 from tidewatch.streaming.layout import StateLayout
 from tidewatch.streaming.topics import FolderTopic, Start
+from tidewatch.streaming.windows import window_counts
 
 TWO_SLIDES = SlidingWindow(timedelta(seconds=60), timedelta(seconds=30))
 
@@ -69,6 +78,35 @@ def test_any_message_closes_a_window_once_even_if_its_batch_is_replayed(spark, t
     assert run() == [(at(30), 1, 10, 2), (at(30), 2, 9, 1)]
 
 
+@pytest.mark.parametrize(
+    "start, settings, table, expected",
+    [
+        (start_hot_urls, {"n": 1}, RANKINGS, (at(30), 1, "/a", 2)),
+        (start_flood_alerts, {"min_requests": 3}, FLOODS, ("10.0.0.1", at(30), 3, 2)),
+    ],
+    ids=["urls", "floods"],
+)
+def test_log_windows_span_a_restart_and_close_once(spark, tmp_path, start, settings, table, expected):
+    watch = Watch(spark, tmp_path, ACCESS_LINES, start, window=TWO_SLIDES, **settings)
+    for requests in ([(0, "/a"), (1, "/b")], [(29, "/a"), (41, "/c")]):
+        watch.deliver(*({"line_text": log_line(*request)} for request in requests), {"line_text": ""})
+    forget_last_commits(tmp_path / "out")
+    job = watch.run()
+    assert rows_of(job.table(table)) == [expected]
+    assert job.table(QUARANTINE).count() == 2
+
+
+def test_audience_sketches_span_a_restart_and_close_once(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    for events in [[(1, "pv", 0)], [(2, "pv", 29), (2, "buy", 31)], [(3, "pv", 32)]]:
+        publish(spark, topic, *events)
+        forget_last_commits(tmp_path / "out")
+        job = StreamJob(spark, str(tmp_path / "out"), layout=StateLayout(tasks=2))
+        start_audience_estimate(job, topic.subscribe(job, Start.EARLIEST), window=TWO_SLIDES)
+        job.wait()
+    assert rows_of(job.table(AUDIENCE)) == [(at(30), 2, 1)]
+
+
 def test_joining_at_the_newest_offsets_skips_only_what_came_before_the_first_start(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     for events in [[(1, "pv", 0)], [(2, "pv", 1), (3, "pv", 31)]]:
@@ -105,11 +143,13 @@ def test_bundling_windows_changes_no_count(spark, tmp_path, bundle):
     inbox.lines(*(log_line(second, "/") for second in seconds))
     close_feed(spark, inbox.path, "text")
 
-    job = StreamJob(spark, str(tmp_path / "out"), layout=StateLayout(tasks=1, bundle=bundle))
-    start_hot_urls(job, line_feed(spark, inbox.path), window=SlidingWindow(timedelta(seconds=10), timedelta(seconds=4)))
+    job, lines = StreamJob(spark, str(tmp_path / "out"), layout=StateLayout(tasks=1)), line_feed(spark, inbox.path)
+    requests = lines.on_event_time(screen_access_lines(lines.rows).accepted, timedelta(0))
+    window = SlidingWindow(timedelta(seconds=10), timedelta(seconds=4))
+    job.emit("counts", Results(window_counts(requests, ["url"], window, bundle)))
 
     counts = [(at(end), sum(end - 10 <= second < end for second in seconds)) for end in range(0, 100, 4)]
-    assert rows_of(job.result(RANKINGS), "window_end", "view_count") == [count for count in counts if count[1]]
+    assert rows_of(job.result("counts"), "window_end", "event_count") == [count for count in counts if count[1]]
 
 
 def test_copies_count_once_across_restarts_and_are_forgotten_after_the_delay(spark, tmp_path):

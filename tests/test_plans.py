@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import START
 from tidewatch.operators.timeline import Running, Timeline
+from tidewatch.plans.ingest.loading import load_lines
 from tidewatch.plans.inputs import screen_access_lines, screen_actions, screen_logins, screen_orders
 from tidewatch.plans.items.ranking import rank_items
 from tidewatch.plans.logins.accounts import find_takeovers
@@ -26,13 +27,25 @@ def executed_plan(capsys):
     return plan_of
 
 
+def counting_reads(rows):
+    """The same rows, and a counter of how many of them any plan has read."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), counter
+
+
 def test_ranking_scans_three_columns_once_and_trims_before_its_last_shuffle(spark, shop_tables, executed_plan):
     plan = executed_plan(rank_items(screen_actions(BEHAVIOR_EVENTS.load(spark, shop_tables), "item_id").accepted))
 
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<item_id:bigint,behavior:string,event_time:bigint>"]
     assert "PushedFilters: []" not in plan
     assert re.search(r"WindowGroupLimit \[window_end.*Partial", plan)
-    assert "Expand" not in plan
+    assert not re.search("Expand|GlobalLimit|SinglePartition", plan)
 
 
 def test_each_line_is_split_and_its_time_parsed_once(spark, shop_tables, executed_plan):
@@ -52,6 +65,22 @@ def test_sliced_rules_need_no_python_no_pairing_and_no_single_task(spark, odd_ta
     assert not re.search("Python|Pandas|NestedLoop|Cartesian|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("rule", [burst_alerts, sequence_alerts, find_takeovers, payment_status])
+def test_sliced_rules_scan_their_input_at_most_three_times(spark, odd_tables, tiny_slices, rule):
+    table, screen = (ORDER_EVENTS, screen_orders) if rule is payment_status else (LOGIN_EVENTS, screen_logins)
+    events = screen(table.load(spark, odd_tables)).accepted
+    counted, rows_read = counting_reads(events)
+    assert rule(counted).collect()
+    assert rows_read.value == 3 * events.count()
+
+
+def test_a_load_parses_each_line_once(spark, odd_tables, tmp_path):
+    lines = ACCESS_LINES.load(spark, odd_tables)
+    counted, rows_read = counting_reads(lines)
+    load = load_lines(screen_access_lines(counted), str(tmp_path))
+    assert rows_read.value == load.accepted + load.rejected == lines.count()
+
+
 @pytest.mark.parametrize("copies, has_own_shuffle", [(10, False), (100_000, True)])
 def test_only_a_flood_of_copies_is_merged_in_a_shuffle_of_its_own(spark, executed_plan, copies, has_own_shuffle):
     rows = spark.range(300_000).selectExpr(f"greatest(id, {copies}) AS event_id").selectExpr("*", "event_id % 2 AS key")

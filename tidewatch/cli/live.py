@@ -35,11 +35,17 @@ _SCHEDULE = (
     opt.Option("--once", "work off the input that is there, then stop", action="store_true"),
     opt.Option("--files-per-batch", "most files that one batch takes from a folder", type=int),
 )
-_SUBSCRIPTION = (
-    *opt.TOPIC,
-    opt.Option("--start", "where to join without saved progress: earliest or latest", type=Start, default="latest"),
+_SHARDS = opt.Option(
+    "--shards-per-task",
+    "groups of keys in each task's state; fixed at the first start",
+    type=int,
+    default=StateLayout.shards_per_task,
 )
-_HOT_KEYS = opt.Option("--hot-keys", "ids too busy for one task; fixed at the first start", type=int, nargs="+")
+
+
+def _subscription(start: Start = Start.LATEST) -> tuple[opt.Option, ...]:
+    purpose = "where to join without saved progress: earliest or latest"
+    return (*opt.TOPIC, opt.Option("--start", purpose, type=Start, default=start.value))
 
 
 def _delay(default: timedelta = timedelta(0)) -> opt.Option:
@@ -49,7 +55,7 @@ def _delay(default: timedelta = timedelta(0)) -> opt.Option:
 def _job(*options: opt.Option) -> Callable[[Starter], Starter]:
     def register(start: Starter) -> Starter:
         def run(spark: SparkSession, args: Namespace) -> None:
-            layout = StateLayout(task_count(spark), hot_keys=getattr(args, "hot_keys", None) or ())
+            layout = StateLayout(task_count(spark), getattr(args, "shards_per_task", StateLayout.shards_per_task))
             job = StreamJob(spark, args.output, None if args.once else args.every, getattr(args, "print", 0), layout)
             try:
                 start(job, args)
@@ -64,7 +70,7 @@ def _job(*options: opt.Option) -> Callable[[Starter], Starter]:
 
 
 @_job(
-    *_SUBSCRIPTION,
+    *_subscription(),
     _delay(),
     *opt.ranking_options(SLIDING_HOUR, TOP_ITEMS),
     opt.PRINT,
@@ -76,19 +82,19 @@ def watch_items(job: StreamJob, args: Namespace) -> None:
     items.start_hot_items(job, _messages(job, args), args.delay, opt.window_of(args), args.top, report)
 
 
-@_job(*_SUBSCRIPTION, _delay(), *opt.ranking_options(SLIDING_HOUR, TOP_ITEMS))
+@_job(*_subscription(), _delay(), *opt.ranking_options(SLIDING_HOUR, TOP_ITEMS))
 def keep_item_dashboard(job: StreamJob, args: Namespace) -> None:
     """Keep a table of provisional item rankings for the windows still open."""
     items.start_dashboard(job, _messages(job, args), args.delay, opt.window_of(args), args.top)
 
 
-@_job(*_SUBSCRIPTION, _delay(), *opt.window_options(SLIDING_HOUR), opt.PRINT)
+@_job(*_subscription(), _delay(), *opt.window_options(SLIDING_HOUR), opt.PRINT)
 def watch_audience(job: StreamJob, args: Namespace) -> None:
     """Estimate distinct viewers per sliding window."""
     items.start_audience_estimate(job, _messages(job, args), args.delay, opt.window_of(args))
 
 
-@_job(*_SUBSCRIPTION)
+@_job(*_subscription(Start.EARLIEST))
 def archive_topic(job: StreamJob, args: Namespace) -> None:
     """Archive the behavior topic into a typed table."""
     start_archive(job, _messages(job, args))
@@ -133,14 +139,14 @@ def route_late_lines(job: StreamJob, args: Namespace) -> None:
     traffic.start_late_routing(job, _lines(job, args), args.delay, zone=args.zone)
 
 
-@_job(opt.EVENTS, opt.FORMAT, _delay(), *opt.BURST, _HOT_KEYS, opt.PRINT)
+@_job(opt.EVENTS, opt.FORMAT, _delay(), *opt.BURST, _SHARDS, opt.PRINT)
 def watch_login_bursts(job: StreamJob, args: Namespace) -> None:
     """Alert on bursts of failed logins as they happen."""
     events = _events(job, LOGIN_EVENTS, args.input, args)
     logins.start_burst_alerts(job, events, args.delay, args.unit, args.horizon, args.min_count)
 
 
-@_job(opt.EVENTS, opt.FORMAT, _delay(), *opt.SEQUENCE, _HOT_KEYS, opt.PRINT)
+@_job(opt.EVENTS, opt.FORMAT, _delay(), *opt.SEQUENCE, _SHARDS, opt.PRINT)
 def watch_login_sequences(job: StreamJob, args: Namespace) -> None:
     """Alert on quick sequences of failed logins as they happen."""
     events = _events(job, LOGIN_EVENTS, args.input, args)
@@ -152,7 +158,7 @@ def watch_login_sequences(job: StreamJob, args: Namespace) -> None:
     opt.Option("logins", "folder of login events"),
     opt.FORMAT,
     _delay(),
-    _HOT_KEYS,
+    _SHARDS,
     opt.PRINT,
 )
 def watch_purchases(job: StreamJob, args: Namespace) -> None:
@@ -167,13 +173,13 @@ def keep_account_state(job: StreamJob, args: Namespace) -> None:
     start_account_state(job, _events(job, LOGIN_EVENTS, args.input, args))
 
 
-@_job(opt.EVENTS, opt.FORMAT, _delay(), opt.ORDER_LIMIT, _HOT_KEYS, opt.PRINT)
+@_job(opt.EVENTS, opt.FORMAT, _delay(), opt.ORDER_LIMIT, _SHARDS, opt.PRINT)
 def watch_orders(job: StreamJob, args: Namespace) -> None:
     """Report payments made in time, and time out the orders that get none."""
     orders.start_payment_status(job, _events(job, ORDER_EVENTS, args.input, args), args.delay, args.limit)
 
 
-@_job(opt.EVENTS, opt.FORMAT, _delay(), opt.ORDER_LIMIT, _HOT_KEYS, *opt.window_options(SLIDING_HOUR), opt.PRINT)
+@_job(opt.EVENTS, opt.FORMAT, _delay(), opt.ORDER_LIMIT, _SHARDS, *opt.window_options(SLIDING_HOUR), opt.PRINT)
 def watch_timeout_rate(job: StreamJob, args: Namespace) -> None:
     """Report the share of orders that time out per sliding window."""
     events = _events(job, ORDER_EVENTS, args.input, args)

@@ -35,13 +35,17 @@ def with_next_time(rows: DataFrame, events: DataFrame, keys: Sequence[str], sinc
     questions = rows.select(*keys, since.alias("_at"), F.lit(False).alias("_is_event"), F.struct("*").alias("_row"))
     answers = events.select(*keys, F.col("ts").alias("_at"), F.lit(True).alias("_is_event"), "event_id")
     merged = questions.withColumn("event_id", F.xxhash64("_row")).unionByName(answers, allowMissingColumns=True)
+    return _answered(merged, keys, name).select("_row.*", name)
+
+
+def _answered(entries: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """The entries that are not ``_is_event``, each with the ``_at`` of the first event at or after its own."""
     return (
-        Timeline.of(merged, keys, ["_at", "_is_event", "event_id"])
+        Timeline.of(entries, keys, ["_at", "_is_event", "event_id"])
         .reversed()
         .running(**{name: Running.min(F.when(F.col("_is_event"), F.col("_at")))})
         .rows()
         .where(~F.col("_is_event"))
-        .select("_row.*", name)
     )
 
 
@@ -52,12 +56,18 @@ def find_bursts(events: DataFrame, key: str, horizon: timedelta, min_count: int
     An event is therefore flushed by the earliest event at most ``horizon`` before it, which may be
     itself. A burst is at least ``min_count`` events flushed together.
     """
-    timed = with_next_time(events, events, [key], shifted("ts", -horizon), "flush_ts")
-    return first_of_repeats(timed.withColumn("flush_ts", shifted("flush_ts", horizon)), [key, "flush_ts"], min_count)
+    # An event is on the timeline twice: as itself, and a horizon earlier to ask for the next event from there on.
+    as_question = F.struct(shifted("ts", -horizon).alias("_at"), F.lit(False).alias("_is_event"))
+    as_event = F.struct(F.col("ts").alias("_at"), F.lit(True).alias("_is_event"))
+    timed = _answered(events.select("*", F.inline(F.array(as_question, as_event))), [key], "flush_ts")
+    flushed = timed.select(*events.columns, shifted("flush_ts", horizon).alias("flush_ts"))
+    return first_of_repeats(flushed, [key, "flush_ts"], min_count)
 
 
-def find_sequences(events: DataFrame, key: str, condition: Column, repeats: int, limit: timedelta) -> DataFrame:
-    """Events that meet ``condition`` and are repeated ``repeats`` times in less than ``limit``.
+def find_sequences(
+    events: DataFrame, key: str, start: Column, repeat: Column, repeats: int, limit: timedelta
+) -> DataFrame:
+    """Events that meet ``start`` and are followed by ``repeats`` that meet ``repeat`` in less than ``limit``.
 
     The first repeat must be the key's very next event, whose other columns are returned in the
     struct ``second``; other events may lie between the later repeats, the last of which comes at
@@ -65,16 +75,12 @@ def find_sequences(events: DataFrame, key: str, condition: Column, repeats: int,
     """
     if repeats < 1:
         raise ValueError("a sequence needs at least one repeat")
-    meets = F.col("_meets")
-    return (
-        Timeline.of(events.withColumn("_meets", condition), [key])
-        .lead(second=F.struct(*events.drop(key, *EVENT_ORDER).columns), _second_meets=meets)
-        .where(meets)
-        .lead(repeats, last_ts=F.col("ts"))
-        .rows()
-        .where(F.col("_second_meets") & is_within("ts", "last_ts", limit))
-        .select(*events.columns, "second", "last_ts")
-    )
+    # Seen from the first repeat, the start is the event before it, and only repeats matter after it.
+    as_start = F.when(start, F.struct(*events.columns))
+    following = Timeline.of(events, [key]).lag(_start=as_start).where(repeat).lead(repeats - 1, last_ts=F.col("ts"))
+    second = F.struct(*events.drop(key, *EVENT_ORDER).columns)
+    matches = following.rows().where(is_within("_start.ts", "last_ts", limit))
+    return matches.select("_start.*", second.alias("second"), "last_ts")
 
 
 def follow_ups(timeline: Timeline, start: Column, follow: Column, limit: timedelta | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.times import utc_text
 from tidewatch.sources.sinks import replace_table
 
-REPORTS = "reports"
+REPORTS, TEXT = "reports", "text"
 
 
 @dataclass(frozen=True)
@@ -51,12 +52,19 @@ def publish_reports(ranking: DataFrame, key: str, layout: ReportLayout, output:
     Taken in the order of their names, the files hold the reports in window order.
     """
     reports = replace_table(render_reports(ranking, key, layout), f"{output}/{REPORTS}")
-    without_last_break = F.regexp_replace("report", r"\n\z", "")
-    reports.orderBy("window_end").select(without_last_break).write.mode("overwrite").text(f"{output}/text")
+    as_text(reports).write.mode("overwrite").text(f"{output}/{TEXT}")
     return reports
 
 
+def as_text(reports: DataFrame) -> DataFrame:
+    """The reports in window order, each without the last line break, which Spark's text writer adds."""
+    return reports.orderBy("window_end").select(F.regexp_replace("report", r"\n\z", ""))
+
+
 def print_reports(reports: DataFrame, limit: int) -> None:
-    """Print the reports of the first windows."""
-    for row in reports.orderBy("window_end").take(limit):
+    """Print the reports of the first windows, and say on standard error if there are more."""
+    first = reports.orderBy("window_end").take(limit + 1)
+    for row in first[:limit]:
         print(row.report, end="")
+    if len(first) > limit:
+        print(f"only the first {limit} reports are shown; the table {REPORTS} has all", file=sys.stderr)

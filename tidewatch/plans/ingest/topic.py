@@ -15,8 +15,12 @@ ARCHIVE = "archive"
 
 def start_archive(job: StreamJob, messages: Feed) -> None:
     """Store every message exactly once: typed and divided by event date, or raw in the quarantine."""
-    actions = job.set_aside(screen_messages(messages.rows))
-    job.append(ARCHIVE, actions.withColumn("event_date", utc_date("ts")), partition_by="event_date")
+
+    def store(actions: DataFrame, batch_id: int) -> None:
+        dated = actions.withColumn("event_date", utc_date("ts"))
+        job.write_batch(ARCHIVE, dated, batch_id, partitionBy="event_date")
+
+    job.each_accepted(ARCHIVE, messages.rows, screen_messages, store)
 
 
 def reconcile(lines: DataFrame, messages: DataFrame) -> DataFrame:

@@ -14,17 +14,16 @@ from tidewatch.operators.sliding import SlidingWindow
 from tidewatch.plans.defaults import RANKINGS, SLIDING_HOUR
 from tidewatch.plans.inputs import VIEW, behavior_is, screen_actions, screen_messages
 from tidewatch.plans.items.ranking import TOP_ITEMS
-from tidewatch.sources.sinks import cached
 from tidewatch.sources.versioned import PART, VersionedTable
 from tidewatch.streaming.feeds import Feed
 from tidewatch.streaming.jobs import Results, StreamJob
-from tidewatch.streaming.layout import WIDE_BUNDLE
-from tidewatch.streaming.windows import distinct_events, emit_top_n, first_sightings, window_aggregates, window_counts
+from tidewatch.streaming.windows import emit_top_n, first_sightings, window_aggregates, window_counts
 
 CLEAN_EVENTS = "events"
 AUDIENCE = "audience"
 
 _DASHBOARD = "window_end timestamp, rank int, item_id bigint, view_count bigint, as_of timestamp"
+_DASHBOARD_BUNDLE = 12
 
 # A HyperLogLog sketch of 2**13 buckets takes about 4 KB and errs by about 1%.
 _SKETCH_BITS = 13
@@ -38,9 +37,9 @@ def start_hot_items(
     n: int = TOP_ITEMS,
     report: ReportLayout | None = None,
 ) -> None:
-    """Append each window's most viewed items to ``rankings`` when it closes; ``report`` is how to print them."""
+    """Append each window's most viewed items to ``rankings`` when it closes; ``report`` adds text reports."""
     views = messages.on_event_time(job.set_aside(screen_messages(messages.rows)), delay, keep=behavior_is(VIEW))
-    emit_top_n(job, RANKINGS, window_counts(views, ["item_id"], window, job.layout.bundle), "item_id", n, report)
+    emit_top_n(job, RANKINGS, window_counts(views, ["item_id"], window), "item_id", n, report)
 
 
 def start_deduplicated_hot_items(
@@ -52,11 +51,11 @@ def start_deduplicated_hot_items(
     further copy is dropped for being late.
     """
     usable = job.set_aside(screen_actions(events.rows))
-    job.emit(CLEAN_EVENTS, first_sightings(events.on_event_time(usable, delay)))
+    clean = first_sightings(events.on_event_time(usable, delay))
+    passed = job.relay("distinct", clean, "ts timestamp, item_id bigint, behavior string", delay, emit_to=CLEAN_EVENTS)
 
-    views = events.on_event_time(usable, delay, keep=behavior_is(VIEW) & F.col("item_id").isNotNull())
-    views = distinct_events(views.select("event_id", "ts", "item_id"))
-    emit_top_n(job, RANKINGS, window_counts(views, ["item_id"], window, job.layout.bundle), "item_id", n)
+    views = Feed(passed).on_event_time(passed, delay, keep=behavior_is(VIEW) & F.col("item_id").isNotNull())
+    emit_top_n(job, RANKINGS, window_counts(views, ["item_id"], window), "item_id", n)
 
 
 def start_audience_estimate(
@@ -85,20 +84,19 @@ def start_dashboard(
     viewed = actions.withColumns({"item_id": F.when(behavior_is(VIEW), F.col("item_id")), "time": F.unix_millis("ts")})
     # Changed counts are emitted at once, so bundling windows delays nothing here.
     counts = window_counts(
-        viewed, ["item_id"], window, WIDE_BUNDLE, as_of=F.timestamp_millis(F.max("time"))
+        viewed, ["item_id"], window, _DASHBOARD_BUNDLE, as_of=F.timestamp_millis(F.max("time"))
     ).withColumnRenamed("event_count", "view_count")
     dashboard = VersionedTable(job.spark, job.path("dashboard"), _DASHBOARD)
 
     def revise(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            known = changed.unionByName(dashboard.read().drop("rank"))
-            as_of = F.timestamp_millis(F.lit(known.agg(F.unix_millis(F.max("as_of"))).first()[0]).cast("bigint"))
-            contenders = (
-                known.where(F.col("item_id").isNotNull() & (F.col("window_end") >= shifted(as_of, -delay)))
-                .groupBy("window_end", "item_id")
-                .agg(F.max("view_count").alias("view_count"))
-            )
-            dashboard.commit(batch_id, top_n(contenders, "item_id", n).withColumns({"as_of": as_of, PART: F.lit(0)}))
-
-    job.each_batch("dashboard", counts, revise, mode="update")
+        known = changed.unionByName(dashboard.read().drop("rank"))
+        as_of = F.timestamp_millis(F.lit(known.agg(F.unix_millis(F.max("as_of"))).first()[0]).cast("bigint"))
+        contenders = (
+            known.where(F.col("item_id").isNotNull() & (F.col("window_end") >= shifted(as_of, -delay)))
+            .groupBy("window_end", "item_id")
+            .agg(F.max("view_count").alias("view_count"))
+        )
+        dashboard.commit(batch_id, top_n(contenders, "item_id", n).withColumns({"as_of": as_of, PART: F.lit(0)}))
+
+    job.each_batch("dashboard", Results(counts, rereads_batch=True, mode="update"), revise)
     return dashboard

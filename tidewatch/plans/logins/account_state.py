@@ -1,85 +1,60 @@
-"""A table of each account's last successful login and the failures since, kept current from the stream."""
+"""A table of each account's last successful login and the failures since, kept current from the stream.
+
+A success that arrives late clears only the failures before it, so a count is not enough. The table stores an
+account's last success, with the number of failures that it has cleared, and each later failure as a row of its own.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators.timeline import Running, Timeline
 from tidewatch.plans.inputs import FAIL, SUCCESS, screen_logins, type_is
-from tidewatch.plans.logins.alerts import LOGIN_COLUMNS
-from tidewatch.sources.sinks import cached
-from tidewatch.sources.versioned import VersionedTable
 from tidewatch.streaming.feeds import Feed
 from tidewatch.streaming.jobs import StreamJob
-from tidewatch.streaming.upserts import KeyRanges
-
-_ACCOUNTS = """user_id bigint, last_success_ts timestamp, last_success_id bigint, last_success_ip string,
-    fail_count bigint, fails_since_success bigint"""
-_OPEN_FAILURES = "user_id bigint, ts timestamp, event_id bigint"
-
-
-def start_account_state(job: StreamJob, events: Feed) -> VersionedTable:
-    """Upsert each batch into ``accounts``, which has one row per user. No event is too late.
-
-    A success that arrives late clears only the failures before it, so a count is not enough: the
-    failures since each account's last success are kept, one per row, in ``open_failures``.
-    """
-    accounts = VersionedTable(job.spark, job.path("accounts"), _ACCOUNTS)
-    open_failures = VersionedTable(job.spark, job.path("open_failures"), _OPEN_FAILURES)
-    ranges = KeyRanges("user_id", job.layout.keys_per_range)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if accounts.holds(batch_id):
-            return
-        with cached(batch):
-            parts = ranges.touched_by(batch)
-            stored = accounts.read(parts)
-            # The accounts are committed last: a stop in between finds them as they were.
-            if not open_failures.holds(batch_id):
-                still_open = _after_last_success(open_failures.read(parts), stored, batch)
-                open_failures.commit(batch_id, ranges.divide(still_open), parts)
-            accounts.commit(batch_id, ranges.divide(_revise(stored, batch, open_failures.read(parts))), parts)
-
-    logins = job.set_aside(screen_logins(events.rows))
-    job.each_batch("accounts", logins.where(type_is(SUCCESS, FAIL)).select(LOGIN_COLUMNS), apply)
-    return accounts
-
-
-def _after_last_success(open_failures: DataFrame, accounts: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored and new failures that no stored or new success follows."""
-    columns = open_failures.columns
-    attempts = (
-        batch.select(*columns, type_is(SUCCESS).alias("is_success"))
-        .union(open_failures.select(*columns, F.lit(False)))
-        .union(accounts.select("user_id", "last_success_ts", "last_success_id", F.lit(True)).dropna())
-    )
+from tidewatch.streaming.upserts import UpsertTable
+
+ACCOUNT_STATE = "accounts"
+
+_ATTEMPTS = "user_id bigint, ts timestamp, event_id bigint, is_success boolean, ip string, fail_count bigint"
+
+
+def start_account_state(job: StreamJob, events: Feed) -> UpsertTable:
+    """Upsert each batch into ``accounts``, which has one row per user. No event is too late."""
+    table = account_state(job.spark, job.path(ACCOUNT_STATE))
+
+    def apply(logins: DataFrame, batch_id: int) -> None:
+        outcome = {"is_success": type_is(SUCCESS), "fail_count": type_is(FAIL).cast("bigint")}
+        attempts = logins.where(type_is(SUCCESS, FAIL)).withColumns(outcome)
+        table.upsert(attempts.select("user_id", "ts", "event_id", "ip", *outcome), batch_id)
+
+    job.each_accepted(ACCOUNT_STATE, events.rows, screen_logins, apply)
+    return table
+
+
+def account_state(spark: SparkSession, path: str) -> UpsertTable:
+    """The table that :func:`start_account_state` keeps at ``path``."""
+    return UpsertTable(spark, path, _ATTEMPTS, _fold_into_last_success, _per_account)
+
+
+def _fold_into_last_success(attempts: DataFrame) -> DataFrame:
+    is_open = ~F.col("is_success") & (F.col("later_successes") == 0)
     return (
         Timeline.of(attempts, ["user_id"])
         .reversed()
         .running(later_successes=Running.count(F.col("is_success")))
         .rows()
-        .where(~F.col("is_success") & (F.col("later_successes") == 0))
-        .select(columns)
+        .groupBy("user_id", F.when(is_open, F.struct("ts", "event_id")))
+        .agg(F.max(F.struct("ts", "event_id", "is_success", "ip")).alias("last"), F.sum("fail_count").alias("fail_count"))
+        .select("user_id", "last.*", "fail_count")
     )
 
 
-def _revise(accounts: DataFrame, batch: DataFrame, open_failures: DataFrame) -> DataFrame:
-    """Fold a batch into the accounts, and count their open failures anew."""
-    last_success = {"last_success_ts": "ts", "last_success_id": "event_id", "last_success_ip": "ip"}
-    changes = batch.select(
-        "user_id",
-        *(F.when(type_is(SUCCESS), F.col(source)).alias(name) for name, source in last_success.items()),
-        type_is(FAIL).cast("bigint").alias("fail_count"),
-    )
-    return (
-        changes.unionByName(accounts.select(changes.columns))
-        .unionByName(open_failures.select("user_id", F.lit(True).alias("is_open")), allowMissingColumns=True)
-        .groupBy("user_id")
-        .agg(
-            F.max(F.struct(*last_success)).alias("last"),
-            F.sum("fail_count").alias("fail_count"),
-            F.count("is_open").alias("fails_since_success"),
-        )
-        .select("user_id", "last.*", "fail_count", "fails_since_success")
+def _per_account(attempts: DataFrame) -> DataFrame:
+    is_success = F.col("is_success")
+    return attempts.groupBy("user_id").agg(
+        *(F.max(F.when(is_success, F.col(name))).alias(f"last_success_{name}") for name in ("ts", "ip")),
+        F.sum("fail_count").alias("fail_count"),
+        F.sum(F.when(is_success, 0).otherwise(F.col("fail_count"))).alias("fails_since_success"),
     )

@@ -39,7 +39,8 @@ def as_burst_alerts(bursts: DataFrame) -> DataFrame:
 
 def sequence_alerts(logins: DataFrame, repeats: int = SEQUENCE_REPEATS, limit: timedelta = SEQUENCE_LIMIT) -> DataFrame:
     """Failures that are repeated ``repeats`` times within ``limit``, the first time with the very next attempt."""
-    return as_sequence_alerts(find_sequences(logins.select(LOGIN_COLUMNS), "user_id", type_is(FAIL), repeats, limit))
+    sequences = find_sequences(logins.select(LOGIN_COLUMNS), "user_id", type_is(FAIL), type_is(FAIL), repeats, limit)
+    return as_sequence_alerts(sequences)
 
 
 def as_sequence_alerts(sequences: DataFrame) -> DataFrame:

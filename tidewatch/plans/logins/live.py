@@ -14,6 +14,8 @@ from tidewatch.streaming.jobs import StreamJob
 from tidewatch.streaming.joint_clock import JointClock
 from tidewatch.streaming.patterns import find_bursts, find_preceded, find_sequences
 
+ACTION_QUARANTINE = "action_quarantine"
+
 
 def start_burst_alerts(
     job: StreamJob,
@@ -40,7 +42,7 @@ def start_sequence_alerts(
     """Append each sequence of failures to ``alerts`` as soon as no timely row can change it."""
     logins = job.set_aside(screen_logins(events.rows, unit)).select(alerts.LOGIN_COLUMNS)
     timely = events.on_event_time(logins, delay)
-    sequences = find_sequences(timely, "user_id", type_is(FAIL), repeats, limit, job.layout)
+    sequences = find_sequences(timely, "user_id", type_is(FAIL), type_is(FAIL), repeats, limit, job.layout)
     job.emit(alerts.ALERTS, sequences.then(alerts.as_sequence_alerts))
 
 
@@ -55,9 +57,10 @@ def start_purchase_alerts(
     """Append to ``alerts`` the purchases made less than ``lookback`` after repeated failures on the account.
 
     The job runs on the slower stream's watermark, so a purchase waits until both have passed it.
+    Unusable logins go to ``quarantine``, and unusable actions to ``action_quarantine``.
     """
     clock = JointClock(job)
-    usable_actions = screen_actions(actions.rows, "user_id").accepted
+    usable_actions = job.set_aside(screen_actions(actions.rows, "user_id"), ACTION_QUARANTINE)
     usable_logins = job.set_aside(screen_logins(logins.rows))
     bought = clock.on_event_time("actions", actions, usable_actions, delay, keep=behavior_is(BUY))
     failures = clock.on_event_time("logins", logins, usable_logins, delay, keep=type_is(FAIL))

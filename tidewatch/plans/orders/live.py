@@ -4,29 +4,32 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions.times import VALID_UNTIL, seconds_between
+from tidewatch.functions.times import seconds_between
 from tidewatch.operators.sliding import SlidingWindow
 from tidewatch.plans.defaults import SLIDING_HOUR
 from tidewatch.plans.inputs import CREATE, PAY, screen_orders, type_is
 from tidewatch.plans.orders.payments import ORDER_COLUMNS, PAYMENT_LIMIT, as_statuses, status_outputs
-from tidewatch.sources.versioned import VersionedTable
 from tidewatch.streaming.feeds import Feed
 from tidewatch.streaming.jobs import Results, StreamJob
 from tidewatch.streaming.patterns import follow_ups
-from tidewatch.streaming.upserts import upsert
+from tidewatch.streaming.upserts import UpsertTable
 from tidewatch.streaming.windows import window_aggregates
 
 TIMEOUT_RATES = "rates"
+ORDER_STATE = "orders"
+
+_STATE = """order_id bigint, event_count bigint, first_create_ts timestamp, first_pay_ts timestamp,
+    last_event_type string, last_ts timestamp, last_event_id bigint"""
 
 
 def start_payment_status(
     job: StreamJob, events: Feed, delay: timedelta = timedelta(0), limit: timedelta = PAYMENT_LIMIT
 ) -> None:
     """Append each creation to ``successes`` once it is paid, or to ``timeouts`` once event time passes its deadline."""
-    settled = _settle(job, events, _usable_orders(job, events), delay, limit)
+    settled = _settle(job, events, delay, limit)
     job.route(settled.then(lambda creations: as_statuses(creations, limit)), status_outputs())
 
 
@@ -40,21 +43,15 @@ def start_timeout_rate(
     """Append each window's share of timeouts to ``rates`` once all of its creations are settled.
 
     Spark allows no aggregation behind custom state, so settled creations pass through a table to a
-    second query. They settle at most ``limit`` out of order, which is therefore that query's delay.
+    second query, along with the first one's clock. A creation is settled at most ``limit`` after its
+    time, so a window closes when that clock is ``limit`` past its end, whatever is or is not paid.
     """
-    orders = _usable_orders(job, events)
-    if events.end is not None:
-        # The end of input crosses the table as a creation after all valid times, which is the last to settle.
-        last = {"order_id": 0, "ts": VALID_UNTIL, "event_id": 0, "event_type": CREATE}
-        orders = orders.unionByName(events.end.select(*(F.lit(value).alias(name) for name, value in last.items())))
-    times = _settle(job, events, orders, delay, limit).then(lambda creations: creations.select("ts", "follow_ts"))
-    settled = job.relay("settled", times, "ts timestamp, follow_ts timestamp")
-
-    is_end = F.col("ts") == F.lit(VALID_UNTIL)
-    creations = Feed(settled.where(~is_end), end=settled.where(is_end))
+    creations = _settle(job, events, delay, limit)
+    settled = job.relay("settled", creations, "ts timestamp, event_type string, follow_ts timestamp")
+
     timeouts = F.count_if(F.col("follow_ts").isNull())
     rates = window_aggregates(
-        creations.on_event_time(creations.rows, delay=limit),
+        Feed(settled).on_event_time(settled, delay=limit, keep=type_is(CREATE)),
         [],
         window,
         create_count=F.count("*"),
@@ -65,9 +62,20 @@ def start_timeout_rate(
     job.emit(TIMEOUT_RATES, Results(rates))
 
 
-def start_order_state(job: StreamJob, events: Feed) -> VersionedTable:
+def start_order_state(job: StreamJob, events: Feed) -> UpsertTable:
     """Upsert each batch into ``orders``, which has one row per order. No event is too late."""
-    changes = _usable_orders(job, events).select(
+    table = order_state(job.spark, job.path(ORDER_STATE))
+    job.each_accepted(ORDER_STATE, events.rows, screen_orders, lambda rows, batch: table.upsert(_as_states(rows), batch))
+    return table
+
+
+def order_state(spark: SparkSession, path: str) -> UpsertTable:
+    """The table that :func:`start_order_state` keeps at ``path``."""
+    return UpsertTable(spark, path, _STATE, _merge_states)
+
+
+def _as_states(orders: DataFrame) -> DataFrame:
+    return orders.select(
         "order_id",
         F.lit(1).cast("bigint").alias("event_count"),
         F.when(type_is(CREATE), F.col("ts")).alias("first_create_ts"),
@@ -76,7 +84,6 @@ def start_order_state(job: StreamJob, events: Feed) -> VersionedTable:
         F.col("ts").alias("last_ts"),
         F.col("event_id").alias("last_event_id"),
     )
-    return upsert(job, "orders", changes, "order_id", _merge_states)
 
 
 def _merge_states(states: DataFrame) -> DataFrame:
@@ -93,10 +100,7 @@ def _merge_states(states: DataFrame) -> DataFrame:
     )
 
 
-def _settle(job: StreamJob, events: Feed, orders: DataFrame, delay: timedelta, limit: timedelta) -> Results:
+def _settle(job: StreamJob, events: Feed, delay: timedelta, limit: timedelta) -> Results:
+    orders = job.set_aside(screen_orders(events.rows)).select(ORDER_COLUMNS)
     steps = events.on_event_time(orders, delay, keep=type_is(CREATE, PAY))
     return follow_ups(steps, "order_id", type_is(CREATE), type_is(PAY), limit, job.layout)
-
-
-def _usable_orders(job: StreamJob, events: Feed) -> DataFrame:
-    return job.set_aside(screen_orders(events.rows)).select(ORDER_COLUMNS)

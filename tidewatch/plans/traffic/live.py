@@ -34,10 +34,10 @@ def start_hot_urls(
     zone: str = "UTC",
     report: ReportLayout | None = None,
 ) -> None:
-    """Append each window's most requested URLs to ``rankings`` when it closes; ``report`` is how to print them."""
+    """Append each window's most requested URLs to ``rankings`` when it closes; ``report`` adds text reports."""
     log = job.set_aside(screen_access_lines(lines.rows, zone))
     requests = lines.on_event_time(log, delay, keep=is_request())
-    emit_top_n(job, RANKINGS, window_counts(requests, ["url"], window, job.layout.bundle), "url", n, report)
+    emit_top_n(job, RANKINGS, window_counts(requests, ["url"], window), "url", n, report)
 
 
 def start_flood_alerts(
@@ -63,7 +63,7 @@ def start_flood_alerts(
             .where(F.col("request_count") >= min_requests)
         )
 
-    job.emit(FLOODS, Results(window_counts(requests, ["ip", "url"], window, job.layout.bundle), floods))
+    job.emit(FLOODS, Results(window_counts(requests, ["ip", "url"], window), floods))
 
 
 def start_late_routing(
@@ -79,7 +79,8 @@ def start_late_routing(
     earlier = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
     destination = F.when(F.col("ts") < F.col("watermark_ts"), LATE).otherwise(ON_TIME)
 
-    def route(batch: DataFrame, batch_id: int) -> None:
+    def route(log: DataFrame, batch_id: int) -> None:
+        batch = log.withColumn("delivery", period_start("arrived_at", period))
         if not deliveries.holds(batch_id):
             seen = batch.select("delivery", "ts").unionByName(deliveries.read().drop("watermark_ts"))
             # One row per period, however large the log.
@@ -89,5 +90,4 @@ def start_late_routing(
         routed = batch.join(deliveries.read().drop("ts"), "delivery").drop("delivery").withColumn("route", destination)
         job.route_batch(routed, {name: F.col("route") == name for name in (ON_TIME, LATE)}, batch_id)
 
-    log = job.set_aside(screen_access_lines(lines.rows, zone))
-    job.each_batch("routing", log.withColumn("delivery", period_start("arrived_at", period)), route)
+    job.each_accepted("routing", lines.rows, lambda batch: screen_access_lines(batch, zone), route)

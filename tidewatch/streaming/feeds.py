@@ -22,6 +22,9 @@ END_MARKER = "end-of-input"
 # Later than any valid time plus the widest delay that valid times can call for.
 END_OF_TIME = datetime(2250, 1, 1, tzinfo=timezone.utc)
 
+# By default Spark passes over, in silence, a file that is a week older than the newest.
+ANY_AGE = "365000d"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -51,8 +54,8 @@ class Feed:
 def folder_feed(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet", files_per_batch: int | None = None
 ) -> Feed:
-    """Follow a folder into which whole files are moved; they are read oldest first."""
-    reader = spark.readStream.format(file_format).schema(schema)
+    """Follow a folder into which whole files are moved; they are read oldest first, however old they are."""
+    reader = spark.readStream.format(file_format).schema(schema).option("maxFileAge", ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     files = reader.load(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import threading
 import uuid
 from collections.abc import Callable, Mapping
@@ -12,16 +13,20 @@ from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tidewatch.functions.times import interval
+from tidewatch.functions.times import interval, millis
 from tidewatch.operators.screening import QUARANTINE, Screened
 from tidewatch.session import session_settings, task_count
 from tidewatch.sources.folders import SharedPath, new_workspace
 from tidewatch.sources.sinks import cached, print_rows
+from tidewatch.streaming.feeds import ANY_AGE
 from tidewatch.streaming.layout import StateLayout
 
+_LOG = logging.getLogger(__name__)
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _PLAIN_RENAMES = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 _DEFAULTS = {
@@ -35,6 +40,7 @@ _DEFAULTS = {
 _STARTING = threading.Lock()
 
 Printer = Callable[[DataFrame, int], None]
+Handler = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
@@ -57,6 +63,7 @@ class StreamJob:
     work off the input that is there and end. Starting a job again on the same folder resumes it, and
     every sink here ignores a batch that is replayed. With ``show``, up to that many rows
     of each appended batch are also printed. The ``layout`` of a job's first start stays in force.
+    A batch that drops rows for being late is logged as a warning.
     """
 
     def __init__(
@@ -73,6 +80,8 @@ class StreamJob:
         self._show = show
         self._queries: list[StreamingQuery] = []
         self._schemas: dict[str, StructType] = {}
+        self._asides: dict[str, DataFrame] = {}
+        self._reported: dict[str, int] = {}
         wanted = layout or StateLayout(tasks=task_count(spark))
         self.layout = StateLayout(**self.remembered("layout", lambda: asdict(wanted)))
 
@@ -95,45 +104,83 @@ class StreamJob:
             saved.create_text(json.dumps(choose()))
         return json.loads(saved.read_text())
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Append a stream to the table ``name`` through Spark's own file sink."""
-        writer = rows.writeStream.format("parquet").option("path", self.path(name))
-        self._schemas[name] = rows.schema
-        self._start(name, writer.partitionBy(partition_by) if partition_by else writer)
+    def set_aside(self, screened: Screened, table: str = QUARANTINE) -> DataFrame:
+        """Return a stream's accepted rows. The query that is started on them also appends the rejects to ``table``.
 
-    def set_aside(self, screened: Screened) -> DataFrame:
-        """Append a stream's rejects to the table ``quarantine``, and return the accepted rows."""
-        self.append(QUARANTINE, screened.rejected)
+        One query means one position in the source, so every row ends up in exactly one of the two.
+        """
+        self._asides[table] = screened.rejected
         return screened.accepted
 
-    def emit(self, name: str, results: Results, printer: Printer = print_rows) -> None:
+    def emit(self, name: str, results: Results) -> None:
         """Append results to the table ``name``."""
-        self._each_finished(name, results, lambda rows, batch_id: self.write_batch(name, rows, batch_id, printer))
+        self.each_batch(name, results, lambda rows, batch_id: self.write_batch(name, rows, batch_id))
 
     def route(self, results: Results, destinations: Mapping[str, Column]) -> None:
         """Append each result to the tables whose condition it meets."""
         name = "-".join(destinations)
-        self._each_finished(name, results, lambda rows, batch_id: self.route_batch(rows, destinations, batch_id))
+        self.each_batch(name, results, lambda rows, batch_id: self.route_batch(rows, destinations, batch_id))
+
+    def relay(
+        self, name: str, results: Results, schema: str, ahead: timedelta = timedelta(0), emit_to: str | None = None
+    ) -> DataFrame:
+        """Pass some columns of the results through the table ``name`` to a new stream, batch by whole batch.
+
+        Each batch also brings a row of nulls whose ``ts`` lies ``ahead`` of the first query's watermark, so that the
+        new stream's clock moves even without results. With ``emit_to``, that table gets the whole results.
+        """
+
+        def pass_on(rows: DataFrame, batch_id: int) -> None:
+            if emit_to:
+                self.write_batch(emit_to, rows, batch_id)
+            time = F.timestamp_millis(F.lit(self._watermark(name, batch_id) + millis(ahead)))
+            tick = rows.sparkSession.range(1, numPartitions=1).select(time.alias("ts"))
+            ticking = rows.unionByName(tick, allowMissingColumns=True).to(StructType.fromDDL(schema))
+            self.write_batch(name, ticking, batch_id, printer=None)
 
-    def relay(self, name: str, results: Results, schema: str) -> DataFrame:
-        """Append results to the table ``name`` and follow that table as a new stream, batch by whole batch."""
         (self._output / name).make_folder()
-        self._each_finished(name, results, lambda rows, batch_id: self.write_batch(name, rows, batch_id, printer=None))
+        self.each_batch(name, replace(results, rereads_batch=results.rereads_batch or bool(emit_to)), pass_on)
         if "availableNow" in self._trigger:
             self.wait()
-        return self.spark.readStream.schema(schema).parquet(self.path(name), recursiveFileLookup=True)
+        reader = self.spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=ANY_AGE)
+        return reader.parquet(self.path(name))
 
-    def each_batch(
-        self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> None:
-        """Hand each batch to a function, which must cope with getting the last one twice."""
-        self._start(name, rows.writeStream.outputMode(mode).foreachBatch(handle))
+    def each_batch(self, name: str, results: Results, handle: Handler) -> None:
+        """Hand each finished batch to a function, which must cope with getting the last one twice."""
+        asides, self._asides = self._asides, {}
+        together = results.stream
+        for table, rejects in asides.items():
+            together = together.unionByName(rejects.select(F.struct("*").alias(table)), allowMissingColumns=True)
+
+        def finish(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch) if asides or results.rereads_batch else nullcontext():
+                for table in asides:
+                    rejects = batch.where(F.isnotnull(table)).select(f"{table}.*")
+                    self.write_batch(table, rejects, batch_id, printer=None)
+                    batch = batch.where(F.isnull(table)).drop(table)
+                handle(results.finish(batch), batch_id)
 
-    def write_batch(self, name: str, rows: DataFrame, batch_id: int, printer: Printer | None = print_rows) -> None:
-        """Store one batch as a partition of its own, which appears whole and only once."""
+        self._start(name, together.writeStream.outputMode(results.mode).foreachBatch(finish))
+
+    def each_accepted(self, name: str, rows: DataFrame, screen: Callable[[DataFrame], Screened], handle: Handler) -> None:
+        """For jobs without streaming state: read and screen each batch once, and hand on what is not quarantined."""
+
+        def screen_batch(batch: DataFrame, batch_id: int) -> None:
+            screened = screen(batch)
+            with cached(screened.source):
+                self.write_batch(QUARANTINE, screened.rejected, batch_id, printer=None)
+                handle(screened.accepted, batch_id)
+
+        self.each_batch(name, Results(rows), screen_batch)
+
+    def write_batch(
+        self, name: str, rows: DataFrame, batch_id: int, printer: Printer | None = print_rows, **options: Any
+    ) -> None:
+        """Store one batch as a partition of its own, which appears whole and only once. ``options`` go to the writer."""
         partition, draft = self._output / f"{name}/batch_id={batch_id}", self._output / f"_drafts/{uuid.uuid4().hex}"
+        self._schemas[name] = rows.schema
         # Even a replayed batch has to be computed, as that is what saves its state.
-        rows.write.parquet(str(draft))
+        rows.write.save(str(draft), **{"format": "parquet", **options})
         if partition.exists():
             draft.remove()
             return
@@ -155,6 +202,8 @@ class StreamJob:
             running = self._queries
             while running:
                 running = [query for query in running if not query.awaitTermination(0.5)]
+                for query in self._queries:
+                    self._report_late_rows(query)
         finally:
             self.stop()
 
@@ -175,12 +224,21 @@ class StreamJob:
             rows = rows.unionByName(self.table(name))
         return rows
 
-    def _each_finished(self, name: str, results: Results, handle: Callable[[DataFrame, int], None]) -> None:
-        def finish(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch) if results.rereads_batch else nullcontext():
-                handle(results.finish(batch), batch_id)
+    def _watermark(self, name: str, batch_id: int) -> int:
+        """A batch's watermark in epoch milliseconds. Spark tells it to no sink, but logs it before the batch runs."""
+        _, settings, *_ = (self._output / f"_progress/{name}/offsets/{batch_id}").read_text().splitlines()
+        return json.loads(settings)["batchWatermarkMs"]
 
-        self.each_batch(name, results.stream, finish, results.mode)
+    def _report_late_rows(self, query: StreamingQuery) -> None:
+        reported, last = self._reported.get(query.id, -1), query.lastProgress
+        if last is None or last.batchId <= reported or not last.stateOperators:
+            return
+        for batch in [last] if last.batchId == reported + 1 else query.recentProgress:
+            dropped = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
+            if dropped and reported < batch.batchId <= last.batchId:
+                _LOG.warning("%s: batch %d dropped %d late updates of its state", self._output, batch.batchId, dropped)
+        # An idle query reports progress under the number of the batch that is yet to come.
+        self._reported[query.id] = last.batchId - ("addBatch" not in last.durationMs)
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", self.path(f"_progress/{name}")).trigger(**self._trigger)

@@ -1,12 +1,9 @@
-"""How a streaming job divides its state. The layout decides speed and promptness, never what is on time."""
+"""How a streaming job divides its state. The layout decides its speed, never its results or when they come."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-WIDE_BUNDLE = 12
-
 _EVENTS_PER_GROUP = 2000
 
 
@@ -18,23 +15,25 @@ class StateLayout:
         tasks: How many tasks hold the state.
         shards_per_task: Into how many groups per task the live rules divide the keys.
         slice_seconds: How much event time such a group covers. Longer slices mean fewer Python calls.
-        hot_keys: Keys whose events are too many for one group, and are scattered over all.
-        bundle: How many consecutive windows share a row of counters and close together.
-        keys_per_range: How many consecutive keys share a partition of an upserted table.
+        min_shares: A key is split when it has over a task's share of the arriving rows, or over one in this many.
+        min_crowd: A key is never split for this many rows or fewer.
     """
 
     tasks: int
     shards_per_task: int = 4
     slice_seconds: int = 60
-    hot_keys: Sequence[int] = ()
-    bundle: int = 1
-    keys_per_range: int = 2**20
+    min_shares: int = 8
+    min_crowd: int = 32
 
     @property
     def shards(self) -> int:
         return self.tasks * self.shards_per_task
 
-    def for_backlog(self, events: int, seconds: int, hot_keys: Sequence[int]) -> StateLayout:
-        """This layout adapted to working off ``events`` that span ``seconds``, when nobody waits for a window."""
+    @property
+    def shares(self) -> int:
+        return max(self.tasks, self.min_shares)
+
+    def for_backlog(self, events: int, seconds: int) -> StateLayout:
+        """This layout adapted to working off ``events`` that span ``seconds``."""
         slice_seconds = max(seconds, 60) * self.tasks * _EVENTS_PER_GROUP // max(events, 1)
-        return replace(self, shards_per_task=1, slice_seconds=slice_seconds + 1, hot_keys=hot_keys, bundle=WIDE_BUNDLE)
+        return replace(self, shards_per_task=1, slice_seconds=slice_seconds + 1)

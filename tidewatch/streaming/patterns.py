@@ -20,7 +20,7 @@ from tidewatch.operators import patterns
 from tidewatch.operators.timeline import Timeline
 from tidewatch.streaming.jobs import Results
 from tidewatch.streaming.layout import StateLayout
-from tidewatch.streaming.pending import Events, Rule, Decision, apply_rule, detail_schema
+from tidewatch.streaming.pending import FLAG, IS_OPEN, SEEN_AT, Decision, Events, Rule, apply_rule, detail_schema
 
 # The rules travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -60,7 +60,7 @@ def _decide_bursts(horizon: int, min_count: int, events: Events, watermark: int)
 
 
 def find_sequences(
-    events: DataFrame, key: str, condition: Column, repeats: int, limit: timedelta, layout: StateLayout
+    events: DataFrame, key: str, start: Column, repeat: Column, repeats: int, limit: timedelta, layout: StateLayout
 ) -> Results:
     """Each event that starts a sequence, with ``second`` and ``last_ts``, once the last repeat is final."""
     if repeats < 1:
@@ -69,10 +69,10 @@ def find_sequences(
     rule = Rule(
         on_group=partial(_decide_sequences, repeats, millis(limit)),
         findings={"second": ("string", second), "last_ts": _time_finding("last_ts")},
-        on_table=lambda rows: patterns.find_sequences(rows, key, condition, repeats, limit),
+        on_table=lambda rows: patterns.find_sequences(rows, key, F.col(IS_OPEN), F.col(FLAG), repeats, limit),
         decided_at=F.col("last_ts"),
-        candidate=condition,
-        flag=condition,
+        candidate=start,
+        flag=repeat,
         ahead=limit,
     )
     return apply_rule(events, key, rule, layout)
@@ -101,7 +101,7 @@ def follow_ups(
     rule = Rule(
         on_group=partial(_decide_follow_ups, millis(limit)),
         findings={"follow_ts": _time_finding("follow_ts")},
-        on_table=lambda rows: patterns.follow_ups(Timeline.of(rows, [key]), start, follow, limit),
+        on_table=lambda rows: patterns.follow_ups(Timeline.of(rows, [key]), F.col(IS_OPEN), F.col(FLAG), limit),
         decided_at=F.coalesce("follow_ts", shifted("ts", limit)),
         candidate=start,
         context=follow,
@@ -132,7 +132,7 @@ def find_preceded(
     rule = Rule(
         on_group=partial(_decide_preceded, millis(lookback), min_count),
         findings={"sign_count": ("bigint", F.col("sign_count")), "last_sign_ts": _time_finding("last_sign_ts")},
-        on_table=lambda rows: patterns.find_preceded(rows, key, sign, lookback, min_count),
+        on_table=lambda rows: patterns.find_preceded(_without_copies(rows), key, F.col(FLAG), lookback, min_count),
         decided_at=F.col("ts"),
         candidate=~sign,
         context=sign,
@@ -142,6 +142,11 @@ def find_preceded(
     return apply_rule(events, key, rule, layout)
 
 
+def _without_copies(released: DataFrame) -> DataFrame:
+    """Copies of an event may wait in several groups, which have looked at them at different times."""
+    return released.groupBy(released.drop(SEEN_AT).columns).agg(F.max(SEEN_AT).alias(SEEN_AT))
+
+
 def _decide_preceded(lookback: int, min_count: int, events: Events, watermark: int) -> Decision:
     axis = _time_axis(events, lookback)
     signs = axis[events["flag"]]

@@ -1,13 +1,14 @@
 """Hold events in Spark's state store until a rule can evaluate them in event-time order.
 
-Grouping the state by key would cost a Python call for each of countless small keys, and would put a
-hot key's whole backlog in one task. So there are two kinds of group:
-
-* Ordinary keys are grouped into *shards*, and cut by *slices* of time. A rule evaluates all keys of such
-  a group at once with array operations. Events near a slice's edge are lent to its neighbors as context.
-* The events of the layout's hot keys are *scattered* over groups regardless of their key. Those groups
-  only release what the watermark has made final, and the rule's batch form, which shares a key among
-  tasks, evaluates it. This takes a second shuffle, and keeps events until they are out of the rule's reach.
+Grouping the state by key would cost a Python call for each of countless small keys. So keys are grouped
+into *shards*, and cut by *slices* of time. A rule evaluates all keys of such a group at once with array
+operations. Events near a slice's edge are lent to its neighbors as context.
+
+That alone would put a hot key's whole backlog in one task. When a key's events of one slice arrive as a
+crowd, they are held in small packets all over the cluster, and only the latest goes to the key's group. While
+that envoy is there, the group does not judge the key. Like the packets, it only releases what the watermark has
+made final, and the rule's batch form, which shares a key among tasks, evaluates it. The envoy outlasts its
+packets, so the group takes over again just when it has all events that matter.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tidewatch.functions.times import SECOND, millis, period_number, shifted
+from tidewatch.streaming.crowds import ENVOY, packet_of
 from tidewatch.streaming.jobs import Results
 from tidewatch.streaming.layout import StateLayout
 
@@ -41,8 +43,10 @@ Events = dict[str, np.ndarray]
 last looked at an event, or 0 for a new one. ``detail`` holds an event's other columns as JSON.
 """
 
-_COLUMNS = ("key", "time", "event_id", "is_open", "seen_at", "flag", "detail")
-_RELEASE_FINDINGS = {"_seen_at": "bigint", "_watermark": "bigint"}
+IS_OPEN, FLAG, SEEN_AT = "_is_open", "_flag", "_seen_at"
+
+_COLUMNS = ("key", "time", "event_id", "is_open", "seen_at", "flag", "detail", "in_crowd")
+_BOOKKEEPING = {IS_OPEN: "boolean", FLAG: "boolean", SEEN_AT: "bigint", "_slice": "bigint", "_released_at": "bigint"}
 
 
 @dataclass(frozen=True)
@@ -68,9 +72,9 @@ class Rule:
     """A rule that reports some of a key's events, with added columns.
 
     Attributes:
-        on_group: Evaluators a group of pending events at a watermark.
+        on_group: Evaluates a group of pending events at a watermark.
         findings: For each added column, its type as ``on_group`` returns it, and its final value.
-        on_table: The rule's batch form.
+        on_table: The rule's batch form, which finds candidates and flags in the columns ``IS_OPEN`` and ``FLAG``.
         decided_at: The event time at which a reported row is final.
         candidate: The events that may be reported.
         context: The events that a candidate must see, from ``behind`` before it to ``ahead`` after it.
@@ -91,18 +95,20 @@ class Rule:
 def apply_rule(events: DataFrame, key: str, rule: Rule, layout: StateLayout) -> Results:
     """Evaluate a rule on a watermarked stream."""
     reported = _hold(events, key, rule, layout).withColumns({name: final for name, (_, final) in rule.findings.items()})
-    results = reported.drop(*_RELEASE_FINDINGS)
-    if not layout.hot_keys:
-        return Results(results)
+    schema = reported.drop(*_BOOKKEEPING).schema
+    decided_at = F.unix_millis(rule.decided_at)
 
-    def evaluate_released(batch: DataFrame) -> DataFrame:
-        is_released = F.isnotnull("_watermark")
-        is_new = F.unix_millis(rule.decided_at).between(F.col("_seen_at") + 1, F.col("_watermark"))
-        of_hot_keys = rule.on_table(batch.where(is_released).drop(*rule.findings)).where(is_new)
-        both = batch.where(~is_released).unionByName(of_hot_keys, allowMissingColumns=True)
-        return both.to(results.schema)
+    def finish(batch: DataFrame) -> DataFrame:
+        results, released = batch.where(F.isnull("_released_at")), batch.where(F.isnotnull("_released_at"))
+        # An event that was judged while its key was hot is still open when the group takes over again.
+        is_new = decided_at > F.col(SEEN_AT)
+        if released.isEmpty():
+            return results.where(is_new).to(schema)
+        by_slice = released.withColumn(key, F.struct(key, "_slice")).drop("_slice", *rule.findings)
+        judged = rule.on_table(by_slice).where(F.col(IS_OPEN) & is_new & (decided_at <= F.col("_released_at")))
+        return results.where(is_new).to(schema).union(judged.withColumn(key, F.col(key)[key]).to(schema))
 
-    return Results(reported, evaluate_released, rereads_batch=True)
+    return Results(reported, finish, rereads_batch=True)
 
 
 def detail_schema(events: DataFrame, key: str) -> StructType:
@@ -112,18 +118,20 @@ def detail_schema(events: DataFrame, key: str) -> StructType:
 
 def _hold(events: DataFrame, key: str, rule: Rule, layout: StateLayout) -> DataFrame:
     """The events that their groups report or release, with raw findings."""
-    findings = {name: kind for name, (kind, _) in rule.findings.items()} | _RELEASE_FINDINGS
+    findings = {name: kind for name, (kind, _) in rule.findings.items()} | _BOOKKEEPING
     identity = {"key": dict(events.dtypes)[key], "time": "bigint", "event_id": "bigint", "detail": "string"}
     output = identity | findings
     evaluate, release = rule.on_group, partial(_release, millis(rule.behind + rule.ahead))
 
     def advance(group: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        return _advance(release if group[0] else evaluate, batches, state, list(output))
+        for rows in _advance(evaluate, release, batches, state):
+            rows |= {IS_OPEN: rows["is_open"], FLAG: rows["flag"], SEEN_AT: rows["seen_at"], "_slice": group[0]}
+            yield pd.DataFrame({name: rows.get(name) for name in output})
 
     schema = ", ".join(f"{name} {kind}" for name, kind in output.items())
     return (
         _assign_groups(events, key, rule, layout)
-        .groupBy("_is_scattered", "_shard", "_slice")
+        .groupBy("_slice", "_shard")
         .applyInPandasWithState(advance, schema, "pending binary", "append", GroupStateTimeout.EventTimeTimeout)
         .withColumn("detail", F.from_json("detail", detail_schema(events, key)))
         .select(F.col("key").alias(key), F.timestamp_millis("time").alias("ts"), "event_id", "detail.*", *findings)
@@ -132,65 +140,82 @@ def _hold(events: DataFrame, key: str, rule: Rule, layout: StateLayout) -> DataF
 
 def _assign_groups(events: DataFrame, key: str, rule: Rule, layout: StateLayout) -> DataFrame:
     candidate, context, flag = (F.lit(test).eqNullSafe(True) for test in (rule.candidate, rule.context, rule.flag))
-    is_hot = F.col(key).isin(*layout.hot_keys)
-    # Any group will do for a hot key's event, so even copies of one event are scattered.
-    shard_hash = F.when(is_hot, F.xxhash64("event_id", F.spark_partition_id())).otherwise(F.xxhash64(key))
 
     # Slices shorter than the rule's reach would hold more lent events than own ones.
     slice_length = max(layout.slice_seconds * SECOND, rule.behind + rule.ahead)
     own = period_number("ts", slice_length)
     first, last = (period_number(shifted("ts", by), slice_length) for by in (-rule.ahead, rule.behind))
-    slices = F.when(context & ~is_hot, F.sequence(first, last)).otherwise(F.array(own))
-    return events.withColumn("_slice", F.explode(slices)).select(
-        is_hot.alias("_is_scattered"),
-        F.pmod(shard_hash, F.lit(layout.shards)).alias("_shard"),
+    slices = F.when(context, F.sequence(first, last)).otherwise(F.array(own))
+    sliced = events.withColumn("_slice", F.explode(slices))
+
+    unit, time = F.xxhash64(key, "_slice"), F.unix_millis("ts")
+    packed = sliced.withColumn("_packet", packet_of(unit, time, layout.shares, layout.min_crowd))
+    # The batch's time keeps its packets apart from earlier ones, so that none grows once it is stored.
+    own_group = F.xxhash64("_packet", F.spark_partition_id(), F.current_timestamp())
+    shard = F.when(F.col("_packet") != ENVOY, own_group).otherwise(F.pmod(F.xxhash64(key), F.lit(layout.shards)))
+    return packed.select(
         "_slice",
+        shard.alias("_shard"),
         "ts",
         F.col(key).alias("key"),
-        F.unix_millis("ts").alias("time"),
+        time.alias("time"),
         "event_id",
         (candidate & (F.col("_slice") == own)).alias("is_open"),
         F.lit(0).cast("bigint").alias("seen_at"),
         flag.alias("flag"),
-        F.when(candidate | is_hot, F.to_json(F.struct(*detail_schema(events, key).names))).alias("detail"),
+        F.when(candidate | flag, F.to_json(F.struct(*detail_schema(events, key).names))).alias("detail"),
+        F.isnotnull("_packet").alias("in_crowd"),
     )
 
 
 def _advance(
-    evaluate: Evaluator, batches: Iterable[pd.DataFrame], state: GroupState, output: Sequence[str]
-) -> Iterator[pd.DataFrame]:
+    evaluate: Evaluator, release: Evaluator, batches: Iterable[pd.DataFrame], state: GroupState
+) -> list[Events]:
+    """Take in a group's new events, store what is still pending, and return what it reports or releases."""
     pieces = [batch for batch in batches if len(batch)]
     if state.exists:
         pieces.append(pa.ipc.open_stream(state.get[0]).read_all())
-    merged = {name: np.concatenate([piece[name].to_numpy() for piece in pieces]) for name in _COLUMNS}
-    events = _select(merged, np.lexsort((merged["event_id"], merged["time"], merged["key"])))
-
-    watermark = state.getCurrentWatermarkMs()
-    decision = evaluate(events, watermark)
-
-    if decision.keep.any():
-        changes = {"is_open": decision.still_open, "seen_at": np.full_like(events["time"], watermark)}
-        state.update((_to_bytes(_select(events | changes, decision.keep)),))
+    merged = _together([{name: piece[name].to_numpy() for name in _COLUMNS} for piece in pieces])
+    order = np.lexsort((merged["event_id"], merged["time"], merged["key"]))
+    is_hot = np.isin(merged["key"][order], merged["key"][merged["in_crowd"]])
+
+    watermark, kept, due, reported = state.getCurrentWatermarkMs(), [], [], []
+    for decide, rows in ((evaluate, order[~is_hot]), (release, order[is_hot])):
+        if not len(rows):
+            continue
+        events = _select(merged, rows)
+        decision = decide(events, watermark)
+        if decision.keep.any():
+            changes = {"is_open": decision.still_open, "seen_at": np.full_like(events["time"], watermark)}
+            kept.append(_select(events | changes, decision.keep))
+            due.append(int(decision.due[decision.keep].min()))
+        if decision.report.any():
+            reported.append(_select(events | decision.findings, decision.report))
+
+    if kept:
+        state.update((_to_bytes(_together(kept)),))
         # A timeout fires once the watermark is past it.
-        state.setTimeoutTimestamp(int(decision.due[decision.keep].min()) - 1)
+        state.setTimeoutTimestamp(min(due) - 1)
     else:
         state.remove()
-    if decision.report.any():
-        reported = _select(events | decision.findings, decision.report)
-        yield pd.DataFrame({name: reported.get(name) for name in output})
+    return reported
 
 
 def _release(reach: int, events: Events, watermark: int) -> Decision:
     """Report every final event, each time the watermark moves, for as long as it is within ``reach``."""
     return Decision(
         report=events["time"] <= watermark,
-        findings={"_seen_at": events["seen_at"], "_watermark": np.full_like(events["time"], watermark)},
+        findings={"_released_at": np.full_like(events["time"], watermark)},
         still_open=events["is_open"],
         keep=events["time"] + reach > watermark,
         due=np.maximum(events["time"], watermark + 1),
     )
 
 
+def _together(pieces: Sequence[Events]) -> Events:
+    return {name: np.concatenate([piece[name] for piece in pieces]) for name in _COLUMNS}
+
+
 def _select(columns: Events, rows: np.ndarray) -> Events:
     return {name: values[rows] for name, values in columns.items()}
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators.screening import Screened
 from tidewatch.operators.slicing import SLICE, cut_into_slices
-from tidewatch.session import hot_key_limits, task_count
+from tidewatch.session import task_count
 from tidewatch.sources.folders import SharedPath, new_scratch_folder
 from tidewatch.sources.tables import Table
 from tidewatch.streaming.feeds import Feed, close_feed, folder_feed
@@ -78,10 +78,8 @@ class History:
     layout: StateLayout
 
 
-def replay(
-    spark: SparkSession, data_dir: str, table: Table, screen: Callable[[DataFrame], Screened], key: str | None = None
-) -> History:
-    """Deliver a whole table, and measure the disorder, pace and hot ``key`` values of what ``screen`` accepts."""
+def replay(spark: SparkSession, data_dir: str, table: Table, screen: Callable[[DataFrame], Screened]) -> History:
+    """Deliver a whole table, and measure the disorder and pace of what ``screen`` accepts."""
     source = Replay(spark, data_dir, table)
     feed = source.deliver_and_close()
     events = screen(table.read(spark, source.path).withColumn("file", F.col("_metadata.file_name"))).accepted
@@ -99,8 +97,7 @@ def replay(
     # Medians, unlike the extremes, ignore stray times from far-off years.
     middles = [file.middle for file in files] or [0]
     count = sum(file.events for file in files)
-    hot_keys = _hot_keys(events, key, count, source.layout.tasks) if key else []
-    layout = source.layout.for_backlog(count, max(middles) - min(middles), hot_keys)
+    layout = source.layout.for_backlog(count, max(middles) - min(middles))
     return History(feed, timedelta(seconds=delay), layout)
 
 
@@ -114,13 +111,6 @@ def _in_arrival_order(rows: DataFrame, table: Table, row_count: int, partitions:
     return rows if sliced is None else sliced.rows.repartitionById(partitions, SLICE).select(rows.columns)
 
 
-def _hot_keys(events: DataFrame, key: str, count: int, tasks: int) -> list[int]:
-    """The keys that are hot among ``count`` events; there cannot be more of them than twice the number of tasks."""
-    shares, min_rows = hot_key_limits(events.sparkSession, tasks)
-    hot = events.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > max(count // shares, min_rows))
-    return sorted(row[key] for row in hot.collect())
-
-
 def _tasks_for(spark: SparkSession, rows: int) -> int:
     return max(2, min(task_count(spark), rows // _MIN_ROWS_PER_TASK))
 

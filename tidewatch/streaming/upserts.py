@@ -1,59 +1,50 @@
-"""Keep a table with one row per key up to date from a stream."""
+"""A table with one row per key, which takes in a batch at the cost of that batch."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tidewatch.sources.sinks import cached
-from tidewatch.sources.versioned import PART, VersionedTable, parts_of
-from tidewatch.streaming.jobs import StreamJob
+from tidewatch.sources.versioned import PART, VersionedTable
 
-_PARTS = 1024
+COMPACT_EVERY = 8
 
+Step = Callable[[DataFrame], DataFrame]
 
-@dataclass(frozen=True)
-class KeyRanges:
-    """Divides a table by a numeric key.
 
-    Ranges of keys are dealt out to the partitions in turn. Where ids ascend with time, a batch
-    therefore rewrites only the few partitions that hold recent ones; hashing would touch them all.
-    """
-
-    key: str
-    width: int
-
-    def touched_by(self, rows: DataFrame) -> set[int]:
-        return parts_of(self._with_part(rows))
-
-    def divide(self, rows: DataFrame) -> DataFrame:
-        """Rows ready to commit: a small partition gathered into one file, a large one spread over tasks."""
-        return self._with_part(rows).hint("rebalance", PART)
+class UpsertTable:
+    """Each batch writes only its own keys, as a new layer, and reading merges the layers.
 
-    def _with_part(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(PART, F.pmod(F.call_function("div", F.col(self.key), F.lit(self.width)), F.lit(_PARTS)))
+    Every eighth batch absorbs the layers of the seven before it, every sixty-fourth those of the sixty-three, and so
+    on. The number of layers, and how often a row is rewritten, thus grow with the logarithm of the number of batches.
 
+    ``merge`` reduces rows of the ``schema`` to fewer that say the same, in whatever order and grouping it gets them.
+    ``present`` turns merged rows into what readers see.
+    """
 
-def upsert(
-    job: StreamJob, name: str, changes: DataFrame, key: str, merge: Callable[[DataFrame], DataFrame]
-) -> VersionedTable:
-    """Fold each batch of ``changes`` into the table ``name``, which has the same columns.
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Step, present: Step = lambda rows: rows) -> None:
+        self._layers = VersionedTable(spark, path, schema)
+        self._columns = StructType.fromDDL(schema).names
+        self._merge = merge
+        self._present = present
 
-    ``merge`` reduces stored rows and changes together to one row per key. It must give the same row
-    in whatever order and grouping it gets them.
-    """
-    table = VersionedTable(job.spark, job.path(name), changes.schema)
-    ranges = KeyRanges(key, job.layout.keys_per_range)
+    def read(self) -> DataFrame:
+        """The table as of the last whole batch."""
+        return self._present(self._merged(self._layers.read()))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if table.holds(batch_id):
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        """Take in a batch, unless it is already in. Batches are numbered from 0."""
+        if self._layers.holds(batch_id):
             return
-        with cached(batch):
-            parts = ranges.touched_by(batch)
-            table.commit(batch_id, ranges.divide(merge(batch.unionByName(table.read(parts)))), parts)
-
-    job.each_batch(name, changes, apply)
-    return table
+        span = 1
+        while (batch_id + 1) % (span * COMPACT_EVERY) == 0:
+            span *= COMPACT_EVERY
+        absorbed = range(batch_id + 1 - span, batch_id)
+        rows = changes.unionByName(self._layers.read(absorbed)) if absorbed else changes
+        self._layers.commit(batch_id, self._merged(rows).withColumn(PART, F.lit(batch_id)), absorbed)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self._merge(rows).select(self._columns)

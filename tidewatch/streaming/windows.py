@@ -9,23 +9,18 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.times import millis
 from tidewatch.operators.ranking import top_n
-from tidewatch.operators.reports import ReportLayout, print_reports, render_reports
+from tidewatch.operators.reports import REPORTS, TEXT, ReportLayout, as_text, print_reports, render_reports
 from tidewatch.operators.sliding import SlidingWindow
-from tidewatch.sources.sinks import print_rows
+from tidewatch.sources.sinks import cached
 from tidewatch.streaming.jobs import Results, StreamJob
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """Each distinct row once, when the watermark passes its time and its state is freed.
+def first_sightings(events: DataFrame) -> Results:
+    """Each distinct row once, in the batch that first brings it. It is forgotten when the watermark passes it.
 
     Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a flood of them
     does not land on one task.
     """
-    return events.groupBy(events.columns).count().drop("count")
-
-
-def first_sightings(events: DataFrame) -> Results:
-    """Like :func:`distinct_events`, but each row is emitted right away, in the batch that first brings it."""
     batch_time = F.col("_batch_time")
     sightings = (
         events.withColumn("_batch_time", F.current_timestamp())
@@ -74,13 +69,21 @@ def emit_top_n(
     """Append the ``n`` greatest :func:`window_counts` of each window to a table, once, when the window closes.
 
     Spark releases all counts of a window in the same batch and frees their state, so ranking each
-    batch on its own is exact. With a ``layout``, a job that shows its results prints them as reports.
+    batch on its own is exact. With a ``layout``, each ranking is also appended as a report to the table
+    ``reports`` and to the files in ``text``, and a job that shows its results prints those.
     """
 
     def rank(closed: DataFrame) -> DataFrame:
         return top_n(closed.withColumnRenamed("event_count", "view_count"), key, n)
 
-    def show_reports(ranking: DataFrame, limit: int) -> None:
-        print_reports(render_reports(ranking, key, layout), limit)
-
-    job.emit(name, Results(counts, rank), show_reports if layout else print_rows)
+    def store_with_reports(ranking: DataFrame, batch_id: int) -> None:
+        with cached(ranking):
+            reports = render_reports(ranking, key, layout)
+            job.write_batch(name, ranking, batch_id, printer=None)
+            job.write_batch(REPORTS, reports, batch_id, print_reports)
+            job.write_batch(TEXT, as_text(reports), batch_id, printer=None, format="text")
+
+    if layout:
+        job.each_batch(name, Results(counts, rank), store_with_reports)
+    else:
+        job.emit(name, Results(counts, rank))
