@@ -13,7 +13,7 @@ from tests.support import TINY_SLICES
 from tidewatch.session import build_session, session_settings
 
 settings.register_profile(
-    "spark", max_examples=4, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+    "spark", max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
 )
 settings.load_profile("spark")
 
