@@ -129,10 +129,10 @@ def _chain(split: dict) -> list[int]:
     """The offsets of the split's candidates that can be reached from its entry."""
     offsets, successors = np.array(split["offsets"], np.int64), np.array(split["successors"], np.int64)
     is_reached = offsets == split["entry"]
-    if split["entry"] < split["end"] and not is_reached.any():
-        raise ValueError(f"{split['file']} has no whole WARC record at offset {split['entry']}")
     for pointers in _jumps(offsets, successors):
         is_reached[pointers[is_reached]] = True
+    if (stop := successors[is_reached].max(initial=split["entry"])) < split["end"]:
+        raise ValueError(f"{split['file']} has no whole WARC record at offset {stop}")
     return offsets[is_reached].tolist()
 
 
