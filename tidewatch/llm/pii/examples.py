@@ -32,6 +32,8 @@ _PERSONAL = {
 _HARMLESS = [
     "978-#-###-#####-#",
     "1############",
+    "#" * 22,
+    "############ ############",
     "20##-##-## ##-##-##",
     "20##-0#-1# 20##-0#-2#",
     "## ## ## ## ## ## ##",
