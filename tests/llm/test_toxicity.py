@@ -1,5 +1,7 @@
 """Toxicity scores, and the boosted trees behind them. The insults here are made-up words."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -25,10 +27,12 @@ def model(spark):
     return learn_toxicity(documents(spark, rows + odd_rows()), labels(spark, known))
 
 
-def test_held_out_accuracy(spark, shop_tables):
-    truth = spark.read.parquet(f"{shop_tables}/labels.parquet")
-    outcomes = bag(toxicity(spark, shop_tables).where("held_out").join(truth, "doc_id").select("toxic", "predicted"))
-    assert outcomes[1, 1] > 2 * (outcomes[1, 0] + outcomes[0, 1])
+@pytest.mark.parametrize(("size", "least_f1"), [("sf0.01", 0.65), ("sf0.1", 0.9)])
+def test_held_out_accuracy(spark, shop_tables, size, least_f1):
+    folder = str(Path(shop_tables).with_name(size))
+    truth = spark.read.parquet(f"{folder}/labels.parquet")
+    outcomes = bag(toxicity(spark, folder).where("held_out").join(truth, "doc_id").select("toxic", "predicted"))
+    assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[1, 0] + outcomes[0, 1]) > least_f1
 
 
 def test_insults_count_in_disguise_and_by_their_aim(spark, model):

@@ -180,12 +180,15 @@ def _features(texts: pa.Array, lexicon: Lexicon, without_fold: int = _FOLDS) ->
 
 
 def _lexicon_densities(words: Words, strengths: np.ndarray) -> Iterator[np.ndarray]:
-    """The summed strength and the hits of each tier, in all and per word."""
+    """The summed strength and the hits of each tier, per word and in all.
+
+    Of equally good splits the trees take the first, and a density also holds for texts longer than any example.
+    """
     hits = np.flatnonzero(strengths)
     found, bounds = strengths[hits], np.searchsorted(hits, words.bounds)
-    for amounts in (found, *(found >= tier for tier in _STRENGTH_TIERS)):
-        total = row_sums(amounts, bounds)
-        yield from (total, total / np.maximum(words.counts(), 1))
+    totals = [row_sums(amounts, bounds) for amounts in (found, *(found >= tier for tier in _STRENGTH_TIERS))]
+    yield from (total / np.maximum(words.counts(), 1) for total in totals)
+    yield from totals
 
 
 def _second_person_proximity(words: Words, is_pronoun: np.ndarray, strengths: np.ndarray) -> Iterator[np.ndarray]:
