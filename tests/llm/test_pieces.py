@@ -53,8 +53,9 @@ def test_merges_equal_the_library(lattice, library, texts):
 
 def test_best_paths_equal_the_library(spark, tmp_path):
     # A second trainer section, with only the model type, turns the same vocabulary into a unigram model.
-    path = tmp_path / "unigram.model"
-    path.write_bytes(Path(PATH).read_bytes() + b"\x12\x02\x18\x01")
+    # The library adds scores in single precision, where the usual one for spaces would swallow all others.
+    path, moderate = tmp_path / "unigram.model", [np.float32(score).tobytes() for score in (-1e9, -4e4)]
+    path.write_bytes(Path(PATH).read_bytes().replace(*moderate) + b"\x12\x02\x18\x01")
     texts = [prose(seed, 8) for seed in range(200)] + ["internationalization of the Ünï😀code"]
     encoded = encode_pieces(documents(spark, enumerate(texts)), PieceModel.read(str(path))).orderBy("doc_id").collect()
     assert [row.piece_ids for row in encoded] == SentencePieceProcessor(model_file=str(path)).encode(texts)

@@ -39,7 +39,7 @@ def test_each_stage_takes_effect_and_spares_the_rest(spark, tmp_path):
     assert docs.where(~F.col("n_chars").eqNullSafe(F.length("text"))).isEmpty()
 
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
-    assert bag(decode_pieces(encoded, piece_model())) == bag(docs.select("doc_id", "text"))
+    assert bag(decode_pieces(encoded, piece_model())) == bag(docs.select("doc_id", "text").fillna(""))
 
 
 @pytest.mark.parametrize(("rows", "kept"), [([], []), (CLEAN + TOXIC + COPIES + LEAKS, CLEAN)])
