@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm.alignment import MATCH, alignment_start, best_alignment
 from tidewatch.llm.arrays import as_lists, mix, pack, run_hashes
+from tidewatch.llm.bloom import BloomFilter, without
 from tidewatch.llm.skew import spread_join
 from tidewatch.llm.tables import id_and_text, stage
 from tidewatch.llm.words import Words, small_batches
@@ -27,7 +28,6 @@ _FEW_ITEMS = 16
 _FEW_SURROUNDINGS = 100
 _STOCK_PHRASE_FACTOR = 10
 _FILTER_WORDS_PER_SEED = 16
-_MAX_FILTER_WORDS = 1 << 22
 _LEAK = pa.schema(
     [*((name, pa.int64()) for name in ("doc_id", "row_key", "item_key", "start", "end")), ("score", pa.float64())]
 )
@@ -61,12 +61,15 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
     items = stage(items, "benchmark-items")
     seeds = stage(_distinctive_seeds(items), "benchmark-seeds")
 
-    texts, seed_filter = id_and_text(documents).withColumn("row_key", _row_key()), _seed_filter(seeds)
+    texts = id_and_text(documents).withColumn("row_key", _row_key())
+    seed_filter = BloomFilter.of(seeds, F.col("seed"), _FILTER_WORDS_PER_SEED)
     hits = texts.drop("doc_id").mapInArrow(
         lambda batches: _scan(batches, seed_filter, rule), "row_key long, seed long, place int, surroundings int"
     )
     suspects = stage(_suspects(stage(hits, "seed-hits"), seeds, items), "suspects")
-    leaks = texts.join(suspects, "row_key").mapInArrow(
+
+    suspect_texts = texts.where(BloomFilter.of(suspects, F.col("row_key")).passes(F.col("row_key")))
+    leaks = suspect_texts.join(suspects.hint("merge"), "row_key").mapInArrow(
         lambda batches: _align(batches, rule),
         "doc_id long, row_key long, item_key long, start long, end long, score double",
     )
@@ -88,9 +91,9 @@ def contamination_report(documents: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows without a leak, with all their columns."""
-    leaked = leaks.select(F.struct("doc_id", "row_key").alias("row"))
+    leaked = stage(leaks.select(F.struct("doc_id", "row_key").alias("row")), "leaked-rows")
     own = F.struct(F.col("doc_id").cast("long").alias("doc_id"), _row_key().alias("row_key"))
-    return documents.join(leaked, own == leaked["row"], "left_anti")
+    return without(documents, own, leaked)
 
 
 def _row_key() -> Column:
@@ -119,27 +122,12 @@ def _distinctive_seeds(items: DataFrame) -> DataFrame:
     return counted.withColumn("is_rare", F.col("items") <= fewest).where("is_rare").select("item_key", "reach", "seed")
 
 
-def _seed_filter(seeds: DataFrame) -> np.ndarray:
-    """A Bloom filter of at most 32 MB. A fuller one only lets more n-grams through to the exact join."""
-    size = min(_MAX_FILTER_WORDS, _FILTER_WORDS_PER_SEED * seeds.count() + 1)
-    bits = F.bit_or(F.expr("shiftleft(1L, int(seed & 63)) | shiftleft(1L, int(shiftright(seed, 6) & 63))"))
-    filled = seeds.groupBy((F.shiftrightunsigned("seed", 12) % size).alias("word")).agg(bits.alias("bits")).toArrow()
-    seed_filter = np.zeros(size, np.int64)
-    seed_filter[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return seed_filter.view(np.uint64)
-
-
-def _may_be_seeds(grams: np.ndarray, seed_filter: np.ndarray) -> np.ndarray:
-    words = seed_filter[((grams >> 12) % len(seed_filter)).view(np.int64)]
-    return (words >> (grams & 63) & words >> (grams >> 6 & 63) & 1).astype(bool)
-
-
-def _scan(batches: Iterable[pa.RecordBatch], seed_filter: np.ndarray, rule: LeakRule) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterable[pa.RecordBatch], seed_filter: BloomFilter, rule: LeakRule) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text"):
         words = _plain_words(batch["text"])
         hashes, starts = words.hashes(), words.windows(rule.seed_words)[0]
         grams = run_hashes(hashes, rule.seed_words)
-        starts = starts[_may_be_seeds(grams[starts], seed_filter)]
+        starts = starts[seed_filter.may_hold(grams[starts])]
         rows, ends = np.searchsorted(words.bounds, starts, "right") - 1, starts + rule.seed_words
         before = hashes[starts - 1] * (starts > words.bounds[rows])
         after = hashes.take(ends, mode="clip") * (ends < words.bounds[rows + 1])
