@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.arrays import bounds_of, ranges, row_sums, run_hashes, unpack
+from tidewatch.llm.bloom import without
 from tidewatch.llm.countmin import Blocks, Sharding
 from tidewatch.llm.divideskip import InvertedLists
 from tidewatch.llm.skew import spread_join
@@ -149,7 +150,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     verdicts = components.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("rows"))
     verdicts = verdicts.where((F.col("doc_id") != F.col("component_id")) | (F.col("rows") > 1))
     verdicts = stage(verdicts, "duplicates")
-    single = documents.join(verdicts, "doc_id", "left_anti").select(documents["*"])
+    single = without(documents, F.col("doc_id").cast("long"), verdicts.select("doc_id"))
     repeated_ids = verdicts.where(F.col("doc_id") == F.col("component_id"))
     if repeated_ids.isEmpty():
         return single
