@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.times import MINUTE, is_within, period_number, shifted
 from tidewatch.operators.intervals import pick_disjoint
+from tidewatch.operators.skew import spread_join
 from tidewatch.operators.timeline import Running, Timeline
 from tidewatch.plans.inputs import FAIL, SUCCESS, type_is
 from tidewatch.plans.logins.alerts import LOGIN_COLUMNS
@@ -74,7 +75,7 @@ def _with_blocked(locks: DataFrame, attempts: DataFrame, duration: timedelta) ->
     later = attempts.withColumnRenamed("event_id", "attempt_id").withColumn("period", period_number("ts", duration))
     is_after_lock = F.struct("ts", "attempt_id") > F.struct("locked_ts", "event_id")
     return (
-        later.join(locks.withColumn("period", F.explode(periods)), ["user_id", "period"])
+        spread_join(later, locks.withColumn("period", F.explode(periods)), "user_id", "period", by="attempt_id")
         .where(is_after_lock & (F.col("ts") < F.col("unlock_ts")))
         .unionByName(locks, allowMissingColumns=True)
         .groupBy(locks.columns)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.operators.components import connected_members
+from tidewatch.operators.skew import spread_join
 from tidewatch.operators.sliding import SlidingWindow, distinct_spans, sum_spans
 from tidewatch.plans.defaults import SLIDING_HOUR
 from tidewatch.plans.inputs import FAIL, SUCCESS, type_is
@@ -37,8 +38,8 @@ def find_rings(logins: DataFrame, min_failures: int = 2) -> DataFrame:
     links = materialize(failures.where(F.col("count") >= min_failures).drop("count"), "attack-links")
     members = materialize(connected_members(links, "user_id", "ip").withColumnRenamed("root", "ring_ip"), "rings")
     sizes = (
-        links.join(members, "ip")
+        spread_join(links, members, "ip", by="user_id")
         .groupBy("ring_ip")
         .agg(F.count_distinct("ip").alias("ring_ips"), F.count_distinct("user_id").alias("ring_users"))
     )
-    return members.join(materialize(sizes, "ring-sizes"), "ring_ip").select("ip", *sizes.columns)
+    return spread_join(members, sizes, "ring_ip", by="ip").select("ip", *sizes.columns)

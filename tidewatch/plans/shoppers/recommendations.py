@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.operators.ranking import top_n
+from tidewatch.operators.skew import spread_join
 from tidewatch.operators.timeline import Running, Timeline
 from tidewatch.plans.inputs import BUY, CART, FAVORITE, VIEW
 from tidewatch.plans.shoppers.journeys import item_actions
@@ -38,9 +39,9 @@ def run_recommendations(
     charts = materialize(_charts(contacts), "charts")
 
     own_taste = F.when(F.col("chart") == _WHOLE_SHOP, 0).otherwise(F.col("touched") * F.col("chart_share"))
+    places = materialize(_first_untouched_places(contacts, charts, n), "places")
     scores = (
-        _first_untouched_places(contacts, charts, n)
-        .join(charts, ["chart", "place"])
+        spread_join(places, charts, "chart", "place", by="user_id")
         .groupBy("user_id", "item_id")
         .agg(F.max(own_taste + shop_weight * F.col("shop_share")).alias("score"))
     )
@@ -75,7 +76,7 @@ def _first_untouched_places(contacts: DataFrame, charts: DataFrame, n: int) -> D
 
     The k-th untouched place is k plus the number of touched places with at most k untouched ones ahead.
     """
-    touched = contacts.join(charts, "item_id").select("user_id", "chart", "place")
+    touched = spread_join(contacts, charts, "item_id", by="user_id").select("user_id", "chart", "place")
     untouched_ahead = F.col("place") - F.col("touched_ahead")
     places = F.array(*(k + F.count_if(untouched_ahead <= k) for k in range(n)))
     return (
