@@ -36,6 +36,20 @@ def test_page_importance_solves_the_walkers_equations(spark, tables):
     assert dict(rows_of(page_importance(spark, tables))) == pytest.approx(dict(zip(pages, exact)), rel=1e-6)
 
 
+def test_a_hubs_links_are_shared_out_and_the_steps_take_few_jobs(spark, tiny_slices):
+    nodes, spokes = spark.range(41).toDF("node"), spark.range(1, 41)
+    links = spokes.selectExpr("0L AS source", "id AS target", "1 AS weight").union(spokes.selectExpr("id", "0", "1"))
+    spark.sparkContext.setJobGroup("page rank", "counted by a test")
+    try:
+        shares = dict(rows_of(page_rank(nodes, links)))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    hub = (0.85 + 0.15 / 41) / 1.85
+    assert shares == pytest.approx({0: hub} | dict.fromkeys(range(1, 41), (1 - hub) / 40), rel=1e-6)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("page rank")) < 50
+
+
 def test_dead_ends_and_unlinked_nodes_take_part(spark):
     nodes = spark.createDataFrame([("a",), ("b",), ("c",), ("c",)], "node string")
     links = spark.createDataFrame([("a", "b", 5)], "source string, target string, weight bigint")

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tidewatch.sources.sinks import materialize
+from tidewatch.operators.skew import spread_join
+from tidewatch.session import hot_key_limits, session_settings, task_count
+from tidewatch.sources.folders import SharedPath, new_scratch_folder
+from tidewatch.sources.sinks import cached, materialize
 
-_STEPS_PER_JOB = 8
+_STEPS_PER_ROUND = 12
+_MAX_HELPERS = 4096
+# Every join's strategy is fixed here, and adaptive planning would turn each step into a job of its own.
+_FIXED_PLANS = {"spark.sql.adaptive.enabled": "false"}
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
@@ -18,42 +22,70 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     The walker follows a link with probability ``damping``, and otherwise, or at a dead end, jumps to
     any node. Since jumps land evenly, the shares are proportional to the visits of one walker per node
     who stops instead of jumping. Counting those takes one join per step and no global sum in between.
+    It ends when a round of steps adds less than ``tolerance`` of its count to every node, whatever the graph's size.
     """
-    if not 0 < damping < 1:
-        raise ValueError("damping must lie between 0 and 1")
+    if not 0 < damping < 1 or tolerance < 1e-12:
+        raise ValueError("damping must lie between 0 and 1, and the tolerance must exceed rounding errors")
     # Names can be long, so the steps work on numbers.
     ids = materialize(nodes.distinct().withColumn("id", F.monotonically_increasing_id()), "nodes")
-    arrivals = _count_arrivals(_chances(links, ids, damping), math.log(tolerance, damping), tolerance)
-    share = (1 + F.coalesce("visits", F.lit(0.0))) / (ids.count() + _total(arrivals))
-    return ids.join(arrivals.withColumnRenamed("source", "id"), "id", "left").select("node", share.alias("share"))
+    chances, tasks = _chances(links, ids, damping), task_count(nodes.sparkSession)
+    settings = _FIXED_PLANS | {"spark.sql.shuffle.partitions": str(tasks)}
+    with session_settings(nodes.sparkSession, settings), cached(chances.repartition(tasks, "source")) as by_source:
+        arrivals = _count_arrivals(by_source, tolerance)
+    total = ids.count() + (arrivals.where(F.col("source") >= 0).agg(F.sum("arrivals")).first()[0] or 0)
+    counted = ids.toDF("node", "source").join(arrivals, "source", "left")
+    return counted.select("node", (_visits() / total).alias("share"))
 
 
 def _chances(links: DataFrame, ids: DataFrame, damping: float) -> DataFrame:
-    """Each link between node numbers, with the chance that a walker at its source follows it."""
+    """Each link between node numbers, with the chance that a walker at its source follows it.
+
+    A hub with more links than a task should hold passes all its visits to helpers, which have negative numbers
+    and share the links among them. That delays its walkers by a step, and changes no count.
+    """
     for end in ("source", "target"):
         links = links.join(ids.toDF(end, "id"), end).drop(end).withColumnRenamed("id", end)
     links = materialize(links, "links")
-    outflows = materialize(links.groupBy("source").agg(F.sum("weight").alias("outflow")), "outflows")
-    chance = damping * F.col("weight") / F.col("outflow")
-    return materialize(links.join(outflows, "source").select("source", "target", chance.alias("chance")), "chances")
-
-
-def _count_arrivals(links: DataFrame, max_steps: float, tolerance: float) -> DataFrame:
-    """The expected ``visits`` that each node gets along links, until further steps would add next to none."""
-    passed_on = F.sum(F.col("chance") * (1 + F.coalesce("visits", F.lit(0.0)))).alias("visits")
-    reached = F.col("target").alias("source")
-    arrivals = links.groupBy(reached).agg(F.sum("chance").alias("visits"))
-    total = 0.0
-    for _ in range(math.ceil(max_steps / _STEPS_PER_JOB)):
-        for _ in range(_STEPS_PER_JOB):
-            # Both sides grow with the graph, so neither is broadcast; a job's steps share one shuffle of the links.
-            arrivals = links.join(arrivals.hint("shuffle_hash"), "source", "left").groupBy(reached).agg(passed_on)
-        arrivals = materialize(arrivals, "arrivals")
-        total_before, total = total, _total(arrivals)
-        if total - total_before < tolerance:
-            break
-    return arrivals
-
-
-def _total(nodes: DataFrame) -> float:
-    return nodes.agg(F.sum("visits")).first()[0] or 0.0
+    shares, min_rows = hot_key_limits(links.sparkSession)
+    helpers = F.least(F.ceil(F.count("*") / max(links.count() // shares, min_rows)), F.lit(_MAX_HELPERS))
+    outflows = links.groupBy("source").agg(F.sum("weight").alias("outflow"), helpers.alias("helpers"))
+    outflows, is_hub = materialize(outflows, "outflows"), F.col("helpers") > 1
+
+    def helper(number: Column) -> Column:
+        return -1 - F.col("source") * _MAX_HELPERS - number
+
+    holder = F.when(is_hub, helper(F.pmod(F.xxhash64("target"), "helpers"))).otherwise(F.col("source"))
+    followed = spread_join(links, outflows, "source", by="target").select(
+        holder.alias("source"), "target", (damping * F.col("weight") / F.col("outflow")).alias("chance")
+    )
+    numbered = outflows.where(is_hub).withColumn("number", F.explode(F.sequence(F.lit(0), F.col("helpers") - 1)))
+    return materialize(followed.union(numbered.select("source", helper(F.col("number")), F.lit(1.0))), "chances")
+
+
+def _count_arrivals(links: DataFrame, tolerance: float) -> DataFrame:
+    """The walkers that each ``source`` gets along links. A round is one job, and its table replaces the last one."""
+    spark, superseded = links.sparkSession, None
+    reached = links.select("source", F.lit(0.0).alias("arrivals")).where(F.lit(False))
+    passed_on = F.sum(F.col("chance") * _visits()).alias("arrivals")
+    while True:
+        before = reached.withColumnRenamed("arrivals", "before")
+        for _ in range(_STEPS_PER_ROUND):
+            # Both sides grow with the graph, so neither is broadcast; the links stay where they were first shuffled to.
+            leaving = links.join(reached.hint("shuffle_hash"), "source", "left")
+            reached = leaving.groupBy(F.col("target").alias("source")).agg(passed_on)
+
+        growth, folder = Observation(), SharedPath(spark, new_scratch_folder(spark, "arrivals"))
+        compared = reached.join(before.hint("shuffle_hash"), "source", "left")
+        gain = (F.col("arrivals") - F.coalesce("before", F.lit(0.0))) / _visits()
+        compared.observe(growth, F.max(gain).alias("most")).drop("before").write.parquet(str(folder / "rows"))
+        reached = spark.read.schema(reached.schema).parquet(str(folder / "rows"))
+        if superseded:
+            superseded.remove()
+        if (growth.get["most"] or 0) < tolerance:
+            return reached
+        superseded = folder
+
+
+def _visits() -> Column:
+    """A node's own walker, which a helper lacks, and its arrivals."""
+    return (F.col("source") >= 0).cast("double") + F.coalesce("arrivals", F.lit(0.0))
