@@ -15,15 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.files import claim_folder, create_file
-from tidewatch.llm.skew import spread_join
 from tidewatch.llm.tables import stage
 from tidewatch.llm.warc.records import digest_of, serialize
 from tidewatch.llm.words import small_batches
+from tidewatch.operators.skew import spread_join
 
 # Header fields beyond the standard ones, which tie records to the rows that they came from.
 PAGE_ID, ORIGINAL_PAGE_ID = "Page-ID", "Refers-To-Page-ID"
 
 _NO_URL = "about:blank"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 
 
 def write_warc(
@@ -67,7 +68,8 @@ def write_warc(
 def _revisits(rows: DataFrame) -> DataFrame:
     """``key, original`` for each page whose payload is stored with another. No payload is shuffled for this."""
     keys = stage(rows.select("key.*", "url"), "payloads")
-    originals = keys.groupBy("content").agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
+    last = F.max(F.struct("page_id", "url"))
+    originals = keys.groupBy("content").agg(last.alias("original"), F.count("*").alias("n"))
     copies = spread_join(keys, originals.where(F.col("n") > 1), "content", by="page_id")
     copies = copies.where(~F.col("page_id").eqNullSafe(F.col("original.page_id")))
     return stage(copies.select(F.struct("page_id", "content").alias("key"), "original").distinct(), "revisits")
@@ -75,7 +77,7 @@ def _revisits(rows: DataFrame) -> DataFrame:
 
 def _record(page: dict, date: str) -> tuple[dict[str, object], bytes]:
     payload, original, digest = page["payload"], page["original"], digest_of(page["payload"])
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    http = _HTTP_HEAD % len(payload)
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": _record_id(page, digest, date),
