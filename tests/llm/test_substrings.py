@@ -50,6 +50,13 @@ def test_tables_without_words(spark, rows):
     assert bag(remove_repeated_passages(documents(spark, rows))) == bag(brute_force(rows, 20))
 
 
+def test_a_flood_of_one_row_reaches_its_block_once_and_comes_out_whole(spark):
+    text = prose("flood", 50)
+    rows = [(2, text)] * 20_001 + [(3, text), (None, None), (None, None)]
+    assert Blocks.of(documents(spark, rows)).rows.count() == 3
+    assert bag(remove_repeated_passages(documents(spark, rows))) == bag(brute_force(rows, 20))
+
+
 def test_texts_are_shuffled_once(spark, shop_tables):
     cleaned = remove_repeated_passages(spark.read.parquet(f"{shop_tables}/documents.parquet"))
     cleaned.collect()

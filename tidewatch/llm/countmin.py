@@ -17,16 +17,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.arrays import bounds_of, mix, pack, positions_in, unpack
-from tidewatch.llm.tables import id_and_text
+from tidewatch.llm.tables import id_and_text, stage
 from tidewatch.session import task_count
 
 _BLOCK_BYTES = 4 << 20
 _TEXT_BYTES_PER_SHARD = 8 << 20
+_LOTS_PER_TASK = 16
+_COPIES_AT_ONCE = 10_000
 _DEPTH = 3
 _COUNTERS_PER_KEY = 4
 _SKETCH = "shard int, block int, addresses binary, counts binary"
 _FULL = np.iinfo(np.uint16).max
 
+Visit = Callable[[pa.Table, pa.Table], pa.Table]
+
 
 @dataclass(frozen=True)
 class Sharding:
@@ -54,7 +58,8 @@ class Sharding:
         """How often each of a block's keys occurs in the corpus: never too few, except that 65535 means any more."""
         addresses, bounds = unpack(answers["addresses"], np.uint32)
         repeated = np.repeat(answers["shard"].to_numpy().astype(np.int64), np.diff(bounds)) << 32 | addresses
-        return np.append(unpack(answers["counts"], np.uint16)[0], np.uint16(1))[positions_in(self._slots(keys), repeated)]
+        counts = np.append(unpack(answers["counts"], np.uint16)[0], np.uint16(1))
+        return counts[positions_in(self._slots(keys), repeated)]
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         return self.shard_of(keys) << 32 | keys.astype(np.uint32)
@@ -66,14 +71,26 @@ class Blocks:
 
     rows: DataFrame
     sharding: Sharding
+    has_flood: bool
 
     @classmethod
     def of(cls, documents: DataFrame) -> Blocks:
-        """Deal by id and text together, which spreads a group of copies as well as a repeated id."""
+        """Deal by id and text together, which spreads a group of copies as well as a repeated id.
+
+        Nothing spreads a flood of wholly equal rows, so if there is one, equal rows are first merged and counted.
+        """
         texts, tasks = id_and_text(documents), task_count(documents.sparkSession)
-        size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(32).cast("long"))).first()[0] or 0
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(tasks, size // _BLOCK_BYTES))).cast("int")
-        return cls(texts.withColumn("block", block), Sharding(max(tasks, size // _TEXT_BYTES_PER_SHARD)))
+        row_hash, row_bytes = F.xxhash64("doc_id", "text"), F.coalesce(F.octet_length("text"), F.lit(0)) + 32
+        lots = texts.groupBy(F.pmod(row_hash, F.lit(_LOTS_PER_TASK * tasks))).agg(F.sum(row_bytes).alias("size"))
+        size, largest = (amount or 0 for amount in lots.agg(F.sum("size"), F.max("size")).first())
+
+        has_flood = largest > 2 * size / (_LOTS_PER_TASK * tasks) + _BLOCK_BYTES
+        if has_flood:
+            rows = stage(texts.groupBy("doc_id", "text").agg(F.count("*").alias("copies")), "distinct-rows")
+        else:
+            rows = texts.withColumn("copies", F.lit(1).cast("long"))
+        block = F.pmod(row_hash, F.lit(max(tasks, size // _BLOCK_BYTES))).cast("int")
+        return cls(rows.withColumn("block", block), Sharding(max(tasks, size // _TEXT_BYTES_PER_SHARD)), has_flood)
 
     def count(self, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Sketch the keys of every block, and return the answers that :meth:`Sharding.estimates` reads."""
@@ -84,7 +101,7 @@ class Blocks:
 
         return self.rows.groupBy("block").applyInArrow(sketch, _SKETCH).groupBy("shard").applyInArrow(_merge, _SKETCH)
 
-    def revisit(self, answers: DataFrame, visit: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    def revisit(self, answers: DataFrame, visit: Visit, schema: str) -> DataFrame:
         """Call ``visit`` with each block, always in the same row order, and the rows of ``answers`` that name it."""
 
         def in_order(block: pa.Table, own_answers: pa.Table) -> pa.Table:
@@ -92,6 +109,19 @@ class Blocks:
 
         return self.rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(in_order, schema)
 
+    def describe(self, answers: DataFrame, visit: Visit, schema: str) -> DataFrame:
+        """Like :meth:`revisit`, where ``visit`` returns a row for each document. Merged rows come out one by one."""
+
+        def counted(block: pa.Table, own_answers: pa.Table) -> pa.Table:
+            return visit(block, own_answers).append_column("copies", block["copies"])
+
+        rows, copies = self.revisit(answers, counted, f"{schema}, copies long"), F.col("copies")
+        if self.has_flood:
+            runs = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_AT_ONCE))))
+            numbers = F.sequence("_first", F.least(F.col("_first") + _COPIES_AT_ONCE - 1, copies))
+            rows = runs.repartition(task_count(rows.sparkSession)).withColumn("_first", F.explode(numbers))
+        return rows.drop("copies", "_first")
+
 
 def _merge(sketches: pa.Table) -> pa.Table:
     """Add up a shard's sketches, and keep of each the addresses whose least counter exceeds 1."""

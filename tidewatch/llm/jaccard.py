@@ -80,7 +80,7 @@ class JaccardJoin:
     def __init__(self, documents: DataFrame, similarity: Similarity = Similarity(), cell_size: int = 256) -> None:
         blocks = Blocks.of(documents)
         sharding = blocks.sharding
-        profiles = blocks.revisit(
+        profiles = blocks.describe(
             blocks.count(lambda block: _shingle_sets(block["text"], similarity.shingle_words)[0]),
             lambda block, answers: _profiles(block, answers, similarity, sharding),
             f"doc_id long, n_shingles long, profile struct<{_PROFILE}>",

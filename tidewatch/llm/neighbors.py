@@ -79,10 +79,11 @@ class VoronoiJoin:
         sample = vectors.orderBy(F.xxhash64("vec_id", "vector")).limit(min(math.isqrt(count), _MAX_PIVOTS)).toArrow()
         pivots = np.unique(self._sphere.points(sample["vector"] if count else pa.array([[0]])), axis=0)
         queries = stage(_in_cells(queries, self._sphere, pivots, are_queries=True), "queries")
-        vectors = stage(_in_cells(vectors, self._sphere, pivots, are_queries=False), "vectors")
+        vectors = stage(_in_cells(_few_copies(vectors, k), self._sphere, pivots, are_queries=False), "vectors")
 
         tile_rows = max(_MATRIX_ENTRIES // self._sphere.dimensions, k)
-        homes, routes = _plan(_summary(queries), _summary(vectors), _witnesses(vectors, k), pivots, k, tile_rows, task_count(spark))
+        summaries = _summary(queries), _summary(vectors), _witnesses(vectors, k)
+        homes, routes = _plan(*summaries, pivots, k, tile_rows, task_count(spark))
         # Both tables have at most a row for each two pivots.
         homes, routes = (F.broadcast(spark.createDataFrame(table)) for table in (homes, routes))
         self._queries = _in_tiles(queries.join(homes, "cell"), own="part", every="slice")
@@ -112,6 +113,12 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.dropna().where(F.forall("vector", F.isnotnull))
 
 
+def _few_copies(vectors: DataFrame, k: int) -> DataFrame:
+    """No ranking has room for more than ``k`` wholly equal rows, and no hash could spread a flood of them."""
+    counted = vectors.groupBy("vec_id", "vector").count()
+    return counted.withColumn("count", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k))))).drop("count")
+
+
 def _extent(rows: DataFrame) -> tuple[int, int, float]:
     """The number of vectors, and their greatest number of components and length, or 1."""
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
@@ -138,13 +145,15 @@ def _in_cells(rows: DataFrame, sphere: _Sphere, pivots: np.ndarray, are_queries:
 
 
 def _summary(rows: DataFrame) -> pa.Table:
-    return rows.groupBy("cell").agg(F.count("*").alias("size"), F.max("distance").alias("radius")).toArrow().sort_by("cell")
+    cells = rows.groupBy("cell").agg(F.count("*").alias("size"), F.max("distance").alias("radius"))
+    return cells.toArrow().sort_by("cell")
 
 
 def _witnesses(vectors: DataFrame, k: int) -> pa.Table:
     """Up to ``k + 1`` vectors nearest to each pivot, with no id twice, as one id may be the query's own."""
     place = F.row_number().over(Window.partitionBy("cell").orderBy("distance", "vec_id"))
-    nearest = vectors.select("vec_id", "cell", "distance", place.alias("place")).where(F.col("place") <= k + 1).toArrow()
+    placed = vectors.select("vec_id", "cell", "distance", place.alias("place"))
+    nearest = placed.where(F.col("place") <= k + 1).toArrow()
     return nearest.take(np.unique(nearest["vec_id"].to_numpy(), return_index=True)[1])
 
 

@@ -43,7 +43,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20) -> DataFram
         "shard int, block int, windows binary, repeats binary",
     )
     repeats = suspects.groupBy("shard").applyInArrow(_settle, "block int, repeats binary")
-    return blocks.revisit(
+    return blocks.describe(
         repeats,
         lambda block, own: _cut(block, unpack(own["repeats"], np.uint32)[0], window),
         "doc_id long, n_words long, n_removed long, kept_text string",
