@@ -20,7 +20,8 @@ def brute_force(queries, vectors, k):
         return [(vec_id, tuple(own)) for vec_id, own in rows if None not in (vec_id, own) and None not in own]
 
     for query_id, query in set(usable(queries)):
-        scored = [(-sum(map(math.prod, zip(query, own))), vec_id) for vec_id, own in usable(vectors) if vec_id != query_id]
+        others = [row for row in usable(vectors) if row[0] != query_id]
+        scored = [(-sum(map(math.prod, zip(query, own))), vec_id) for vec_id, own in others]
         for rank, (loss, vec_id) in enumerate(sorted(scored)[:k], 1):
             yield query_id, rank, vec_id, -loss
 
@@ -30,7 +31,8 @@ def scattered():
     return list(enumerate((rng.integers(-9, 10, (300, 3)) * rng.integers(1, 20, (300, 1))).tolist()))
 
 
-ODD = [(0, None), (0, [1, None]), (None, [9, 9]), (5, []), (10, [0, 0]), (15, [7]), (20, [1, 2]), (20, [1, 2]), (20, [-3, 1])]
+ODD = [(0, None), (0, [1, None]), (None, [9, 9]), (5, []), (10, [0, 0]), (15, [7])]
+ODD += [(20, [1, 2]), (20, [1, 2]), (20, [-3, 1])]
 CASES = {
     "lengths differ": scattered(),
     "a third are one vector": [(n, [50, 50, 50] if n % 3 == 0 else own) for n, own in scattered()],
@@ -51,8 +53,8 @@ def test_equals_brute_force(spark, case):
 
 
 def test_clusters_are_not_sent_to_each_other(spark):
-    rng = np.random.default_rng(1)
-    rows = list(enumerate((1000 * np.eye(8, dtype=int)[np.arange(2400) % 8] + rng.integers(-20, 21, (2400, 8))).tolist()))
+    centers = 1000 * np.eye(8, dtype=int)[np.arange(2400) % 8]
+    rows = list(enumerate((centers + np.random.default_rng(1).integers(-20, 21, centers.shape)).tolist()))
     with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         join = VoronoiJoin(table(spark, rows[:48]), table(spark, rows), k=3)
     assert bag(join.neighbors()) == bag(brute_force(rows[:48], rows, 3))

@@ -17,7 +17,8 @@ from tidewatch.llm.queries import sentence_pieces, tokenizer_path
 from tidewatch.llm.suffix_array import occurrences
 
 PATH = tokenizer_path("piece_bpe_32k.model")
-PARTS = [" ", "   ", " " * 17, "\n", "\t", "the", "ing", "aaaa", "===", "é", "ла", "漢", "😀", "\U000e0001", "12", "\x00", "<s>"]
+PARTS = [" ", "   ", " " * 17, "\n", "\t", "the", "ing", "aaaa", "==="]
+PARTS += ["é", "ла", "漢", "😀", "\U000e0001", "12", "\x00", "<s>"]
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +42,8 @@ def test_suffix_array_finds_every_occurrence(text, patterns):
     points = np.array(list(map(ord, text)), np.uint32)
     matrix = np.array(patterns).view(np.uint32).reshape(len(patterns), -1)
     found = zip(*occurrences(points, matrix, np.array(list(map(len, patterns)))))
-    assert bag(found) == bag((at, n) for n, own in enumerate(patterns) for at in range(len(text)) if text.startswith(own, at))
+    expected = [(at, n) for n, own in enumerate(patterns) for at in range(len(text)) if text.startswith(own, at)]
+    assert bag(found) == bag(expected)
 
 
 @settings(max_examples=100)

@@ -18,7 +18,8 @@ PRIVATE = (500, f"{prose(500, 79)} jo@example.org")
 
 
 def write_tables(spark, folder, rows):
-    table = documents(spark, rows).withColumns({"lang": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")})
+    details = {"lang": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")}
+    table = documents(spark, rows).withColumns(details)
     labels = [(doc_id, int(doc_id >= 200)) for doc_id, _ in CLEAN + TOXIC]
     table.write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")

@@ -62,7 +62,8 @@ def test_trees_learn_an_interaction_and_are_calibrated(spark):
     assert calibration.probability(calibration.threshold(0.5)) == pytest.approx(0.5)
 
     table = spark.createDataFrame([(row,) for row in values[:50].tolist()], "x array<double>")
-    assert [row[0] for row in table.select(trees.margin(F.col("x"))).collect()] == pytest.approx(trees.margins(values[:50]))
+    in_spark = [row[0] for row in table.select(trees.margin(F.col("x"))).collect()]
+    assert in_spark == pytest.approx(trees.margins(values[:50]))
 
 
 @settings(max_examples=100)

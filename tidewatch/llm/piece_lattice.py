@@ -115,7 +115,7 @@ def _steps(starts: np.ndarray, pieces: np.ndarray, cuts: np.ndarray) -> Iterator
 
 
 def _merged(text: str, scores: dict[str, float]) -> list[str]:
-    """What BPE makes of a few characters: the neighbors that form the best piece merge first, the leftmost of equals."""
+    """What BPE makes of a few characters: the best piece is always formed first, the leftmost of equals."""
     parts = list(text)
     while len(parts) > 1:
         gains = [scores.get(left + right, -np.inf) for left, right in zip(parts, parts[1:])]

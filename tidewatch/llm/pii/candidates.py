@@ -78,7 +78,11 @@ GENERATORS = (
         r"(?i)(?<![\w.+-])[\w.+-]++(?: ?[(\[]at[)\]] ?| at )[a-z0-9-]++(?:(?: ?[(\[]dot[)\]] ?| dot )[a-z0-9-]++)++",
     ),
     Generator("ip", "[0-9]", r"(?i)(?<![\w:])[0-9a-f]{1,4}+(?:::?[0-9a-f]{1,4}+){2,7}+(?![\w:])"),
-    Generator("card", "[0-9]", r"(?<![0-9])[0-9]{4}([ .-]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})(?![0-9])"),
+    Generator(
+        "card",
+        "[0-9]",
+        r"(?<![0-9])[0-9]{4}([ .-]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})(?![0-9])",
+    ),
     Generator(
         "phone",
         "[0-9]",

@@ -22,8 +22,15 @@ _WILDCARDS = {
 _PERSONAL = {
     "email": ["~~~~.~~~##@~~~~~.com", "~~~~~ [at] ~~~~ [dot] org", "~~.~~~~(at)~~~~(dot)de", "~~~## at ~~~~ dot com"],
     "ip": ["1##.##.1##.#", "2001:db8:%%%%:%%%:%%%%:%%%%:%%:%%%%", "fe80::%%%%:%%%%:%%%:%%%%", "2001:db8::%%%%:%"],
-    "card": ["################", "#### #### #### ####", "####-####-####-####", "####.####.####.####", "3### ###### #####"],
-    "phone": ["+# (###) ###-####", "+## ## #######", "(###) ###-####", "###-###-####", "0# ## ## ## ##", "0### #######"],
+    "card": [*(gap.join(["####"] * 4) for gap in ("", " ", "-", ".")), "3### ###### #####"],
+    "phone": [
+        "+# (###) ###-####",
+        "+## ## #######",
+        "(###) ###-####",
+        "###-###-####",
+        "0# ## ## ## ##",
+        "0### #######",
+    ],
     "ssn": ["###-##-####"],
     "iban": ["DE## #### #### #### #### ##", "GB##^^^^##############", "FR## #### #### #### #### #### ###"],
     "secret": ["%" * 40, "%" * 32, "%" * 64, "~~_~~~~_" + "???#" * 6, "^^^^" + "^^#^" * 4, "????#" * 8 + "=="],
