@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ class JointClock:
 
     def on_event_time(self, name: str, feed: Feed, events: DataFrame, delay: timedelta, keep: Column) -> DataFrame:
         """Like :meth:`Feed.on_event_time`, for one of the feeds. ``keep`` must not select rows of nulls."""
-        self._times[name] = feed.with_end(events).select(F.unix_millis("ts").alias(name))
+        self._times[name] = _local_maxima(feed.with_end(events).select(F.unix_millis("ts").alias(name)))
         reminders = self._reminders.where(F.col("feed") == name).select(F.timestamp_millis("time").alias("ts"))
         return feed.on_event_time(events.unionByName(reminders, allowMissingColumns=True), delay, keep)
 
@@ -53,3 +55,12 @@ class JointClock:
     def _record(self, in_batch: dict[str, int | None]) -> None:
         before = self._records.latest()
         self._records.append({feed: max(time or 0, before.get(feed, 0)) for feed, time in in_batch.items()})
+
+
+def _local_maxima(times: DataFrame) -> DataFrame:
+    """The greatest of every few thousand values. An aggregation would need state, which must not hold them back."""
+
+    def greatest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take([batch[0].to_numpy().argmax()]) for batch in batches if len(batch))
+
+    return times.mapInArrow(greatest, times.schema)
