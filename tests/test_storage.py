@@ -75,6 +75,7 @@ class TestVersionedTable:
             later_run.commit(label, spark.range(1).withColumn("part", F.lit(7)))
         assert of_earlier_run.count() == 3
         assert len(list(tmp_path.glob("data/*/part=7"))) == 3
+        assert len(later_run.unused_folders()) == 6
 
 
 class TestRankingStore:

@@ -61,6 +61,11 @@ class VersionedTable:
         self._written.update(added.values())
         self._retire(set(before.values()) - set(after.values()))
 
+    def unused_folders(self) -> list[str]:
+        """Data folders that the table no longer needs. Those of earlier runs are left for their owner to delete."""
+        in_use = {folder.partition("/")[0] for folder in self._folders().values()}
+        return [str(self._data / name) for name in self._data.names() if name not in in_use]
+
     def _folders(self) -> dict[int, str]:
         return {int(part): folder for part, folder in self._commits.latest().get("folders", {}).items()}
 
