@@ -154,7 +154,8 @@ def test_a_key_that_turns_hot_is_held_in_small_groups_on_all_tasks(spark, tmp_pa
     close_feed(spark, inbox.path, "json")
     run()
     statuses = spark.read.parquet(f"{output}/{SUCCESSES}/*", f"{output}/{TIMEOUTS}/*")
-    assert rows_of(statuses) == rows_of(payment_status(screen_orders(ORDER_EVENTS.from_records(spark, records)).accepted))
+    orders = screen_orders(ORDER_EVENTS.from_records(spark, records)).accepted
+    assert rows_of(statuses) == rows_of(payment_status(orders))
 
 
 @pytest.mark.parametrize("layout", [FINE_STATE, TINY_CROWDS], ids=["groups", "crowds"])
@@ -221,8 +222,8 @@ def test_purchase_alerts_equal_the_batch_rule_with_copies_across_files_and_a_res
     close_feed(spark, actions.path, "json")
     job = watch.close()
 
-    stored = screen_actions(BEHAVIOR_EVENTS.from_records(spark, buys)), screen_logins(LOGIN_EVENTS.from_records(spark, logins))
-    expected = rows_of(purchase_alerts(*(screened.accepted for screened in stored)))
+    bought = screen_actions(BEHAVIOR_EVENTS.from_records(spark, buys)).accepted
+    expected = rows_of(purchase_alerts(bought, screen_logins(LOGIN_EVENTS.from_records(spark, logins)).accepted))
     assert 20 < len(expected) < 80 and rows_of(job.table(ALERTS)) == expected
     assert state_rows(job) == 0
 

@@ -53,8 +53,11 @@ def test_a_file_that_is_a_month_older_than_the_others_is_read(spark, tmp_path):
 
 
 def test_an_upsert_writes_only_its_own_keys_between_compactions(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
     def table():
-        return UpsertTable(spark, str(tmp_path), "id long, n long", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+        return UpsertTable(spark, str(tmp_path), "id long, n long", add_up)
 
     def ones(keys):
         return spark.range(keys).withColumn("n", F.lit(1))

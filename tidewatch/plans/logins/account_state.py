@@ -40,13 +40,14 @@ def account_state(spark: SparkSession, path: str) -> UpsertTable:
 
 def _fold_into_last_success(attempts: DataFrame) -> DataFrame:
     is_open = ~F.col("is_success") & (F.col("later_successes") == 0)
+    last = F.max(F.struct("ts", "event_id", "is_success", "ip"))
     return (
         Timeline.of(attempts, ["user_id"])
         .reversed()
         .running(later_successes=Running.count(F.col("is_success")))
         .rows()
         .groupBy("user_id", F.when(is_open, F.struct("ts", "event_id")))
-        .agg(F.max(F.struct("ts", "event_id", "is_success", "ip")).alias("last"), F.sum("fail_count").alias("fail_count"))
+        .agg(last.alias("last"), F.sum("fail_count").alias("fail_count"))
         .select("user_id", "last.*", "fail_count")
     )
 

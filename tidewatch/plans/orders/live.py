@@ -65,7 +65,11 @@ def start_timeout_rate(
 def start_order_state(job: StreamJob, events: Feed) -> UpsertTable:
     """Upsert each batch into ``orders``, which has one row per order. No event is too late."""
     table = order_state(job.spark, job.path(ORDER_STATE))
-    job.each_accepted(ORDER_STATE, events.rows, screen_orders, lambda rows, batch: table.upsert(_as_states(rows), batch))
+
+    def apply(orders: DataFrame, batch_id: int) -> None:
+        table.upsert(_as_states(orders), batch_id)
+
+    job.each_accepted(ORDER_STATE, events.rows, screen_orders, apply)
     return table
 
 

@@ -42,7 +42,7 @@ def run_view_forecast(events: DataFrame, since: datetime, hours: int, output: st
 
 
 def hourly_views(events: DataFrame, first_hour: int, stop_hour: int) -> DataFrame:
-    """The ``view_count`` per ``hour`` up to ``stop_hour``, for each category since its first view before ``first_hour``.
+    """The ``view_count`` per ``hour`` up to ``stop_hour``, of each category known before ``first_hour``.
 
     Past days on which the whole shop had no view are left out, so a stray date adds one day and not years of zeros.
     """

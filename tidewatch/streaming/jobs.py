@@ -162,7 +162,9 @@ class StreamJob:
 
         self._start(name, together.writeStream.outputMode(results.mode).foreachBatch(finish))
 
-    def each_accepted(self, name: str, rows: DataFrame, screen: Callable[[DataFrame], Screened], handle: Handler) -> None:
+    def each_accepted(
+        self, name: str, rows: DataFrame, screen: Callable[[DataFrame], Screened], handle: Handler
+    ) -> None:
         """For jobs without streaming state: read and screen each batch once, and hand on what is not quarantined."""
 
         def screen_batch(batch: DataFrame, batch_id: int) -> None:
@@ -176,7 +178,7 @@ class StreamJob:
     def write_batch(
         self, name: str, rows: DataFrame, batch_id: int, printer: Printer | None = print_rows, **options: Any
     ) -> None:
-        """Store one batch as a partition of its own, which appears whole and only once. ``options`` go to the writer."""
+        """Store one batch as a partition of its own, which appears whole and only once, with writer ``options``."""
         partition, draft = self._output / f"{name}/batch_id={batch_id}", self._output / f"_drafts/{uuid.uuid4().hex}"
         self._schemas[name] = rows.schema
         # Even a replayed batch has to be computed, as that is what saves its state.

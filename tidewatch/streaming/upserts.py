@@ -25,7 +25,9 @@ class UpsertTable:
     ``present`` turns merged rows into what readers see.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Step, present: Step = lambda rows: rows) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, merge: Step, present: Step = lambda rows: rows
+    ) -> None:
         self._layers = VersionedTable(spark, path, schema)
         self._columns = StructType.fromDDL(schema).names
         self._merge = merge
