@@ -8,9 +8,10 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import bag, documents, edited, odd_rows, prose
-from tidewatch.llm.countmin import Blocks
+from tidewatch.llm.countmin import BLOCK_BYTES, Blocks
 from tidewatch.llm.substrings import remove_repeated_passages
 from tidewatch.llm.words import Words
+from tidewatch.session import session_settings
 
 
 def brute_force(rows, window):
@@ -37,12 +38,13 @@ def test_a_passage_needs_a_whole_window(spark):
     )
 
 
-@pytest.mark.parametrize("window", [1, 20])
-def test_equals_brute_force(spark, window):
+@pytest.mark.parametrize(("window", "block_bytes"), [(1, 1 << 20), (20, 1 << 20), (20, 5000)])
+def test_equals_brute_force(spark, window, block_bytes):
     passage = prose("passage", 55)
     rows = [(50 - n, f"{prose(n, n)} {edited(passage, n, n % 3)} {prose(-n, 25, 2)}") for n in range(90)]
     rows += [*odd_rows(), (None, passage), (7000, f"{prose('echo', 21)} " * 5)]
-    assert bag(remove_repeated_passages(documents(spark, rows), window)) == bag(brute_force(rows, window))
+    with session_settings(spark, {BLOCK_BYTES: str(block_bytes)}):
+        assert bag(remove_repeated_passages(documents(spark, rows), window)) == bag(brute_force(rows, window))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])

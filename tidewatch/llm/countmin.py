@@ -20,8 +20,10 @@ from tidewatch.llm.arrays import bounds_of, mix, pack, positions_in, unpack
 from tidewatch.llm.tables import id_and_text, stage
 from tidewatch.session import task_count
 
-_BLOCK_BYTES = 4 << 20
-_TEXT_BYTES_PER_SHARD = 8 << 20
+# Each block sends each shard a row, so a very large corpus wants larger blocks, as far as the tasks' memory allows.
+BLOCK_BYTES = "spark.tidewatch.textBlockBytes"
+
+_BLOCKS_PER_SHARD = 2
 _LOTS_PER_TASK = 16
 _COPIES_AT_ONCE = 10_000
 _DEPTH = 3
@@ -84,13 +86,15 @@ class Blocks:
         lots = texts.groupBy(F.pmod(row_hash, F.lit(_LOTS_PER_TASK * tasks))).agg(F.sum(row_bytes).alias("size"))
         size, largest = (amount or 0 for amount in lots.agg(F.sum("size"), F.max("size")).first())
 
-        has_flood = largest > 2 * size / (_LOTS_PER_TASK * tasks) + _BLOCK_BYTES
+        block_bytes = int(documents.sparkSession.conf.get(BLOCK_BYTES, str(4 << 20)))
+        has_flood = largest > 2 * size / (_LOTS_PER_TASK * tasks) + block_bytes
         if has_flood:
             rows = stage(texts.groupBy("doc_id", "text").agg(F.count("*").alias("copies")), "distinct-rows")
         else:
             rows = texts.withColumn("copies", F.lit(1).cast("long"))
-        block = F.pmod(row_hash, F.lit(max(tasks, size // _BLOCK_BYTES))).cast("int")
-        return cls(rows.withColumn("block", block), Sharding(max(tasks, size // _TEXT_BYTES_PER_SHARD)), has_flood)
+        blocks = size // block_bytes
+        block = F.pmod(row_hash, F.lit(max(tasks, blocks))).cast("int")
+        return cls(rows.withColumn("block", block), Sharding(max(tasks, blocks // _BLOCKS_PER_SHARD)), has_flood)
 
     def count(self, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Sketch the keys of every block, and return the answers that :meth:`Sharding.estimates` reads."""

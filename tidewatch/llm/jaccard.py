@@ -147,11 +147,10 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     An id that several rows share keeps one of them, the first by text. Rows without an id all stay.
     """
     components = JaccardJoin(documents, similarity).components().dropna()
-    verdicts = components.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("rows"))
-    verdicts = verdicts.where((F.col("doc_id") != F.col("component_id")) | (F.col("rows") > 1))
-    verdicts = stage(verdicts, "duplicates")
-    single = without(documents, F.col("doc_id").cast("long"), verdicts.select("doc_id"))
-    repeated_ids = verdicts.where(F.col("doc_id") == F.col("component_id"))
+    ids = components.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("rows"))
+    contested = stage(ids.where((F.col("doc_id") != F.col("component_id")) | (F.col("rows") > 1)), "duplicates")
+    single = without(documents, F.col("doc_id").cast("long"), contested.select("doc_id"))
+    repeated_ids = contested.where(F.col("doc_id") == F.col("component_id"))
     if repeated_ids.isEmpty():
         return single
     repeated = documents.join(repeated_ids, "doc_id", "left_semi").select(documents["*"])

@@ -75,7 +75,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity score and verdict, and whether its label was held out of learning."""
+    """Each document's toxicity score and prediction, and whether its label was held out of learning."""
     scored = score_toxicity(load(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     return scored.select("doc_id", _label_is_held_out().alias("held_out"), "score", predicted.alias("predicted"))

@@ -89,14 +89,14 @@ def _record(page: dict, date: str) -> tuple[dict[str, object], bytes]:
     }
     if not original:
         return fields, http + payload
-    reference = {
+    link = {
         "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
         "WARC-Refers-To": _record_id(original, digest, date),
         "WARC-Refers-To-Target-URI": _target(original),
         "WARC-Refers-To-Date": date,
         ORIGINAL_PAGE_ID: original["page_id"],
     }
-    return fields | reference, http
+    return fields | link, http
 
 
 def _target(page: dict) -> str:
