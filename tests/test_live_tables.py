@@ -18,6 +18,8 @@ from tidewatch.plans.logins.alerts import ALERTS
 from tidewatch.plans.logins.live import start_burst_alerts
 from tidewatch.plans.orders.live import start_order_state
 from tidewatch.plans.traffic.live import LATE, ON_TIME, start_late_routing
+from tidewatch.sources.folders import SharedPath
+from tidewatch.sources.sinks import materialize
 from tidewatch.sources.tables import ACCESS_LINES, LOGIN_EVENTS, ORDER_EVENTS
 from tidewatch.streaming.feeds import line_feed
 from tidewatch.streaming.jobs import Results, StreamJob
@@ -135,6 +137,15 @@ def test_layout_of_the_first_start_stays_in_force(spark, tmp_path):
     assert StreamJob(spark, str(tmp_path), layout=StateLayout(tasks=5)).layout.tasks == 3
 
 
+def test_a_batch_leaves_no_intermediate_tables_behind(spark, tmp_path):
+    inbox, files = Inbox(tmp_path / "in"), []
+    inbox.lines("anything")
+    job, lines = StreamJob(spark, str(tmp_path / "out")), line_feed(spark, inbox.path).rows
+    job.each_batch("any", Results(lines), lambda batch, _: files.extend(materialize(batch, "any").inputFiles()))
+    job.wait()
+    assert files and not any(SharedPath(spark, file).exists() for file in files)
+
+
 def test_a_failing_query_stops_the_whole_job(spark, tmp_path):
     def fail(batch, batch_id):
         raise RuntimeError("sink is broken")

@@ -5,6 +5,9 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,6 +17,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
+_BRIEF_FOLDERS: ContextVar[list[SharedPath] | None] = ContextVar("brief_folders", default=None)
+
 
 @dataclass(frozen=True)
 class SharedPath:
@@ -126,10 +131,25 @@ def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a fresh workspace for intermediate data, to be removed when the application ends."""
     folder = SharedPath(spark, new_workspace(spark, purpose))
     folder.make_folder()
-    folder.remove_at_exit()
+    if (brief := _BRIEF_FOLDERS.get()) is None:
+        folder.remove_at_exit()
+    else:
+        brief.append(folder)
     return str(folder)
 
 
+@contextmanager
+def brief_scratch() -> Iterator[None]:
+    """Remove the scratch folders that a block makes as soon as it ends, for applications that never do."""
+    token = _BRIEF_FOLDERS.set(folders := [])
+    try:
+        yield
+    finally:
+        _BRIEF_FOLDERS.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from tidewatch.functions.times import interval, millis
 from tidewatch.operators.screening import QUARANTINE, Screened
 from tidewatch.session import session_settings, task_count
-from tidewatch.sources.folders import SharedPath, new_workspace
+from tidewatch.sources.folders import SharedPath, brief_scratch, new_workspace
 from tidewatch.sources.sinks import cached, print_rows
 from tidewatch.streaming.feeds import ANY_AGE
 from tidewatch.streaming.layout import StateLayout
@@ -153,7 +153,7 @@ class StreamJob:
             together = together.unionByName(rejects.select(F.struct("*").alias(table)), allowMissingColumns=True)
 
         def finish(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch) if asides or results.rereads_batch else nullcontext():
+            with brief_scratch(), cached(batch) if asides or results.rereads_batch else nullcontext():
                 for table in asides:
                     rejects = batch.where(F.isnotnull(table)).select(f"{table}.*")
                     self.write_batch(table, rejects, batch_id, printer=None)
