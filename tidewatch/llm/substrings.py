@@ -74,7 +74,7 @@ def _suspects(block: pa.Table, answers: pa.Table, window: int, sharding: Shardin
         {
             "shard": np.append(shards, number % sharding.shards).astype(np.int32),
             "block": np.full(len(shards) + 1, number, np.int32),
-            "windows": pack(firsts[np.argsort(targets, kind="stable")], bounds_of(np.append(sizes, 0))),
+            "windows": _pack_windows(firsts[np.argsort(targets, kind="stable")], bounds_of(np.append(sizes, 0))),
             "repeats": pack(repeats, bounds_of(np.append(np.zeros_like(sizes), len(repeats)))),
         }
     )
@@ -82,13 +82,25 @@ def _suspects(block: pa.Table, answers: pa.Table, window: int, sharding: Shardin
 
 def _settle(suspects: pa.Table) -> pa.Table:
     """Tell each block the places of its repeated windows."""
-    windows, bounds = unpack(suspects["windows"], _WINDOW)
+    windows, bounds = _unpack_windows(suspects["windows"])
     beaten = np.flatnonzero(_starts_earlier(windows))
     found = pack(windows["place"][beaten], np.searchsorted(beaten, bounds))
     repeats = pc.binary_join_element_wise(suspects["repeats"], found, b"")
     return pa.table({"block": suspects["block"], "repeats": repeats}).filter(pc.not_equal(repeats, b""))
 
 
+def _pack_windows(windows: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each row with the first bytes of all its windows, then the second, and so on, which the shuffle can compress."""
+    matrix = np.asarray(windows).view(np.uint8).reshape(-1, _WINDOW.itemsize)
+    return pa.array([row.tobytes("F") for row in np.split(matrix, bounds[1:-1])], pa.binary())
+
+
+def _unpack_windows(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    content, bounds = unpack(column, np.uint8)
+    planes = np.hstack([row.reshape(_WINDOW.itemsize, -1) for row in np.split(content, bounds[1:-1])])
+    return np.ascontiguousarray(planes.T).view(_WINDOW).ravel(), bounds // _WINDOW.itemsize
+
+
 def _starts_earlier(windows: np.ndarray) -> np.ndarray:
     """Whether another of the windows has the same fingerprint and an earlier position."""
     order = np.lexsort([windows[field] for field in ("start", "doc_id", "low", "high")])
