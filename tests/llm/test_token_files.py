@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, odd_rows, prose
@@ -57,7 +58,8 @@ def test_integer_code_keeps_lengths_apart():
 def test_files_hold_the_documents_in_order(spark, library, tmp_path, rows):
     write_token_files(documents(spark, rows), str(tmp_path), PATH, end_id=2)
     expected, start = [], 0
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, row[1] or "")):
+    hashed = documents(spark, rows).select("doc_id", "text", F.xxhash64("text")).collect()
+    for doc_id, text, _ in sorted(hashed, key=lambda row: (row[0] is None, row[0] or 0, row[2])):
         ids = [*library(text), 2]
         expected.append((doc_id, start, len(ids), np.array(ids, "<u4").tobytes()))
         start += len(ids)

@@ -28,35 +28,42 @@ from tidewatch.llm.byte_bpe import ByteBpe, read_definition
 from tidewatch.llm.files import claim_folder, create_file, open_file
 from tidewatch.llm.tables import id_and_text, stage
 from tidewatch.llm.words import small_batches
-from tidewatch.session import task_count
+from tidewatch.session import session_settings, task_count
 
 _MAGIC = b"TWT1"
 _HEADER = "<4sIQQ"
 _ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
 _RANKS, _INDEX = "ranks.bin", "index"
+# Spark's usual batches of ten thousand documents would be tens of megabytes of ids.
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+# The longer a task runs, the fewer of its words are new to it.
+_LONG_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "48m"}
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
     """Tokenize each row of ``doc_id, text``, append ``end_id``, and write the files into a new shared folder.
 
     A null or empty text gives the end id alone, and a text of any length is taken whole. Null ids come last,
-    rows with equal ids are ordered by text, and a repeated row is written each time. Other columns are
+    rows with equal ids have a fixed order, and a repeated row is written each time. Other columns are
     ignored. No rows give a folder that reads as no rows.
     """
     definition = read_definition(tokenizer_path)
     claim_folder(documents.sparkSession, folder)
-    ordered = id_and_text(documents).orderBy(F.asc_nulls_last("doc_id"), "text")
+    ordered = id_and_text(documents).orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
     tokenized = ordered.withColumn("position", F.monotonically_increasing_id()).mapInArrow(
         lambda batches: _tokenize(batches, definition, end_id), "position long, doc_id long, ids binary"
     )
-    tokenized = stage(tokenized, "tokens")
-
-    ranked_ids = _ids_by_frequency(tokenized)
-    with create_file(folder, _RANKS) as file:
-        file.write(ranked_ids.tobytes())
-    files = tokenized.mapInArrow(lambda batches: _write(batches, folder, ranked_ids), "file string, n_tokens long")
-    start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
-    files.select("file", start.alias("start"), "n_tokens").write.parquet(f"{folder}/{_INDEX}")
+    with session_settings(documents.sparkSession, _SMALL_BATCHES | _LONG_TASKS):
+        tokenized = stage(tokenized, "tokens")
+        ranked_ids = _ids_by_frequency(tokenized)
+        with create_file(folder, _RANKS) as file:
+            file.write(ranked_ids.tobytes())
+        files = tokenized.mapInArrow(lambda batches: _write(batches, folder, ranked_ids), "file string, n_tokens long")
+        start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
+        files.select("file", start.alias("start"), "n_tokens").write.parquet(f"{folder}/{_INDEX}")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,8 +91,8 @@ def _ids_by_frequency(tokenized: DataFrame) -> np.ndarray:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, counts = pa.array(unpack(batch["ids"], "<u4")[0]).value_counts().flatten()
-            yield pa.record_batch({"id": ids.cast(pa.int64()), "uses": counts})
+            uses = np.bincount(unpack(batch["ids"], "<u4")[0])
+            yield pa.record_batch({"id": np.flatnonzero(uses), "uses": uses[uses > 0]})
 
     counts = tokenized.select("ids").mapInArrow(count, "id long, uses long")
     totals = counts.groupBy("id").agg(F.sum("uses").alias("uses")).toArrow()
