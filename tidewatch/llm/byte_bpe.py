@@ -8,12 +8,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tidewatch.llm.arrays import bounds_of, pack, unpack
 from tidewatch.llm.chunks import ChunkCache
 
 _CHUNKS_PER_CALL = 256
+_LOOSE_END = r"^[\pZ\pC]{2}|[\pZ\pC]$"
 
 
 def read_definition(path: str) -> str:
@@ -44,23 +46,28 @@ class ByteBpe:
         return self._cache.encode(utf8, bounds, _token_starts(utf8, bounds))
 
     def _tokenize(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A call costs more than a chunk, so chunks that cannot merge are passed in runs and told apart by length."""
-        utf8, bounds = unpack(chunks, np.uint8)
-        stays_apart = (utf8[bounds[1:-1]] == ord(" ")) & _is_visible(utf8[bounds[1:-1] - 1])
-        stays_apart[::_CHUNKS_PER_CALL] = False
-        runs = pack(utf8, np.delete(bounds, 1 + np.flatnonzero(stays_apart))).cast(pa.string()).to_pylist()
+        """A call costs more than a chunk, so chunks are passed in runs and their ids are told apart by length.
+
+        A line break keeps two chunks apart, unless white space of theirs could join it; then the run ends.
+        """
+        texts = chunks.cast(pa.string())
+        is_loose = pc.match_substring_regex(texts, _LOOSE_END).to_numpy(zero_copy_only=False)
+        is_joined = ~(is_loose | np.append(is_loose[1:], True))
+        is_joined[::_CHUNKS_PER_CALL] = False
+        utf8, bounds = unpack(pc.binary_join_element_wise(texts, pc.if_else(is_joined, "\n", ""), ""), np.uint8)
+        runs = pack(utf8, bounds[np.append(True, ~is_joined)]).cast(pa.string()).to_pylist()
         encodings = self._tokenizer.encode_batch_fast(runs, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
-        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        return np.delete(ids, bounds[1:][is_joined] - 1), bounds - bounds_of(is_joined)
 
 
 def _token_starts(utf8: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The spaces that have a visible ASCII character of the same text on either side."""
-    visible = _is_visible(utf8)
-    after_visible, before_visible = np.roll(visible, 1), np.roll(visible, -1)
+    """Where ASCII characters alone show that the splitting rule starts a new part, however the text goes on."""
+    is_visible = (utf8 >= ord("!")) & (utf8 <= ord("~"))
+    is_letter = ((utf8 | 0x20) >= ord("a")) & ((utf8 | 0x20) <= ord("z"))
+    is_break = utf8 == ord("\n")
+    before_visible = np.roll(is_visible, -1)
     before_visible[bounds[bounds > 0] - 1] = False
-    return (utf8 == ord(" ")) & (after_visible | before_visible)
-
-
-def _is_visible(utf8: np.ndarray) -> np.ndarray:
-    return (utf8 >= ord("!")) & (utf8 <= ord("~"))
+    at_gap = (is_break | (utf8 == ord(" "))) & (np.roll(is_visible, 1) | before_visible)
+    return at_gap | is_visible & (np.roll(is_break, 1) | np.roll(is_letter, 1) & ~is_letter)

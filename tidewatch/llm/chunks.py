@@ -40,7 +40,9 @@ class ChunkCache:
     def _entries(self, chunks: pa.Array) -> np.ndarray:
         if self._chunks.nbytes > _CACHE_BYTES:
             self._forget()
-        entries = positions_in(chunks, self._chunks).astype(np.int64)
+        # Searching the batch for the known chunks spares a hash table of all of them.
+        entries, places = np.full(len(chunks), -1), positions_in(self._chunks, chunks)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
         new = np.flatnonzero(entries < 0)
         if len(new):
             entries[new] = len(self._chunks) + np.arange(len(new))
