@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.operators.skew import spread_join
 from tidewatch.session import hot_key_limits, session_settings, task_count
 from tidewatch.sources.folders import SharedPath, new_scratch_folder
-from tidewatch.sources.sinks import cached, materialize
+from tidewatch.sources.sinks import cached, materialize, replace_table
 
 _STEPS_PER_ROUND = 12
 _MAX_HELPERS = 4096
+_MIN_LINKS_PER_TASK = 250_000
 # Every join's strategy is fixed here, and adaptive planning would turn each step into a job of its own.
 _FIXED_PLANS = {"spark.sql.adaptive.enabled": "false"}
 
@@ -22,16 +23,18 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     The walker follows a link with probability ``damping``, and otherwise, or at a dead end, jumps to
     any node. Since jumps land evenly, the shares are proportional to the visits of one walker per node
     who stops instead of jumping. Counting those takes one join per step and no global sum in between.
-    It ends when a round of steps adds less than ``tolerance`` of its count to every node, whatever the graph's size.
+    It ends when further steps would add less than ``tolerance`` of any node's own count, whatever the graph's size.
     """
     if not 0 < damping < 1 or tolerance < 1e-12:
         raise ValueError("damping must lie between 0 and 1, and the tolerance must exceed rounding errors")
     # Names can be long, so the steps work on numbers.
     ids = materialize(nodes.distinct().withColumn("id", F.monotonically_increasing_id()), "nodes")
-    chances, tasks = _chances(links, ids, damping), task_count(nodes.sparkSession)
+    chances = _chances(links, ids, damping)
+    tasks = min(task_count(nodes.sparkSession), 2 + chances.count() // _MIN_LINKS_PER_TASK)
     settings = _FIXED_PLANS | {"spark.sql.shuffle.partitions": str(tasks)}
     with session_settings(nodes.sparkSession, settings), cached(chances.repartition(tasks, "source")) as by_source:
-        arrivals = _count_arrivals(by_source, tolerance)
+        # What all later rounds add is a geometric series, whose first term is damped from the last round's gain.
+        arrivals = _count_arrivals(by_source, min_gain=tolerance * (damping**-_STEPS_PER_ROUND - 1))
     total = ids.count() + (arrivals.where(F.col("source") >= 0).agg(F.sum("arrivals")).first()[0] or 0)
     counted = ids.toDF("node", "source").join(arrivals, "source", "left")
     return counted.select("node", (_visits() / total).alias("share"))
@@ -62,7 +65,7 @@ def _chances(links: DataFrame, ids: DataFrame, damping: float) -> DataFrame:
     return materialize(followed.union(numbered.select("source", helper(F.col("number")), F.lit(1.0))), "chances")
 
 
-def _count_arrivals(links: DataFrame, tolerance: float) -> DataFrame:
+def _count_arrivals(links: DataFrame, min_gain: float) -> DataFrame:
     """The walkers that each ``source`` gets along links. A round is one job, and its table replaces the last one."""
     spark, superseded = links.sparkSession, None
     reached = links.select("source", F.lit(0.0).alias("arrivals")).where(F.lit(False))
@@ -74,14 +77,14 @@ def _count_arrivals(links: DataFrame, tolerance: float) -> DataFrame:
             leaving = links.join(reached.hint("shuffle_hash"), "source", "left")
             reached = leaving.groupBy(F.col("target").alias("source")).agg(passed_on)
 
-        growth, folder = Observation(), SharedPath(spark, new_scratch_folder(spark, "arrivals"))
-        compared = reached.join(before.hint("shuffle_hash"), "source", "left")
         gain = (F.col("arrivals") - F.coalesce("before", F.lit(0.0))) / _visits()
-        compared.observe(growth, F.max(gain).alias("most")).drop("before").write.parquet(str(folder / "rows"))
-        reached = spark.read.schema(reached.schema).parquet(str(folder / "rows"))
+        compared = reached.join(before.hint("shuffle_hash"), "source", "left")
+        folder = SharedPath(spark, new_scratch_folder(spark, "arrivals"))
+        stored = replace_table(compared.select("source", "arrivals", gain.alias("gain")), str(folder / "rows"))
+        reached = stored.drop("gain")
         if superseded:
             superseded.remove()
-        if (growth.get["most"] or 0) < tolerance:
+        if stored.where(F.col("gain") >= min_gain).isEmpty():
             return reached
         superseded = folder
 
