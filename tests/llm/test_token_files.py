@@ -1,5 +1,7 @@
 """Token files, their integer code and their tokenizer."""
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,10 +10,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import bag, documents, odd_rows, prose
 from tidewatch.llm import chunks, streamvbyte
 from tidewatch.llm.byte_bpe import ByteBpe, read_definition
-from tidewatch.llm.queries import tokenizer_path
+from tidewatch.llm.queries import token_files, tokenizer_path
+from tidewatch.llm.tables import load
 from tidewatch.llm.token_files import read_token_files, write_token_files
 
 PATH = tokenizer_path("byte_bpe_50k.json")
@@ -66,6 +69,15 @@ def test_files_hold_the_documents_in_order(spark, library, tmp_path, rows):
     assert list(map(tuple, read_token_files(spark, str(tmp_path)).orderBy("start").collect())) == expected
 
 
+def test_the_sample_corpus_equals_the_library(spark, shop_tables, library):
+    expected, start = [], 0
+    for doc_id, text in sorted(load(spark, shop_tables, "documents").select("doc_id", "text").collect()):
+        ids = np.array([*library(text), 2], "<u4")
+        expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
+        start += len(ids)
+    assert bag(token_files(spark, shop_tables)) == bag(expected)
+
+
 def test_the_commonest_ids_take_one_byte(spark, library, tmp_path):
     write_token_files(documents(spark, [(1, " information" * 1000)]), str(tmp_path), PATH, end_id=2)
     assert np.fromfile(tmp_path / "ranks.bin", "<u4").tolist() == [*library(" information"), 2]
