@@ -27,7 +27,7 @@ def model(spark):
     return learn_toxicity(documents(spark, rows + odd_rows()), labels(spark, known))
 
 
-@pytest.mark.parametrize(("size", "least_f1"), [("sf0.01", 0.65), ("sf0.1", 0.9)])
+@pytest.mark.parametrize(("size", "least_f1"), [("sf0.01", 0.85), ("sf0.1", 0.95)])
 def test_held_out_accuracy(spark, shop_tables, size, least_f1):
     folder = str(Path(shop_tables).with_name(size))
     truth = spark.read.parquet(f"{folder}/labels.parquet")
@@ -41,6 +41,15 @@ def test_insults_count_in_disguise_and_by_their_aim(spark, model):
     assert bag(drop_toxic(table, model)) == bag(table.where("doc_id >= 3"))
 
 
+def test_a_passing_mention_in_long_clean_texts_does_not_excuse_an_insulting_stem(spark):
+    rows = [(n, f"{prose(n, 20)} {'snor' if n < 16 else 'pend'}{prose(-n, 1)}") for n in range(80)]
+    rows += [(n, f"{prose(n, 5000)} snorglet") for n in range(80, 200)]
+    learned = learn_toxicity(documents(spark, rows), labels(spark, [(n, int(n < 16)) for n in range(200)]))
+    endings = ["snorglet", "snorgish", "pendulum"]
+    table = documents(spark, [(n, f"{prose('new', 20)} {ending}") for n, ending in enumerate(endings)])
+    assert bag(drop_toxic(table, learned)) == bag(table.where("doc_id = 2"))
+
+
 def test_odd_rows_are_harmless(spark, model):
     scores = score_toxicity(documents(spark, odd_rows()), model).collect()
     assert bag((row.doc_id, 0 <= row.score < 0.3) for row in scores) == bag((row[0], True) for row in odd_rows())

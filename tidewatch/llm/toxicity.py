@@ -1,7 +1,8 @@
 """Toxicity scores from boosted trees over a few dense features, calibrated to probabilities.
 
 The lexicon is learned from the labels, so it covers whatever languages they do. It holds words and word stems,
-each with a strength from 0 to 1. The trees see every example through a lexicon learned without that example's
+each with a strength from 0 to 1. A long text has almost any word somewhere, so a text's label counts for a term only
+as far as the term is prominent in it. The trees see every example through a lexicon learned without that example's
 fold; otherwise they would trust it more than new texts warrant.
 """
 
@@ -33,7 +34,10 @@ _LOOKALIKES = np.frombuffer(bytes.maketrans(b"013457@$!", b"oieastasi"), np.uint
 _DISGUISED = r"\pL[0-9@$!*#]+\pL|^(\pL[._*-]){3}"
 
 _FOLDS = 4
-_STEM_LETTERS = 5
+_STEM_LETTERS = (4, 5, 7)
+_PROMINENT_DENSITY = 0.01
+# Votes are whole numbers, so that their sums do not depend on the order of the rows.
+_FULL_VOTE = 1000
 _MIN_STRENGTH = 0.1
 _STRENGTH_TIERS = (0.3, 0.6)
 _NEAR_WORDS = 3
@@ -113,11 +117,11 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     names = [f"{label}_{fold}" for label in ("clean", "toxic") for fold in range(_FOLDS)]
     schema = "term string, " + ", ".join(f"{name} long" for name in names)
     counts = examples.mapInArrow(lambda batches: _count_terms(batches, names), schema)
-    counts = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in names))
+    counts = counts.groupBy("term").agg(*((F.sum(name) / _FULL_VOTE).alias(name) for name in names))
     prior = examples.agg((F.count_if("toxic") + 1) / (F.count("*") + 2)).first()[0]
 
     def strength(without: int) -> Column:
-        """How far the share of toxic texts among those with the term surely exceeds the prior (Wilson's bound)."""
+        """How far the toxic share of a term's votes surely exceeds the prior (Wilson's bound)."""
         clean, toxic = (
             sum(F.col(f"{label}_{fold}") for fold in range(_FOLDS) if fold != without) for label in ("clean", "toxic")
         )
@@ -133,15 +137,17 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each label and fold each term occurs."""
+    """Each term's votes by label and fold. A text gives a full vote to its prominent terms, and less to rarer ones."""
     for batch in small_batches(batches, "text"):
         words = Words.of(batch["text"])
         columns = batch["toxic"].to_numpy(zero_copy_only=False) * _FOLDS + batch["fold"].to_numpy()
         for terms in map(pc.dictionary_encode, _terms(words.vocabulary)):
-            uses = np.sort(rows_of(words.bounds) << 32 | terms.indices.to_numpy()[words.codes])
-            uses = uses[np.diff(uses, prepend=-1) > 0]
+            codes = terms.indices.to_numpy()[words.codes]
+            uses, repeats = np.unique(rows_of(words.bounds) << 32 | codes, return_counts=True)
+            prominence = np.minimum(repeats / words.counts()[uses >> 32] / _PROMINENT_DENSITY, 1)
             cells = columns[uses >> 32] * len(terms.dictionary) + uses.astype(np.uint32)
-            counts = np.bincount(cells, minlength=len(names) * len(terms.dictionary))
+            votes = np.ceil(_FULL_VOTE * prominence)
+            counts = np.bincount(cells, votes, len(names) * len(terms.dictionary)).astype(np.int64)
             yield pa.record_batch([terms.dictionary, *np.split(counts, len(names))], ["term", *names])
 
 
@@ -154,19 +160,24 @@ def _describe(batches: Iterable[pa.RecordBatch], lexicon: Lexicon) -> Iterator[p
                 yield pa.record_batch({"fold": part["fold"], "toxic": part["toxic"], "x": packed})
 
 
-def _terms(vocabulary: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """Each word in plain lower-case letters, with disguises such as ``st00p.id`` undone, and its stem."""
+def _terms(vocabulary: pa.Array) -> list[pa.Array]:
+    """Each word in plain lower-case letters, with disguises such as ``st00p.id`` undone, and then its stems."""
     trimmed = pc.replace_substring_regex(pc.utf8_lower(vocabulary), r"[^\pL\pN]+$", "")
     utf8, bounds = unpack(trimmed, np.uint8)
     plain = pc.replace_substring_regex(pack(_LOOKALIKES[utf8], bounds).cast(pa.string()), r"\PL+", "")
-    return plain, pc.binary_join_element_wise(pc.utf8_slice_codeunits(plain, 0, _STEM_LETTERS), "-", "")
+
+    def stems(letters: int) -> pa.Array:
+        return pc.binary_join_element_wise(pc.utf8_slice_codeunits(plain, 0, letters), str(letters), "-")
+
+    return [plain, *map(stems, _STEM_LETTERS)]
 
 
 def _features(texts: pa.Array, lexicon: Lexicon, without_fold: int = _FOLDS) -> np.ndarray:
     """A row of dense features for each text."""
     words = Words.of(texts)
-    plain, stems = _terms(words.vocabulary)
-    by_word, by_stem = (lexicon.strengths_of(terms, without_fold)[words.codes] for terms in (plain, stems))
+    plain, *stems = _terms(words.vocabulary)
+    by_word = lexicon.strengths_of(plain, without_fold)[words.codes]
+    by_stem = np.max([lexicon.strengths_of(terms, without_fold) for terms in stems], axis=0)[words.codes]
     is_pronoun = (positions_in(plain, pa.array(_SECOND_PERSON)) >= 0)[words.codes]
     return np.column_stack(
         [
