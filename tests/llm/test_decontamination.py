@@ -1,5 +1,7 @@
 """Finding benchmark items in documents."""
 
+import unicodedata
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -14,15 +16,30 @@ SEQUENCES = st.lists(st.integers(0, 3), max_size=14)
 
 
 def plain_alignment(item, passage):
-    best, above = 0, [0] * (len(passage) + 1)
-    for word in item:
+    """The best points, and the first ends in the item and the passage that reach them."""
+    best, above = (0, 0, 0), [0] * (len(passage) + 1)
+    for done, word in enumerate(item, 1):
         row = [0]
         for at, other in enumerate(passage):
             row.append(max(0, above[at] + (2 if word == other else -1), above[at + 1] - 1, row[at] - 1))
-        best, above = max(best, *row), row
+            if row[-1] > best[0]:
+                best = (row[-1], done, at + 1)
+        above = row
     return best
 
 
+def plain_score(item, passage):
+    """The score of a leak under the default rule, or None."""
+    clauses = []
+    while (best := plain_alignment(item, passage))[0] >= 8:
+        points, item_end, end = best
+        _, item_length, length = plain_alignment(item[:item_end][::-1], passage[:end][::-1])
+        item[item_end - item_length : item_end], passage[end - length : end] = "?" * item_length, "!" * length
+        clauses.append(points)
+    total = sum(clauses) - 2 * len(clauses[1:])
+    return total / (2 * len(item)) if total >= len(item) or max(clauses, default=0) >= 26 else None
+
+
 def seeds(text):
     words = text.split()
     return set(zip(words, words[1:], words[2:]))
@@ -35,7 +52,7 @@ def benchmark(spark, rows):
 @settings(max_examples=300)
 @given(SEQUENCES, SEQUENCES)
 def test_alignment_equals_the_textbook_recurrence(item, passage):
-    assert best_alignment(np.array(item), np.array(passage))[0] == plain_alignment(item, passage)
+    assert best_alignment(np.array(item), np.array(passage)) == plain_alignment(item, passage)
 
 
 def test_equals_aligning_every_pair_with_two_common_seeds(spark):
@@ -48,17 +65,33 @@ def test_equals_aligning_every_pair_with_two_common_seeds(spark):
     rows = [(n, " ".join([prose(n, 30), *disguised(n), prose(-n, n)])) for n in range(60)]
     rows += [(n, prose(n, 100)) for n in range(60, 80)]
     expected = [
-        (doc_id, item_id, points / (2 * len(item.split())))
+        (doc_id, item_id, score)
         for doc_id, text in rows
         for item_id, item in items
         if len(seeds(item) & seeds(text)) >= 2
-        if (points := plain_alignment(item.split(), text.split())) >= min(len(item.split()), 26)
+        if (score := plain_score(item.split(), text.split()))
     ]
     leaks = find_leaks(documents(spark, rows), benchmark(spark, items))
     assert 30 < len(expected) < 60
     assert bag(leaks.select("doc_id", "item_id", "score")) == bag(expected)
 
 
+def test_moved_clauses_add_up_but_a_few_common_phrases_do_not(spark):
+    clauses = [prose(f"clause {n}", 5) for n in range(20)]
+    items = [(1, " ".join(clauses[:4])), (2, " ".join(clauses[4:]))]
+    rows = [(1, f"{prose('a', 7)} {', '.join(clauses[3::-1])} {prose('b', 7)}"), (2, " and ".join(clauses[:4:-3]))]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, items))
+    assert bag(leaks.drop("row_key")) == bag([(1, 1, 0.85, 7, 27)])
+
+
+def test_typography_does_not_hide_a_copy(spark):
+    item = f"l'été {prose('item', 15)} Straße"
+    copies = [item.replace(" ", gap) for gap in ("\u00a0", "\u2009", "-", '","')]
+    copies += [unicodedata.normalize("NFD", item), item.replace("'", "’").upper(), "\u00ad".join(item)]
+    leaks = find_leaks(documents(spark, enumerate([*copies, "- '' …"])), benchmark(spark, [(1, item)]))
+    assert bag(leaks.drop("row_key")) == bag((n, 1, 1.0, 0, 17) for n in range(len(copies)))
+
+
 def test_copied_leaks_count_but_shared_instructions_do_not(spark):
     instruction = prose("instruction", 20)
     items = [(n, f"{instruction} {prose(f'question {n}', 12)}") for n in range(20)]

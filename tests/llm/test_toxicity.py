@@ -43,7 +43,7 @@ def test_insults_count_in_disguise_and_by_their_aim(spark, model):
 
 def test_a_passing_mention_in_long_clean_texts_does_not_excuse_an_insulting_stem(spark):
     rows = [(n, f"{prose(n, 20)} {'snor' if n < 16 else 'pend'}{prose(-n, 1)}") for n in range(80)]
-    rows += [(n, f"{prose(n, 5000)} snorglet") for n in range(80, 200)]
+    rows += [(n, f"{prose(n, 50)} " * 100 + "snorglet") for n in range(80, 200)]
     learned = learn_toxicity(documents(spark, rows), labels(spark, [(n, int(n < 16)) for n in range(200)]))
     endings = ["snorglet", "snorgish", "pendulum"]
     table = documents(spark, [(n, f"{prose('new', 20)} {ending}") for n, ending in enumerate(endings)])

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 MATCH, _MISMATCH, _GAP = 2, -1, -1
+# Stand-ins for the hashes of words that are already aligned, which match nothing.
+_USED_IN_ITEM, _USED_IN_PASSAGE = 0, 1
 
 
 def best_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
@@ -23,6 +27,16 @@ def best_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     return best
 
 
-def alignment_start(item: np.ndarray, passage: np.ndarray, item_end: int, passage_end: int) -> int:
-    """Where in the passage the best alignment starts, given its ends: that is its end when both are read backwards."""
-    return passage_end - best_alignment(item[:item_end][::-1], passage[:passage_end][::-1])[2]
+def disjoint_alignments(item: np.ndarray, passage: np.ndarray, min_points: float) -> Iterator[tuple[int, int, int]]:
+    """The best alignment, then the best of the words that it left, and so on: ``points, start, end`` in the passage.
+
+    An alignment starts where it ends when both sequences are read backwards.
+    """
+    item, passage, min_points = item.copy(), passage.copy(), max(min_points, MATCH)
+    while MATCH * np.count_nonzero(item != _USED_IN_ITEM) >= min_points:
+        points, item_end, end = best_alignment(item, passage)
+        if points < min_points:
+            return
+        _, item_length, length = best_alignment(item[:item_end][::-1], passage[:end][::-1])
+        item[item_end - item_length : item_end], passage[end - length : end] = _USED_IN_ITEM, _USED_IN_PASSAGE
+        yield points, end - length, end

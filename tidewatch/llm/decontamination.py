@@ -3,7 +3,8 @@
 A seed is a run of a few words of an item. It is rare if few other items have it, and if the corpus does not use
 it in many more *different* surroundings than the item's other seeds. Counting surroundings tells a stock phrase
 from a leak that was merely copied often. Every item keeps its rarest seeds. Wherever two seeds of an item lie
-close together in a document, Smith-Waterman aligns the item with the passage around them.
+close together in a document, Smith-Waterman aligns the item with the passage around them. What the best
+alignment leaves over is aligned again, which finds the clauses that a paraphrase has moved.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.llm.alignment import MATCH, alignment_start, best_alignment
+from tidewatch.llm.alignment import MATCH, disjoint_alignments
 from tidewatch.llm.arrays import as_lists, mix, pack, run_hashes
 from tidewatch.llm.bloom import BloomFilter, without
 from tidewatch.llm.tables import id_and_text, stage
@@ -28,6 +29,7 @@ _FEW_ITEMS = 16
 _FEW_SURROUNDINGS = 100
 _STOCK_PHRASE_FACTOR = 10
 _FILTER_WORDS_PER_SEED = 16
+_MOVE_COST = 2
 _LEAK = pa.schema(
     [*((name, pa.int64()) for name in ("doc_id", "row_key", "item_key", "start", "end")), ("score", pa.float64())]
 )
@@ -35,21 +37,24 @@ _LEAK = pa.schema(
 
 @dataclass(frozen=True)
 class LeakRule:
-    """An alignment is a leak if it earns ``min_score`` of a whole copy's points, or those of ``sure_words`` words.
+    """A passage is a leak if it earns ``min_score`` of a whole copy's points, or those of ``sure_words`` in one piece.
 
-    A matching word earns 2 points, and a changed, added or missing one costs 1.
+    A matching word earns 2 points, and a changed, added or missing one costs 1. A moved clause counts if it earns
+    the points of ``clause_words`` words, and moving it costs 2.
     """
 
     seed_words: int = 3
     min_score: float = 0.5
     sure_words: int = 13
+    clause_words: int = 4
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The items (``item_id, text``) that each document holds: ``doc_id, row_key, item_id, score, start, end``.
 
-    Case and all characters but letters and digits are ignored. ``score`` is 1 for a whole copy. ``start`` and
-    ``end`` bound the best passage in words, the first of equal ones. ``row_key`` tells rows with one id apart.
+    Words are runs of letters and digits, whatever their case, accents, apostrophes and invisible characters.
+    ``score`` is 1 for a whole copy. ``start`` and ``end`` bound the best passage in such words, the first of equal
+    ones. ``row_key`` tells rows with one id apart.
 
     Texts of any length are taken whole; those that are null or shorter than a seed match nothing. Null ids are
     passed on, repeated rows of either table count once, and other columns are ignored. Either table may be empty.
@@ -102,8 +107,9 @@ def _row_key() -> Column:
 
 def _plain_words(texts: pa.Array) -> Words:
     words = Words.of(texts)
-    folded = pc.replace_substring(pc.utf8_lower(words.vocabulary), "ß", "ss")
-    return words.respelled(pc.replace_substring_regex(folded, r"[^\pL\pN]+", ""))
+    folded = pc.replace_substring(pc.utf8_lower(pc.utf8_normalize(words.vocabulary, "NFKD")), "ß", "ss")
+    bare = pc.replace_substring_regex(folded, r"[\pM\p{Cf}'’]+", "")
+    return words.subdivided(pc.replace_substring_regex(bare, r"[^\pL\pN]+", " "))
 
 
 def _read_items(batches: Iterable[pa.RecordBatch], rule: LeakRule) -> Iterator[pa.RecordBatch]:
@@ -175,13 +181,14 @@ def _align(batches: Iterable[pa.RecordBatch], rule: LeakRule) -> Iterator[pa.Rec
 
 def _best_leak(item: np.ndarray, text: np.ndarray, places: np.ndarray, rule: LeakRule) -> dict | None:
     """Align the item with the passage around each cluster of seeds."""
-    best, needed = None, MATCH * min(rule.min_score * len(item), rule.sure_words)
+    best, best_total, enough = None, 0, MATCH * rule.min_score * len(item)
+    min_points = min(MATCH * rule.clause_words, MATCH * rule.sure_words, enough)
     for cluster in np.split(places, 1 + np.flatnonzero(np.diff(places) > 2 * len(item))):
         offset = max(int(cluster[0]) - 2 * len(item), 0)
-        passage = text[offset : cluster[-1] + 2 * len(item)]
-        points, item_end, end = best_alignment(item, passage)
-        if points >= needed:
-            start = alignment_start(item, passage, item_end, end)
-            best = {"start": offset + start, "end": offset + end, "score": points / (MATCH * len(item))}
-            needed = points + 1
+        if clauses := list(disjoint_alignments(item, text[offset : cluster[-1] + 2 * len(item)], min_points)):
+            points, starts, ends = zip(*clauses)
+            total = sum(points) - _MOVE_COST * (len(points) - 1)
+            if total > best_total and (total >= enough or points[0] >= MATCH * rule.sure_words):
+                best = {"start": offset + min(starts), "end": offset + max(ends), "score": total / (MATCH * len(item))}
+                best_total = total
     return best

@@ -53,6 +53,13 @@ class Words:
         empty = np.flatnonzero((pc.binary_length(vocabulary).to_numpy() == 0)[self.codes])
         return Words(vocabulary, np.delete(self.codes, empty), self.bounds - np.searchsorted(empty, self.bounds))
 
+    def subdivided(self, vocabulary: pa.Array) -> Words:
+        """The texts with each word replaced by the words, none or several, of its entry in ``vocabulary``."""
+        parts = Words.of(vocabulary)
+        counts = parts.counts()[self.codes]
+        codes = parts.codes[ranges(parts.bounds[self.codes], counts)]
+        return Words(parts.vocabulary, codes, bounds_of(counts)[self.bounds])
+
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
         return np.diff(self.bounds)
