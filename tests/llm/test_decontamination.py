@@ -100,6 +100,20 @@ def test_copied_leaks_count_but_shared_instructions_do_not(spark):
     assert bag(leaks.drop("row_key")) == bag((n, 3, 1.0, 5, 37) for n in range(300))
 
 
+def test_differently_edited_copies_count_however_many_there_are(spark):
+    item = prose("item", 40)
+
+    def refilled(n):
+        # Made up for the test: the item as a template, with another word at every fourth place.
+        return " ".join(f"x{n}y{at}" if at % 4 == 3 else word for at, word in enumerate(item.split()))
+
+    phrase = " ".join(item.split()[:5])
+    rows = [(n, f"{prose(n, 5)} {refilled(n)} {prose(-n, 5)}") for n in range(300)]
+    rows += [(n, f"{prose(n, 20)} {phrase} {prose(-n, 20)}") for n in range(300, 450)]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, [(1, item)]))
+    assert bag(leaks.drop("row_key")) == bag((n, 1, 51 / 80, 5, 44) for n in range(300))
+
+
 def test_odd_rows(spark):
     item = prose("item", 30)
     shouted = "!! ".join(item.upper().split())

@@ -1,10 +1,9 @@
 """Find benchmark items in a training corpus, even when they are edited: seed with rare n-grams, then align.
 
-A seed is a run of a few words of an item. It is rare if few other items have it, and if the corpus does not use
-it in many more *different* surroundings than the item's other seeds. Counting surroundings tells a stock phrase
-from a leak that was merely copied often. Every item keeps its rarest seeds. Wherever two seeds of an item lie
-close together in a document, Smith-Waterman aligns the item with the passage around them. What the best
-alignment leaves over is aligned again, which finds the clauses that a paraphrase has moved.
+A seed is a run of a few words of an item. It is rare if few other items have it, and every item keeps its rarest
+seeds. Wherever two seeds of an item lie close together in a document, Smith-Waterman aligns the item with the
+passage around them. What the best alignment leaves over is aligned again, which finds the clauses that a paraphrase
+has moved. Only the alignment tells a stock phrase from a leak, so a document's result never depends on the others.
 """
 
 from __future__ import annotations
@@ -19,15 +18,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.llm.alignment import MATCH, disjoint_alignments
-from tidewatch.llm.arrays import as_lists, mix, pack, run_hashes
+from tidewatch.llm.arrays import as_lists, pack, run_hashes
 from tidewatch.llm.bloom import BloomFilter, without
 from tidewatch.llm.tables import id_and_text, stage
 from tidewatch.llm.words import Words, small_batches
 from tidewatch.operators.skew import spread_join
 
 _FEW_ITEMS = 16
-_FEW_SURROUNDINGS = 100
-_STOCK_PHRASE_FACTOR = 10
 _FILTER_WORDS_PER_SEED = 16
 _MOVE_COST = 2
 _LEAK = pa.schema(
@@ -69,7 +66,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
     texts = id_and_text(documents).withColumn("row_key", _row_key())
     seed_filter = BloomFilter.of(seeds, F.col("seed"), _FILTER_WORDS_PER_SEED)
     hits = texts.drop("doc_id").mapInArrow(
-        lambda batches: _scan(batches, seed_filter, rule), "row_key long, seed long, place int, surroundings int"
+        lambda batches: _scan(batches, seed_filter, rule), "row_key long, seed long, place int"
     )
     suspects = stage(_suspects(stage(hits, "seed-hits"), seeds, items), "suspects")
 
@@ -134,27 +131,19 @@ def _scan(batches: Iterable[pa.RecordBatch], seed_filter: BloomFilter, rule: Lea
         hashes, starts = words.hashes(), words.windows(rule.seed_words)[0]
         grams = run_hashes(hashes, rule.seed_words)
         starts = starts[seed_filter.may_hold(grams[starts])]
-        rows, ends = np.searchsorted(words.bounds, starts, "right") - 1, starts + rule.seed_words
-        before = hashes[starts - 1] * (starts > words.bounds[rows])
-        after = hashes.take(ends, mode="clip") * (ends < words.bounds[rows + 1])
+        rows = np.searchsorted(words.bounds, starts, "right") - 1
         yield pa.record_batch(
             {
                 "row_key": batch["row_key"].take(rows),
                 "seed": grams[starts].view(np.int64),
                 "place": (starts - words.bounds[rows]).astype(np.int32),
-                "surroundings": (mix(before) ^ after).astype(np.int32),
             }
         )
 
 
 def _suspects(hits: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
     """For each row with close rare seeds: ``row_key``, and ``items`` with their words and the places of their seeds."""
-    variety = hits.select("seed", "surroundings").distinct().groupBy("seed").agg(F.count("*").alias("variety"))
-    of_item = Window.partitionBy("item_key")
-    usual = F.greatest(_STOCK_PHRASE_FACTOR * F.median("variety").over(of_item), F.lit(_FEW_SURROUNDINGS))
-    rated = seeds.join(variety, "seed", "left").fillna(0, "variety").withColumn("usual", usual)
-    rare = rated.where(F.col("variety") <= F.col("usual")).withColumn("is_only", F.count("*").over(of_item) == 1)
-
+    rare = seeds.withColumn("is_only", F.count("*").over(Window.partitionBy("item_key")) == 1)
     seeded = spread_join(hits, rare, "seed", by="row_key").groupBy("row_key", "item_key", "reach", "is_only")
     seeded = seeded.agg(F.sort_array(F.collect_set("place")).alias("places"))
 
