@@ -100,6 +100,16 @@ def test_copied_leaks_count_but_shared_instructions_do_not(spark):
     assert bag(leaks.drop("row_key")) == bag((n, 3, 1.0, 5, 37) for n in range(300))
 
 
+def test_a_passage_that_makes_up_most_of_many_items_counts(spark):
+    passage, opening, closing = prose("passage", 45), prose("opening", 10), prose("closing", 9)
+    items = [(n, f"{passage} {prose(f'question {n}', 5)}") for n in range(17)]
+    items += [(n, f"{opening} {n} {closing}") for n in range(100, 140)]
+    rows = [(1, f"{prose('a', 5)} {passage}"), (2, f"{opening} 999 {closing}"), (3, " ".join(passage.split()[:8]))]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, items))
+    expected = [(1, n, 0.9, 5, 50) for n in range(17)] + [(2, n, 37 / 40, 0, 20) for n in range(100, 140)]
+    assert bag(leaks.drop("row_key")) == bag(expected)
+
+
 def test_differently_edited_copies_count_however_many_there_are(spark):
     item = prose("item", 40)
 

@@ -1,9 +1,10 @@
 """Find benchmark items in a training corpus, even when they are edited: seed with rare n-grams, then align.
 
-A seed is a run of a few words of an item. It is rare if few other items have it, and every item keeps its rarest
-seeds. Wherever two seeds of an item lie close together in a document, Smith-Waterman aligns the item with the
-passage around them. What the best alignment leaves over is aligned again, which finds the clauses that a paraphrase
-has moved. Only the alignment tells a stock phrase from a leak, so a document's result never depends on the others.
+A seed is a run of a few words of an item. It is rare if few other items have it. Every item keeps its rarest seeds,
+and the others too where they are the body of the item rather than its instructions. Wherever two seeds of an item
+lie close together in a document, Smith-Waterman aligns the item with the passage around them. What the best
+alignment leaves over is aligned again, which finds the clauses that a paraphrase has moved. Only the alignment
+tells a stock phrase from a leak, so a document's result never depends on the others.
 """
 
 from __future__ import annotations
@@ -38,12 +39,16 @@ class LeakRule:
 
     A matching word earns 2 points, and a changed, added or missing one costs 1. A moved clause counts if it earns
     the points of ``clause_words`` words, and moving it costs 2.
+
+    Wording that many items share is an item's body if it covers ``body_share`` of its words. Less of it is taken for
+    instructions, which are no leak by themselves; with 0, nothing is.
     """
 
     seed_words: int = 3
     min_score: float = 0.5
     sure_words: int = 13
     clause_words: int = 4
+    body_share: float = 2 / 3
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -61,7 +66,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
         lambda batches: _read_items(batches, rule), "item_key long, words binary, seeds array<long>"
     )
     items = stage(items, "benchmark-items")
-    seeds = stage(_distinctive_seeds(items), "benchmark-seeds")
+    seeds = stage(_distinctive_seeds(items, rule), "benchmark-seeds")
 
     texts = id_and_text(documents).withColumn("row_key", _row_key())
     seed_filter = BloomFilter.of(seeds, F.col("seed"), _FILTER_WORDS_PER_SEED)
@@ -117,12 +122,31 @@ def _read_items(batches: Iterable[pa.RecordBatch], rule: LeakRule) -> Iterator[p
         yield pa.record_batch({"item_key": batch["item_key"], "words": pack(hashes, words.bounds), "seeds": seeds})
 
 
-def _distinctive_seeds(items: DataFrame) -> DataFrame:
-    """``item_key, reach, seed``, without the seeds of wording that many items share, such as their instructions."""
-    seeds = items.select("item_key", F.size("seeds").alias("reach"), F.explode(F.array_distinct("seeds")).alias("seed"))
-    counted = spread_join(seeds, seeds.groupBy("seed").agg(F.count("*").alias("items")), "seed", by="item_key")
-    fewest = F.greatest(F.min("items").over(Window.partitionBy("item_key")), F.lit(_FEW_ITEMS))
-    return counted.withColumn("is_rare", F.col("items") <= fewest).where("is_rare").select("item_key", "reach", "seed")
+def _distinctive_seeds(items: DataFrame, rule: LeakRule) -> DataFrame:
+    """``item_key, reach, seed``, without the seeds of instructions. ``is_only`` marks an item's sole rare seed."""
+    seeds = items.select("item_key", F.size("seeds").alias("reach"), F.posexplode("seeds").alias("start", "seed"))
+    counts = seeds.groupBy("seed").agg(F.count_distinct("item_key").alias("items"))
+    counted = spread_join(seeds, counts, "seed", by="item_key")
+
+    of_item, is_shared = Window.partitionBy("item_key"), F.col("items") > _FEW_ITEMS
+    earlier = of_item.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    # Seeds overlap, so each adds only the words that the shared seed before it did not cover.
+    step = F.col("start") - F.max(F.when(is_shared, F.col("start"))).over(earlier)
+    rated = counted.withColumns(
+        {
+            "is_rare": ~is_shared | (F.col("items") == F.min("items").over(of_item)),
+            "shared_words": F.when(is_shared, F.least(step, F.lit(rule.seed_words))).otherwise(0),
+        }
+    )
+    share = F.sum("shared_words").over(of_item) / (F.col("reach") + rule.seed_words - 1)
+    rare_seed = F.when(F.col("is_rare"), F.col("seed"))
+    marked = rated.withColumns(
+        {
+            "is_kept": F.col("is_rare") | (share >= rule.body_share),
+            "is_only": F.col("is_rare") & (F.min(rare_seed).over(of_item) == F.max(rare_seed).over(of_item)),
+        }
+    )
+    return marked.where("is_kept").select("item_key", "reach", "seed", "is_only").distinct()
 
 
 def _scan(batches: Iterable[pa.RecordBatch], seed_filter: BloomFilter, rule: LeakRule) -> Iterator[pa.RecordBatch]:
@@ -142,14 +166,13 @@ def _scan(batches: Iterable[pa.RecordBatch], seed_filter: BloomFilter, rule: Lea
 
 
 def _suspects(hits: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
-    """For each row with close rare seeds: ``row_key``, and ``items`` with their words and the places of their seeds."""
-    rare = seeds.withColumn("is_only", F.count("*").over(Window.partitionBy("item_key")) == 1)
-    seeded = spread_join(hits, rare, "seed", by="row_key").groupBy("row_key", "item_key", "reach", "is_only")
-    seeded = seeded.agg(F.sort_array(F.collect_set("place")).alias("places"))
+    """For each row with close seeds: ``row_key``, and ``items`` with their words and the places of their seeds."""
+    seeded = spread_join(hits, seeds, "seed", by="row_key").groupBy("row_key", "item_key", "reach")
+    seeded = seeded.agg(F.sort_array(F.collect_set("place")).alias("places"), F.bool_or("is_only").alias("has_only"))
 
     def has_company(place: Column, index: Column) -> Column:
         nearest = F.least(place - F.get("places", index - 1), F.get("places", index + 1) - place)
-        return F.col("is_only") | (nearest <= F.col("reach"))
+        return F.col("has_only") | (nearest <= F.col("reach"))
 
     close = seeded.select("row_key", "item_key", F.filter("places", has_company).alias("places"))
     close = stage(close.where(F.size("places") > 0), "seed-pairs")
