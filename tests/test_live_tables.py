@@ -75,6 +75,18 @@ def test_an_upsert_writes_only_its_own_keys_between_compactions(spark, tmp_path)
     assert rows_of(table().read().groupBy("n").count()) == [(1, 999_990), (COMPACT_EVERY, 10)]
 
 
+def test_every_compaction_leaves_one_snapshot(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    table = UpsertTable(spark, str(tmp_path), "id long, n long", add_up)
+    for batch_id in range(2 * COMPACT_EVERY):
+        table.upsert(spark.range(batch_id + 1).withColumn("n", F.lit(1)), batch_id)
+
+    assert len({os.path.dirname(file) for file in table.read().inputFiles()}) == 1
+    assert sorted(rows_of(table.read())) == [(key, 2 * COMPACT_EVERY - key) for key in range(2 * COMPACT_EVERY)]
+
+
 def test_late_success_clears_only_earlier_failures_even_after_a_stop_before_the_commit(spark, tmp_path):
     watch = Watch(spark, tmp_path, LOGIN_EVENTS, start_account_state)
     first, success, *later = login_records(["F0 S1 F1 F2"])

@@ -1,4 +1,4 @@
-"""A table with one row per key, which takes in a batch at the cost of that batch."""
+"""A table with one row per key, kept as a snapshot and the batches since."""
 
 from __future__ import annotations
 
@@ -16,10 +16,9 @@ Step = Callable[[DataFrame], DataFrame]
 
 
 class UpsertTable:
-    """Each batch writes only its own keys, as a new layer, and reading merges the layers.
+    """Each batch appends only its own keys, as a Parquet partition, and reading merges the partitions.
 
-    Every eighth batch absorbs the layers of the seven before it, every sixty-fourth those of the sixty-three, and so
-    on. The number of layers, and how often a row is rewritten, thus grow with the logarithm of the number of batches.
+    Every eighth batch instead folds the whole table into one snapshot, so a read never merges more than eight.
 
     ``merge`` reduces rows of the ``schema`` to fewer that say the same, in whatever order and grouping it gets them.
     ``present`` turns merged rows into what readers see.
@@ -28,25 +27,24 @@ class UpsertTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: str, merge: Step, present: Step = lambda rows: rows
     ) -> None:
-        self._layers = VersionedTable(spark, path, schema)
+        self._stored = VersionedTable(spark, path, schema)
         self._columns = StructType.fromDDL(schema).names
         self._merge = merge
         self._present = present
 
     def read(self) -> DataFrame:
         """The table as of the last whole batch."""
-        return self._present(self._merged(self._layers.read()))
+        return self._present(self._merged(self._stored.read()))
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Take in a batch, unless it is already in. Batches are numbered from 0."""
-        if self._layers.holds(batch_id):
+        if self._stored.holds(batch_id):
             return
-        span = 1
-        while (batch_id + 1) % (span * COMPACT_EVERY) == 0:
-            span *= COMPACT_EVERY
-        absorbed = range(batch_id + 1 - span, batch_id)
-        rows = changes.unionByName(self._layers.read(absorbed)) if absorbed else changes
-        self._layers.commit(batch_id, self._merged(rows).withColumn(PART, F.lit(batch_id)), absorbed)
+        if (batch_id + 1) % COMPACT_EVERY:
+            rows, replaced = changes, [batch_id]
+        else:
+            rows, replaced = changes.unionByName(self._stored.read()), None
+        self._stored.commit(batch_id, self._merged(rows).withColumn(PART, F.lit(batch_id)), replaced)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self._merge(rows).select(self._columns)
