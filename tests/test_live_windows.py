@@ -164,6 +164,19 @@ def test_copies_count_once_across_restarts_and_are_forgotten_after_the_delay(spa
     assert rows_of(job.table(RANKINGS), "window_end", "view_count") == [(at(30), 2), (at(60), 2)]
 
 
+def test_many_actions_share_few_entries_of_state_and_only_their_late_part_is_dropped(spark, tmp_path):
+    settings = {"delay": timedelta(seconds=10), "window": TWO_SLIDES, "n": 1}
+    watch = Watch(spark, tmp_path, BEHAVIOR_EVENTS, start_deduplicated_hot_items, **settings)
+    views = [action(number, 20) | {"item_id": 2**63 - 1 - number, "user_id": None} for number in range(500)]
+    assert state_rows(watch.deliver(*views)) <= 4
+
+    watch.inbox.records(*views, action(500, 5), views[1] | {"event_id": 501})
+    job = watch.close()
+    assert rows_of(job.table(CLEAN_EVENTS), "event_id") == [(number,) for number in [*range(500), 501]]
+    assert rows_of(job.table(RANKINGS)) == [(at(30), 1, 2**63 - 2, 2), (at(60), 1, 2**63 - 2, 2)]
+    assert state_rows(job) == 0
+
+
 def test_straggler_joins_two_sessions_across_a_restart(spark, tmp_path):
     watch = Watch(spark, tmp_path, BEHAVIOR_EVENTS, start_sessions, delay=timedelta(hours=2))
     watch.deliver(action(1, 0), action(2, 3600), action(3, 5401))

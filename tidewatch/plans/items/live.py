@@ -17,7 +17,7 @@ from tidewatch.plans.items.ranking import TOP_ITEMS
 from tidewatch.sources.versioned import PART, VersionedTable
 from tidewatch.streaming.feeds import Feed
 from tidewatch.streaming.jobs import Results, StreamJob
-from tidewatch.streaming.windows import emit_top_n, first_sightings, window_aggregates, window_counts
+from tidewatch.streaming.windows import emit_top_n, first_sightings, window_aggregates, window_counts, window_spans
 
 CLEAN_EVENTS = "events"
 AUDIENCE = "audience"
@@ -39,7 +39,7 @@ def start_hot_items(
 ) -> None:
     """Append each window's most viewed items to ``rankings`` when it closes; ``report`` adds text reports."""
     views = messages.on_event_time(job.set_aside(screen_messages(messages.rows)), delay, keep=behavior_is(VIEW))
-    emit_top_n(job, RANKINGS, window_counts(views, ["item_id"], window), "item_id", n, report)
+    emit_top_n(job, RANKINGS, window_spans(views, ["item_id"], window, job.layout), "item_id", window, n, report)
 
 
 def start_deduplicated_hot_items(
@@ -51,11 +51,11 @@ def start_deduplicated_hot_items(
     further copy is dropped for being late.
     """
     usable = job.set_aside(screen_actions(events.rows))
-    clean = first_sightings(events.on_event_time(usable, delay))
+    clean = first_sightings(events.on_event_time(usable, delay), job.layout)
     passed = job.relay("distinct", clean, "ts timestamp, item_id bigint, behavior string", delay, emit_to=CLEAN_EVENTS)
 
     views = Feed(passed).on_event_time(passed, delay, keep=behavior_is(VIEW) & F.col("item_id").isNotNull())
-    emit_top_n(job, RANKINGS, window_counts(views, ["item_id"], window), "item_id", n)
+    emit_top_n(job, RANKINGS, window_spans(views, ["item_id"], window, job.layout), "item_id", window, n)
 
 
 def start_audience_estimate(

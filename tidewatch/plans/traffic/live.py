@@ -17,7 +17,7 @@ from tidewatch.plans.traffic.ranking import ALLOWED_DISORDER, TOP_URLS
 from tidewatch.sources.versioned import PART, VersionedTable
 from tidewatch.streaming.feeds import Feed
 from tidewatch.streaming.jobs import Results, StreamJob
-from tidewatch.streaming.windows import emit_top_n, window_counts
+from tidewatch.streaming.windows import emit_top_n, window_counts, window_spans
 
 FLOODS = "floods"
 ON_TIME, LATE = "on_time", "late"
@@ -37,7 +37,7 @@ def start_hot_urls(
     """Append each window's most requested URLs to ``rankings`` when it closes; ``report`` adds text reports."""
     log = job.set_aside(screen_access_lines(lines.rows, zone))
     requests = lines.on_event_time(log, delay, keep=is_request())
-    emit_top_n(job, RANKINGS, window_counts(requests, ["url"], window), "url", n, report)
+    emit_top_n(job, RANKINGS, window_spans(requests, ["url"], window, job.layout), "url", window, n, report)
 
 
 def start_flood_alerts(

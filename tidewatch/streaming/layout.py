@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 _EVENTS_PER_GROUP = 2000
+_SLICES_PER_PACKET = 16
+_YEAR = 365 * 24 * 3600
 
 
 @dataclass(frozen=True)
@@ -17,6 +19,7 @@ class StateLayout:
         slice_seconds: How much event time such a group covers. Longer slices mean fewer Python calls.
         min_shares: A key is split when it has over a task's share of the arriving rows, or over one in this many.
         min_crowd: A key is never split for this many rows or fewer.
+        packet_seconds: How much event time one packet of remembered rows or of window counts covers.
     """
 
     tasks: int
@@ -24,6 +27,7 @@ class StateLayout:
     slice_seconds: int = 60
     min_shares: int = 8
     min_crowd: int = 32
+    packet_seconds: int = 60
 
     @property
     def shards(self) -> int:
@@ -35,5 +39,6 @@ class StateLayout:
 
     def for_backlog(self, events: int, seconds: int) -> StateLayout:
         """This layout adapted to working off ``events`` that span ``seconds``."""
-        slice_seconds = max(seconds, 60) * self.tasks * _EVENTS_PER_GROUP // max(events, 1)
-        return replace(self, shards_per_task=1, slice_seconds=slice_seconds + 1)
+        slice_seconds = max(seconds, 60) * self.tasks * _EVENTS_PER_GROUP // max(events, 1) + 1
+        packet_seconds = slice_seconds * _SLICES_PER_PACKET
+        return replace(self, shards_per_task=1, slice_seconds=slice_seconds, packet_seconds=min(packet_seconds, _YEAR))

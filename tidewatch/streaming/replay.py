@@ -22,6 +22,9 @@ from tidewatch.streaming.layout import StateLayout
 
 _MIN_ROWS_PER_TASK = 10_000
 
+# A Python worker may hold all the state that its task changes in a batch, so larger tables get more tasks.
+_MAX_ROWS_PER_TASK = 1_000_000
+
 
 class Replay:
     """A table cut into files by arrival order, which are then delivered to a folder that a job follows."""
@@ -35,7 +38,7 @@ class Replay:
 
         rows = table.load(spark, data_dir)
         row_count = rows.count()
-        self.layout = StateLayout(_tasks_for(spark, row_count))
+        self.layout = StateLayout(max(_tasks_for(spark, row_count), math.ceil(row_count / _MAX_ROWS_PER_TASK)))
         # The last batch leaves room for the end marker.
         file_count = batches * _tasks_for(spark, row_count // batches) - 1
         in_order = _in_arrival_order(rows, table, row_count, file_count)

@@ -2,32 +2,142 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
+import sys
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidewatch.functions.times import millis
-from tidewatch.operators.ranking import top_n
+from tidewatch.functions.times import SECOND, millis, period_number
+from tidewatch.operators.ranking import top_n_of_spans
 from tidewatch.operators.reports import REPORTS, TEXT, ReportLayout, as_text, print_reports, render_reports
-from tidewatch.operators.sliding import SlidingWindow
+from tidewatch.operators.sliding import FIRST, STOP, SlidingWindow
 from tidewatch.sources.sinks import cached
 from tidewatch.streaming.jobs import Results, StreamJob
+from tidewatch.streaming.layout import StateLayout
+from tidewatch.streaming.packets import from_bytes, pack, plain_schema, to_bytes, unpack
+
+# The state handlers travel with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_BY_WATERMARK = GroupStateTimeout.EventTimeTimeout
 
 
-def first_sightings(events: DataFrame) -> Results:
+def first_sightings(events: DataFrame, layout: StateLayout) -> Results:
     """Each distinct row once, in the batch that first brings it. It is forgotten when the watermark passes it.
 
-    Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a flood of them
-    does not land on one task.
+    One entry of state remembers the rows of a slice of time and a shard. Copies are merged before the
+    shuffle, so a flood of them does not land on one task.
     """
-    batch_time = F.col("_batch_time")
-    sightings = (
-        events.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(events.columns)
-        .agg((F.min(batch_time) == F.max(batch_time)).alias("_is_new"))
+    time_slice = period_number("ts", layout.packet_seconds * SECOND)
+    group = time_slice * layout.shards + F.pmod(F.xxhash64(*events.columns), F.lit(layout.shards))
+    unseen = (
+        pack(events, events.columns, group, _without_copies)
+        .groupBy("group")
+        .applyInPandasWithState(_pass_unseen, "packet binary", "seen binary", "append", _BY_WATERMARK)
     )
-    return Results(sightings.where("_is_new").drop("_is_new"), mode="update")
+    return Results(unseen, partial(unpack, schema=plain_schema(events)))
+
+
+def _without_copies(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    return rows.group_by(rows.column_names, use_threads=False).aggregate([]), np.unique(_times(rows))
+
+
+def _pass_unseen(group: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    known = [from_bytes(state.get[0])] if state.exists else []
+    arrived, earliest = [], []
+    for batch in filter(len, batches):
+        arrived.extend(map(from_bytes, batch["packet"].dropna()))
+        earliest.append(batch["time"].min())
+
+    if arrived:
+        fresh = pa.concat_tables(arrived)
+        rows = pa.concat_tables([*known, fresh.filter(_times(fresh) >= min(earliest))])
+        sightings = (
+            rows.append_column("_is_new", pa.array(np.arange(len(rows)) >= sum(map(len, known))))
+            .group_by(rows.column_names, use_threads=False)
+            .aggregate([("_is_new", "all")])
+        )
+        known.append(sightings.filter(sightings["_is_new_all"]).select(rows.column_names))
+        if len(known[-1]):
+            yield pd.DataFrame({"packet": [to_bytes(known[-1])]})
+
+    seen = pa.concat_tables(known)
+    seen = seen.filter(_times(seen) > state.getCurrentWatermarkMs())
+    if len(seen):
+        state.update((to_bytes(seen),))
+        # A timeout fires once the watermark is past it.
+        state.setTimeoutTimestamp(int(_times(seen).min()) - 1)
+    else:
+        state.remove()
+
+
+def _times(rows: pa.Table) -> np.ndarray:
+    return rows["ts"].cast(pa.int64()).to_numpy() // 1000
+
+
+def window_spans(events: DataFrame, keys: Sequence[str], window: SlidingWindow, layout: StateLayout) -> Results:
+    """The ``event_count`` per key and span of :mod:`tidewatch.operators.sliding`, for the windows that a batch closes.
+
+    All spans of a window come in the same batch, and a late event counts only in the windows that are still open.
+    A count waits in the state once, in a packet with those of other keys, however many windows it belongs to.
+    """
+    keys, slide = list(keys), millis(window.slide)
+    columns = [*keys, *window.span("ts")]
+    schema = plain_schema(events.select(columns)).add("event_count", "long")
+    time_slice = period_number("ts", max(layout.packet_seconds * SECOND, window.length))
+    held = "ends array<bigint>, packet binary"
+
+    def release(group: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        return _release_closed(slide, batches, state)
+
+    def add_up(batch: DataFrame) -> DataFrame:
+        return unpack(batch, schema).groupBy(*keys, FIRST, STOP).agg(F.sum("event_count").alias("event_count"))
+
+    closed = (
+        pack(events, columns, time_slice, partial(_count_spans, slide))
+        # Task and batch keep each packet apart from all others, so that none grows once it is stored.
+        .withColumns({"task": F.spark_partition_id(), "batch": F.unix_micros(F.current_timestamp())})
+        .groupBy("batch", "task", "number")
+        .applyInPandasWithState(release, "packet binary", held, "append", _BY_WATERMARK)
+    )
+    return Results(closed, add_up, rereads_batch=True)
+
+
+def _count_spans(slide: int, rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The number of rows per key and span, and the ends of all their windows."""
+    counts = rows.group_by(rows.column_names, use_threads=False).aggregate([([], "count_all")])
+    spans = counts.group_by([FIRST, STOP], use_threads=False).aggregate([])
+    first, stop = spans[FIRST].to_numpy()[:, None], spans[STOP].to_numpy()[:, None]
+    windows = np.unique(np.minimum(first + np.arange((stop - first).max()), stop - 1))
+    return counts.select(rows.column_names).append_column("event_count", counts["count_all"]), windows * slide
+
+
+def _release_closed(slide: int, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    if state.exists:
+        ends, packet = np.array(state.get[0]), bytes(state.get[1])
+    else:
+        arrived = pd.concat(batches)
+        ends, (packet,) = np.sort(arrived["time"]), arrived["packet"].dropna()
+
+    closed, still_open = np.split(ends, [np.searchsorted(ends, state.getCurrentWatermarkMs(), side="right")])
+    if len(closed):
+        spans = from_bytes(packet)
+        first = np.maximum(spans[FIRST].to_numpy(), closed[0] // slide)
+        stop = np.minimum(spans[STOP].to_numpy(), closed[-1] // slide + 1)
+        clipped = pa.table(dict(zip(spans.column_names, spans.columns)) | {FIRST: first, STOP: stop})
+        yield pd.DataFrame({"packet": [to_bytes(clipped.filter(first < stop))]})
+    if len(still_open):
+        state.update((still_open.tolist(), packet))
+        state.setTimeoutTimestamp(int(still_open[0]) - 1)
+    else:
+        state.remove()
 
 
 def window_aggregates(events: DataFrame, keys: Sequence[str], window: SlidingWindow, **values: Column) -> DataFrame:
@@ -64,17 +174,23 @@ def window_counts(
 
 
 def emit_top_n(
-    job: StreamJob, name: str, counts: DataFrame, key: str, n: int, layout: ReportLayout | None = None
+    job: StreamJob,
+    name: str,
+    spans: Results,
+    key: str,
+    window: SlidingWindow,
+    n: int,
+    layout: ReportLayout | None = None,
 ) -> None:
-    """Append the ``n`` greatest :func:`window_counts` of each window to a table, once, when the window closes.
+    """Append the ``n`` keys with the greatest sums of :func:`window_spans` to a table, once, when a window closes.
 
-    Spark releases all counts of a window in the same batch and frees their state, so ranking each
+    All counts of a window are released in the same batch, so ranking each
     batch on its own is exact. With a ``layout``, each ranking is also appended as a report to the table
     ``reports`` and to the files in ``text``, and a job that shows its results prints those.
     """
 
     def rank(closed: DataFrame) -> DataFrame:
-        return top_n(closed.withColumnRenamed("event_count", "view_count"), key, n)
+        return top_n_of_spans(closed.withColumnRenamed("event_count", "view_count"), key, window, n)
 
     def store_with_reports(ranking: DataFrame, batch_id: int) -> None:
         with cached(ranking):
@@ -84,6 +200,6 @@ def emit_top_n(
             job.write_batch(TEXT, as_text(reports), batch_id, printer=None, format="text")
 
     if layout:
-        job.each_batch(name, Results(counts, rank), store_with_reports)
+        job.each_batch(name, spans.then(rank), store_with_reports)
     else:
-        job.emit(name, Results(counts, rank))
+        job.emit(name, spans.then(rank))
