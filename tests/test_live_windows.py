@@ -96,6 +96,21 @@ def test_log_windows_span_a_restart_and_close_once(spark, tmp_path, start, setti
     assert job.table(QUARANTINE).count() == 2
 
 
+def test_a_flood_waits_in_one_entry_of_state_until_each_of_its_windows_has_closed(spark, tmp_path):
+    watch = Watch(spark, tmp_path, ACCESS_LINES, start_flood_alerts)
+    lines = [log_line(number % 10, f"/{number % 100}") for number in range(300)] + [log_line(21, "/0")]
+    job = watch.deliver(*({"line_text": line} for line in lines))
+    counts = [(5, 150, 50), (10, 300, 100)]
+    assert rows_of(job.table(FLOODS)) == [("10.0.0.1", at(end), *rest) for end, *rest in counts]
+    assert state_rows(job) == 1
+
+    job = watch.close()
+    counts += [(end, 300 + (end > 21), 100) for end in range(15, 65, 5)]
+    counts += [(65, 151, 51)]
+    assert rows_of(job.table(FLOODS)) == [("10.0.0.1", at(end), *rest) for end, *rest in counts]
+    assert state_rows(job) == 0
+
+
 def test_audience_sketches_span_a_restart_and_close_once(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     for events in [[(1, "pv", 0)], [(2, "pv", 29), (2, "buy", 31)], [(3, "pv", 32)]]:

@@ -103,12 +103,17 @@ def window_distinct(events: DataFrame, keys: Sequence[str], member: str, window:
 
 
 def distinct_spans(events: DataFrame, keys: Sequence[str], member: str, window: SlidingWindow) -> DataFrame:
-    """Spans whose ``row_count`` and ``distinct_count`` add up to those of each window.
+    """Spans whose ``row_count`` and ``distinct_count`` add up to those of each window."""
+    return count_members(span_totals(events, [*keys, member], window, rows=F.count("*")), keys, member)
+
+
+def count_members(spans: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
+    """:func:`distinct_spans` from the number of ``rows`` per key, member and span.
 
     No set of members is built. A member counts for the windows of each of its spans that its
     previous span does not cover, and those ones add up like any other total.
     """
-    spans = span_totals(events, [*keys, member], window, rows=F.count("*")).withColumn("_whole", F.col(FIRST))
+    spans = spans.withColumn("_whole", F.col(FIRST))
     zero = F.lit(0).cast("bigint")
     is_member = F.col(member).isNotNull().cast("bigint")
     as_rows = F.struct(F.col("_whole").alias(FIRST), F.col("rows"), zero.alias("members"))

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from tidewatch.functions.times import HOUR, period_start, shifted
 from tidewatch.functions.urls import is_known_address
 from tidewatch.operators.reports import ReportLayout
-from tidewatch.operators.sliding import SlidingWindow
+from tidewatch.operators.sliding import SlidingWindow, count_members, each_window, level_spans
 from tidewatch.plans.defaults import RANKINGS, SLIDING_MINUTE
 from tidewatch.plans.inputs import is_request, screen_access_lines
 from tidewatch.plans.traffic.ranking import ALLOWED_DISORDER, TOP_URLS
 from tidewatch.sources.versioned import PART, VersionedTable
 from tidewatch.streaming.feeds import Feed
 from tidewatch.streaming.jobs import Results, StreamJob
-from tidewatch.streaming.windows import emit_top_n, window_counts, window_spans
+from tidewatch.streaming.windows import emit_top_n, window_spans
 
 FLOODS = "floods"
 ON_TIME, LATE = "on_time", "late"
@@ -57,13 +57,12 @@ def start_flood_alerts(
     requests = lines.on_event_time(log, delay, keep=is_known_address(F.col("ip")))
 
     def floods(closed: DataFrame) -> DataFrame:
-        return (
-            closed.groupBy("ip", "window_end")
-            .agg(F.sum("event_count").alias("request_count"), F.count("*").alias("url_count"))
-            .where(F.col("request_count") >= min_requests)
-        )
+        spans = count_members(closed.withColumnRenamed("event_count", "rows"), ["ip"], "url")
+        levels = level_spans(spans, ["ip"], ["row_count", "distinct_count"]).where(F.col("row_count") >= min_requests)
+        names = {"row_count": "request_count", "distinct_count": "url_count"}
+        return each_window(levels, ["ip"], window).withColumnsRenamed(names)
 
-    job.emit(FLOODS, Results(window_counts(requests, ["ip", "url"], window), floods))
+    job.emit(FLOODS, window_spans(requests, ["ip", "url"], window, job.layout).then(floods))
 
 
 def start_late_routing(
