@@ -5,7 +5,8 @@ the rows of any key that exceeds a task's fair share into consecutive slices, ru
 function per slice, and hands each slice the little it needs from the others: a total, or the
 next few rows. The rows of cut keys are stored once for that, so that the input is scanned three times
 however many functions follow: for a sample, for those rows, and for the result. Results never depend on
-where the cuts fall, and without a hot key the plan is a plain window.
+where the cuts fall, and without a hot key the plan is a plain window. Larger inputs get more tasks, and
+with them smaller shares, so the rows that one task sorts do not grow with the table.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tidewatch.operators.sizing import by_keys, tasks_for
 from tidewatch.operators.slicing import IS_CUT, SLICE, cut_into_slices
-from tidewatch.session import hot_key_limits
+from tidewatch.session import hot_key_limits, task_count
 from tidewatch.sources.sinks import materialize
 
 EVENT_ORDER = ("ts", "event_id")
@@ -57,15 +59,18 @@ class Timeline:
     _cut_rows: DataFrame | None = None
     _has_flood: bool = False
     _descending: bool = False
+    _tasks: int | None = None
 
     @staticmethod
     def of(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = EVENT_ORDER) -> Timeline:
         """Arrange rows by key, or as one sequence if there are no keys."""
-        sliced = cut_into_slices(rows, keys, order, *hot_key_limits(rows.sparkSession), _SLICES_PER_SHARE)
+        spark, tasks = rows.sparkSession, tasks_for(rows)
+        limits = hot_key_limits(spark, max(tasks or 0, task_count(spark)))
+        sliced = cut_into_slices(rows, keys, order, *limits, _SLICES_PER_SHARE)
         if sliced is None:
-            return Timeline(rows, tuple(keys), tuple(order))
+            return Timeline(rows, tuple(keys), tuple(order), _tasks=tasks if keys else None)
         cut_rows = materialize(sliced.rows.where(IS_CUT), "hot-keys")
-        return Timeline(sliced.rows, tuple(keys), tuple(order), cut_rows, sliced.has_flood)
+        return Timeline(sliced.rows, tuple(keys), tuple(order), cut_rows, sliced.has_flood, _tasks=tasks)
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
@@ -81,7 +86,7 @@ class Timeline:
         separate those, so they get a shuffle of their own, ahead of which each task merges its part.
         """
         shares_shuffle = self._slice_keys and not self._has_flood
-        return self._changed(lambda rows: (rows.repartition(*self._slice_keys) if shares_shuffle else rows).distinct())
+        return (self._shuffled() if shares_shuffle else self)._changed(lambda rows: rows.distinct())
 
     def reversed(self) -> Timeline:
         """The same rows from last to first."""
@@ -91,7 +96,7 @@ class Timeline:
         """Add aggregates over the key's earlier rows, the current one excluded."""
         earlier_rows = self._within_slice().rowsBetween(Window.unboundedPreceding, -1)
         own = {name: each.aggregate.over(earlier_rows) for name, each in aggregates.items()}
-        within = self._changed(lambda rows: rows.withColumns(own))
+        within = self._sized()._changed(lambda rows: rows.withColumns(own))
         if self._cut_rows is None:
             return within
 
@@ -110,7 +115,8 @@ class Timeline:
         if offset == 0:
             return self._changed(lambda rows: rows.withColumns(values))
         value = F.struct(*(column.alias(name) for name, column in values.items()))
-        result = self._changed(lambda rows: rows.withColumn("_ahead", F.lead(value, offset).over(self._within_slice())))
+        in_slice = F.lead(value, offset).over(self._within_slice())
+        result = self._sized()._changed(lambda rows: rows.withColumn("_ahead", in_slice))
         ahead = F.col("_ahead")
         if self._cut_rows is not None:
             next_rows = self._across_slices(*self._order).rowsBetween(1, offset)
@@ -139,6 +145,14 @@ class Timeline:
     def _changed(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:
         return replace(self, _rows=step(self._rows), _cut_rows=None if self._cut_rows is None else step(self._cut_rows))
 
+    def _shuffled(self) -> Timeline:
+        """Each slice in one task, where it stays for all the window functions that follow."""
+        return replace(self._changed(lambda rows: by_keys(rows, self._slice_keys, self._tasks)), _tasks=None)
+
+    def _sized(self) -> Timeline:
+        """Ready for a window function, whose own shuffle would give a large input too few tasks."""
+        return self._shuffled() if self._tasks else self
+
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self._slice_keys).orderBy(*self._sorted(*self._order))
 

@@ -46,6 +46,10 @@ class SharedPath:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The file's length in bytes."""
+        return self._file_system.getFileStatus(self._path).getLen()
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 
