@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import TINY_SLICES, rows_of, sql_rows
 from tidewatch.operators.sizing import TASK_INPUT_BYTES
-from tidewatch.plans.shoppers import journeys
+from tidewatch.plans.shoppers import conversion, journeys
 from tidewatch.session import session_settings
 from tidewatch.sources.tables import BEHAVIOR_EVENTS
 
@@ -36,3 +36,10 @@ def test_funnel_gets_tasks_for_its_input(events, odd_tables, sized_shuffles):
     funnel = journeys.count_funnel(events)
     assert sized_shuffles(funnel) == {"event_date"}
     assert rows_of(funnel) == sql_rows(odd_tables, "view_cart_buy_funnel")
+
+
+def test_cart_outcomes_and_histories_get_tasks_for_their_input(spark, events, sized_shuffles):
+    carts = conversion.describe_carts(events)
+    assert sized_shuffles(carts) == {"user_id", "scope"}
+    with session_settings(spark, {TASK_INPUT_BYTES: str(2**40)}):
+        assert rows_of(carts) == rows_of(conversion.describe_carts(events))
