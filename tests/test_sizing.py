@@ -43,3 +43,9 @@ def test_cart_outcomes_and_histories_get_tasks_for_their_input(spark, events, si
     assert sized_shuffles(carts) == {"user_id", "scope"}
     with session_settings(spark, {TASK_INPUT_BYTES: str(2**40)}):
         assert rows_of(carts) == rows_of(conversion.describe_carts(events))
+
+
+def test_next_items_get_tasks_for_their_input(events, odd_tables, sized_shuffles):
+    ranking = journeys.rank_next_items(events)
+    assert sized_shuffles(ranking) == {"user_id"}
+    assert rows_of(ranking) == sql_rows(odd_tables, "items_viewed_next")
