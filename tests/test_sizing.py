@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import TINY_SLICES, rows_of, sql_rows
 from tidewatch.operators.sizing import TASK_INPUT_BYTES
+from tidewatch.plans.items import variants
 from tidewatch.plans.shoppers import conversion, journeys
 from tidewatch.session import session_settings
 from tidewatch.sources.tables import BEHAVIOR_EVENTS
@@ -49,3 +50,9 @@ def test_next_items_get_tasks_for_their_input(events, odd_tables, sized_shuffles
     ranking = journeys.rank_next_items(events)
     assert sized_shuffles(ranking) == {"user_id"}
     assert rows_of(ranking) == sql_rows(odd_tables, "items_viewed_next")
+
+
+def test_running_sums_of_trends_get_tasks_for_their_input(events, odd_tables, sized_shuffles):
+    ranking = variants.rank_by_gain(events)
+    assert sized_shuffles(ranking) == {"item_id"}
+    assert rows_of(ranking) == sql_rows(odd_tables, "trending_items")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import interval, millis, period_number, shifted
+from tidewatch.operators.sizing import by_keys, tasks_for
 
 FIRST = "first_window"
 STOP = "stop_window"
@@ -83,7 +84,7 @@ def level_spans(spans: DataFrame, keys: Sequence[str], totals: Sequence[str]) ->
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     levels = [F.sum(name).over(so_far).alias(name) for name in totals]
     return (
-        spans.repartition(*keys)
+        by_keys(spans, keys, tasks_for(spans))
         .select(*keys, F.inline(F.array(rise, fall)))
         .select(*keys, FIRST, F.lead(FIRST).over(in_time).alias(STOP), *levels)
         .where((F.col(FIRST) < F.col(STOP)) & (F.greatest(F.lit(0), *totals) > 0))
