@@ -56,3 +56,9 @@ def test_running_sums_of_trends_get_tasks_for_their_input(events, odd_tables, si
     ranking = variants.rank_by_gain(events)
     assert sized_shuffles(ranking) == {"item_id"}
     assert rows_of(ranking) == sql_rows(odd_tables, "trending_items")
+
+
+def test_flood_marks_get_tasks_for_their_input(events, odd_tables, sized_shuffles, tmp_path):
+    assert sized_shuffles(variants.mark_excess(events)) == {"user_id"}
+    ranking = variants.run_flood_free_ranking(events, str(tmp_path))
+    assert rows_of(ranking) == sql_rows(odd_tables, "hot_items_without_floods")

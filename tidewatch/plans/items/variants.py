@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.times import HOUR, MINUTE, is_within
 from tidewatch.operators.patterns import with_next_time
 from tidewatch.operators.ranking import most_frequent, top_n, top_n_of_spans
+from tidewatch.operators.sizing import by_keys, tasks_for
 from tidewatch.operators.sliding import (
     FIRST,
     STOP,
@@ -119,5 +120,6 @@ def run_flood_free_ranking(
     floods = spans.where(F.col("excess_count") > 0).groupBy("user_id", "item_id")
     replace_table(floods.agg(F.sum("excess_count").alias("excess_count")), f"{output}/floods")
 
-    per_item = spans.groupBy("item_id", FIRST, STOP).agg(*(F.sum(name).alias(name) for name in counts))
+    keys = ["item_id", FIRST, STOP]
+    per_item = by_keys(spans, keys, tasks_for(events)).groupBy(keys).agg(*(F.sum(name).alias(name) for name in counts))
     return replace_table(top_n_of_spans(per_item, "item_id", window, n), f"{output}/{RANKINGS}")
