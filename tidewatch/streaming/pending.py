@@ -32,6 +32,7 @@ from tidewatch.functions.times import SECOND, millis, period_number, shifted
 from tidewatch.streaming.crowds import ENVOY, packet_of
 from tidewatch.streaming.jobs import Results
 from tidewatch.streaming.layout import StateLayout
+from tidewatch.streaming.packets import from_bytes, to_bytes
 
 # The state handler travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -174,7 +175,7 @@ def _advance(
     """Take in a group's new events, store what is still pending, and return what it reports or releases."""
     pieces = [batch for batch in batches if len(batch)]
     if state.exists:
-        pieces.append(pa.ipc.open_stream(state.get[0]).read_all())
+        pieces.append(from_bytes(state.get[0]))
     merged = _together([{name: piece[name].to_numpy() for name in _COLUMNS} for piece in pieces])
     order = np.lexsort((merged["event_id"], merged["time"], merged["key"]))
     is_hot = np.isin(merged["key"][order], merged["key"][merged["in_crowd"]])
@@ -193,7 +194,7 @@ def _advance(
             reported.append(_select(events | decision.findings, decision.report))
 
     if kept:
-        state.update((_to_bytes(_together(kept)),))
+        state.update((to_bytes(pa.table(_together(kept))),))
         # A timeout fires once the watermark is past it.
         state.setTimeoutTimestamp(min(due) - 1)
     else:
@@ -218,11 +219,3 @@ def _together(pieces: Sequence[Events]) -> Events:
 
 def _select(columns: Events, rows: np.ndarray) -> Events:
     return {name: values[rows] for name, values in columns.items()}
-
-
-def _to_bytes(columns: Events) -> bytes:
-    table = pa.table(columns)
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as writer:
-        writer.write_table(table)
-    return sink.getvalue().to_pybytes()
