@@ -82,11 +82,16 @@ class Timeline:
     def distinct(self) -> Timeline:
         """Drop exact copies.
 
-        This shares the shuffle of the window functions, unless there is a flood of copies. No cut can
-        separate those, so they get a shuffle of their own, ahead of which each task merges its part.
+        This shares the shuffle and the sort of the window functions, where copies are neighbors, so a task
+        needs no hash table of its rows. A flood of copies is the exception. No cut can separate those, so
+        they get a shuffle of their own, ahead of which each task merges its part.
         """
-        shares_shuffle = self._slice_keys and not self._has_flood
-        return (self._shuffled() if shares_shuffle else self)._changed(lambda rows: rows.distinct())
+        if self._has_flood or not self._slice_keys:
+            return self._changed(lambda rows: rows.distinct())
+        by_all = self._within_slice(*self.rows().drop(*self._keys, *self._order).columns)
+        is_first = F.row_number().over(by_all) == F.rank().over(by_all)
+        marked = self._shuffled()._changed(lambda rows: rows.withColumn("_is_first", is_first))
+        return marked._changed(lambda rows: rows.where("_is_first").drop("_is_first"))
 
     def reversed(self) -> Timeline:
         """The same rows from last to first."""
@@ -153,8 +158,8 @@ class Timeline:
         """Ready for a window function, whose own shuffle would give a large input too few tasks."""
         return self._shuffled() if self._tasks else self
 
-    def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self._slice_keys).orderBy(*self._sorted(*self._order))
+    def _within_slice(self, *then_by: str) -> WindowSpec:
+        return Window.partitionBy(*self._slice_keys).orderBy(*self._sorted(*self._order, *then_by))
 
     def _across_slices(self, *order: str) -> WindowSpec:
         return Window.partitionBy(*self._keys).orderBy(*self._sorted(*order))

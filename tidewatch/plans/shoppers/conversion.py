@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.operators.learning import fit_classifier, with_probability
+from tidewatch.operators.sizing import by_keys, tasks_for
 from tidewatch.operators.timeline import Running, Timeline
 from tidewatch.plans.inputs import BUY, CART, VIEW, behavior_is
 from tidewatch.plans.shoppers.journeys import CART_LIMIT, cart_outcomes, item_actions
@@ -22,7 +23,8 @@ _PAIR = "pair"
 def describe_carts(events: DataFrame, limit: timedelta = CART_LIMIT) -> DataFrame:
     """Each cart with its outcome ``bought`` and counts of what happened strictly before it."""
     bought = F.col("buy_ts").isNotNull().alias("bought")
-    return cart_outcomes(events, limit).select("event_id", "cart_ts", bought).join(_histories(events), "event_id")
+    outcomes = cart_outcomes(events, limit).select("event_id", "cart_ts", bought)
+    return by_keys(outcomes, ["event_id"], tasks_for(events)).join(_histories(events), "event_id")
 
 
 def train(carts: DataFrame, until: datetime, limit: timedelta = CART_LIMIT) -> LogisticRegressionModel:
@@ -69,15 +71,14 @@ def _histories(events: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("scope") == name, F.col(kind)).otherwise(0)).alias(f"{name}_{kind}")
 
     trade = [count_in(name, kind) for name in (*_TRUST_AFTER, _PAIR) for kind in ("carts", "buys")]
-    return (
+    answers = (
         Timeline.of(entries, ["scope", "owner", "item"], ["ts", "is_event", "event_id"])
         .distinct()
         .running(**{kind: Running.count(F.col("is_event") & behavior_is(word)) for kind, word in kinds.items()})
         .rows()
         .where(~F.col("is_event"))
-        .groupBy("event_id")
-        .agg(count_in(_PAIR, "views"), *trade)
     )
+    return by_keys(answers, ["event_id"], tasks_for(events)).groupBy("event_id").agg(count_in(_PAIR, "views"), *trade)
 
 
 def _features() -> list[Column]:
