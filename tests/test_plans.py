@@ -91,6 +91,15 @@ def test_only_a_flood_of_copies_is_merged_in_a_shuffle_of_its_own(spark, execute
     assert last.first()[0] == (300_000 - copies) // 2 - 1
 
 
+def test_copies_are_dropped_in_the_one_sort_without_a_hash_table(spark, executed_plan):
+    rows = spark.range(100).selectExpr("id % 50 AS event_id", "id % 2 AS key", "id % 10 AS value")
+    counted = Timeline.of(rows, ["key"], ["event_id"]).distinct().running(before=Running.count(F.lit(True))).rows()
+    plan = executed_plan(counted)
+
+    assert plan.count("Sort [") == 1 and "Aggregate" not in plan
+    assert counted.count() == 50
+
+
 def test_an_order_with_half_of_all_rows_in_one_second_is_shared_among_tasks(spark):
     is_hot = F.col("id") % 2 == 0
     events = spark.range(1_000_000).select(

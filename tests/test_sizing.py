@@ -5,6 +5,7 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import TINY_SLICES, rows_of, sql_rows
 from tidewatch.operators.sizing import TASK_INPUT_BYTES
@@ -41,11 +42,16 @@ def test_funnel_gets_tasks_for_its_input(events, odd_tables, sized_shuffles):
 
 def test_cart_outcomes_and_histories_get_tasks_for_their_input(spark, events, sized_shuffles):
     carts = conversion.describe_carts(events)
-    assert sized_shuffles(carts) == {"user_id", "scope"}
+    assert sized_shuffles(carts) == {"user_id", "scope", "event_id"}
     with session_settings(spark, {TASK_INPUT_BYTES: str(2**40)}):
         assert rows_of(carts) == rows_of(conversion.describe_carts(events))
 
 
+def test_a_task_describes_only_its_share_of_the_carts(events):
+    carts = conversion.describe_carts(events).withColumn("task", F.spark_partition_id())
+    assert {cart.task for cart in carts.collect()} == set(range(TASKS))
+
+
 def test_next_items_get_tasks_for_their_input(events, odd_tables, sized_shuffles):
     ranking = journeys.rank_next_items(events)
     assert sized_shuffles(ranking) == {"user_id"}

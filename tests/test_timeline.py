@@ -1,5 +1,8 @@
 """A timeline gives the results of a plain window, wherever its keys are cut."""
 
+import itertools
+
+import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -7,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import rows_of
 from tidewatch.operators.slicing import SLICE, cut_into_slices
 from tidewatch.operators.timeline import Running, Timeline
+from tidewatch.session import MIN_HOT_KEY_ROWS, session_settings
 
 ROWS = st.lists(st.tuples(st.sampled_from([0, 0, 0, 1, 2]), st.integers(0, 5), st.integers(0, 9)), min_size=25)
 
@@ -39,6 +43,14 @@ def test_agrees_with_brute_force(spark, tiny_slices, drawn):
     assert rows_of(result) == expected
 
 
+@pytest.mark.parametrize("min_hot_rows", ["2", "100000"])
+def test_only_rows_that_are_equal_in_every_column_are_copies(spark, min_hot_rows):
+    different = list(itertools.product([None, 1], range(2000), [None, "", "a"]))
+    rows = spark.createDataFrame(different + different[::2], "key int, time int, word string")
+    with session_settings(spark, {MIN_HOT_KEY_ROWS: min_hot_rows}):
+        assert rows_of(Timeline.of(rows, ["key"], ["time"]).distinct().rows()) == different
+
+
 def test_a_hot_key_is_split_even_within_one_instant(spark):
     rows = spark.range(300_000).select(
         F.when(F.col("id") < 100_000, -1).otherwise(F.col("id")).alias("key"), F.lit(0).alias("time"), "id"
