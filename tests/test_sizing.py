@@ -11,7 +11,7 @@ from tests.support import TINY_SLICES, rows_of, sql_rows
 from tidewatch.operators.sizing import TASK_INPUT_BYTES
 from tidewatch.plans.items import variants
 from tidewatch.plans.shoppers import conversion, journeys
-from tidewatch.session import session_settings
+from tidewatch.session import MIN_HOT_KEY_ROWS, session_settings
 from tidewatch.sources.tables import BEHAVIOR_EVENTS
 
 TASKS = 13
@@ -54,7 +54,15 @@ def test_a_task_describes_only_its_share_of_the_carts(events):
 
 def test_next_items_get_tasks_for_their_input(events, odd_tables, sized_shuffles):
     ranking = journeys.rank_next_items(events)
-    assert sized_shuffles(ranking) == {"user_id"}
+    assert sized_shuffles(ranking) == {"user_id", "item_id"}
+    assert rows_of(ranking) == sql_rows(odd_tables, "items_viewed_next")
+
+
+def test_moves_are_found_counted_and_ranked_in_three_sized_shuffles(spark, events, odd_tables, capsys):
+    with session_settings(spark, {MIN_HOT_KEY_ROWS: str(2**30)}):
+        ranking = journeys.rank_next_items(events)
+    ranking.explain()
+    assert re.findall(r"Exchange .*, (\d+)\), [A-Z]", capsys.readouterr().out) == [str(TASKS)] * 3
     assert rows_of(ranking) == sql_rows(odd_tables, "items_viewed_next")
 
 

@@ -1,8 +1,11 @@
-"""A spread join gives the rows of a plain join, and shares a hot key among tasks."""
+"""Spread joins, counts and rankings give the rows of plain ones, and share a hot key among tasks."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from tidewatch.operators.skew import spread_join
+from tests.support import rows_of
+from tidewatch.operators.ranking import top_n
+from tidewatch.operators.skew import count_pairs, spread_join
 from tidewatch.session import session_settings
 
 SHUFFLED = {
@@ -20,3 +23,22 @@ def test_a_key_with_half_of_all_rows_is_shared_among_tasks(spark):
         sizes = [size for _, size in joined.where("key = -value").groupBy(F.spark_partition_id()).count().collect()]
     assert joined.columns == ["key", "id", "value"]
     assert sum(sizes) == 35_000 and max(sizes) < 4000
+
+
+@pytest.mark.parametrize("size", [0, 60_000])
+def test_pairs_are_counted_across_batches_and_tasks(spark, size):
+    rows = spark.range(size, numPartitions=2).selectExpr("nullif(id % 3, 0) AS key", "string(id % 7) AS partner")
+    assert rows_of(count_pairs(rows, "key", "partner", "n", 5)) == rows_of(rows.groupBy("key", "partner").count())
+
+
+def test_the_partners_of_one_key_are_counted_in_many_tasks(spark):
+    counts = count_pairs(spark.range(40_000).selectExpr("id % 1 AS key", "id"), "key", "id", "n", 32)
+    sizes = [size for _, size in counts.groupBy(F.spark_partition_id()).sum("n").collect()]
+    assert sum(sizes) == 40_000 and max(sizes) < 8000
+
+
+def test_the_best_of_a_group_and_their_ties_survive_being_dealt_over_tasks(spark):
+    scores = spark.range(1000).selectExpr("id", "nullif(least(id, 2), 0) AS shelf", "id % 7 AS score")
+    ranking = top_n(scores, "id", 3, "score", ["shelf"], tasks=5)
+    assert ranking.columns == ["shelf", "rank", "id", "score"]
+    assert rows_of(ranking) == [(None, 1, 0, 0), (1, 1, 1, 1), (2, 1, 6, 6), (2, 2, 13, 6), (2, 3, 20, 6)]

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import is_within, shifted
+from tidewatch.operators.skew import count_pairs
 from tidewatch.operators.timeline import EVENT_ORDER, Running, Timeline
 
 
@@ -126,10 +127,10 @@ def find_preceded(events: DataFrame, key: str, sign: Column, lookback: timedelta
 
 def count_moves(timeline: Timeline, place: str, limit: timedelta) -> DataFrame:
     """How often a key's next event, less than ``limit`` later, is at another place: ``source, target, move_count``."""
-    return (
+    moves = (
         timeline.lead(target=F.col(place), _next_ts=F.col("ts"))
         .rows()
         .where((F.col("target") != F.col(place)) & is_within("ts", "_next_ts", limit))
-        .groupBy(F.col(place).alias("source"), "target")
-        .agg(F.count("*").alias("move_count"))
+        .select(F.col(place).alias("source"), "target")
     )
+    return count_pairs(moves, "source", "target", "move_count", timeline.tasks)

@@ -9,22 +9,37 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.times import period_number, shifted
 from tidewatch.operators.screening import Screened, ScreenedLines
+from tidewatch.operators.sizing import by_keys
+from tidewatch.operators.skew import salt
 from tidewatch.operators.sliding import FIRST, STOP, SlidingWindow, each_window, level_spans, span_totals
 
 
 def top_n(
-    scores: DataFrame, key: str, n: int, by: str = "view_count", within: Sequence[str] = ("window_end",)
+    scores: DataFrame,
+    key: str,
+    n: int,
+    by: str = "view_count",
+    within: Sequence[str] = ("window_end",),
+    tasks: int | None = None,
 ) -> DataFrame:
     """The ``n`` rows of each group with the greatest ``by``, with ``rank`` from 1; ties go to the smaller key.
 
     For ``n`` up to 1000, Spark trims each task's share of a group to ``n`` rows before the shuffle,
-    so a crowded group never meets in one task.
+    so a crowded group never meets in one task. Many groups call for a given number of ``tasks``; each
+    group is then dealt over those, and only the ``n`` best of each part meet.
     """
     if n < 1:
         raise ValueError("a ranking needs at least one place")
-    rank = F.row_number().over(Window.partitionBy(*within).orderBy(F.desc(by), key))
+
+    def rank_in(group: Sequence[str | Column]) -> Column:
+        return F.row_number().over(Window.partitionBy(*group).orderBy(F.desc(by), key))
+
+    if tasks:
+        parts = [*within, salt(key, tasks)]
+        contenders = by_keys(scores, parts, tasks).withColumn("_rank", rank_in(parts)).where(F.col("_rank") <= n)
+        scores = by_keys(contenders.drop("_rank"), within, tasks)
     others = [name for name in scores.columns if name not in (*within, key)]
-    return scores.select(*within, rank.alias("rank"), key, *others).where(F.col("rank") <= n)
+    return scores.select(*within, rank_in(within).alias("rank"), key, *others).where(F.col("rank") <= n)
 
 
 def most_frequent(events: DataFrame, key: str, window: SlidingWindow, n: int) -> DataFrame:

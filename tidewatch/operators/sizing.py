@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tidewatch.session import task_count
 from tidewatch.sources.folders import SharedPath
@@ -31,7 +31,7 @@ def tasks_for(rows: DataFrame) -> int | None:
     return min(needed, max(task_count(spark), _MAX_TASKS))
 
 
-def by_keys(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+def by_keys(rows: DataFrame, keys: Sequence[str | Column], tasks: int | None) -> DataFrame:
     """Bring each key's rows together, in ``tasks`` tasks or else in as many as Spark sees fit."""
     return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 

@@ -1,19 +1,49 @@
-"""Joins in which one key may hold a large part of all rows."""
+"""Joins and counts in which one key may hold a large part of all rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.operators.sizing import by_keys
 from tidewatch.session import task_count
 
 
+def salt(by: str, tasks: int) -> Column:
+    """A further key that deals the rows of one key into ``tasks`` parts, by the column ``by``."""
+    return F.pmod(F.xxhash64(by), F.lit(tasks))
+
+
 def spread_join(rows: DataFrame, lookup: DataFrame, *keys: str, by: str) -> DataFrame:
     """An inner join on ``keys`` that deals each key's ``rows`` over all tasks, by the column ``by``.
 
     A row of ``lookup`` is copied only to the tasks that have its key, so rare keys cost no copies. Finding
     those takes a second look at the keys of ``rows``, which should therefore be cheap to read.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(by), F.lit(task_count(rows.sparkSession))))
+    salted = rows.withColumn("_salt", salt(by, task_count(rows.sparkSession)))
     copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+
+
+def count_pairs(rows: DataFrame, key: str, partner: str, name: str, tasks: int | None) -> DataFrame:
+    """How often each ``key`` comes with each ``partner``, counted in ``tasks`` tasks or else in the session's.
+
+    Spark merges nothing ahead of a shuffle whose tasks are given. So each batch is counted by itself first,
+    and a hot pair reaches its task as one row per batch. Both columns hold plain values, not nested ones.
+    """
+    if not tasks:
+        return rows.groupBy(key, partner).agg(F.count("*").alias(name))
+
+    def count_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = pa.table(batch).group_by([key, partner], use_threads=False).aggregate([([], "count_all")])
+            yield from counts.select([key, partner, "count_all"]).to_batches()
+
+    pairs = rows.select(key, partner)
+    per_batch = pairs.mapInArrow(count_each, pairs.withColumn("count_all", F.lit(0).cast("bigint")).schema)
+    parts = [key, salt(partner, tasks)]
+    totals = by_keys(per_batch, parts, tasks).groupBy(*parts, partner).agg(F.sum("count_all").alias(name))
+    return totals.select(key, partner, name)

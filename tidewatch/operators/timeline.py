@@ -51,7 +51,10 @@ class Running:
 
 @dataclass(frozen=True)
 class Timeline:
-    """The rows of each key in a strict order. The order columns must not be null."""
+    """The rows of each key in a strict order. The order columns must not be null.
+
+    ``tasks`` is the number of tasks that the input calls for; None if the session's are enough.
+    """
 
     _rows: DataFrame
     _keys: tuple[str, ...]
@@ -59,7 +62,8 @@ class Timeline:
     _cut_rows: DataFrame | None = None
     _has_flood: bool = False
     _descending: bool = False
-    _tasks: int | None = None
+    _is_shuffled: bool = False
+    tasks: int | None = None
 
     @staticmethod
     def of(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = EVENT_ORDER) -> Timeline:
@@ -68,9 +72,9 @@ class Timeline:
         limits = hot_key_limits(spark, max(tasks or 0, task_count(spark)))
         sliced = cut_into_slices(rows, keys, order, *limits, _SLICES_PER_SHARE)
         if sliced is None:
-            return Timeline(rows, tuple(keys), tuple(order), _tasks=tasks if keys else None)
+            return Timeline(rows, tuple(keys), tuple(order), tasks=tasks if keys else None)
         cut_rows = materialize(sliced.rows.where(IS_CUT), "hot-keys")
-        return Timeline(sliced.rows, tuple(keys), tuple(order), cut_rows, sliced.has_flood, _tasks=tasks)
+        return Timeline(sliced.rows, tuple(keys), tuple(order), cut_rows, sliced.has_flood, tasks=tasks)
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
@@ -152,11 +156,11 @@ class Timeline:
 
     def _shuffled(self) -> Timeline:
         """Each slice in one task, where it stays for all the window functions that follow."""
-        return replace(self._changed(lambda rows: by_keys(rows, self._slice_keys, self._tasks)), _tasks=None)
+        return replace(self._changed(lambda rows: by_keys(rows, self._slice_keys, self.tasks)), _is_shuffled=True)
 
     def _sized(self) -> Timeline:
         """Ready for a window function, whose own shuffle would give a large input too few tasks."""
-        return self._shuffled() if self._tasks else self
+        return self._shuffled() if self.tasks and not self._is_shuffled else self
 
     def _within_slice(self, *then_by: str) -> WindowSpec:
         return Window.partitionBy(*self._slice_keys).orderBy(*self._sorted(*self._order, *then_by))

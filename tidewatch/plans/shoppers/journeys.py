@@ -63,5 +63,6 @@ def count_funnel(events: DataFrame) -> DataFrame:
 def rank_next_items(events: DataFrame, n: int = 3, max_pause: timedelta = 30 * MINUTE) -> DataFrame:
     """For each item, the ``n`` other items that shoppers most often view directly after it."""
     views = item_actions(events, VIEW).select("user_id", "ts", "event_id", "item_id")
-    moves = count_moves(Timeline.of(views, ["user_id"]).distinct(), "item_id", max_pause)
-    return top_n(moves.toDF("item_id", "next_item_id", "move_count"), "next_item_id", n, "move_count", ["item_id"])
+    timeline = Timeline.of(views, ["user_id"]).distinct()
+    moves = count_moves(timeline, "item_id", max_pause).toDF("item_id", "next_item_id", "move_count")
+    return top_n(moves, "next_item_id", n, "move_count", ["item_id"], timeline.tasks)
